@@ -1,0 +1,73 @@
+"""Landing the files that an outside service leaves in a drop folder, unchanged, in a raw zone.
+
+The raw zone is a table with one row per line, so that a long file is copied by many tasks. A file
+is its byte-order mark, if it has one, and its lines joined by line feeds, with a last line feed if
+it ends in one.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from rollcall.functions.school import entry_id
+from rollcall.operators.lookups import drop_keys
+from rollcall.sinks.store import Store
+from rollcall.sources.drop_folder import number_lines, scan_lines
+from rollcall.sources.schemas import NESTED_EXPORT
+
+RAW_ZONE = "nested_exports"
+LANDED_LINES = "lines"
+LANDED_FILES = "files"
+SOURCE_FILE = ["school_id", "run_date", "file_path"]
+
+# The files to land lie exactly one folder below "exports".
+LANDED_PATH = r"\Aexports/([^/]+)/([^/]*\.csv)\z"
+
+_BYTE_ORDER_MARK_SIZE = 3
+
+
+def land_nested_exports(store: Store, drop_dir: str) -> None:
+    """Copy the service's CSV files that are not landed yet into the store, all or nothing."""
+    lines = number_lines(scan_lines(store.spark, drop_dir).where(F.col("uri").contains("/exports/")), drop_dir)
+    lines = lines.dropna(subset=SOURCE_FILE).where(_is_wanted())
+    if store.has(LANDED_FILES):
+        lines = drop_keys(lines, store.read(LANDED_FILES), SOURCE_FILE)
+        if lines.isEmpty():
+            return
+
+    landed = store.write(lines.select(*SOURCE_FILE, "file_size", "line_no", "line_text"))
+    # Reading lines drops the byte-order mark and hides a missing last line feed; the size tells both.
+    terminated_bytes = F.sum(F.octet_length("line_text") + 1)
+    surplus = F.col("file_size") - terminated_bytes
+    has_mark, ends_in_line_feed = surplus > 0, surplus.isin(0, _BYTE_ORDER_MARK_SIZE)
+    byte_count = terminated_bytes + has_mark.cast("int") * _BYTE_ORDER_MARK_SIZE - (~ends_in_line_feed).cast("int")
+    files = landed.rows.groupBy(*SOURCE_FILE, "file_size").agg(
+        F.count("*").alias("line_count"),
+        byte_count.alias("byte_count"),
+        has_mark.alias("has_byte_order_mark"),
+        ends_in_line_feed.alias("ends_in_line_feed"),
+    )
+    store.append(LANDED_LINES, landed)
+    store.append(LANDED_FILES, files)
+    store.commit()
+
+
+def landed_files(store: Store, drop_files: DataFrame) -> DataFrame:
+    """One row per landed file, with the ``file_id`` that lists it and a name stamped with its run date.
+
+    Spark reads no row from an empty file, so those are known from the list alone.
+    """
+    listed = drop_files.where((F.col("report_type") == NESTED_EXPORT) & _is_wanted()).select(*SOURCE_FILE, "file_id")
+    folder, name = (F.regexp_extract("file_path", LANDED_PATH, group) for group in (1, 2))
+    return listed.join(store.read(LANDED_FILES), SOURCE_FILE, "full").select(
+        "school_id",
+        "file_id",
+        "file_path",
+        folder.alias("folder"),
+        F.concat_ws("_", entry_id(), name).alias("landed_name"),
+        F.zeroifnull("line_count").alias("line_count"),
+        F.zeroifnull("byte_count").alias("byte_count"),
+    )
+
+
+def _is_wanted() -> Column:
+    return F.col("file_path").rlike(LANDED_PATH)

@@ -1,0 +1,87 @@
+"""The declared schemas of the raw tables. Report columns are always text; loads type them."""
+
+from pyspark.sql import types as T
+
+_TYPES = {
+    "bigint": T.LongType(),
+    "boolean": T.BooleanType(),
+    "date": T.DateType(),
+    "double": T.DoubleType(),
+    "int": T.IntegerType(),
+    "string": T.StringType(),
+    "timestamp": T.TimestampType(),
+}
+
+
+def schema_of(declaration: str) -> T.StructType:
+    """A flat schema from ``"name type, ..."``. Unlike ``fromDDL``, this needs no session."""
+    pairs = (column.split() for column in declaration.split(","))
+    return T.StructType([T.StructField(name, _TYPES[type_name]) for name, type_name in pairs])
+
+
+def _text(names: str) -> list[T.StructField]:
+    return [T.StructField(name, T.StringType()) for name in names.split()]
+
+
+LINEAGE = schema_of("file_id bigint, school_id bigint, run_date date")
+
+# A row that could not be used: where it came from, why it was rejected and what it said.
+QUARANTINE_SCHEMA = T.StructType([*LINEAGE, *schema_of("line_no bigint, rejection string, source_text string")])
+
+# Reports with one header line and one record per row. Each has a raw table of its own.
+REPORT_COLUMNS = {
+    "attendance_marks": _text(
+        "student_name student_id mark_date mark_code class_code class_title class_period tardy_flag absent_flag yog"
+    ),
+    "half_day_marks": _text(
+        "mark_date student_name grade_level student_id mark_code mark_time absent_flag tardy_flag excused_flag "
+        "pcnt_abs other_note"
+    ),
+    "roster_rows": _text("student_name student_id yog homeroom grade_level gender birth_date"),
+    "schedule_rows": _text(
+        "last_name first_name middle_name student_id special_ed grade_level homeroom class_code class_title "
+        "teacher_name class_schedule inclusion_flag section_type classroom seats_taken seats_max"
+    ),
+    "transcript_rows": _text(
+        "student_name student_id year_taken grade_taken course_code course_name credits_earned term_label "
+        "final_grade course_section teacher_name credits_possible school_name"
+    ),
+    "behavior_events": _text(
+        "event_date student_id student_name grade_level race ethnicity gender event_group event_type class_title "
+        "teacher_name is_resolved event_points event_comment"
+    ),
+    "behavior_referrals": _text(
+        "referral_date student_id student_name grade_level race ethnicity gender referral_name teacher_that_created "
+        "teacher_that_resolved referral_comment is_resolved is_resolved_comment outcome_name"
+    ),
+    "medical_notes": _text("school_name notes student_name"),
+    "mail_accounts": _text("first_name last_name email_address org_unit account_status last_sign_in account_ref"),
+}
+
+# The report type of the files that an outside service leaves in nested folders.
+NESTED_EXPORT = "nested_export"
+
+TYPED_TOTALS = schema_of("error_count bigint, percent_error double, grade string")
+
+SCHEMAS = {
+    **{report: T.StructType([*LINEAGE, *columns]) for report, columns in REPORT_COLUMNS.items()},
+    "report_lines": T.StructType([*LINEAGE, *schema_of("report_type string, line_no bigint, line_text string")]),
+    "drop_files": T.StructType(
+        [
+            *LINEAGE,
+            *schema_of("report_type string, file_path string, arrived_at timestamp, week_label string"),
+            T.StructField("typed_totals", TYPED_TOTALS),
+        ]
+    ),
+    "course_catalog": T.StructType(
+        _text(
+            "title s1_course_number s2_course_number "
+            "credit_earned_1 credit_earned_2 credit_earned_3 credit_earned_4 credit_earned_5"
+        )
+    ),
+}
+
+
+def report_columns(report: str) -> list[str]:
+    """The names of a row report's own columns."""
+    return [field.name for field in REPORT_COLUMNS[report]]
