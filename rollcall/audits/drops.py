@@ -1,6 +1,7 @@
-"""Checks on whole files: their headers, their copies and their timeliness."""
+"""Checks on whole files: their headers, what was rejected of them, their copies and their timeliness."""
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,8 +11,11 @@ from rollcall.loads.balances import BALANCE_LIST_HEADER
 from rollcall.loads.daily_totals import TOTALS_HEADER
 from rollcall.loads.scorecards import SCORECARD_HEADER
 from rollcall.loads.swipes import SWIPE_HEADER
+from rollcall.operators.batches import BATCH
+from rollcall.operators.fields import REJECTION
 from rollcall.operators.headers import Header, header_cells
 from rollcall.operators.lookups import lookup
+from rollcall.plans.groups import GROUPS, job_name
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.workspace import Workspace
 
@@ -50,6 +54,17 @@ def _by_report(value: Callable[[Header], Column]) -> Column:
     return F.coalesce(*[F.when(report_type == report, value(header)) for report, header in EXPECTED_HEADERS.items()])
 
 
+def rejection_summary(spark: SparkSession, exports_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """What the weekly report is missing: per load, batch and reason, the rows rejected and the files refused."""
+    work = Workspace(spark, exports_dir, settings)
+    rejections = [load.rejections(work).withColumn("job", F.lit(job_name(load))) for load in GROUPS["weekly_report"]]
+    return (
+        reduce(DataFrame.unionByName, rejections)
+        .groupBy("job", *BATCH, REJECTION)
+        .agg(F.count_if(~F.col("whole_file")).alias("rejected_rows"), F.count_if("whole_file").alias("refused_files"))
+    )
+
+
 def repeated_files(spark: SparkSession, exports_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The files that repeat an earlier one of their school and report, which an append would count twice.
 

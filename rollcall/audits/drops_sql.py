@@ -3,7 +3,9 @@
 from rollcall.audits.drops import EXPECTED_HEADERS
 from rollcall.functions.forms_sql import lines_where
 
-_EXPECTED = ", ".join(f"('{report}', {header.line_no}, {list(header.names)})" for report, header in EXPECTED_HEADERS.items())
+_EXPECTED = ", ".join(
+    f"('{report}', {header.line_no}, {list(header.names)})" for report, header in EXPECTED_HEADERS.items()
+)
 
 HEADER_CHECK_SQL = f"""
 WITH expected(report_type, line_no, wanted) AS (VALUES {_EXPECTED}),

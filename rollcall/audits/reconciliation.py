@@ -58,7 +58,9 @@ def data_quality_recount(spark: SparkSession, exports_dir: str, settings: Settin
     exports = Workspace(spark, exports_dir, settings).exports
     lines = exports.lines("data_quality")
     measures = scorecard_measures(lines).where(F.col(REJECTION).isNull())
-    counted = measures.groupBy("file_id").agg(F.count("*").alias("measures"), F.sum("error_count").alias("counted_errors"))
+    counted = measures.groupBy("file_id").agg(
+        F.count("*").alias("measures"), F.sum("error_count").alias("counted_errors")
+    )
     typed = F.col("typed_totals.error_count").alias("typed_errors")
     return (
         scorecard_files(lines, exports.table("drop_files"))

@@ -28,7 +28,8 @@ FROM changes
 """
 
 DATA_QUALITY_RECOUNT_SQL = f"""
-WITH counted AS (SELECT file_id, count(*) AS lines, sum(error_count) AS errors FROM ({SCORECARD_MEASURES_SQL}) GROUP BY ALL)
+WITH counted AS (
+    SELECT file_id, count(*) AS lines, sum(error_count) AS errors FROM ({SCORECARD_MEASURES_SQL}) GROUP BY ALL)
 SELECT file_id, school_id, coalesce(lines, 0) AS measures, CAST(coalesce(errors, 0) AS BIGINT) AS counted_errors,
        typed_totals.error_count AS typed_errors, typed_errors - counted_errors AS difference, difference = 0 AS agrees
 FROM ({SCORECARD_FILES_SQL}) LEFT JOIN counted USING (file_id)

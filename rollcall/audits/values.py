@@ -39,7 +39,8 @@ PROFILED_TABLES = ("attendance_marks", "schedule_rows", "transcript_rows")
 def standard_times(spark: SparkSession, exports_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The clock time of every half-day row as HH:MM:SS, flagging those that cannot be read."""
     time = F.col("mark_time")
-    marks = Workspace(spark, exports_dir, settings).exports.table("half_day_marks").select("file_id", "student_id", time)
+    exports = Workspace(spark, exports_dir, settings).exports
+    marks = exports.table("half_day_marks").select("file_id", "student_id", time)
     return marks.withColumns({"standard_time": to_clock_time(time), "unreadable": CLOCK_TIME.fails(time)})
 
 

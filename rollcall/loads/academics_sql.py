@@ -35,7 +35,8 @@ SCHEDULES_SQL = schedules_from("schedule_rows")
 
 GRADES_SQL = f"""
 WITH split AS (
-    SELECT *, {integer(cell(4))} AS id, {pieces(f"CASE WHEN {blank(cell(9))} THEN {cell(10)} ELSE {cell(9)} END")} AS parts
+    SELECT *, {integer(cell(4))} AS id,
+           {pieces(f"CASE WHEN {blank(cell(9))} THEN {cell(10)} ELSE {cell(9)} END")} AS parts
     FROM {lines_of("grades")})
 SELECT school_id, file_id, line_no, {ENTRY_ID} AS entry_id, week, CAST(NULL AS DATE) AS date, id,
        {text(cell(1))} AS name, {integer(cell(0))} AS yog, {text(cell(5))} AS course, {text(cell(7))} AS teacher,

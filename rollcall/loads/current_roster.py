@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.loads.students import ROSTER
-from rollcall.operators.lookups import drop_keys, keep_keys, lookup
+from rollcall.operators.batches import FILE, unseen_rows
+from rollcall.operators.lookups import keep_keys, lookup
 from rollcall.plans.load import FILES
 from rollcall.session import concurrently
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.sinks.store import ROWS
-from rollcall.sources.schemas import LINEAGE
 from rollcall.workspace import Workspace
 
 STUDENT = ("school_id", "id")
@@ -18,7 +18,9 @@ DETAILS = ("name", "yog", "homeroom")
 
 def current_roster(work: Workspace) -> DataFrame:
     """The merged roster: from the standing warehouse, brought up to date, or else computed."""
-    return merge_new_snapshots(work) if work.settings.warehouse_dir else _merged(_listings(ROSTER.compute(work)))
+    if work.settings.warehouse_dir:
+        return merge_new_snapshots(work)
+    return _merged(_listings(ROSTER.compute(work, having=["id"])))
 
 
 def merge_new_snapshots(work: Workspace) -> DataFrame:
@@ -26,8 +28,8 @@ def merge_new_snapshots(work: Workspace) -> DataFrame:
     store = work.store("current_roster")
     rows = work.exports.table("roster_rows")
     if store.has(FILES):
-        rows = drop_keys(rows, store.read(FILES), ["file_id"])
-        if rows.isEmpty():
+        rows = unseen_rows(rows, store.read(FILES))
+        if rows is None:
             return store.read()
 
     listings = _listings(ROSTER.accepted(work, rows))
@@ -37,7 +39,7 @@ def merge_new_snapshots(work: Workspace) -> DataFrame:
     concurrently(
         work.spark,
         lambda: store.upsert(ROWS, _merged(listings), ["school_id"]),
-        lambda: store.append(FILES, rows.select(*LINEAGE.names).distinct()),
+        lambda: store.append(FILES, rows.select(*FILE).distinct()),
     )
     store.commit()
     return store.read()

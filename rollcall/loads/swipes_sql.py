@@ -4,8 +4,9 @@ from rollcall.functions.forms_sql import ENTRY_ID, clock_time, integer, latest,
 from rollcall.loads.swipes import SWIPE_HEADER
 from rollcall.operators.headers_sql import below, lines_below
 
-_STUDENT = f"""{integer(below("Student_ID"))} AS id, {text(below("Student_Name"))} AS name,
-    {text(below("Status"))} AS status, {text(below("Period_Cause"))} AS period, {trimmed(below("Swipe_Time"))} AS stamp"""
+_STUDENT = f"""
+    {integer(below("Student_ID"))} AS id, {text(below("Student_Name"))} AS name, {text(below("Status"))} AS status,
+    {text(below("Period_Cause"))} AS period, {trimmed(below("Swipe_Time"))} AS stamp"""
 
 SWIPE_LOG_SQL = f"""
 WITH swipes AS (SELECT *, {_STUDENT} FROM {latest(lines_below(SWIPE_HEADER, "swipes"))}),

@@ -39,17 +39,17 @@ class SchoolYear:
     @classmethod
     def read(cls, work: Workspace) -> "SchoolYear":
         """Read each source once; it serves as evidence and as outcome."""
-        days = TOTAL_ATTENDANCE.table(work).where(has_rate()).select(*STUDENT, *LOAD_ORDER, "days_enrolled", "days_present")
+        days = TOTAL_ATTENDANCE.table(work).where(has_rate())
         graded = GRADES.table(work).where(F.col("course").isNotNull() & F.col("grade_percent").between(0, 100))
 
         # Later batches rewrite autumn dates, so the current table of marks would leak the future.
         autumn = work.as_of(work.settings.autumn_end)
         kinds = [F.count_if(kind).alias(f"{kind}_days") for kind in ("unexcused", "excused", "tardy")]
-        marks = marked_days(ATTENDANCE_DETAIL.compute(autumn)).groupBy(*STUDENT).agg(*kinds)
+        marks = marked_days(ATTENDANCE_DETAIL.compute(autumn, having=["id", "date"])).groupBy(*STUDENT).agg(*kinds)
 
         tables = concurrently(
             work.spark,
-            lambda: materialize(days),
+            lambda: materialize(days.select(*STUDENT, *LOAD_ORDER, "days_enrolled", "days_present")),
             lambda: materialize(graded.select(*COURSE, *LOAD_ORDER, "grade_percent")),
             lambda: materialize(marks),
         )
@@ -119,7 +119,8 @@ def final_grade_model(spark: SparkSession, exports_dir: str, settings: Settings
     year = SchoolYear.read(work)
     outcomes = last_row(year.at_year_end(year.grades), COURSE, LOAD_ORDER, ["grade_percent"])
     in_course = year.in_autumn(year.grades).groupBy(*COURSE).agg(
-        F.avg("grade_percent").alias("course_mean"), F.max_by("grade_percent", F.struct(*LOAD_ORDER)).alias("course_last")
+        F.avg("grade_percent").alias("course_mean"),
+        F.max_by("grade_percent", F.struct(*LOAD_ORDER)).alias("course_last"),
     )
     # In a course that starts in spring, the student's other grades stand in for the missing ones.
     grade_features = [F.coalesce(name, "mean_percent") for name in ("course_mean", "course_last", "mean_percent")]

@@ -31,7 +31,7 @@ def attendance_segments(spark: SparkSession, exports_dir: str, settings: Setting
     means and sizes are stored beside the students.
     """
     work = Workspace(spark, exports_dir, settings)
-    days = marked_days(ATTENDANCE_DETAIL.table(work).dropna(subset=["id"]))
+    days = marked_days(ATTENDANCE_DETAIL.table(work, having=["id", "date"]))
     students = materialize(days.groupBy(*STUDENT).agg(*[F.count_if(kind).alias(name) for name, kind in COUNTS.items()]))
     features = array_to_vector(F.array(*map(F.log1p, COUNTS)))
 
@@ -52,7 +52,11 @@ def attendance_segments(spark: SparkSession, exports_dir: str, settings: Setting
 
 
 def _best_clustering(points: DataFrame) -> KMeansModel:
-    """Of the fits that use the most segments, the one with the least sum of squared distances."""
-    starts = [KMeans(k=SEGMENTS, weightCol="count", predictionCol="segment", tol=0.001, seed=seed) for seed in SEEDS]
-    models = concurrently(points.sparkSession, *[partial(start.fit, points) for start in starts])
-    return min(models, key=lambda model: (-sum(map(bool, model.summary.clusterSizes)), model.summary.trainingCost))
+    """Of the fits that leave no segment empty, the one with the least sum of squared distances."""
+    k_means = partial(KMeans, k=SEGMENTS, initMode="random", weightCol="count", predictionCol="segment", tol=0.01)
+    fits = concurrently(points.sparkSession, *[partial(k_means(seed=seed).fit, points) for seed in SEEDS])
+    complete = [model for model in fits if all(model.summary.clusterSizes[: len(model.clusterCenters())])]
+    if not complete:
+        # Before its first step, every center is one of the distinct points.
+        return k_means(maxIter=0).fit(points)
+    return min(complete, key=lambda model: model.summary.trainingCost)

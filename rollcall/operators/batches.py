@@ -1,11 +1,26 @@
 """Batches and what they supersede. A batch is what one school dropped of one report for one run date."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollcall.operators.lookups import lookup
+from rollcall.operators.lookups import drop_keys, lookup
+from rollcall.session import materialize
 
 BATCH = ("school_id", "run_date")
+FILE = ("file_id", *BATCH)
+
+
+def unseen_rows(rows: DataFrame, seen: DataFrame, key: Sequence[str] = FILE) -> DataFrame | None:
+    """The rows of the files, or batches, that ``seen`` does not list; None if there are none.
+
+    Only the keys of the whole history are read. The rows themselves are read from the earliest new
+    run date on, and are matched with the few new keys instead of the many old ones.
+    """
+    new_keys = materialize(drop_keys(rows.select(*key).distinct(), seen, key))
+    (earliest,) = new_keys.agg(F.min("run_date")).first()
+    return None if earliest is None else lookup(rows.where(F.col("run_date") >= earliest), new_keys, key, "semi")
 
 
 def latest_batches(rows: DataFrame) -> DataFrame:
@@ -39,14 +54,17 @@ def join_later_spans(rows: DataFrame, spans: DataFrame, how: str) -> DataFrame:
         F.col("last_date").alias("_to"),
     )
     supersedes = F.expr("later_run_date > run_date AND date >= _from AND date <= _to")
-    joined = lookup(rows.withColumn("_month", F.trunc("date", "month")), monthly, ["school_id", "_month"], how, supersedes)
-    return joined.drop("_month", "_from", "_to")
+    by_month = rows.withColumn("_month", F.trunc("date", "month"))
+    return lookup(by_month, monthly, ["school_id", "_month"], how, supersedes).drop("_month", "_from", "_to")
 
 
 def with_adjacent_entries(rows: DataFrame) -> DataFrame:
     """Add ``previous_entry_id`` and ``next_entry_id``: the loads of the row's school around its own."""
     in_order = Window.partitionBy("school_id").orderBy("entry_id")
-    adjacent = {"previous_entry_id": F.lag("entry_id").over(in_order), "next_entry_id": F.lead("entry_id").over(in_order)}
+    adjacent = {
+        "previous_entry_id": F.lag("entry_id").over(in_order),
+        "next_entry_id": F.lead("entry_id").over(in_order),
+    }
     # A school has at most one load a day, so this window is small for a school of any size.
     entries = rows.select("school_id", "entry_id").distinct().withColumns(adjacent)
     return lookup(rows, entries, ["school_id", "entry_id"])

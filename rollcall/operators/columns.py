@@ -33,14 +33,20 @@ def drop_empty_rows(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     return rows.where(" OR ".join(f"`{name}` <> ''" for name in columns))
 
 
+def drop_nulls(rows: DataFrame, *columns: str) -> DataFrame:
+    """Drop the rows with a null in any of these columns. Unlike ``dropna``, this reaches a Parquet scan."""
+    return rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in columns)) if columns else rows
+
+
 def evaluated_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add costly columns so that each is computed once per row.
 
     After ``withColumns``, Spark copies a column's whole expression into every filter that uses
     it. It cannot do so with the output of a generator, here one that yields a single row.
     """
-    values = F.struct(*[value.alias(name) for name, value in columns.items()])
-    return rows.select("*", F.inline(F.array(values)))
+    computed = {f"_once_{name}": value for name, value in columns.items()}
+    fields = ", ".join(f"`_once_{name}` AS `{name}`" for name in columns)
+    return rows.withColumns(computed).selectExpr("*", f"inline(array(struct({fields})))").drop(*computed)
 
 
 def with_cells(lines: DataFrame) -> DataFrame:

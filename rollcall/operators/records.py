@@ -12,15 +12,39 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rollcall.functions.cells import ends_in_quotation, split_cells
+from rollcall.operators.lookups import drop_keys, keep_keys
 from rollcall.operators.running import BLOCK, along_lines, in_blocks, running_min, running_sum
+from rollcall.session import materialize
 
 
-def mark_records(lines: DataFrame) -> DataFrame:
-    """Add ``record_no``, from 1 per file, and the record's ``last_line`` to every line.
+def csv_records(lines: DataFrame) -> DataFrame:
+    """One row per complete record: ``record_no`` from 1 per file, ``first_line``, ``last_line`` and ``cells``."""
+    records = _joined(_mark_records(lines), ["file_id"]).withColumnRenamed("line_no", "first_line")
+    cells = split_cells(F.col("line_text")).alias("cells")
+    return records.select("file_id", "record_no", "first_line", "last_line", cells)
 
-    Empty lines between records are dropped. ``last_line`` is null on the lines of a record that is
-    still open at the end of its file.
+
+def as_whole_records(lines: DataFrame, file_columns: Sequence[str]) -> DataFrame:
+    """The lines with each record joined into the ``line_text`` of its first, and without empty ones.
+
+    The lines of a record that is still open at the end of its file stay apart, with ``unclosed``
+    true. Most files have a record per line; only the others are shuffled.
     """
+    text = F.col("line_text")
+    lines = lines.select(*file_columns, "line_no", text)
+    single = lines.where(text != "").withColumn("unclosed", F.lit(False))
+    opening = lines.where(text.contains('"') & ends_in_quotation(text, False))
+    if opening.isEmpty():
+        return single
+    spanning_files = materialize(opening.select("file_id").distinct())
+    marked = materialize(_mark_records(keep_keys(lines, spanning_files, ["file_id"])))
+    closed = _joined(marked, file_columns).select(*lines.columns, F.lit(False))
+    unclosed = marked.where(F.col("last_line").isNull()).select(*lines.columns, F.lit(True))
+    return drop_keys(single, spanning_files, ["file_id"]).union(materialize(closed)).union(unclosed)
+
+
+def _mark_records(lines: DataFrame) -> DataFrame:
+    """Add ``record_no`` and the record's ``last_line``, null if it never closes, to the lines in records."""
     closes = ~F.col("_open")
     in_record = _with_quotation_state(lines).where(~closes | (F.col("line_text") != ""))
     marked = along_lines(
@@ -31,19 +55,14 @@ def mark_records(lines: DataFrame) -> DataFrame:
     return marked.select(*lines.columns, (F.col("_closed") + 1).alias("record_no"), "last_line")
 
 
-def join_records(marked: DataFrame, file_columns: Sequence[str] = ("file_id",)) -> DataFrame:
-    """One row per complete record of :func:`mark_records`, with ``first_line`` and ``cells``.
-
-    An unclosed record, which may be most of a file, is left out before any lines are gathered.
-    """
+def _joined(marked: DataFrame, file_columns: Sequence[str]) -> DataFrame:
+    """An unclosed record, which may be most of a file, is left out before any lines are gathered."""
     pieces = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))
-    records = (
+    return (
         marked.where(F.col("last_line").isNotNull())
         .groupBy(*file_columns, "record_no", "last_line")
-        .agg(F.min("line_no").alias("first_line"), F.array_join(pieces["line_text"], "\n").alias("text"))
+        .agg(F.min("line_no").alias("line_no"), F.array_join(pieces["line_text"], "\n").alias("line_text"))
     )
-    cells = split_cells(F.col("text")).alias("cells")
-    return records.select(*file_columns, "record_no", "first_line", "last_line", cells)
 
 
 def _with_quotation_state(lines: DataFrame) -> DataFrame:

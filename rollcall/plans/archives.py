@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.dates import utc_stamp
 from rollcall.loads.marks import ATTENDANCE_DETAIL, HALF_DAY
-from rollcall.operators.batches import BATCH
-from rollcall.operators.lookups import drop_keys, lookup
+from rollcall.operators.batches import BATCH, FILE, unseen_rows
+from rollcall.operators.lookups import lookup
 from rollcall.plans.load import Load
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.sinks.csv_files import read_csv, write_csv
 from rollcall.sinks.modes import ARCHIVE
 from rollcall.sinks.store import Store
-from rollcall.sources.schemas import LINEAGE
 from rollcall.workspace import Workspace
 
 BATCHES = "batches"
@@ -37,12 +36,12 @@ def take_snapshots(load: Load, work: Workspace, prefix: str) -> Store:
     store = work.store(prefix)
     rows = work.exports.report(*load.reports)
     if store.has(BATCHES):
-        rows = drop_keys(rows, store.read(BATCHES), BATCH)
-        if rows.isEmpty():
+        rows = unseen_rows(rows, store.read(BATCHES), BATCH)
+        if rows is None:
             return store
 
     arrivals = work.exports.table("drop_files").select("file_id", "arrived_at")
-    files = rows.select(*LINEAGE.names).distinct().join(arrivals, "file_id", "left")
+    files = rows.select(*FILE).distinct().join(arrivals, "file_id", "left")
     stamp = F.coalesce(utc_stamp(F.max("arrived_at")), F.concat(F.col("run_date").cast("string"), F.lit("_00-00-00")))
     batches = store.write(files.groupBy(*BATCH).agg(F.concat(F.lit(f"{prefix}-"), stamp).alias("archive_name")))
     named = lookup(load.accepted(work, rows), batches.rows, BATCH)
@@ -55,7 +54,8 @@ def take_snapshots(load: Load, work: Workspace, prefix: str) -> Store:
 def read_snapshot(store: Store, school_id: int, archive_name: str) -> DataFrame:
     """The rows of one snapshot. Only the folder of its day is read."""
     in_folder = F.col("archived_on") == _day_of(F.lit(archive_name))
-    return store.read(ARCHIVE).where(in_folder & (F.col("school_id") == school_id) & (F.col("archive_name") == archive_name))
+    in_snapshot = (F.col("school_id") == school_id) & (F.col("archive_name") == archive_name)
+    return store.read(ARCHIVE).where(in_folder & in_snapshot)
 
 
 def _day_of(archive_name: Column) -> Column:
@@ -88,7 +88,7 @@ def archive_restore_as_of(
 def referrals_csv_round_trip(spark: SparkSession, exports_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Export all referrals with their free-text comments as CSV, and return what the files hold."""
     work = Workspace(spark, exports_dir, settings)
-    referrals = work.exports.table("behavior_referrals").select(*LINEAGE.names, *REFERRAL_EXPORT_COLUMNS)
+    referrals = work.exports.table("behavior_referrals").select(*FILE, *REFERRAL_EXPORT_COLUMNS)
     folder = work.output_folder("csv", "referrals")
     write_csv(referrals, folder)
     return read_csv(spark, [folder], referrals.schema)

@@ -4,7 +4,8 @@ from rollcall.loads.academics_sql import SCHEDULES_SQL, schedules_from
 from rollcall.loads.students_sql import CHECKED_ROSTER_SQL
 
 ROSTER_BATCH_COUNTS_SQL = f"""
-SELECT school_id, run_date, files, count(*) FILTER (accepted) AS table_rows, count(*) FILTER (NOT accepted) AS rejected_rows
+SELECT school_id, run_date, files, count(*) FILTER (accepted) AS table_rows,
+       count(*) FILTER (NOT accepted) AS rejected_rows
 FROM (SELECT school_id, run_date, count(DISTINCT file_id) AS files FROM roster_rows GROUP BY ALL)
 LEFT JOIN ({CHECKED_ROSTER_SQL}) USING (school_id, run_date) GROUP BY ALL
 """
@@ -14,5 +15,6 @@ WITH stages AS (
     SELECT 'stopped' AS stage, * FROM ({schedules_from("(FROM schedule_rows WHERE run_date <= DATE '2025-12-31')")})
     UNION ALL
     SELECT 'restarted', * FROM ({SCHEDULES_SQL}))
-SELECT stage, school_id, entry_id, count(*) AS table_rows, count(DISTINCT id) AS students FROM stages GROUP BY ALL
+SELECT stage, school_id, entry_id, count(*) AS table_rows,
+       count(DISTINCT id) AS students FROM stages GROUP BY ALL
 """

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from rollcall.loads.academics import GRADES
 from rollcall.loads.behavior import BEHAVIOR_EVENTS, BEHAVIOR_REFERRALS
+from rollcall.loads.catalog import LOADS
 from rollcall.loads.day_counts import TOTAL_ATTENDANCE, WEEKLY_ATTENDANCE
 from rollcall.loads.marks import ATTENDANCE_DETAIL, HALF_DAY
 from rollcall.loads.scorecards import DATA_QUALITY
-from rollcall.loads.students import ROSTER
+from rollcall.loads.students import ROSTER, STUDENT_EMAILS
 from rollcall.loads.swipes import HALL_SWEEPS, TARDY_SWIPES
+from rollcall.operators.batches import FILE
 from rollcall.operators.lookups import drop_keys
 from rollcall.plans.load import FILES, Load
 from rollcall.session import no_rows
@@ -29,6 +31,8 @@ GROUPS = {
     "weekly_report": (ROSTER, *_ATTENDANCE, DATA_QUALITY, BEHAVIOR_EVENTS, BEHAVIOR_REFERRALS, GRADES),
     "newsletter": _ATTENDANCE,
     "daily_attendance": (ATTENDANCE_DETAIL, HALF_DAY),
+    # The mail match runs the roster load itself and loads no table, so it cannot run beside the others.
+    "all_tables": tuple(load for load in LOADS if load is not STUDENT_EMAILS),
 }
 
 # Reports that not every district has. Their step is skipped for as long as none was dropped.
@@ -109,7 +113,8 @@ class GroupRun:
         rows = reduce(DataFrame.unionByName, tables, no_rows(spark, _SCHOOLS_SCHEMA))
         self._log.append(SCHOOLS, rows.groupBy(run_no, "step", "school_id").agg(F.count("*").alias("table_rows")))
 
-        totals = self.schools().groupBy("step").agg(F.sum("table_rows").alias("table_rows"), F.count("*").alias("schools"))
+        by_step = self.schools().groupBy("step")
+        totals = by_step.agg(F.sum("table_rows").alias("table_rows"), F.count("*").alias("schools"))
         steps = spark.range(1).select(run_no, self.each_step()).join(totals, "step", "left")
         counts = {name: F.when(F.col("status") == LOADED, F.zeroifnull(name)) for name in ("table_rows", "schools")}
         self._log.append(STEPS, steps.withColumns(counts))
@@ -166,7 +171,7 @@ def daily_attendance_run(spark: SparkSession, exports_dir: str, settings: Settin
 
 def _progress_since(before: Store, load: Load, work: Workspace) -> DataFrame:
     after = work.store(load.name)
-    files = drop_keys(after.read(FILES), before.read(FILES), ["file_id"]) if before.has(FILES) else after.read(FILES)
+    files = drop_keys(after.read(FILES), before.read(FILES), FILE) if before.has(FILES) else after.read(FILES)
     batches = files.groupBy("school_id").agg(F.count_distinct("run_date").alias("batches"))
     table = after.read().groupBy("school_id").agg(
         F.count("*").alias("table_rows"), F.min("date").alias("first_date"), F.max("date").alias("last_date")

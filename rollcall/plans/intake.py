@@ -1,6 +1,7 @@
 """Taking the new CSV files of a drop folder into the raw tables that all other jobs read."""
 
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,16 +9,17 @@ from pyspark.sql import functions as F
 from rollcall.loads.catalog import LOADS
 from rollcall.operators.batches import BATCH
 from rollcall.operators.columns import conform
+from rollcall.operators.fields import REJECTION
 from rollcall.operators.lookups import lookup
-from rollcall.plans.load import QUARANTINE
-from rollcall.session import materialize, no_rows
+from rollcall.session import concurrently, no_rows
+from rollcall.sinks.quarantine import QUARANTINE
 from rollcall.sinks.store import Store
-from rollcall.sources.drop_folder import number_lines, stream_lines, without_carriage_return
+from rollcall.sources.drop_folder import number_lines, stream_lines, without_carriage_returns
 from rollcall.sources.row_reports import RowReports
 from rollcall.sources.schemas import NESTED_EXPORT, QUARANTINE_SCHEMA, REPORT_COLUMNS, SCHEMAS, TYPED_TOTALS, schema_of
 from rollcall.streaming.deliveries import follow
 
-CLERK_TOTALS_SCHEMA = schema_of("school_id bigint, run_date date, error_count bigint, percent_error double, grade string")
+CLERK_TOTALS = schema_of("school_id bigint, run_date date, error_count bigint, percent_error double, grade string")
 REQUIRED_COLUMNS = {load.reports[0]: load.columns for load in LOADS if load.columns}
 
 
@@ -27,7 +29,7 @@ class Intake:
 
     Attributes:
         week: The week label, such as ``W07``, for the files of this pass.
-        clerk_totals: The totals of the data-quality scorecards, in ``CLERK_TOTALS_SCHEMA``.
+        clerk_totals: The totals of the data-quality scorecards, with the schema ``CLERK_TOTALS``.
     """
 
     drop_dir: str
@@ -44,30 +46,29 @@ class Intake:
         return Store(spark, exports_dir)
 
     def _merge(self, store: Store, scanned: DataFrame) -> None:
-        report_type = F.col("report_type")
-        lines = materialize(number_lines(scanned, self.drop_dir).replace("exports", NESTED_EXPORT, "report_type"))
+        found = number_lines(scanned, self.drop_dir).replace("exports", NESTED_EXPORT, "report_type")
         placed = F.col("school_id").isNotNull() & F.col("run_date").isNotNull() & F.col("file_path").contains("/")
-        misplaced = lines.where(~placed & (F.col("line_no") == 1)).withColumns(
-            {"rejection": F.lit("the file is not under <school>/<run date>/<report>"), "source_text": F.col("path")}
+        misplaced = found.where(~placed & (F.col("line_no") == 1)).withColumns(
+            {REJECTION: F.lit("the file is not under <school>/<run date>/<report>"), "source_text": F.col("path")}
         )
-        store.append(QUARANTINE, conform(misplaced, QUARANTINE_SCHEMA))
-
-        lines = lines.where(placed)
+        lines, has_rows = found.where(placed), F.col("report_type").isin(*REPORT_COLUMNS)
         files = store.write(self._listing(lines))
-        store.append("drop_files", files)
-        has_rows = report_type.isin(*REPORT_COLUMNS)
-        text = lines.where(~has_rows).withColumn("line_text", without_carriage_return(F.col("line_text")))
-        store.append("report_lines", conform(text, SCHEMAS["report_lines"]))
+        reports = [report for (report,) in files.rows.where(has_rows).select("report_type").distinct().collect()]
+        row_reports = RowReports(lines.where(has_rows))
 
+        problems = [row_reports.problems(report, REQUIRED_COLUMNS[report]) for report in reports]
+        additions = {
+            "drop_files": files,
+            "report_lines": conform(without_carriage_returns(lines.where(~has_rows)), SCHEMAS["report_lines"]),
+            **{report: row_reports.rows(report, REQUIRED_COLUMNS[report]) for report in reports},
+            QUARANTINE: reduce(DataFrame.unionByName, problems, conform(misplaced, QUARANTINE_SCHEMA)),
+        }
+        concurrently(store.spark, *[partial(store.append, name, rows) for name, rows in additions.items()])
         for report in REPORT_COLUMNS:
             store.declare(report, SCHEMAS[report])
-        row_reports = RowReports(lines.where(has_rows))
-        for (report,) in files.rows.where(has_rows).select(report_type).distinct().collect():
-            store.append(report, row_reports.rows(report, REQUIRED_COLUMNS[report]))
-            store.append(QUARANTINE, row_reports.problems(report, REQUIRED_COLUMNS[report]))
 
     def _listing(self, lines: DataFrame) -> DataFrame:
-        typed = self.clerk_totals or no_rows(lines.sparkSession, CLERK_TOTALS_SCHEMA)
+        typed = no_rows(lines.sparkSession, CLERK_TOTALS) if self.clerk_totals is None else self.clerk_totals
         totals = typed.groupBy(*BATCH).agg(F.max(F.struct(*TYPED_TOTALS.names)).alias("typed_totals"))
         files = lines.where(F.col("line_no") == 1).withColumn("week_label", F.lit(self.week))
         return conform(lookup(files, totals, BATCH, also=F.col("report_type") == "data_quality"), SCHEMAS["drop_files"])

@@ -1,25 +1,25 @@
 """The steps that every load shares: admit files, clean, quarantine, archive, merge and record."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rollcall.operators.columns import conform, drop_empty_rows, require_columns
+from rollcall.operators.batches import FILE, unseen_rows
+from rollcall.operators.columns import conform, drop_empty_rows, drop_nulls, require_columns
 from rollcall.operators.fields import REJECTION
 from rollcall.operators.headers import Header, check_headers, lines_below_header
-from rollcall.operators.lookups import drop_keys
 from rollcall.session import concurrently
 from rollcall.sinks.modes import ARCHIVE, Mode
+from rollcall.sinks.quarantine import QUARANTINE, quarantine_rejected
 from rollcall.sinks.store import ROWS, Store
-from rollcall.sources.schemas import LINEAGE, QUARANTINE_SCHEMA, report_columns
+from rollcall.sources.schemas import LINEAGE, extended, report_columns
 from rollcall.workspace import Workspace
 
 FILES = "files"
-QUARANTINE = "quarantine"
 
 log = logging.getLogger(__name__)
 
@@ -30,7 +30,7 @@ class Load:
 
     The store of a load holds four tables, which change in one commit: ``rows``, ``quarantine``,
     ``archive`` (the cleaned batches as CSV, a folder per run date) and ``files`` (every file seen,
-    and why it was refused if it was).
+    with a ``refusal`` if it could not be used).
 
     Attributes:
         name: The table's name in the warehouse.
@@ -38,7 +38,7 @@ class Load:
         schema: The declared output columns. Stored rows also keep their file, school and run date.
         clean: Gives raw rows the declared columns, and a ``rejection`` if they can be unsound.
         mode: How cleaned batches enter the table.
-        columns: For a row report, the raw columns that ``clean`` reads. Input without one of them is
+        columns: For a row report, the raw columns that ``clean`` needs. Input without one of them is
             refused, and only these are copied to the quarantine.
         header: For a text report whose columns are found by name, what its header must say.
     """
@@ -54,23 +54,42 @@ class Load:
     @property
     def stored_schema(self) -> StructType:
         """The declared columns, then the lineage columns that they lack."""
-        return _extended(self.schema, LINEAGE)
+        return extended(self.schema, LINEAGE)
 
-    def table(self, work: Workspace) -> DataFrame:
-        """The current table: from the standing warehouse, brought up to date, or else computed."""
-        return self.run(work) if work.settings.warehouse_dir else self.compute(work)
+    def table(self, work: Workspace, having: Sequence[str] = ()) -> DataFrame:
+        """The current table: from the standing warehouse, brought up to date, or else computed.
 
-    def compute(self, work: Workspace) -> DataFrame:
+        Args:
+            having: Keep only the rows in which the report gave these columns a value.
+        """
+        return drop_nulls(self.run(work), *having) if work.settings.warehouse_dir else self.compute(work, having)
+
+    def compute(self, work: Workspace, having: Sequence[str] = ()) -> DataFrame:
         """The table that loading all exports gives, as a lazy plan that stores nothing."""
-        return self.mode.resolve(self.accepted(work)).select(*self.schema.names)
+        # Telling an empty row takes all of its columns, and a row that has a value needs no such test.
+        accepted = self.accepted(work, keep_empty=bool(having))
+        return drop_nulls(self.mode.resolve(accepted), *having).select(*self.schema.names)
 
-    def accepted(self, work: Workspace, rows: DataFrame | None = None) -> DataFrame:
+    def accepted(self, work: Workspace, rows: DataFrame | None = None, keep_empty: bool = False) -> DataFrame:
         """The sound cleaned rows, with lineage, of some raw rows or else of all exports."""
         rows = work.exports.report(*self.reports) if rows is None else rows
         files = self._files(rows)
-        cleaned = self._clean(work, self.mode.select(rows, _usable(files)), files)
+        cleaned = self._clean(work, self.mode.select(rows, _usable(files)), files, keep_empty)
         return conform(cleaned.where(F.col(REJECTION).isNull()), self.stored_schema)
 
+    def rejections(self, work: Workspace) -> DataFrame:
+        """The lineage and ``rejection`` of each rejected row and, with ``whole_file`` true, of each refused file."""
+        if work.settings.warehouse_dir:
+            self.run(work)
+            store = work.store(self.name)
+            files, cleaned = store.read(FILES), store.read(QUARANTINE)
+        else:
+            rows = work.exports.report(*self.reports)
+            files = self._files(rows)
+            cleaned = self._clean(work, self.mode.select(rows, _usable(files)), files)
+        rejected = cleaned.select(*FILE, F.col(REJECTION).cast("string"), F.lit(False).alias("whole_file"))
+        return drop_nulls(rejected.union(files.select(*FILE, "refusal", F.lit(True))), REJECTION)
+
     def run(self, work: Workspace, rows: DataFrame | None = None) -> DataFrame:
         """Load the files that are not loaded yet, all or nothing, and return the stored table.
 
@@ -90,71 +109,54 @@ class Load:
     def stage_new_files(self, work: Workspace, store: Store, rows: DataFrame | None = None) -> bool:
         """Do all of a run but its commit. Returns whether there is anything to commit."""
         if self.columns:
-            require_columns(work.exports.as_written(self.reports[0]) if rows is None else rows, self.columns)
+            require_columns(work.exports.as_written(*self.reports) if rows is None else rows, self.columns)
         rows = work.exports.report(*self.reports) if rows is None else rows
-        loaded_before = store.has(FILES)
-        if loaded_before:
-            rows = drop_keys(rows, store.read(FILES), ["file_id"])
-
         if self.mode.recreates_table:
             store.drop(ROWS)
             if not store.fits(ARCHIVE, self.stored_schema):
                 store.drop(ARCHIVE)
-        elif loaded_before and rows.isEmpty():
-            return False
+        if not store.has(FILES):
+            self.stage(work, store, rows)
+            return True
 
-        self.stage(work, store, rows)
-        if self.mode.recreates_table and loaded_before:
-            store.overwrite(ROWS, self.accepted(work))
-        return True
+        new_rows = unseen_rows(rows, store.read(FILES))
+        if new_rows is not None:
+            self.stage(work, store, new_rows)
+        if self.mode.recreates_table:
+            store.overwrite(ROWS, self.accepted(work, rows))
+        return new_rows is not None or self.mode.recreates_table
 
     def stage(self, work: Workspace, store: Store, rows: DataFrame) -> None:
         """Bring raw rows that the store has not seen into its four tables, without committing."""
-        files = self._files(rows)
-        new_files = files.select(*LINEAGE.names, "refusal")
-        all_files = _usable(store.read_with(FILES, new_files))
+        files = store.write(self._files(rows))
+        store.append(FILES, files)
+        usable = _usable(store.read(FILES))
 
         # Text is parsed once: one pass writes sound and unsound rows apart, and the rest reads that.
-        cleaned = self._with_source(self._clean(work, self.mode.select(rows, all_files), files))
-        accepted, rejected = store.write_apart(
-            conform(cleaned, _extended(self.stored_schema, QUARANTINE_SCHEMA)),
-            F.when(F.col(REJECTION).isNull(), "accepted").otherwise("rejected"),
-            {"accepted": self.stored_schema, "rejected": QUARANTINE_SCHEMA},
-        )
-        store.append(QUARANTINE, rejected)
+        cleaned = self._clean(work, self.mode.select(rows, usable), files.rows)
+        if self.columns:
+            cleaned = cleaned.withColumns({"line_no": F.lit(None), "line_text": F.to_json("_source")})
+        accepted = quarantine_rejected(store, cleaned, self.stored_schema)
         concurrently(
             store.spark,
-            lambda: self.mode.merge(store, accepted, all_files),
+            lambda: self.mode.merge(store, accepted, usable),
             lambda: store.append_csv(ARCHIVE, accepted.rows, "run_date"),
-            lambda: store.append(FILES, new_files),
         )
 
     def _files(self, rows: DataFrame) -> DataFrame:
         if self.header:
             return check_headers(rows, self.header)
-        return rows.select(*LINEAGE.names).distinct().withColumn("refusal", F.lit(None).cast("string"))
+        return rows.select(*FILE).distinct().withColumn("refusal", F.lit(None).cast("string"))
 
-    def _clean(self, work: Workspace, rows: DataFrame, files: DataFrame) -> DataFrame:
+    def _clean(self, work: Workspace, rows: DataFrame, files: DataFrame, keep_empty: bool = False) -> DataFrame:
         if self.header:
             rows = lines_below_header(rows, files, self.header)
-        elif self.columns:
-            rows = drop_empty_rows(rows, report_columns(self.reports[0]))
+        if self.columns:
+            rows = rows if keep_empty else drop_empty_rows(rows, report_columns(*self.reports))
             rows = rows.withColumn("_source", F.struct(*self.columns))
         cleaned = self.clean(rows, work)
         return cleaned if REJECTION in cleaned.columns else cleaned.withColumn(REJECTION, F.lit(None))
 
-    def _with_source(self, cleaned: DataFrame) -> DataFrame:
-        """Add what a school needs to find a rejected row in its export."""
-        source = F.col("line_text")
-        if self.columns:
-            source = F.to_json(F.col("_source"))
-            cleaned = cleaned.withColumn("line_no", F.lit(None))
-        return cleaned.withColumn("source_text", F.when(F.col(REJECTION).isNotNull(), source))
-
 
 def _usable(files: DataFrame) -> DataFrame:
     return files.where(F.col("refusal").isNull())
-
-
-def _extended(schema: StructType, more: StructType) -> StructType:
-    return StructType([*schema, *[field for field in more if field.name not in schema.names]])

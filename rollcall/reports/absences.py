@@ -25,8 +25,7 @@ def marked_days(marks: DataFrame) -> DataFrame:
     """One row per school, id and date: whether any mark was ``unexcused``, ``excused`` or ``tardy``."""
     code = F.col("code")
     kinds = {"unexcused": is_word(code, "A"), "excused": is_word(code, "AE"), "tardy": is_tardy(code)}
-    dated = marks.where(F.col("date").isNotNull())
-    return dated.groupBy(*STUDENT, "date").agg(*[F.bool_or(test).alias(kind) for kind, test in kinds.items()])
+    return marks.groupBy(*STUDENT, "date").agg(*[F.bool_or(test).alias(kind) for kind, test in kinds.items()])
 
 
 def daily_mark_counts(marks: DataFrame) -> DataFrame:
@@ -40,7 +39,8 @@ def absence_streaks(spark: SparkSession, exports_dir: str, settings: Settings =
 
     A school day is a date on which the school has any mark, so weekends and holidays break no run.
     """
-    days = materialize(marked_days(ATTENDANCE_DETAIL.table(Workspace(spark, exports_dir, settings))))
+    work = Workspace(spark, exports_dir, settings)
+    days = materialize(marked_days(ATTENDANCE_DETAIL.table(work, having=["date"])))
     # Both windows hold at most one row per calendar day.
     day_no = F.row_number().over(Window.partitionBy("school_id").orderBy("date"))
     calendar = days.select("school_id", "date").distinct().withColumn("day_no", day_no)
@@ -68,14 +68,14 @@ def class_weekly_marks(spark: SparkSession, exports_dir: str, settings: Settings
     """
     work = Workspace(spark, exports_dir, settings)
     code = F.col("code")
-    marks = ATTENDANCE_DETAIL.table(work).dropna(subset=["id", "date", "course"])
+    marks = ATTENDANCE_DETAIL.table(work, having=["id", "date", "course"])
     distinct_marks = marks.select(*STUDENT, "date", "course", F.upper(trimmed(code)).alias("code")).distinct()
     weeks = distinct_marks.groupBy("school_id", "course", F.trunc("date", "week").alias("week_start")).agg(
         *[F.count_if(code == value).alias(name) for name, value in COUNTED_CODES.items()],
         F.count_if(code.isNull() | ~code.isin(*COUNTED_CODES.values())).alias("other_marks"),
         F.count_distinct("id").alias("students"),
     )
-    sections = SCHEDULES.table(work).groupBy("school_id", F.col("class_code").alias("course"))
+    sections = SCHEDULES.table(work, having=["id"]).groupBy("school_id", F.col("class_code").alias("course"))
     sizes = sections.agg(F.count_distinct("id").alias("scheduled"))
     return lookup(weeks, sizes, ["school_id", "course"]).fillna({"scheduled": 0})
 
@@ -87,8 +87,9 @@ def class_cuts(spark: SparkSession, exports_dir: str, settings: Settings = DEFAU
     """
     work = Workspace(spark, exports_dir, settings)
     timetable = [*STUDENT, "semester"]
-    seats = SCHEDULES.table(work).select(*timetable, F.col("class_code").alias("course")).dropna().distinct()
-    absences = ATTENDANCE_DETAIL.table(work).where(is_absence(F.col("code")))
+    schedules = SCHEDULES.table(work, having=["id", "semester"])
+    seats = schedules.select(*timetable, F.col("class_code").alias("course")).distinct()
+    absences = ATTENDANCE_DETAIL.table(work, having=["id", "date"]).where(is_absence(F.col("code")))
     days = (
         lookup(absences, seats, [*timetable, "course"], "semi")
         .groupBy(*timetable, "date", "course")
@@ -99,7 +100,7 @@ def class_cuts(spark: SparkSession, exports_dir: str, settings: Settings = DEFAU
     )
     scheduled = seats.groupBy(*timetable).agg(F.count("*").alias("scheduled"))
     partial_days = lookup(days, scheduled, timetable, "inner").where(F.col("missed") < F.col("scheduled"))
-    unexplained = drop_keys(partial_days, HALF_DAY.table(work), [*STUDENT, "date"])
+    unexplained = drop_keys(partial_days, HALF_DAY.table(work, having=["date"]), [*STUDENT, "date"])
     return unexplained.select(*STUDENT, "date", "scheduled", "missed", "unexcused")
 
 

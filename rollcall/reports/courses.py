@@ -33,7 +33,7 @@ def classes_offered(spark: SparkSession, exports_dir: str, settings: Settings =
     """Store each school's class sections with their head count and their usual title, teacher and period."""
     work = Workspace(spark, exports_dir, settings)
     section = ["school_id", "class_code"]
-    seats = SCHEDULES.table(work).dropna(subset=["class_code"])
+    seats = SCHEDULES.table(work, having=["class_code"])
     sizes = seats.groupBy(*section, "semester").agg(F.count_distinct("id").alias("students"))
     sections = sizes.join(most_frequent(seats, section, ["class", "teacher", "period"]), section)
     numbered = sections.withColumn("code", F.substring("class_code", 1, COURSE_NUMBER_LENGTH))
@@ -48,7 +48,7 @@ def transcript_credit_audit(spark: SparkSession, exports_dir: str, settings: Set
 
     A course counts once per grade and term, however often transcript or catalog repeat it.
     """
-    transcripts = TRANSCRIPTS.table(Workspace(spark, exports_dir, settings)).dropna(subset=["id"])
+    transcripts = TRANSCRIPTS.table(Workspace(spark, exports_dir, settings), having=["id"])
     courses = transcripts.groupBy(*STUDENT, "course_code", "grade_taken", "term").agg(
         F.zeroifnull(F.max("credits_earned")).alias("credit"),
         F.coalesce(F.min(empty_as_null("credit_earned_1")), F.lit("Unmatched")).alias("area"),

@@ -19,7 +19,7 @@ QUANTILE_ACCURACY = 2_000
 
 def grade_changes(spark: SparkSession, exports_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each student's change in each course since the last load that graded it, flagging new failures."""
-    grades = GRADES.table(Workspace(spark, exports_dir, settings)).dropna(subset=["course", "grade_percent"])
+    grades = GRADES.table(Workspace(spark, exports_dir, settings), having=["course", "grade_percent"])
     course = [*STUDENT, "course"]
     loads = last_row(grades, [*course, "entry_id"], ["file_id", "line_no"], ["grade_percent", "letter_grade"])
     history = Window.partitionBy(*course).orderBy("entry_id")
@@ -54,7 +54,7 @@ def teacher_grade_distribution(spark: SparkSession, exports_dir: str, settings:
 
 def approx_grade_quantiles(spark: SparkSession, exports_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Estimate the low, middle and high grade of each course over all schools, per month of loading."""
-    grades = GRADES.table(Workspace(spark, exports_dir, settings)).dropna(subset=["course", "grade_percent"])
+    grades = GRADES.table(Workspace(spark, exports_dir, settings), having=["course", "grade_percent"])
     quantiles = F.percentile_approx("grade_percent", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
         grades.groupBy("course", F.expr("entry_id div 100").cast("int").alias("load_month"))

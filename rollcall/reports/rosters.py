@@ -13,18 +13,18 @@ from rollcall.settings import DEFAULTS, Settings
 from rollcall.workspace import Workspace
 
 
-def snapshot_listings(roster: DataFrame) -> DataFrame:
+def snapshot_listings(work: Workspace) -> DataFrame:
     """One row per snapshot and id, with its ``details`` and the school's adjacent snapshots.
 
     Where a snapshot lists an id several times, the greatest name, year and homeroom count.
     """
-    identified = with_adjacent_entries(roster.where(F.col("id").isNotNull())).withColumn("details", F.struct(*DETAILS))
+    identified = with_adjacent_entries(ROSTER.table(work, having=["id"])).withColumn("details", F.struct(*DETAILS))
     return last_row(identified, [*STUDENT, "entry_id", "previous_entry_id", "next_entry_id"], ["details"])
 
 
 def roster_changes(spark: SparkSession, exports_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Who was added, dropped or changed between each school's consecutive snapshots."""
-    listings = snapshot_listings(ROSTER.table(Workspace(spark, exports_dir, settings)))
+    listings = snapshot_listings(Workspace(spark, exports_dir, settings))
     details, old, new = F.col("details"), F.col("old"), F.col("new")
     before = listings.where(F.col("next_entry_id").isNotNull()).select(
         *STUDENT, F.col("next_entry_id").alias("entry_id"), details.alias("old")
@@ -46,7 +46,7 @@ def roster_history(spark: SparkSession, exports_dir: str, settings: Settings = D
     was_listed = F.lag("entry_id").over(history) == F.col("previous_entry_id")
     continues = was_listed & (F.lag("details").over(history) == F.col("details"))
     spans = (
-        snapshot_listings(ROSTER.table(work))
+        snapshot_listings(work)
         .withColumn("start", F.when(continues, None).otherwise(F.col("entry_id")))
         .withColumn("valid_from", F.max("start").over(history))
         .groupBy(*STUDENT, "valid_from", "details")

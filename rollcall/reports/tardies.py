@@ -43,7 +43,7 @@ def swipe_mark_reconciliation(spark: SparkSession, exports_dir: str, settings: S
     in_period = F.col("date").between(F.col("since"), F.col("until"))
     code = F.col("code")
     marks = (
-        lookup(ATTENDANCE_DETAIL.table(work).dropna(subset=["id"]), periods, ["school_id"], "semi", in_period)
+        lookup(ATTENDANCE_DETAIL.table(work, having=["id", "date"]), periods, ["school_id"], "semi", in_period)
         .groupBy(*STUDENT, "date")
         .agg(F.count_if(is_tardy(code)).alias("tardy_marks"), F.bool_or(is_absence(code)).alias("absent"))
     )

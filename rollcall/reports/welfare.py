@@ -29,11 +29,10 @@ def behavior_monthly_summary(spark: SparkSession, exports_dir: str, settings: Se
     shared = (*STUDENT, "date", "grade")
     positive = is_word(F.col("event_group"), "positive").alias("positive")
     resolved = is_word(F.col("is_resolved"), "yes").alias("resolved")
-    events = BEHAVIOR_EVENTS.table(work).distinct().select(*shared, positive)
-    referrals = BEHAVIOR_REFERRALS.table(work).distinct().select(*shared, resolved)
+    events = BEHAVIOR_EVENTS.table(work, having=["date"]).distinct().select(*shared, positive)
+    referrals = BEHAVIOR_REFERRALS.table(work, having=["date"]).distinct().select(*shared, resolved)
     return (
         events.unionByName(referrals, allowMissingColumns=True)
-        .dropna(subset=["date"])
         .groupBy("school_id", F.trunc("date", "month").alias("month"), "grade")
         .agg(
             F.count_if("positive").alias("positive_events"),
@@ -51,7 +50,7 @@ def student_profile(spark: SparkSession, exports_dir: str, settings: Settings =
     Every source is first reduced to one row per student, so that no join multiplies rows.
     """
     work = Workspace(spark, exports_dir, settings)
-    days = marked_days(ATTENDANCE_DETAIL.table(work))
+    days = marked_days(ATTENDANCE_DETAIL.table(work, having=["id", "date"]))
     latest_grades = keep_greatest(GRADES.table(work), ["school_id"], "entry_id")
     failures = latest_grades.where(F.col("letter_grade") == FAILING_LETTER)
     facets = [
@@ -80,7 +79,7 @@ def exposure_hops(
     of classes leads to one.
     """
     work = Workspace(spark, exports_dir, settings)
-    schedules = SCHEDULES.table(work).where(F.col("id").isNotNull() & (F.col("semester") == semester))
+    schedules = SCHEDULES.table(work, having=["id"]).where(F.col("semester") == semester)
     unprotected = MEDICAL_COMPLIANCE.table(work).where(F.lower("reason").contains(disease.lower()))
     sources = unprotected.select(*STUDENT, F.col("id").alias("source_id")).distinct()
     seats = lookup(schedules.select(*STUDENT, "class_code").distinct(), sources, STUDENT)

@@ -30,7 +30,8 @@ WITH days AS (
 failures AS (
     SELECT school_id, id, count(DISTINCT course) AS failing
     FROM {latest(f"({GRADES_SQL})", "entry_id")} WHERE letter_grade = 'F' GROUP BY ALL),
-office AS (SELECT school_id, id, count(*) AS visits FROM (SELECT DISTINCT * FROM ({BEHAVIOR_REFERRALS_SQL})) GROUP BY ALL),
+office AS (
+    SELECT school_id, id, count(*) AS visits FROM (SELECT DISTINCT * FROM ({BEHAVIOR_REFERRALS_SQL})) GROUP BY ALL),
 health AS (SELECT school_id, id, count(DISTINCT reason) AS reasons FROM ({MEDICAL_COMPLIANCE_SQL}) GROUP BY ALL),
 balances AS (SELECT school_id, id, max(balance) AS balance FROM ({STATEMENT_BALANCES_SQL}) GROUP BY ALL)
 SELECT school_id, id, name, yog, homeroom, coalesce(absent, 0) AS absent_days, coalesce(tardy, 0) AS tardy_days,

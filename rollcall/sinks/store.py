@@ -76,10 +76,6 @@ class Store:
             return read_csv(self.spark, folders, schema, base=f"{self.path}/{name}")
         return self.spark.read.schema(schema).parquet(*folders)
 
-    def read_with(self, name: str, rows: DataFrame) -> DataFrame:
-        """The table's rows, if it exists, together with some that are not stored."""
-        return self.read(name).unionByName(rows) if self.has(name) else rows
-
     def write(self, rows: DataFrame) -> Written:
         """Write rows to a new folder that no table lists yet."""
         folder = self._new_folder("data")

@@ -20,14 +20,14 @@ ANY_AGE = "36500d"
 _SCAN_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv", "lineSep": "\n"}
 
 
-def scan_lines(spark: SparkSession, folder: str, within: str = "") -> DataFrame:
-    """The unnumbered lines of all ``.csv`` files in a folder, or in its subfolders that match a glob."""
-    return _located(spark.read.options(**_SCAN_OPTIONS).text(f"{folder}/{within}"))
+def scan_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The unnumbered lines of all ``.csv`` files at any depth. A filter on ``uri`` skips whole files."""
+    return _located(spark.read.options(**_SCAN_OPTIONS).text(folder))
 
 
-def stream_lines(spark: SparkSession, folder: str, within: str = "") -> DataFrame:
+def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Like :func:`scan_lines`, as a stream that delivers each file once and whole, however old it is."""
-    return _located(spark.readStream.options(**_SCAN_OPTIONS, maxFileAge=ANY_AGE).text(f"{folder}/{within}"))
+    return _located(spark.readStream.options(**_SCAN_OPTIONS, maxFileAge=ANY_AGE).text(folder))
 
 
 def _located(text: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def number_lines(scanned: DataFrame, folder: str) -> DataFrame:
     lines = materialize(scanned.withColumn("_serial", F.monotonically_increasing_id()))
     split = ["uri", "split_start"]
     through_split = F.sum("lines").over(Window.partitionBy("uri").orderBy("split_start"))
-    splits = (
+    splits = materialize(
         lines.groupBy(*split)
         .agg(F.count("*").alias("lines"), F.max("_serial").alias("last_serial"))
         .select(*split, (through_split - F.col("last_serial")).alias("_offset"))
@@ -83,13 +83,13 @@ def _lineage(path: Column) -> dict[str, Column]:
     }
 
 
-def without_carriage_return(line: Column) -> Column:
-    """The line without the carriage return that Windows puts before each line feed."""
-    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+def without_carriage_returns(lines: DataFrame) -> DataFrame:
+    """The lines without the carriage return that Windows puts before each line feed."""
+    text = F.col("line_text")
+    return lines.withColumn("line_text", F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text))
 
 
 def read_cells(spark: SparkSession, folder: str) -> DataFrame:
     """One row per physical line of every CSV file in a folder, with lineage, ``cells`` and ``cell_count``."""
-    lines = number_lines(scan_lines(spark, folder), folder)
-    split = with_cells(lines.withColumn("line_text", without_carriage_return(F.col("line_text"))))
-    return split.withColumn("cell_count", F.size("cells"))
+    lines = without_carriage_returns(number_lines(scan_lines(spark, folder), folder))
+    return with_cells(lines).withColumn("cell_count", F.size("cells"))

@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.operators.columns import cell, conform
+from rollcall.operators.batches import FILE
+from rollcall.operators.columns import cell, conform, with_cells
 from rollcall.operators.fields import REJECTION
 from rollcall.operators.lookups import lookup
-from rollcall.operators.records import join_records, mark_records
-from rollcall.session import materialize
-from rollcall.sources.drop_folder import without_carriage_return
-from rollcall.sources.schemas import LINEAGE, QUARANTINE_SCHEMA, report_columns
+from rollcall.operators.records import as_whole_records
+from rollcall.sources.drop_folder import without_carriage_returns
+from rollcall.sources.schemas import QUARANTINE_SCHEMA, report_columns
 
 # Where the student systems put a raw column: under this heading, or at this position from 0.
 # A heading that equals the raw column's name is always understood.
@@ -61,7 +61,12 @@ EXPORTED_AS: dict[str, dict[str, str | int]] = {
         "seats_max": "Max",
     },
     "transcript_rows": {column: position for position, column in enumerate(report_columns("transcript_rows"))},
-    "behavior_events": {"event_date": "date", "grade_level": "grade", "class_title": "class", "teacher_name": "teacher"},
+    "behavior_events": {
+        "event_date": "date",
+        "grade_level": "grade",
+        "class_title": "class",
+        "teacher_name": "teacher",
+    },
     "behavior_referrals": {
         "referral_date": "date",
         "grade_level": "grade",
@@ -72,43 +77,38 @@ EXPORTED_AS: dict[str, dict[str, str | int]] = {
     "mail_accounts": {"first_name": 0, "last_name": 1, "email_address": 2, "org_unit": 5, "account_status": 7},
 }
 
-_FILE = (*LINEAGE.names, "report_type")
-
 
 class RowReports:
-    """The records of whole CSV files, from their numbered lines. Cells may span lines."""
+    """The records of whole CSV files, from their numbered lines. Line 1 is the header; cells may span lines."""
 
     def __init__(self, lines: DataFrame):
-        marked = mark_records(lines.select(*_FILE, "line_no", "line_text"))
-        text = F.col("line_text")
-        # A carriage return inside a quoted cell is content; only the one that ends a record is not.
-        ended = F.when(F.col("line_no") == F.col("last_line"), without_carriage_return(text)).otherwise(text)
-        self._lines = materialize(marked.withColumn("line_text", ended))
+        self._first_lines = without_carriage_returns(lines.where(F.col("line_no") == 1))
+        # Records are joined first, because a carriage return inside a quoted cell is content.
+        self._records = without_carriage_returns(as_whole_records(lines, [*FILE, "report_type"]))
 
     def rows(self, report: str, required: Sequence[str]) -> DataFrame:
         """The report's raw rows, from the files whose header has all required columns."""
         headers = self._headers(report, required).where(F.col(REJECTION).isNull()).select("file_id", "positions")
-        records = lookup(self._records(report, F.col("record_no") > 1), headers, ["file_id"], "inner")
+        records = self._records.where((F.col("report_type") == report) & (F.col("line_no") > 1) & ~F.col("unclosed"))
         values = [cell(F.col("positions")[column]).alias(column) for column in report_columns(report)]
-        return records.select(*LINEAGE.names, *values)
+        return with_cells(lookup(records, headers, ["file_id"], "inner")).select(*FILE, *values)
 
     def problems(self, report: str, required: Sequence[str]) -> DataFrame:
         """Quarantine rows for what :meth:`rows` leaves out: refused headers and unclosed records."""
-        refused = self._headers(report, required).dropna(subset=[REJECTION])
-        refused = refused.withColumns({"line_no": F.col("first_line"), "source_text": F.array_join("cells", ",")})
-        unclosed = self._lines.where((F.col("report_type") == report) & F.col("last_line").isNull()).withColumns(
-            {REJECTION: F.lit("the file ends inside a quotation"), "source_text": F.col("line_text")}
-        )
-        return conform(refused, QUARANTINE_SCHEMA).unionByName(conform(unclosed, QUARANTINE_SCHEMA))
-
-    def _records(self, report: str, condition: Column) -> DataFrame:
-        return join_records(self._lines.where((F.col("report_type") == report) & condition), _FILE)
+        refused = self._headers(report, required).where(F.col(REJECTION).isNotNull())
+        unclosed = self._records.where((F.col("report_type") == report) & F.col("unclosed"))
+        explained = unclosed.withColumn(REJECTION, F.lit("the file ends inside a quotation"))
+        lines = refused.unionByName(explained, allowMissingColumns=True)
+        return conform(lines.withColumnRenamed("line_text", "source_text"), QUARANTINE_SCHEMA)
 
     def _headers(self, report: str, required: Sequence[str]) -> DataFrame:
         positions = [_position(column, EXPORTED_AS[report].get(column)) for column in report_columns(report)]
         missing = F.concat_ws(", ", *[F.when(F.col("positions")[column].isNull(), column) for column in required])
-        headers = self._records(report, F.col("record_no") == 1).withColumn("positions", F.struct(*positions))
-        return headers.withColumn(REJECTION, F.when(missing != "", F.concat(F.lit("the header lacks "), missing)))
+        return (
+            with_cells(self._first_lines.where(F.col("report_type") == report))
+            .withColumn("positions", F.struct(*positions))
+            .withColumn(REJECTION, F.when(missing != "", F.concat(F.lit("the header lacks "), missing)))
+        )
 
 
 def _position(column: str, exported_as: str | int | None) -> Column:

@@ -19,6 +19,11 @@ def schema_of(declaration: str) -> T.StructType:
     return T.StructType([T.StructField(name, _TYPES[type_name]) for name, type_name in pairs])
 
 
+def extended(schema: T.StructType, more: T.StructType) -> T.StructType:
+    """The schema, followed by those fields of the other that it lacks."""
+    return T.StructType([*schema, *[field for field in more if field.name not in schema.names]])
+
+
 def _text(names: str) -> list[T.StructField]:
     return [T.StructField(name, T.StringType()) for name in names.split()]
 

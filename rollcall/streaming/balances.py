@@ -1,16 +1,14 @@
 """Balances from statement files whose lines are still arriving."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rollcall.loads.balances import amounts_due, statement_lines
-from rollcall.operators.fields import REJECTION
 from rollcall.operators.lookups import keep_keys
 from rollcall.operators.ranking import last_row
-from rollcall.plans.load import QUARANTINE
 from rollcall.session import concurrently
+from rollcall.sinks.quarantine import quarantine_rejected
 from rollcall.sinks.store import ROWS, Store
-from rollcall.sources.schemas import QUARANTINE_SCHEMA, schema_of
+from rollcall.sources.schemas import schema_of
 from rollcall.streaming.deliveries import LiveTable
 
 LAST_IDS = "last_ids"
@@ -29,16 +27,11 @@ def merge_statement_lines(store: Store, lines: DataFrame) -> None:
         carried = keep_keys(store.read(LAST_IDS), lines, ["file_id"])
         statements = statements.unionByName(carried, allowMissingColumns=True)
 
-    def append_amounts() -> None:
-        accepted, rejected = store.write_apart(
-            amounts_due(statements).select(*BALANCE_SCHEMA.names, REJECTION, F.col("line_text").alias("source_text")),
-            F.when(F.col(REJECTION).isNull(), "accepted").otherwise("rejected"),
-            {"accepted": BALANCE_SCHEMA, "rejected": QUARANTINE_SCHEMA},
-        )
-        store.append(ROWS, accepted)
-        store.append(QUARANTINE, rejected)
-
-    concurrently(store.spark, append_amounts, lambda: store.append(LAST_IDS, last_ids))
+    concurrently(
+        store.spark,
+        lambda: store.append(ROWS, quarantine_rejected(store, amounts_due(statements), BALANCE_SCHEMA)),
+        lambda: store.append(LAST_IDS, last_ids),
+    )
 
 
 BALANCE_HISTORY = LiveTable("balance_history", merge_statement_lines)

@@ -3,11 +3,13 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollcall.operators.batches import BATCH
-from rollcall.plans.load import QUARANTINE, Load
+from rollcall.plans.load import Load
 from rollcall.session import concurrently, materialize
+from rollcall.sinks.quarantine import QUARANTINE
 from rollcall.sinks.store import Store
 from rollcall.sources.drop_folder import number_lines, stream_lines
 from rollcall.sources.row_reports import RowReports
@@ -28,7 +30,8 @@ def follow_rows(load: Load, rows: DataFrame, work: Workspace, every: str | None
 def follow_drop_folder(load: Load, drop_dir: str, work: Workspace, every: str | None = None) -> StreamingQuery:
     """Clean, load and archive each new CSV file of a row report in a drop folder exactly once.
 
-    Columns are found by each file's own header. A file that lacks one goes to the quarantine.
+    Columns are found by each file's own header. A file that lacks one goes to the quarantine. The
+    stream must be the table's only source.
     """
     _require_row_report(load)
     (report,) = load.reports
@@ -40,9 +43,10 @@ def follow_drop_folder(load: Load, drop_dir: str, work: Workspace, every: str |
             lambda: materialize(files.rows(report, load.columns)),
             lambda: store.append(QUARANTINE, files.problems(report, load.columns)),
         )
-        load.stage_new_files(work, store, rows)
+        load.stage(work, store, rows)
 
-    return follow(stream_lines(work.spark, drop_dir, f"*/*/{report}"), work.store(load.name).path, merge, every)
+    lines = stream_lines(work.spark, drop_dir).where(F.col("uri").contains(f"/{report}/"))
+    return follow(lines, work.store(load.name).path, merge, every)
 
 
 def _require_row_report(load: Load) -> None:

@@ -1,5 +1,6 @@
 """Comparing a job's result with its statement in DuckDB SQL."""
 
+import csv
 import math
 from collections import Counter
 from pathlib import Path
@@ -21,6 +22,10 @@ def run_sql(sql: str, exports_dir: str) -> tuple[list[str], list[tuple]]:
         return [column[0] for column in result.description], result.fetchall()
 
 
+def rows_of(sql: str, exports_dir: str) -> list[tuple]:
+    return run_sql(sql, exports_dir)[1]
+
+
 def _comparable(value):
     if isinstance(value, float):
         return "NaN" if math.isnan(value) else float(f"{value:.11g}")
@@ -42,3 +47,13 @@ def assert_matches_sql(result: DataFrame, sql: str, exports_dir: str) -> None:
     columns, rows = run_sql(sql, exports_dir)
     assert result.columns == columns
     assert_same_rows(result, rows)
+
+
+def read_csv_rows(folder: Path | str) -> list[dict]:
+    """The rows of all CSV files below a folder, as a program other than Spark reads them."""
+    csv.field_size_limit(1 << 24)
+    rows = []
+    for path in sorted(Path(folder).rglob("part-*.csv")):
+        with path.open(newline="", encoding="utf-8") as file:
+            rows += csv.DictReader(file)
+    return rows
