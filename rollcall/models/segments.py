@@ -33,16 +33,19 @@ def attendance_segments(spark: SparkSession, exports_dir: str, settings: Setting
     work = Workspace(spark, exports_dir, settings)
     days = marked_days(ATTENDANCE_DETAIL.table(work, having=["id", "date"]))
     students = materialize(days.groupBy(*STUDENT).agg(*[F.count_if(kind).alias(name) for name, kind in COUNTS.items()]))
-    features = array_to_vector(F.array(*map(F.log1p, COUNTS)))
 
+    # Students with equal counts are one weighted point, so training does not grow with their number.
+    points = materialize(students.groupBy(*COUNTS).count().sortWithinPartitions(*COUNTS))
     run = ModelRun(work, "attendance_segments")
-    if students.isEmpty():
-        segmented = students.withColumn("segment", F.lit(0))
-    else:
-        # Students with equal counts are one weighted point, so training does not grow with their number.
-        points = materialize(students.groupBy(*COUNTS).count().orderBy(*COUNTS)).withColumn("features", features)
-        model = run.keep(_best_clustering(points))
+    first_points = points.select(*COUNTS).take(SEGMENTS + 1)
+    if len(first_points) > SEGMENTS:
+        features = array_to_vector(F.array(*map(F.log1p, COUNTS)))
+        model = run.keep(_best_clustering(points.withColumn("features", features)))
         segmented = model.transform(students.withColumn("features", features)).drop("features")
+    else:
+        # With nothing to learn, each point is a segment, numbered by how many points are less.
+        lesser = [(F.array(*COUNTS) > F.lit(list(point))).cast("int") for point in first_points]
+        segmented = students.withColumn("segment", sum(lesser, F.lit(0)))
 
     run.store.overwrite(ROWS, segmented)
     means = [F.avg(F.log1p(name)).alias(f"mean_log_{name}") for name in COUNTS]

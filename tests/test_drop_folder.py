@@ -31,27 +31,25 @@ def drops(tmp_path):
 
 def test_line_numbers_do_not_depend_on_how_a_file_is_split(spark, drops):
     lines = [f'{number},"Doe, Ann",' if number % 5 else "" for number in range(1, 2001)]
-    write_file(drops, "1/2025-09-06/grades/a+b %41 \N{LATIN SMALL LETTER E WITH ACUTE}.csv", "\r\n".join(lines) + "\r\n")
+    path = "grades/a+b %41 \N{LATIN SMALL LETTER E WITH ACUTE}.csv"
+    write_file(drops, f"1/2025-09-06/{path}", "\r\n".join(lines) + "\r\n")
     write_file(drops, "1/2025-09-06/grades/notes.txt", "not a report\n")
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "999")
 
     assert_same_rows(
         read_cells(session, str(drops)).select("school_id", "run_date", "file_path", "line_no", "cells"),
-        [
-            (1, date(2025, 9, 6), "grades/a+b %41 \N{LATIN SMALL LETTER E WITH ACUTE}.csv", number, cells)
-            for number, cells in enumerate(csv.reader(lines), start=1)
-        ],
+        [(1, date(2025, 9, 6), path, number, cells) for number, cells in enumerate(csv.reader(lines), start=1)],
     )
 
 
 def test_intake_maps_headers_joins_records_and_takes_each_file_once(spark, drops, tmp_path):
-    exports_dir = str(tmp_path / "raw")
-    write_file(drops, "1/2025-09-06/roster_rows/a.csv", f'{MARK}{ROSTER_HEADER}\r\nH1,9,"Doe,\r\n\r\nAnn",1,2027\r\n\r\n')
-    write_file(drops, "1/2025-09-06/roster_rows/cut.csv", f'{ROSTER_HEADER}\nH2,9,Bo,2,2027\nH3,9,"Roe, ')
-    write_file(drops, "1/2025-09-06/roster_rows/other.csv", "Name,YOG\nCy,2027\n")
-    write_file(drops, "1/2025-09-06/medical_notes/a.csv", "School,Notes\nHigh,Student # 1 is not compliant for Shots\n")
-    write_file(drops, "1/2025-09-06/mail_accounts/a.csv", "a,b,c,d,e,f,g,h\nAnn,Doe,ann@school.example,,,/Staff,,Active\n")
+    exports_dir, batch = str(tmp_path / "raw"), drops / "1" / "2025-09-06"
+    write_file(batch, "roster_rows/a.csv", f'{MARK}{ROSTER_HEADER}\r\nH1,9,"Doe,\r\n\r\nAnn",1,2027\r\n\r\n')
+    write_file(batch, "roster_rows/cut.csv", f'{ROSTER_HEADER}\nH2,9,Bo,2,2027\nH3,9,"Roe, ')
+    write_file(batch, "roster_rows/other.csv", "Name,YOG\nCy,2027\n")
+    write_file(batch, "medical_notes/a.csv", "School,Notes\nHigh,Student # 1 is not compliant for Shots\n")
+    write_file(batch, "mail_accounts/a.csv", "a,b,c,d,e,f,g,h\nAnn,Doe,ann@school.example,,,/Staff,,Active\n")
     write_file(drops, "stray.csv", "lost\n")
     Intake(str(drops)).run(spark, exports_dir)
     write_file(drops, "2/2025-09-07/roster_rows/a.csv", f"{ROSTER_HEADER}\nH4,9,Di,4,2028")
@@ -110,7 +108,8 @@ def test_landing_keeps_every_byte_and_lands_no_file_twice(spark, drops, exports,
 
 def test_the_watcher_loads_each_new_file_of_its_report_once(spark, drops, exports, standing):
     def watch() -> Store:
-        main(["watch", "roster", "--drops", str(drops), "--exports", exports.folder, "--warehouse", standing.warehouse_dir])
+        places = ["--drops", str(drops), "--exports", exports.folder, "--warehouse", standing.warehouse_dir]
+        main(["watch", "roster", *places])
         return Workspace(spark, exports.folder, standing).store(ROSTER.name)
 
     write_file(drops, "1/2025-09-06/roster_rows/a.csv", f"{ROSTER_HEADER}\nH1,9,Ann,1,2027\n,,,,\nH1,9,Bo,x,2027\n")

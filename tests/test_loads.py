@@ -11,7 +11,13 @@ import pytest
 from rollcall import Settings, Workspace
 from rollcall.audits.drops import rejection_summary
 from rollcall.loads.academics import ASSIGNMENT_COUNTS, GRADES, TRANSCRIPTS
-from rollcall.loads.balances import AMOUNT_SENTENCE, GREETING, SIGNED_BALANCES, STATEMENT_BALANCES, letter_balances_export
+from rollcall.loads.balances import (
+    AMOUNT_SENTENCE,
+    GREETING,
+    SIGNED_BALANCES,
+    STATEMENT_BALANCES,
+    letter_balances_export,
+)
 from rollcall.loads.behavior import BEHAVIOR_REFERRALS
 from rollcall.loads.daily_totals import daily_totals_pivot_export
 from rollcall.loads.day_counts import TOTAL_ATTENDANCE, legacy_attendance_export
@@ -144,8 +150,8 @@ def test_grades_are_split_and_recovered_from_the_overflow_cell(work, exports):
 
 def test_assignment_lines_are_compacted_and_subtotals_dropped(work, exports):
     counts = "1,,2,3,4,5,6,,7,8"
-    lines = ["Title", "Header", f',"Roe, Bo",,Art,Lu, ,{counts},spare', f"Class TOTALS,a,b,c,{counts}", "Roe,Art,01,Quiz,1"]
-    exports.drop("assignments", "2025-09-06", lines)
+    lines = [f',"Roe, Bo",,Art,Lu, ,{counts},spare', f"Class TOTALS,a,b,c,{counts}", "Roe,Art,01,Quiz,1"]
+    exports.drop("assignments", "2025-09-06", ["Title", "Header", *lines])
     table = ASSIGNMENT_COUNTS.compute(work).select(ASSIGNMENT_COUNTS.schema.names[4:])
     assert_same_rows(table, [("-", "Roe, Bo", "Art", "Lunch/Adv(Reg)", " ", 1, 2, 3, 4, 5, 6, 7, 8)])
 
@@ -162,7 +168,8 @@ def test_an_id_is_carried_down_its_statement_but_not_into_another_file(work, exp
     due = f',"{AMOUNT_SENTENCE}$ 1,234.00"'
     exports.drop("statements", "2025-09-06", [",,,9", due, ",,Ann,7", *[",Fee"] * 20, due, ",This is a note"])
     exports.drop("statements", "2025-09-06", ["Title", due])
-    assert_same_rows(STATEMENT_BALANCES.compute(work).select("line_no", "id", "balance"), [(24, 7, 1234), (25, 7, None)])
+    table = STATEMENT_BALANCES.compute(work).select("line_no", "id", "balance")
+    assert_same_rows(table, [(24, 7, 1234), (25, 7, None)])
 
 
 def test_a_letter_pairs_its_name_with_its_first_amount_only(spark, exports, standing):
@@ -178,7 +185,8 @@ def test_a_letter_pairs_its_name_with_its_first_amount_only(spark, exports, stan
 
 
 def test_credits_in_parentheses_are_negative(work, exports):
-    exports.drop("balance_list", "2025-09-06", ["name,id,yog,balance", 'Ann,1,,"(1,012.50)"', "Bo,2", ",,,", "Cy,3,,n/a"])
+    lines = ["name,id,yog,balance", 'Ann,1,,"(1,012.50)"', "Bo,2", ",,,", "Cy,3,,n/a"]
+    exports.drop("balance_list", "2025-09-06", lines)
     assert_same_rows(SIGNED_BALANCES.compute(work).select("id", "balance"), [(1, -1012.5), (2, None)])
 
 

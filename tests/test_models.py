@@ -25,7 +25,8 @@ def outcomes_sql(table: str, key: str, outcome: str, usable: str) -> str:
 
 def test_risk_ranks_held_out_students(spark, sample_dir, standing):
     scores = chronic_absence_model(spark, sample_dir, standing).collect()
-    chronic, usable = "10 * (days_enrolled - days_present) >= days_enrolled", "days_enrolled > 0 AND days_present NOT NULL"
+    chronic = "10 * (days_enrolled - days_present) >= days_enrolled"
+    usable = "days_enrolled > 0 AND days_present NOT NULL"
     outcomes = rows_of(outcomes_sql(TOTAL_ATTENDANCE_SQL, "school_id, id", chronic, usable), sample_dir)
     assert_same_rows([row[:-1] for row in scores], outcomes)
     assert all(0 <= row.risk <= 1 for row in scores)
@@ -56,9 +57,11 @@ def test_neither_held_out_outcomes_nor_winter_batches_change_a_prediction(spark,
     def drop(run_date, students):
         days = [placed({0: str(student), 10: "100", 13: str(chance.randint(80, 100))}) for student in students]
         grades = [placed({4: str(student), 5: "Art", 9: str(chance.randint(40, 100))}) for student in students]
-        marks = [{"student_id": str(chance.choice(students)), "mark_date": "9/5/25", "mark_code": "A"} for _ in range(20)]
-        for report, content in {"total_attendance": days, "grades": grades, "attendance_marks": marks}.items():
-            exports.drop(report, run_date, content)
+        absent = chance.choices(students, k=20)
+        marks = [{"student_id": str(student), "mark_date": "9/5/25", "mark_code": "A"} for student in absent]
+        exports.drop("total_attendance", run_date, ["Title"] * 5 + days)
+        exports.drop("grades", run_date, grades)
+        exports.drop("attendance_marks", run_date, marks)
 
     students = range(10_000_000, 10_000_040)
     drop("2025-12-31", students[5:])
@@ -77,7 +80,8 @@ def test_layouts_are_recognized_at_held_out_schools_and_in_new_files(spark, samp
 
     model = PipelineModel.load(Workspace(spark, sample_dir, standing).store("report_type_model").notes["model"])
     swipes = ["Textbox1,Textbox2", "High,Swipes", "", ",".join(SWIPE_HEADER.names)]
-    files = file_traits(lines_frame(spark, {1: swipes, 2: ["name,id,yog,balance", '"Doe, Ann",1,2027,(5.00)']}), ["file_id"])
+    balances = ["name,id,yog,balance", '"Doe, Ann",1,2027,(5.00)']
+    files = file_traits(lines_frame(spark, {1: swipes, 2: balances}), ["file_id"])
     assert_same_rows(predict_layouts(model, files).drop("traits"), [(1, "swipes"), (2, "balance_list")])
 
 

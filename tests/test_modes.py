@@ -22,7 +22,8 @@ from tests.samples import frame, placed
 
 def failing(load):
     """The load with a cleaning step whose tasks die."""
-    return replace(load, clean=lambda rows, work: load.clean(rows, work).withColumn("id", F.raise_error("made to fail")))
+    error = F.raise_error("made to fail")
+    return replace(load, clean=lambda rows, work: load.clean(rows, work).withColumn("id", error))
 
 
 def replayed(batches: dict) -> tuple[list, list]:
@@ -107,7 +108,8 @@ def test_the_current_roster_takes_snapshots_in_any_order(work, exports):
     exports.drop("roster_rows", "2025-10-01", [{"student_id": "1"}], school_id=2)
     current_roster(work)
     exports.drop("roster_rows", "2025-09-01", [{"student_id": "1", "homeroom": "H9"}])
-    exports.drop("roster_rows", "2025-11-01", [{"student_id": "1", "student_name": name} for name in ("Al", "Bo", None)])
+    namings = [{"student_id": "1", "student_name": name} for name in ("Al", "Bo", None)]
+    exports.drop("roster_rows", "2025-11-01", namings)
 
     expected = [
         (1, 1, "Bo", None, None, 202509011, 202511011, True),

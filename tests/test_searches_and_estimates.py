@@ -28,7 +28,8 @@ def test_suggested_ids_are_those_of_comparing_all_names(spark, rough_dir):
             if other_school == school and student is not None:
                 near[edit_distance(name.strip().lower(), other.strip().lower())].add(student)
         least = min(near, default=3)
-        expected.append((school, name, *((min(near[least]), least, len(near[least])) if least <= 2 else (None, None, 0))))
+        suggestion = (min(near[least]), least, len(near[least])) if least <= 2 else (None, None, 0)
+        expected.append((school, name, *suggestion))
     assert {row[3] for row in expected} == {0, 1, 2, None}
     assert_same_rows(mail_near_matches(spark, rough_dir), expected)
 
@@ -37,11 +38,24 @@ def test_exposure_is_that_of_a_search_from_each_source(spark, rough_dir):
     schedules = f"SELECT school_id, id, class_code FROM ({SCHEDULES_SQL}) WHERE id IS NOT NULL AND semester = 'S2'"
     seats = [((school, student), (school, code)) for school, student, code in rows_of(schedules, rough_dir)]
     sources = rows_of(f"SELECT school_id, id FROM ({MEDICAL_COMPLIANCE_SQL}) WHERE reason ILIKE '%measles%'", rough_dir)
-    expected = [(*student, hops, source and source[1]) for student, hops, source in nearest_sources(seats, set(sources))]
-    assert {0, 1, 2, None} <= {row[2] for row in expected}
+    nearest = nearest_sources(seats, set(sources))
+    expected = [(*student, hops, source and source[1]) for student, hops, source in nearest]
+    assert {0, 1, 2, 3} <= {row[2] for row in expected}
     assert_same_rows(exposure_hops(spark, rough_dir), expected)
 
 
+def test_exposure_crosses_neither_schools_nor_semesters(spark, exports):
+    classes = {"1": "AR1002R-1", "2": "AR1002R-1", "3": "AR1002R-2"}
+    seats = [{"student_id": student, "class_code": code} for student, code in classes.items()]
+    for school in (1, 2):
+        autumn = [seat | {"class_code": "AR1001R-1"} for seat in seats]
+        exports.drop("schedule_rows", "2026-01-16", seats + autumn, school_id=school)
+    # This health note is made up for the test.
+    exports.drop("medical_notes", "2026-01-16", [{"notes": "Student # 1 is not compliant for MEASLES"}])
+    unreached = [(1, 3, None, None), *[(2, student, None, None) for student in (1, 2, 3)]]
+    assert_same_rows(exposure_hops(spark, exports.folder), [(1, 1, 0, 1), (1, 2, 1, 1), *unreached])
+
+
 @pytest.mark.parametrize(
     ("job", "exact_sql"),
     [(approx_students_marked, EXACT_STUDENTS_MARKED_SQL), (approx_column_profile, EXACT_COLUMN_PROFILE_SQL)],

@@ -81,7 +81,8 @@ def test_repeated_events_count_once_and_late_ones_on_their_own_day(work, exports
     catch_up(DAILY_EVENT_COUNTS, work, "behavior_events")
     again = event | {"student_id": " 01", "event_group": None}
     exports.drop("behavior_events", "2026-06-01", [again, event | {"event_type": "Late"}, event | {"student_id": "x"}])
-    assert_same_rows(catch_up(DAILY_EVENT_COUNTS, work, "behavior_events"), [(1, DAY, None, 2, 1), (1, DAY, "Minor", 1, 1)])
+    counts = catch_up(DAILY_EVENT_COUNTS, work, "behavior_events")
+    assert_same_rows(counts, [(1, DAY, None, 2, 1), (1, DAY, "Minor", 1, 1)])
 
 
 def test_a_referral_is_open_unless_its_last_export_resolves_it(work, exports):
