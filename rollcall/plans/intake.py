@@ -43,7 +43,11 @@ class Intake:
         the store's ``quarantine`` and reach no load.
         """
         follow(stream_lines(spark, self.drop_dir), exports_dir, self._merge).awaitTermination()
-        return Store(spark, exports_dir)
+        store = Store(spark, exports_dir)
+        if not store.version:
+            _declare_raw_tables(store)
+            store.commit()
+        return store
 
     def _merge(self, store: Store, scanned: DataFrame) -> None:
         found = number_lines(scanned, self.drop_dir).replace("exports", NESTED_EXPORT, "report_type")
@@ -64,11 +68,16 @@ class Intake:
             QUARANTINE: reduce(DataFrame.unionByName, problems, conform(misplaced, QUARANTINE_SCHEMA)),
         }
         concurrently(store.spark, *[partial(store.append, name, rows) for name, rows in additions.items()])
-        for report in REPORT_COLUMNS:
-            store.declare(report, SCHEMAS[report])
+        _declare_raw_tables(store)
 
     def _listing(self, lines: DataFrame) -> DataFrame:
         typed = no_rows(lines.sparkSession, CLERK_TOTALS) if self.clerk_totals is None else self.clerk_totals
         totals = typed.groupBy(*BATCH).agg(F.max(F.struct(*TYPED_TOTALS.names)).alias("typed_totals"))
         files = lines.where(F.col("line_no") == 1).withColumn("week_label", F.lit(self.week))
         return conform(lookup(files, totals, BATCH, also=F.col("report_type") == "data_quality"), SCHEMAS["drop_files"])
+
+
+def _declare_raw_tables(store: Store) -> None:
+    """A report that nobody has dropped yet is an empty table, not a missing one."""
+    for name in ("drop_files", "report_lines", *REPORT_COLUMNS):
+        store.declare(name, SCHEMAS[name])

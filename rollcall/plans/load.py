@@ -12,7 +12,7 @@ from rollcall.operators.batches import FILE, unseen_rows
 from rollcall.operators.columns import conform, drop_empty_rows, drop_nulls, require_columns
 from rollcall.operators.fields import REJECTION
 from rollcall.operators.headers import Header, check_headers, lines_below_header
-from rollcall.session import concurrently
+from rollcall.session import concurrently, no_rows
 from rollcall.sinks.modes import ARCHIVE, Mode
 from rollcall.sinks.quarantine import QUARANTINE, quarantine_rejected
 from rollcall.sinks.store import ROWS, Store
@@ -103,7 +103,9 @@ class Load:
         return self.read(store)
 
     def read(self, store: Store) -> DataFrame:
-        """The stored table with its declared columns."""
+        """The stored table with its declared columns; empty before the first commit."""
+        if not store.has(self.mode.result_table):
+            return no_rows(store.spark, self.schema)
         return store.read(self.mode.result_table).select(*self.schema.names)
 
     def stage_new_files(self, work: Workspace, store: Store, rows: DataFrame | None = None) -> bool:
