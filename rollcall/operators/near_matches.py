@@ -28,8 +28,8 @@ def near_matches(wanted: DataFrame, known: DataFrame, scope: Sequence[str], name
     known one as ``match``, and their ``distance``.
     """
     text, match = F.col(name), F.col("match")
-    wanted = wanted.select(*scope, name).dropna(subset=[name]).distinct()
-    known = known.select(*scope, text.alias("match")).dropna(subset=["match"]).distinct()
+    wanted = _distinct_names(wanted, scope, name)
+    known = _distinct_names(known, scope, name).withColumnRenamed(name, "match")
 
     # The known name decides which kind of key a pair meets on, so wanted names near the limit get both.
     no_keys = F.array().cast("array<bigint>")
@@ -47,6 +47,13 @@ def near_matches(wanted: DataFrame, known: DataFrame, scope: Sequence[str], name
     return measured.where(F.col("distance") >= 0)
 
 
+def _distinct_names(rows: DataFrame, scope: Sequence[str], name: str) -> DataFrame:
+    """The partition count is fixed, as Spark would merge partitions that are about to grow a hundredfold."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    names = rows.select(*scope, name).dropna(subset=[name]).distinct()
+    return names.repartition(partitions, *scope, name)
+
+
 def _numbers(first: int | Column, last: int | Column) -> Column:
     return F.sequence(F.lit(first), F.lit(last))
 

@@ -62,7 +62,7 @@ def course_code_families(spark: SparkSession, exports_dir: str, settings: Settin
     exports = Workspace(spark, exports_dir, settings).exports
     catalog = exports.table("course_catalog")
     coded = exports.table("transcript_rows").where(F.col("course_code") != "")
-    taken = coded.select(F.col("course_code").alias("code"), to_integer(F.col("student_id")).alias("id"))
+    taken = coded.select(F.col("course_code").alias("code"), to_integer(F.col("student_id")).alias("id")).distinct()
 
     links = catalog.select(*[empty_as_null(number).alias(number) for number in COURSE_NUMBERS])
     codes = with_component(catalog_numbers(catalog).union(taken.select("code")).distinct(), "code", links, "family")

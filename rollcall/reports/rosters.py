@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rollcall.functions.numbers import to_integer
 from rollcall.loads.current_roster import DETAILS, STUDENT, current_roster
 from rollcall.loads.students import MEDICAL_COMPLIANCE, ROSTER
-from rollcall.operators.batches import with_adjacent_entries
+from rollcall.operators.batches import BATCH, with_adjacent_entries
 from rollcall.operators.lookups import keep_keys, lookup
 from rollcall.operators.ranking import keep_greatest, last_row
 from rollcall.settings import DEFAULTS, Settings
@@ -76,8 +76,8 @@ def student_transfers(spark: SparkSession, exports_dir: str, settings: Settings
 def roster_for_transcripts(spark: SparkSession, exports_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The stored roster history of just the students in their school's latest transcript batch."""
     work = Workspace(spark, exports_dir, settings)
-    transcripts = keep_greatest(work.exports.table("transcript_rows"), ["school_id"], "run_date")
-    students = transcripts.withColumn("id", to_integer(F.col("student_id")))
+    mentions = work.exports.table("transcript_rows").select(*BATCH, "student_id").distinct()
+    students = keep_greatest(mentions, ["school_id"], "run_date").withColumn("id", to_integer(F.col("student_id")))
     roster = ROSTER.run(work).where(F.col("id").isNotNull())
     return keep_keys(roster, students, STUDENT).drop("homeroom")
 
