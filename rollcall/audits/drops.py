@@ -12,9 +12,9 @@ from rollcall.loads.daily_totals import TOTALS_HEADER
 from rollcall.loads.scorecards import SCORECARD_HEADER
 from rollcall.loads.swipes import SWIPE_HEADER
 from rollcall.operators.batches import BATCH
+from rollcall.operators.copies import find_copies
 from rollcall.operators.fields import REJECTION
 from rollcall.operators.headers import Header, header_cells
-from rollcall.operators.lookups import lookup
 from rollcall.plans.groups import GROUPS, job_name
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.workspace import Workspace
@@ -27,9 +27,6 @@ EXPECTED_HEADERS = {
     "balance_list": BALANCE_LIST_HEADER,
 }
 
-# A SHA-256 digest is cut into pieces of 15 hexadecimal digits, which fit a bigint.
-_DIGEST_PIECES = (1, 16, 31)
-
 
 def header_check(spark: SparkSession, exports_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The names that each file's header lacks or has in excess. Column order does not matter."""
@@ -66,20 +63,9 @@ def rejection_summary(spark: SparkSession, exports_dir: str, settings: Settings
 
 
 def repeated_files(spark: SparkSession, exports_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The files that repeat an earlier one of their school and report, which an append would count twice.
-
-    A file's fingerprint is the exclusive or of 180 bits of SHA-256 over each numbered line. It adds
-    up in any order, so no task reads a whole file and only one row per file is shuffled.
-    """
+    """The files that repeat an earlier one of their school and report, which an append would count twice."""
     lines = Workspace(spark, exports_dir, settings).exports.table("report_lines")
-    digests = lines.withColumn("digest", F.sha2(F.concat_ws(":", "line_no", "line_text"), 256))
-    pieces = [F.bit_xor(F.conv(F.substring("digest", start, 15), 16, 10).cast("bigint")) for start in _DIGEST_PIECES]
-    files = digests.groupBy("file_id", "school_id", "report_type", "run_date").agg(
-        F.count("*").alias("line_count"), F.array(*pieces).alias("fingerprint")
-    )
-    content = ["school_id", "report_type", "line_count", "fingerprint"]
-    originals = files.groupBy(*content).agg(F.min(F.struct("run_date", "file_id"))["file_id"].alias("original_file_id"))
-    copies = lookup(files, originals, content, "inner", F.col("file_id") != F.col("original_file_id"))
+    copies = find_copies(lines, scope=["school_id", "report_type"], order=["run_date"])
     return copies.select("file_id", "school_id", "report_type", "run_date", "original_file_id", "line_count")
 
 

@@ -59,7 +59,7 @@ def data_quality_recount(spark: SparkSession, exports_dir: str, settings: Settin
     lines = exports.lines("data_quality")
     measures = scorecard_measures(lines).where(F.col(REJECTION).isNull())
     counted = measures.groupBy("file_id").agg(
-        F.count("*").alias("measures"), F.sum("error_count").alias("counted_errors")
+        F.count("*").alias("measures"), F.try_sum("error_count").alias("counted_errors")
     )
     typed = F.col("typed_totals.error_count").alias("typed_errors")
     return (
@@ -67,7 +67,7 @@ def data_quality_recount(spark: SparkSession, exports_dir: str, settings: Settin
         .join(counted, "file_id", "left")
         .fillna(0, subset=["measures", "counted_errors"])
         .select("file_id", "school_id", "measures", "counted_errors", typed)
-        .withColumn("difference", F.col("typed_errors") - F.col("counted_errors"))
+        .withColumn("difference", F.try_subtract("typed_errors", "counted_errors"))
         .withColumn("agrees", F.col("difference") == 0)
     )
 

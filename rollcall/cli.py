@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from dataclasses import fields
 from datetime import date
 
+from pyspark.sql import DataFrame
+
 from rollcall.jobs import JOBS, JOBS_BY_KIND
 from rollcall.loads.catalog import LOADS
 from rollcall.plans.groups import FAILED, GROUPS, run_group
@@ -14,6 +16,7 @@ from rollcall.session import build_session
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.sinks.store import Store
 from rollcall.sources.landing import RAW_ZONE, land_nested_exports
+from rollcall.sources.warehouse import create_views
 from rollcall.streaming.loads import follow_drop_folder
 from rollcall.workspace import Workspace
 
@@ -36,11 +39,7 @@ def _list_jobs(arguments: argparse.Namespace) -> None:
 
 
 def _run_job(arguments: argparse.Namespace) -> None:
-    result = JOBS[arguments.job](build_session(), arguments.exports, _settings(arguments))
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        result.show(truncate=False)
+    _deliver(JOBS[arguments.job](build_session(), arguments.exports, _settings(arguments)), arguments.output)
 
 
 def _run_group(arguments: argparse.Namespace) -> int:
@@ -66,6 +65,28 @@ def _watch(arguments: argparse.Namespace) -> None:
     follow_drop_folder(ROW_LOADS[arguments.table], arguments.drops, work, arguments.every).awaitTermination()
 
 
+def _query(arguments: argparse.Namespace) -> None:
+    spark = build_session()
+    create_views(spark, arguments.warehouse)
+    _deliver(spark.sql(arguments.query), arguments.output)
+
+
+def _compact(arguments: argparse.Namespace) -> None:
+    store = Store(build_session(), arguments.store)
+    if not store.version:
+        raise SystemExit(f"Nothing is stored at {arguments.store}.")
+    store.compact()
+    store.commit()
+    print(*store.unlisted_folders(), sep="\n")
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=False)
+
+
 def _settings(arguments: argparse.Namespace) -> Settings:
     return Settings(**{field.name: getattr(arguments, field.name) for field in fields(Settings)})
 
@@ -106,6 +127,16 @@ def _parser() -> argparse.ArgumentParser:
     land.set_defaults(command=_land)
     land.add_argument("--drops", required=True, help="the drop folder")
     land.add_argument("--warehouse", required=True, help="the folder of the standing tables")
+
+    sql = commands.add_parser("sql", help="query the standing tables by their names")
+    sql.set_defaults(command=_query)
+    sql.add_argument("query")
+    sql.add_argument("--warehouse", required=True, help="the folder of the standing tables")
+    sql.add_argument("--output", help="write the result to this new Parquet folder instead of showing its top")
+
+    compact = commands.add_parser("compact", help="merge a table's folders and print those no longer needed")
+    compact.set_defaults(command=_compact)
+    compact.add_argument("store", help="the table's folder, such as warehouse/roster")
     return parser
 
 

@@ -7,7 +7,7 @@ as ``HH:MM:SS`` text and never passes through a timestamp, where a daylight-savi
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rollcall.functions.text import padded, trimmed
+from rollcall.functions.text import cast_if_written_as, padded, trimmed
 
 SECONDS_PER_DAY = 86_400
 
@@ -33,8 +33,7 @@ def to_us_date(text: Column) -> Column:
 
 def to_iso_date(text: Column) -> Column:
     """A date written YYYY-MM-DD."""
-    pattern = padded(_YEAR + "-[0-9]{2}-[0-9]{2}")
-    return F.when(text.rlike(pattern), trimmed(text).try_cast("date"))
+    return cast_if_written_as(text, _YEAR + "-[0-9]{2}-[0-9]{2}", "date")
 
 
 def to_clock_time(text: Column) -> Column:

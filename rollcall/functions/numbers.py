@@ -7,7 +7,7 @@ than a cast, which would also take ``1e3``, ``NaN`` or ``7d``.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rollcall.functions.text import first_match, is_word, padded, trimmed
+from rollcall.functions.text import cast_if_written_as, first_match, is_word, trimmed
 
 INTEGER_PATTERN = r"[+-]?[0-9]{1,18}"
 NUMBER_PATTERN = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
@@ -22,12 +22,12 @@ FALSE_WORDS = ("n", "no", "false", "f", "0")
 
 def to_integer(text: Column) -> Column:
     """An optional sign and up to 18 ASCII digits, which always fit a bigint."""
-    return F.when(text.rlike(padded(INTEGER_PATTERN)), trimmed(text).try_cast("bigint"))
+    return cast_if_written_as(text, INTEGER_PATTERN, "bigint")
 
 
 def to_number(text: Column) -> Column:
     """An optional sign and ASCII digits with at most one decimal point."""
-    return F.when(text.rlike(padded(NUMBER_PATTERN)), trimmed(text).try_cast("double"))
+    return cast_if_written_as(text, NUMBER_PATTERN, "double")
 
 
 def to_flag(text: Column) -> Column:

@@ -30,7 +30,7 @@ def empty_as_null(text: Column | str) -> Column:
 
 def is_blank(text: Column) -> Column:
     """True for null, empty and all-white-space text; never null."""
-    return text.isNull() | (trimmed(text) == "")
+    return text.isNull() | text.rlike(rf"\A{SPACE}*+\z")
 
 
 def padded(pattern: str) -> str:
@@ -38,6 +38,13 @@ def padded(pattern: str) -> str:
     return rf"\A{SPACE}*+(?:{pattern}){SPACE}*+\z"
 
 
+def cast_if_written_as(text: Column, pattern: str, type_name: str) -> Column:
+    """The text as a value of the type if, padding aside, all of it matches the pattern; else null."""
+    # A cast copes with ASCII padding by itself, and trimming first would double the cost.
+    value = F.coalesce(text.try_cast(type_name), trimmed(text).try_cast(type_name))
+    return F.when(text.rlike(padded(pattern)), value)
+
+
 def is_word(text: Column, *words: str) -> Column:
     """True if the text is one of these plain words, trimmed and in any case; never null."""
     return text.isNotNull() & text.rlike("(?i)" + padded("|".join(words)))

@@ -10,7 +10,7 @@ from rollcall.functions.text import after_prefix, empty_as_null
 from rollcall.operators.columns import cell, with_cells
 from rollcall.operators.fields import INTEGER, NUMBER, Field, copy_text, read_fields
 from rollcall.operators.headers import Header
-from rollcall.operators.running import along_lines, last_seen, with_next_line
+from rollcall.operators.running import along_lines, in_blocks, last_seen, with_next_line
 from rollcall.plans.load import Load
 from rollcall.session import materialize
 from rollcall.settings import DEFAULTS, Settings
@@ -62,11 +62,11 @@ def clean_balance_list(lines: DataFrame, work: Workspace) -> DataFrame:
 
 def letter_balances(lines: DataFrame) -> DataFrame:
     """Pair the name below each greeting with the letter's first amount due, kept as text."""
-    split = with_cells(lines)
     greets = F.coalesce(cell(1).contains(GREETING), F.lit(False))
-    events = split.withColumns({"greets": greets, "balance": F.when(~greets, after_prefix(cell(1), AMOUNT_SENTENCE))})
+    balance = F.when(~greets, after_prefix(cell(1), AMOUNT_SENTENCE))
+    events = with_cells(in_blocks(lines)).withColumns({"greets": greets, "balance": balance})
     events = events.where(F.col("greets") | F.col("balance").isNotNull())
-    events = with_next_line(events, split, addressee=empty_as_null(cell(2)))
+    events = with_next_line(events, with_cells(lines), addressee=empty_as_null(cell(2)))
 
     # A greeting offers a name and an amount uses it up, so only the event just before an amount matters.
     offer = F.struct(F.when(F.col("greets"), F.col("addressee")).alias("name"))

@@ -15,10 +15,11 @@ def without_empty_columns(lines: DataFrame) -> DataFrame:
 
     ``cells`` holds the line's values there. Lines without any character in a cell are dropped.
     """
-    # A file has few distinct patterns of filled cells, so only those are taken apart.
-    patterns = with_cells(lines).select("file_id", filled_positions(F.col("cells")).alias("filled")).distinct()
+    # Only commas and quotes decide which cells are filled, and a file has few patterns of those.
+    patterns = lines.select("file_id", F.regexp_replace("line_text", '[^,"]++', "x").alias("line_text")).distinct()
     kept = (
-        patterns.select("file_id", F.explode_outer("filled").alias("position"))
+        with_cells(patterns)
+        .select("file_id", F.explode_outer(filled_positions(F.col("cells"))).alias("position"))
         .groupBy("file_id")
         .agg(F.sort_array(F.collect_set("position")).alias("positions"))
     )

@@ -41,7 +41,7 @@ def rank_descending(rows: DataFrame, group: Sequence[str], column: str, name: st
     """Add each row's rank in its group: 1 plus the number of rows with a greater value.
 
     Rows are counted per distinct value, and the counts are summed in blocks of values ``step``
-    wide, so no task sorts a whole group.
+    wide, so no task sorts a whole group. Neither the group nor the value may be null.
     """
     counts = rows.groupBy(*group, column).count().withColumn(BLOCK, F.rint(F.col(column) / step))
     greater = running_sum(F.col("count")).from_the_end().before()

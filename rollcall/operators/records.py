@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.cells import ends_in_quotation, split_cells
 from rollcall.operators.lookups import drop_keys, keep_keys
-from rollcall.operators.running import BLOCK, along_lines, in_blocks, running_min, running_sum
+from rollcall.operators.running import BLOCK, LONG_FILE, along_lines, in_blocks, running_min, running_sum
 from rollcall.session import materialize
 
 
@@ -67,7 +67,6 @@ def _joined(marked: DataFrame, file_columns: Sequence[str]) -> DataFrame:
 
 def _with_quotation_state(lines: DataFrame) -> DataFrame:
     """Add ``_open``: whether a quotation is open at the end of the line."""
-    block = ["file_id", BLOCK]
     text = F.col("line_text")
     has_quote = text.contains('"')
     outcomes = in_blocks(lines).withColumns(
@@ -76,15 +75,18 @@ def _with_quotation_state(lines: DataFrame) -> DataFrame:
             "_from_inside": (~has_quote | ends_in_quotation(text, True)).cast("int"),
         }
     )
+    block = [column for column in ("file_id", LONG_FILE, BLOCK) if column in outcomes.columns]
     within_block = outcomes.withColumns(_composed(Window.partitionBy(*block).orderBy("line_no")))
+    if LONG_FILE not in block:
+        return within_block.withColumn("_open", F.col("_from_outside") == 1)
 
-    whole_blocks = within_block.groupBy(*block).agg(
+    whole_blocks = within_block.where(LONG_FILE).groupBy(*block).agg(
         *[F.max_by(outcome, "line_no").alias(outcome) for outcome in ("_from_outside", "_from_inside")]
     )
     open_at_start = (
         whole_blocks.withColumns(_composed(Window.partitionBy("file_id").orderBy(BLOCK)))
         .where(F.col("_from_outside") == 1)
-        .select("file_id", (F.col(BLOCK) + 1).alias(BLOCK), F.lit(True).alias("_starts_open"))
+        .select("file_id", LONG_FILE, (F.col(BLOCK) + 1).alias(BLOCK), F.lit(True).alias("_starts_open"))
     )
     outcome = F.when(F.col("_starts_open"), F.col("_from_inside")).otherwise(F.col("_from_outside"))
     return within_block.join(open_at_start, block, "left").withColumn("_open", outcome == 1)

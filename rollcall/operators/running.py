@@ -3,17 +3,23 @@
 A window over a whole file would sort it on one core. Here a file is cut into blocks of
 consecutive lines. Windows run inside the blocks; one summary row per block is accumulated along
 the file; and each block then combines its own values with what the blocks before it hand over.
+Most files fit one block and need no summaries.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollcall.operators.columns import drop_nulls
+from rollcall.operators.lookups import lookup
+from rollcall.session import materialize
+
 LINES_PER_BLOCK = "spark.rollcall.linesPerBlock"
 DEFAULT_LINES_PER_BLOCK = 100_000
 BLOCK = "_block"
+LONG_FILE = "_long_file"
 
 
 @dataclass(frozen=True, eq=False)
@@ -34,9 +40,11 @@ class Running:
         """The same over the rows after a row instead of those before it."""
         return replace(self, backward=True)
 
-    def _window(self, group: Sequence[str], order: str, includes_own_row: bool) -> WindowSpec:
+    def over(self, column: str, group: Sequence[str], order: str) -> Column:
+        """The aggregate of a column as a window function."""
         ordered = Window.partitionBy(*group).orderBy(F.desc(order) if self.backward else order)
-        return ordered.rowsBetween(Window.unboundedPreceding, 0 if includes_own_row else -1)
+        last_row = Window.currentRow if self.includes_own_row else -1
+        return self.aggregate(column).over(ordered.rowsBetween(Window.unboundedPreceding, last_row))
 
 
 def running_max(value: Column) -> Running:
@@ -61,35 +69,58 @@ def last_seen(value: Column) -> Running:
 
 
 def in_blocks(lines: DataFrame) -> DataFrame:
-    """Add the number of each line's block; ``spark.rollcall.linesPerBlock`` sets their size."""
+    """Add the number of each line's block; ``spark.rollcall.linesPerBlock`` sets their size.
+
+    If any file goes on beyond its first block, a second column is true on the lines of such files.
+    """
     if BLOCK in lines.columns:
         return lines
     size = int(lines.sparkSession.conf.get(LINES_PER_BLOCK, str(DEFAULT_LINES_PER_BLOCK)))
-    return lines.withColumn(BLOCK, F.expr(f"line_no div {size}"))
+    blocked = lines.withColumn(BLOCK, F.expr(f"line_no div {size}"))
+    beyond_first_block = lines.where(F.col("line_no") >= size).select("file_id")
+    if beyond_first_block.isEmpty():
+        return blocked
+    long_files = materialize(beyond_first_block.distinct()).withColumn(LONG_FILE, F.lit(True))
+    return lookup(blocked, long_files, ["file_id"])
 
 
 def along_lines(lines: DataFrame, **values: Running) -> DataFrame:
     """Add running values per ``file_id`` in the order of ``line_no``, which may have gaps.
 
-    The block column stays, so that a second call reuses the shuffle of the first.
+    The columns of :func:`in_blocks` stay, so that a second call reuses the shuffle of the first.
     """
-    return along_blocks(in_blocks(lines), ["file_id"], "line_no", values)
+    blocked = in_blocks(lines)
+    if LONG_FILE in blocked.columns:
+        return along_blocks(blocked, ["file_id", LONG_FILE], "line_no", values)
+    nothing = F.lit(None)
+    own = _within_blocks(_with_values(blocked, values), ["file_id"], "line_no", values)
+    return own.withColumns({name: running.combine(nothing, F.col(name)) for name, running in values.items()})
 
 
 def along_blocks(rows: DataFrame, group: Sequence[str], order: str, values: dict[str, Running]) -> DataFrame:
-    """Add running values per group to rows whose block column never falls as ``order`` rises."""
-    block = [*group, BLOCK]
-    rows = rows.withColumns({name: running.value for name, running in values.items()})
+    """Add running values per group to rows whose block column never falls as ``order`` rises.
 
-    own, carried, combined = {}, {}, {}
+    A group with a null in its key must fit one block; it is spared the summaries.
+    """
+    rows = _with_values(rows, values)
+    totals, carried, combined = [], {}, {}
     for name, running in values.items():
-        own[name] = running.aggregate(name).over(running._window(block, order, running.includes_own_row))
-        carried[f"_carried_{name}"] = running.aggregate(name).over(running._window(group, BLOCK, False))
+        totals.append(running.aggregate(name).alias(name))
+        carried[f"_carried_{name}"] = running.before().over(name, group, BLOCK)
         combined[name] = running.combine(F.col(f"_carried_{name}"), F.col(name))
 
-    summaries = rows.groupBy(*block).agg(*[running.aggregate(name).alias(name) for name, running in values.items()])
-    handed_over = summaries.withColumns(carried).drop(*values).dropna(how="all", subset=list(carried))
-    return rows.withColumns(own).join(handed_over, block, "left").withColumns(combined).drop(*carried)
+    summaries = drop_nulls(rows, *group).groupBy(*group, BLOCK).agg(*totals)
+    handed_over = summaries.withColumns(carried).drop(*values)
+    own = _within_blocks(rows, group, order, values)
+    return own.join(handed_over, [*group, BLOCK], "left").withColumns(combined).drop(*carried)
+
+
+def _with_values(rows: DataFrame, values: dict[str, Running]) -> DataFrame:
+    return rows.withColumns({name: running.value for name, running in values.items()})
+
+
+def _within_blocks(rows: DataFrame, group: Sequence[str], order: str, values: dict[str, Running]) -> DataFrame:
+    return rows.withColumns({name: running.over(name, [*group, BLOCK], order) for name, running in values.items()})
 
 
 def with_next_line(lines: DataFrame, source: DataFrame, **values: Column) -> DataFrame:

@@ -65,7 +65,7 @@ class Load:
         return drop_nulls(self.run(work), *having) if work.settings.warehouse_dir else self.compute(work, having)
 
     def compute(self, work: Workspace, having: Sequence[str] = ()) -> DataFrame:
-        """The table that loading all exports gives, as a lazy plan that stores nothing."""
+        """The table that loading all exports gives, without storing it."""
         # Telling an empty row takes all of its columns, and a row that has a value needs no such test.
         accepted = self.accepted(work, keep_empty=bool(having))
         return drop_nulls(self.mode.resolve(accepted), *having).select(*self.schema.names)

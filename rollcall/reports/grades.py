@@ -43,7 +43,7 @@ def teacher_grade_distribution(spark: SparkSession, exports_dir: str, settings:
     """
     counts = ASSIGNMENT_COUNTS.table(Workspace(spark, exports_dir, settings))
     assignments = keep_greatest(counts, ["school_id"], "entry_id").drop("file_id", "line_no").distinct()
-    sums = [F.sum(name).alias(name) for name in GRADE_COUNTS if name != "special_codes"]
+    sums = [F.try_sum(name).alias(name) for name in GRADE_COUNTS if name != "special_codes"]
     graded = F.col("num_grades")
     return (
         assignments.groupBy("school_id", "teacher", "class", "period")

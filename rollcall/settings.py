@@ -1,4 +1,4 @@
-"""The parameters of a run. No job prompts for input or takes a value from the clock."""
+"""The parameters of a run. No job prompts for input, and no result depends on the clock."""
 
 from dataclasses import dataclass
 from datetime import date

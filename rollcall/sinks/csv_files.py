@@ -6,10 +6,12 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# Spark's defaults would trim values, escape quotes with backslashes and end a record inside a quotation.
+# Spark's defaults would trim values, escape quotes with backslashes, lose NUL characters in a
+# quotation and end a record inside one.
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",

@@ -20,6 +20,12 @@ class Files:
         """Create the folder unless it exists."""
         self._system.mkdirs(self._path(path))
 
+    def matching(self, folder: str, pattern: str) -> list[str]:
+        """The paths below a folder, relative to it, that a glob pattern matches."""
+        depth = pattern.count("/") + 1
+        matches = self._system.globStatus(self._path(f"{folder}/{pattern}")) or []
+        return ["/".join(match.getPath().toString().split("/")[-depth:]) for match in matches]
+
     def last_name(self, pattern: str) -> str | None:
         """The name of the last file, in sorted order, that a glob pattern matches."""
         matches = self._system.globStatus(self._path(pattern))

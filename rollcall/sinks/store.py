@@ -129,8 +129,8 @@ class Store:
         folders = self._tables[name]["folders"]
         write_of_row = F.regexp_extract("_metadata.file_path", ".*/write=([^/]+)", 1)
         doomed = join_doomed(self.read(name).withColumn("_write", write_of_row), "semi")
-        writes = [row[0] for row in doomed.select("_write").distinct().collect()]
-        touched = [folder for folder in folders if any(write in folder for write in writes)]
+        writes = {write for (write,) in doomed.select("_write").distinct().collect()}
+        touched = [folder for folder in folders if _write_of(folder) in writes]
         if touched:
             paths = [f"{self.path}/{folder}" for folder in touched]
             kept = self.write(join_doomed(self.spark.read.schema(self._schema(name)).parquet(*paths), "anti"))
@@ -145,11 +145,27 @@ class Store:
         self.remove(name, lambda stored, how: lookup(stored, keys, key, how))
         self.append(name, written)
 
+    def compact(self) -> None:
+        """Rewrite each Parquet table that lies in several folders into one, in files of an even size."""
+        for name, table in list(self._tables.items()):
+            if table["format"] == "parquet" and len(table["folders"]) > 1:
+                self.overwrite(name, self.read(name).hint("rebalance"))
+
+    def unlisted_folders(self) -> list[str]:
+        """The folders that replaced rows and stopped runs have left behind, for their owner to delete.
+
+        Those of a run that may still commit are not among them.
+        """
+        listed = {_write_of(folder) for table in self._tables.values() for folder in table["folders"]}
+        writes = {_write_of(folder): folder for folder in self._files.matching(self.path, "*/write=*")}
+        settled = [write for write in writes.keys() - listed if int(write.split("-")[0]) <= self.version]
+        return sorted(f"{self.path}/{writes[write]}" for write in settled)
+
     def commit(self) -> None:
         """Make all changes visible at once."""
         version = self.version + 1
         state = {"version": version, "notes": self.notes, "tables": self._tables}
-        self._files.publish_text(f"{self.path}/_versions/{version:010d}.json", json.dumps(state))
+        self._files.publish_text(f"{self.path}/{_version_file(version)}", json.dumps(state))
         self.version = version
 
     def publish(self, rows: DataFrame) -> DataFrame:
@@ -170,3 +186,19 @@ class Store:
     def _list(self, name: str, file_format: str, schema: StructType, folder: str) -> None:
         self.declare(name, schema, file_format)
         self._tables[name]["folders"].append(folder)
+
+
+def _write_of(folder: str) -> str:
+    """The ``<version>-<random>`` name of the write that made a folder."""
+    return folder.split("/")[1].removeprefix("write=")
+
+
+def stores_in(spark: SparkSession, warehouse_dir: str) -> dict[str, Store]:
+    """The stores directly below a folder that have been committed at least once, by name."""
+    first_commits = Files(spark, warehouse_dir).matching(warehouse_dir, f"*/{_version_file(1)}")
+    names = [path.split("/")[0] for path in first_commits]
+    return {name: Store(spark, f"{warehouse_dir}/{name}") for name in names}
+
+
+def _version_file(version: int) -> str:
+    return f"_versions/{version:010d}.json"

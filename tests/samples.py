@@ -15,6 +15,7 @@ from rollcall.sources.schemas import REPORT_COLUMNS, SCHEMAS, schema_of
 ODD_VALUES = [
     *[None, "", " ", "\t", "\xa0", "\N{EM SPACE}7\N{IDEOGRAPHIC SPACE}", "+12", "-3", "007", "1e3", "7.", ".5", "NaN"],
     *["9" * 19, "\N{ARABIC-INDIC DIGIT THREE}", "2/29/25", "2/29/24", "1/1/49", "1/1/50", "13/1/2025", "2025-02-30"],
+    *["1/1/0025", "12/31/9999", "10/10/1582", "0001-01-01"],
     *["24:00:00", "9:5:7", " yes ", "ae", " A", "F", "/", '"', 'a"b', "a,b", "back\\slash\\", "two\nlines", "null"],
 ]
 ODD_PIECES = ['"', '""', ",", ",,", " ", "\t", "\xa0", "\\", "x", "(", "%", "0"]

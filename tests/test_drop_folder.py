@@ -137,6 +137,8 @@ def test_the_command_line_goes_from_files_to_tables(spark, drops, tmp_path, stan
     assert Workspace(spark, exports_dir, standing).store(DATA_QUALITY.name).read().count() == 4
 
     assert main(["group", "daily_attendance", *places]) == 0
+    assert main(["compact", exports_dir]) == 0
+    assert main(["sql", "SELECT min(measure) m FROM data_quality", "--warehouse", standing.warehouse_dir]) == 0
     assert main(["list"]) == 0
     printed = capsys.readouterr().out
-    assert "|loaded|" in printed and all(job in printed for job in JOBS)
+    assert "|loaded|" in printed and "|No phone|" in printed and all(job in printed for job in JOBS)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollcall.operators.columns import MissingColumns, conform
+from rollcall.operators.copies import find_copies
 from rollcall.operators.fields import INTEGER, US_DATE, Field, copy_text, read_fields
 from rollcall.operators.graphs import hops_from_sources, with_component
 from rollcall.operators.layout import shift_first_run, without_empty_columns
@@ -17,23 +18,31 @@ from rollcall.operators.near_matches import LONGEST_USUAL_NAME, near_matches
 from rollcall.operators.pivot import pivot_codes
 from rollcall.operators.ranking import most_frequent, rank_descending
 from rollcall.operators.records import csv_records
-from rollcall.operators.running import along_lines, last_seen, running_sum
+from rollcall.operators.running import LINES_PER_BLOCK, along_lines, last_seen, running_sum
 from rollcall.sources.schemas import schema_of
 from tests.brute_force import edit_distance, nearest_sources
 from tests.compare import assert_same_rows
 from tests.samples import frame, lines_frame
 
 
-def test_running_values_cross_blocks_and_gaps_but_not_files(spark):
+@pytest.fixture(params=[7, 1000], ids=["many blocks", "one block"])
+def blocked(request, spark):
+    session = spark.newSession()
+    session.conf.set(LINES_PER_BLOCK, str(request.param))
+    return session
+
+
+def test_running_values_cross_blocks_and_gaps_but_not_files(blocked):
     chance = random.Random(1)
     files = {
         file_id: [(number, chance.choice([None] * 9 + [-2, 5])) for number in sorted(chance.sample(range(1, 400), 90))]
         for file_id in range(4)
     }
+    files[4] = [(1, None), (2, 3), (5, None)]
     rows = [(file_id, *line) for file_id, lines in files.items() for line in lines]
     value = F.col("value")
     result = along_lines(
-        frame(spark, "file_id bigint, line_no bigint, value bigint", rows),
+        frame(blocked, "file_id bigint, line_no bigint, value bigint", rows),
         filled=last_seen(value),
         earlier=last_seen(value).before(),
         upcoming=running_sum(value).from_the_end(),
@@ -48,7 +57,7 @@ def test_running_values_cross_blocks_and_gaps_but_not_files(spark):
     assert_same_rows(result.select("file_id", "line_no", "filled", "earlier", "upcoming"), expected)
 
 
-def test_records_are_those_of_the_csv_module(spark):
+def test_records_are_those_of_the_csv_module(blocked):
     chance = random.Random(2)
     files = {
         file_id: ["".join(chance.choices('aa,"\\', k=chance.randrange(5))) for _ in range(chance.randrange(1, 60))]
@@ -63,13 +72,13 @@ def test_records_are_those_of_the_csv_module(spark):
         records = [(0, []), *[(reader.line_num, cells) for cells in reader]][:-1]
         spans = [(before + 1, last, cells) for (before, _), (last, cells) in pairwise(records) if cells]
         expected += [(file_id, number, *span) for number, span in enumerate(spans, start=1)]
-    assert_same_rows(csv_records(lines_frame(spark, files)), expected)
+    assert_same_rows(csv_records(lines_frame(blocked, files)), expected)
 
 
-def test_only_the_first_run_of_each_file_is_shifted(spark):
+def test_only_the_first_run_of_each_file_is_shifted(blocked):
     overflows = {1: [None] * 5 + ["x"] * 12 + [" "] + ["y"] * 3, 2: ["z"] * 9, 3: [None, ""]}
     rows = [(file, at, "old", value) for file, values in overflows.items() for at, value in enumerate(values, start=1)]
-    lines = frame(spark, "file_id bigint, line_no bigint, grade string, overflow string", rows)
+    lines = frame(blocked, "file_id bigint, line_no bigint, grade string, overflow string", rows)
     expected = [
         (file, at, value, None, True) if value in ("x", "z") else (file, at, grade, value, False)
         for file, at, grade, value in rows
@@ -85,6 +94,13 @@ def test_empty_columns_are_dropped_per_file(spark):
     )
 
 
+def test_copies_are_exact_even_where_a_hash_collides(spark):
+    lines = lines_frame(spark, {1: ["a", "b"], 2: ["b", "a"], 3: ["b", "a"], 4: ["a", "b", ""], 5: ["a", "b"]})
+    hashes = [lambda number, text: F.length(text), F.xxhash64]
+    copies = find_copies(lines, scope=[], order=[], hashes=hashes)
+    assert_same_rows(copies.select("file_id", "original_file_id"), [(3, 2), (5, 1)])
+
+
 def test_components_of_long_chains_stars_and_loops(spark):
     chance = random.Random(3)
     shuffled = chance.sample(range(1000, 1200), 200)

@@ -29,7 +29,7 @@ def large(spark):
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "8k")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "2")
     session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
-    session.conf.set(LINES_PER_BLOCK, "500")
+    session.conf.set(LINES_PER_BLOCK, "20")
     return session
 
 
@@ -82,33 +82,33 @@ def test_top_places_are_limited_before_the_shuffle(skewed, plan_of):
 
 
 @pytest.mark.parametrize("load", LOADS, ids=lambda load: load.name)
-def test_a_load_needs_no_broadcast_single_task_or_python(large, exports, plan_of, load):
-    plan = plan_of(load.compute(Workspace(large, exports.folder)))
+def test_a_load_needs_no_broadcast_single_task_or_python(large, sample_dir, plan_of, load):
+    plan = plan_of(load.compute(Workspace(large, sample_dir)))
     assert not re.search(UNSCALABLE, plan)
-    assert not re.search(r"windowspecdefinition\(file_id#\w+, line_no", plan)
+    assert not re.search(r"windowspecdefinition\((?![^(]*_block)[^(]*line_no", plan)
 
 
 @pytest.mark.parametrize(
     "job", ["class_cuts", "drop_empty_columns", "mail_near_matches", "multiline_csv_records", "repeated_files"]
 )
-def test_a_comparison_of_rows_needs_no_product(large, exports, plan_of, job):
-    assert not re.search(UNSCALABLE, plan_of(JOBS[job](large, exports.folder)))
+def test_a_comparison_of_rows_needs_no_product(large, sample_dir, plan_of, job):
+    assert not re.search(UNSCALABLE, plan_of(JOBS[job](large, sample_dir)))
 
 
-def test_lines_are_filtered_at_the_scan_and_split_once(spark, exports, plan_of):
-    plan = plan_of(GRADES.compute(Workspace(spark, exports.folder)), "formatted")
+def test_lines_are_filtered_at_the_scan_and_split_once(spark, sample_dir, plan_of):
+    plan = plan_of(GRADES.compute(Workspace(spark, sample_dir)), "formatted")
     assert re.search(r"PushedFilters: .*EqualTo\(report_type,grades\)", plan)
     assert plan.count("split(line_text") == 1
 
 
-def test_section_repair_shuffles_lines_as_text_and_not_as_cells(large, exports, plan_of):
-    plan = plan_of(TOTAL_ATTENDANCE.compute(Workspace(large, exports.folder)), "formatted")
+def test_section_repair_shuffles_lines_as_text_and_not_as_cells(large, sample_dir, plan_of):
+    plan = plan_of(TOTAL_ATTENDANCE.compute(Workspace(large, sample_dir)), "formatted")
     shuffled = re.findall(r"\) Exchange\nInput .*", plan)
     assert any("line_text" in columns for columns in shuffled)
     assert not any("cells" in columns for columns in shuffled)
 
 
-def test_a_report_reads_only_the_raw_columns_that_it_needs(spark, exports, plan_of):
-    marks = ATTENDANCE_DETAIL.table(Workspace(spark, exports.folder), having=["date"])
+def test_a_report_reads_only_the_raw_columns_that_it_needs(spark, sample_dir, plan_of):
+    marks = ATTENDANCE_DETAIL.table(Workspace(spark, sample_dir), having=["date"])
     scans = " ".join(re.findall(r"ReadSchema: .*", plan_of(marks.select("id", "date"), "formatted")))
     assert set(re.findall(r"(\w+):\w", scans)) == {"school_id", "run_date", "student_id", "mark_date"}

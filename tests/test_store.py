@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rollcall.session import materialize, scratch_folder
 from rollcall.sinks.csv_files import read_csv, write_csv
 from rollcall.sinks.store import ROWS, SchemaMismatch, Store
+from rollcall.sources.warehouse import create_views
 from tests.compare import assert_same_rows, read_csv_rows
 from tests.samples import frame
 
@@ -69,10 +70,26 @@ def test_an_upsert_copies_only_the_folders_that_it_changes(spark, tmp_path):
     assert all(Path(folder).exists() and folder not in store.folders() for folder in changed)
 
 
+def test_a_compacted_store_does_without_its_unlisted_folders(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "pairs"))
+    for key in (1, 2):
+        store.append(ROWS, pairs(spark, (key, "kept")))
+        store.commit()
+    scattered = store.folders()
+    store.compact()
+    store.commit()
+    Store(spark, store.path).append(ROWS, pairs(spark, (3, "may yet be committed")))
+
+    assert len(store.folders()) == 1
+    assert store.unlisted_folders() == scattered
+    create_views(spark, str(tmp_path))
+    assert_same_rows(spark.sql("SELECT * FROM pairs"), [(1, "kept"), (2, "kept")])
+
+
 def test_csv_gives_back_any_text_to_spark_and_to_other_readers(spark, tmp_path):
-    characters = [" ", "\t", ",", '"', "\\", "\n", "\r", "#", "\N{SLIGHTLY SMILING FACE}"]
+    characters = [" ", "\t", ",", '"', "\\", "\n", "\r", "\0", "#", "\N{SLIGHTLY SMILING FACE}"]
     texts = ["".join(some) for length in range(5) for some in product(characters, repeat=length)]
-    texts += ["left", "null", "\\N", "x" * 200_000]
+    texts += ["left", "null", "\\N", "\N{BYTE ORDER MARK}", "\N{LINE SEPARATOR}", "x" * 200_000]
     rows = [("left", "right"), (None, None), *zip(texts, random.Random(1).sample(texts, len(texts)), strict=True)]
     written = frame(spark, "left string, right string", rows)
     write_csv(written, str(tmp_path / "out"))
