@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.operators.lookups import drop_keys, lookup
@@ -43,21 +43,26 @@ def join_later_spans(rows: DataFrame, spans: DataFrame, how: str) -> DataFrame:
 
     Applying batches one by one, each clearing its span first, leaves exactly the rows without such
     a partner, so ``anti`` replays any number of batches in one pass. ``inner`` adds
-    ``later_run_date``. Spans are cut into months, so that a row meets only the few spans near it.
+    ``later_run_date``. Rows and spans meet by month of the year: a row sees only a few of its
+    school's spans, and a span has at most twelve copies however badly a year was mistyped.
     """
-    months = F.sequence(F.trunc("first_date", "month"), F.trunc("last_date", "month"), F.expr("INTERVAL 1 MONTH"))
-    monthly = spans.select(
+    first, last = _month_number("first_date"), _month_number("last_date")
+    monthly = spans.withColumn("_number", F.explode(F.sequence(first, F.least(last, first + 11)))).select(
         "school_id",
-        F.explode(months).alias("_month"),
+        (F.col("_number") % 12).alias("_month"),
         F.col("run_date").alias("later_run_date"),
         F.col("first_date").alias("_from"),
         F.col("last_date").alias("_to"),
     )
     supersedes = F.expr("later_run_date > run_date AND date >= _from AND date <= _to")
-    by_month = rows.withColumn("_month", F.trunc("date", "month"))
+    by_month = rows.withColumn("_month", _month_number("date") % 12)
     return lookup(by_month, monthly, ["school_id", "_month"], how, supersedes).drop("_month", "_from", "_to")
 
 
+def _month_number(date_column: str) -> Column:
+    return F.year(date_column) * 12 + F.month(date_column)
+
+
 def with_adjacent_entries(rows: DataFrame) -> DataFrame:
     """Add ``previous_entry_id`` and ``next_entry_id``: the loads of the row's school around its own."""
     in_order = Window.partitionBy("school_id").orderBy("entry_id")

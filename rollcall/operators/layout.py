@@ -8,6 +8,7 @@ from rollcall.functions.text import is_blank
 from rollcall.operators.columns import cell, with_cells
 from rollcall.operators.lookups import lookup
 from rollcall.operators.running import along_lines, running_min, running_sum
+from rollcall.session import materialize
 
 
 def without_empty_columns(lines: DataFrame) -> DataFrame:
@@ -17,7 +18,7 @@ def without_empty_columns(lines: DataFrame) -> DataFrame:
     """
     # Only commas and quotes decide which cells are filled, and a file has few patterns of those.
     patterns = lines.select("file_id", F.regexp_replace("line_text", '[^,"]++', "x").alias("line_text")).distinct()
-    kept = (
+    kept = materialize(
         with_cells(patterns)
         .select("file_id", F.explode_outer(filled_positions(F.col("cells"))).alias("position"))
         .groupBy("file_id")

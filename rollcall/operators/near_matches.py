@@ -50,8 +50,7 @@ def near_matches(wanted: DataFrame, known: DataFrame, scope: Sequence[str], name
 def _distinct_names(rows: DataFrame, scope: Sequence[str], name: str) -> DataFrame:
     """The partition count is fixed, as Spark would merge partitions that are about to grow a hundredfold."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    names = rows.select(*scope, name).dropna(subset=[name]).distinct()
-    return names.repartition(partitions, *scope, name)
+    return rows.select(*scope, name).dropna(subset=[name]).distinct().repartition(partitions)
 
 
 def _numbers(first: int | Column, last: int | Column) -> Column:

@@ -15,7 +15,7 @@ from rollcall.loads.catalog import LOADS
 from rollcall.loads.day_counts import TOTAL_ATTENDANCE, WEEKLY_ATTENDANCE
 from rollcall.loads.marks import ATTENDANCE_DETAIL, HALF_DAY
 from rollcall.loads.scorecards import DATA_QUALITY
-from rollcall.loads.students import ROSTER, STUDENT_EMAILS
+from rollcall.loads.students import ROSTER
 from rollcall.loads.swipes import HALL_SWEEPS, TARDY_SWIPES
 from rollcall.operators.batches import FILE
 from rollcall.operators.lookups import drop_keys
@@ -31,8 +31,7 @@ GROUPS = {
     "weekly_report": (ROSTER, *_ATTENDANCE, DATA_QUALITY, BEHAVIOR_EVENTS, BEHAVIOR_REFERRALS, GRADES),
     "newsletter": _ATTENDANCE,
     "daily_attendance": (ATTENDANCE_DETAIL, HALF_DAY),
-    # The mail match runs the roster load itself and loads no table, so it cannot run beside the others.
-    "all_tables": tuple(load for load in LOADS if load is not STUDENT_EMAILS),
+    "all_tables": LOADS,
 }
 
 # Reports that not every district has. Their step is skipped for as long as none was dropped.
@@ -65,12 +64,14 @@ class GroupRun:
     def finish(self, parallel_steps: int) -> None:
         """Run the steps that are not done, starting them in order, and log the run."""
         pending = [load for load in self._loads.values() if self.statuses.get(load.name, FAILED) == FAILED]
-        with ThreadPoolExecutor(parallel_steps) as pool:
-            in_session = inheritable_thread_target(self._work.spark)
+        pool, in_session = ThreadPoolExecutor(parallel_steps), inheritable_thread_target(self._work.spark)
+        try:
             running = {pool.submit(in_session(self._attempt), load): load for load in pending}
             for step in as_completed(running):
                 self.statuses[running[step].name] = step.result()
                 self._log.commit()
+        finally:
+            pool.shutdown(cancel_futures=True)
         self._write_log()
 
     def steps(self) -> DataFrame:

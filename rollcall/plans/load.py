@@ -15,12 +15,15 @@ from rollcall.operators.headers import Header, check_headers, lines_below_header
 from rollcall.session import concurrently, no_rows
 from rollcall.sinks.modes import ARCHIVE, Mode
 from rollcall.sinks.quarantine import QUARANTINE, quarantine_rejected
-from rollcall.sinks.store import ROWS, Store
+from rollcall.sinks.store import ROWS, Store, WriteConflict
 from rollcall.sources.schemas import LINEAGE, extended, report_columns
 from rollcall.workspace import Workspace
 
 FILES = "files"
 
+# The note on a store whose rows arrive by stream. Its files come in pieces, so no run can tell what is new.
+FED_BY_STREAM = "fed_by_stream"
+
 log = logging.getLogger(__name__)
 
 
@@ -93,14 +96,22 @@ class Load:
     def run(self, work: Workspace, rows: DataFrame | None = None) -> DataFrame:
         """Load the files that are not loaded yet, all or nothing, and return the stored table.
 
+        A table that follows a stream of rows is left to that stream, and only read.
+
         Args:
             rows: The raw rows of whole files, to be used in place of the workspace's exports.
         """
-        store = work.store(self.name)
-        if self.stage_new_files(work, store, rows):
-            store.commit()
-            log.info("%s: committed version %d at %s", self.name, store.version, store.path)
-        return self.read(store)
+        while True:
+            store = work.store(self.name)
+            if store.notes.get(FED_BY_STREAM) or not self.stage_new_files(work, store, rows):
+                return self.read(store)
+            try:
+                store.commit()
+            except WriteConflict:
+                log.warning("%s: another run committed first; looking again for files to load", self.name)
+            else:
+                log.info("%s: committed version %d at %s", self.name, store.version, store.path)
+                return self.read(store)
 
     def read(self, store: Store) -> DataFrame:
         """The stored table with its declared columns; empty before the first commit."""

@@ -39,13 +39,16 @@ class Files:
         finally:
             stream.close()
 
-    def publish_text(self, path: str, text: str) -> None:
-        """Make a new small file appear with all of its content at once."""
+    def publish_text(self, path: str, text: str) -> bool:
+        """Make a new small file appear with all of its content at once; False if the path is taken."""
         draft, target = self._path(f"{path}.{uuid.uuid4().hex}.draft"), self._path(path)
         stream = self._system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._system.exists(target) or not self._system.rename(draft, target):
-            raise FileExistsError(path)
+        if not self._system.exists(target) and self._system.rename(draft, target):
+            return True
+        if not self._system.exists(target):
+            raise OSError(f"Could not rename a finished draft to {path}.")
+        return False

@@ -27,6 +27,10 @@ class SchemaMismatch(ValueError):
     """Rows were to be added to a table with other columns or types."""
 
 
+class WriteConflict(RuntimeError):
+    """Another writer has committed since the store was opened, so these changes were not."""
+
+
 @dataclass(frozen=True, eq=False)
 class Written:
     """Rows that lie in a folder of a store and can join one of its tables without being copied."""
@@ -38,8 +42,6 @@ class Written:
 class Store:
     """The tables at a path as last committed, plus the changes made through this object.
 
-    A store has one writer at a time: a commit fails with ``FileExistsError`` if another came first.
-
     Attributes:
         version: The number of commits so far.
         notes: Small JSON values that are committed with the tables.
@@ -165,7 +167,8 @@ class Store:
         """Make all changes visible at once."""
         version = self.version + 1
         state = {"version": version, "notes": self.notes, "tables": self._tables}
-        self._files.publish_text(f"{self.path}/{_version_file(version)}", json.dumps(state))
+        if not self._files.publish_text(f"{self.path}/{_version_file(version)}", json.dumps(state)):
+            raise WriteConflict(f"Another writer has committed version {version} at {self.path}.")
         self.version = version
 
     def publish(self, rows: DataFrame) -> DataFrame:

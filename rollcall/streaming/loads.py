@@ -1,13 +1,11 @@
 """The loads as streams. Their modes make the table independent of how rows are cut into deliveries."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollcall.operators.batches import BATCH
-from rollcall.plans.load import Load
+from rollcall.plans.load import FED_BY_STREAM, FILES, Load
 from rollcall.session import concurrently, materialize
 from rollcall.sinks.quarantine import QUARANTINE
 from rollcall.sinks.store import Store
@@ -21,17 +19,25 @@ def follow_rows(load: Load, rows: DataFrame, work: Workspace, every: str | None
     """Keep the table of a row report current from a stream of its raw rows.
 
     A batch may arrive in pieces and after later ones; the table ends up as a single load of all
-    rows would leave it. The stream must be the table's only source.
+    rows would leave it. From then on the stream is the table's only source.
     """
     _require_row_report(load)
-    return follow(rows, work.store(load.name).path, partial(load.stage, work), every)
+    current = work.store(load.name)
+    if current.has(FILES) and not current.notes.get(FED_BY_STREAM):
+        raise ValueError(f"{load.name} is loaded file by file; a stream of its rows would load them again.")
+
+    def merge(store: Store, delivered: DataFrame) -> None:
+        store.notes[FED_BY_STREAM] = True
+        load.stage(work, store, delivered)
+
+    return follow(rows, current.path, merge, every)
 
 
 def follow_drop_folder(load: Load, drop_dir: str, work: Workspace, every: str | None = None) -> StreamingQuery:
     """Clean, load and archive each new CSV file of a row report in a drop folder exactly once.
 
-    Columns are found by each file's own header. A file that lacks one goes to the quarantine. The
-    stream must be the table's only source.
+    Columns are found by each file's own header. A file that lacks one goes to the quarantine. One
+    that has reached the table by way of intake is not loaded again.
     """
     _require_row_report(load)
     (report,) = load.reports
@@ -43,7 +49,7 @@ def follow_drop_folder(load: Load, drop_dir: str, work: Workspace, every: str |
             lambda: materialize(files.rows(report, load.columns)),
             lambda: store.append(QUARANTINE, files.problems(report, load.columns)),
         )
-        load.stage(work, store, rows)
+        load.stage_new_files(work, store, rows)
 
     lines = stream_lines(work.spark, drop_dir).where(F.col("uri").contains(f"/{report}/"))
     return follow(lines, work.store(load.name).path, merge, every)

@@ -15,6 +15,7 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Chicago",
         "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "4g",
         LINES_PER_BLOCK: "7",
     }
     session = build_session("local[*]", conf)

@@ -75,6 +75,16 @@ def test_a_rerun_commits_nothing_and_a_late_file_joins_its_batch(work, exports):
     assert (store.read(ARCHIVE).count(), store.read(QUARANTINE).count()) == (3, 1)
 
 
+def test_a_run_that_another_overtakes_loads_nothing_twice(work, exports):
+    def clean_slowly(rows, work):
+        ROSTER.run(work)
+        return ROSTER.clean(rows, work)
+
+    exports.drop("roster_rows", "2025-08-22", [{"student_id": "1"}])
+    assert_same_rows(replace(ROSTER, clean=clean_slowly).run(work).select("id"), [(1,)])
+    assert work.store(ROSTER.name).version == 1
+
+
 def test_only_a_later_snapshot_replaces_a_school_even_with_nothing(work, exports):
     for school in (1, 2, 3, 4):
         exports.drop("schedule_rows", "2025-09-01", [{"student_id": "1"}], school_id=school)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rollcall.session import materialize, scratch_folder
 from rollcall.sinks.csv_files import read_csv, write_csv
-from rollcall.sinks.store import ROWS, SchemaMismatch, Store
+from rollcall.sinks.store import ROWS, SchemaMismatch, Store, WriteConflict
 from rollcall.sources.warehouse import create_views
 from tests.compare import assert_same_rows, read_csv_rows
 from tests.samples import frame
@@ -39,7 +39,7 @@ def test_changes_to_several_tables_show_only_after_the_commit(spark, tmp_path):
 def test_the_second_of_two_writers_is_refused(spark, tmp_path):
     first, second = Store(spark, str(tmp_path)), Store(spark, str(tmp_path))
     first.publish(pairs(spark, (1, "first")))
-    with pytest.raises(FileExistsError):
+    with pytest.raises(WriteConflict):
         second.publish(pairs(spark, (1, "second")))
     assert_same_rows(Store(spark, str(tmp_path)).read(), [(1, "first")])
 

@@ -9,6 +9,7 @@ from rollcall import Workspace
 from rollcall.loads.balances import AMOUNT_SENTENCE
 from rollcall.loads.day_counts import TOTAL_ATTENDANCE
 from rollcall.loads.marks import ATTENDANCE_DETAIL
+from rollcall.loads.students import MEDICAL_COMPLIANCE, ROSTER
 from rollcall.reports.absences import daily_mark_counts
 from rollcall.sinks.store import ROWS, Store
 from rollcall.streaming.balances import BALANCE_HISTORY
@@ -60,6 +61,17 @@ def test_the_span_of_a_batch_grows_with_its_pieces_and_holds_against_late_older_
     )
 
 
+def test_a_table_is_fed_by_runs_or_by_a_stream_of_rows_but_never_by_both(work, exports):
+    exports.drop("roster_rows", "2025-09-01", [{"student_id": "1"}])
+    follow_rows(ROSTER, work.exports.stream("roster_rows"), work).awaitTermination()
+    exports.drop("roster_rows", "2025-09-02", [{"student_id": "2"}])
+    assert_same_rows(ROSTER.run(work).select("id"), [(1,)])
+
+    MEDICAL_COMPLIANCE.run(work)
+    with pytest.raises(ValueError, match="load them again"):
+        follow_rows(MEDICAL_COMPLIANCE, work.exports.stream("medical_notes"), work)
+
+
 def test_reports_that_need_whole_files_cannot_follow_single_rows(work):
     with pytest.raises(ValueError, match="whole files"):
         follow_rows(TOTAL_ATTENDANCE, work.exports.stream("report_lines"), work)
