@@ -13,7 +13,14 @@ SEMESTER_DIGITS = {"1": "S1", "2": "S2"}
 
 # Periods as the assignment report abbreviates them, and as schedules spell them.
 PERIOD_LABELS = {
-    **{f"{number:02d}": f"{number:02d}(Reg)" for number in range(1, 9)},
+    "01": "01(Reg)",
+    "02": "02(Reg)",
+    "03": "03(Reg)",
+    "04": "04(Reg)",
+    "05": "05(Reg)",
+    "06": "06(Reg)",
+    "07": "07(Reg)",
+    "08": "08(Reg)",
     "Lu": "Lunch/Adv(Reg)",
     "Ad": "Adv/Lunch(Reg)",
 }

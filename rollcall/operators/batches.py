@@ -12,15 +12,26 @@ BATCH = ("school_id", "run_date")
 FILE = ("file_id", *BATCH)
 
 
+def range_of(rows: DataFrame, date_column: str = "date") -> Column | None:
+    """A test for lying between the least and the greatest date of these rows; None if none is dated.
+
+    The bounds are literals, so a scan that is filtered by it skips the files outside them.
+    """
+    first, last = rows.agg(F.unix_date(F.min(date_column)), F.unix_date(F.max(date_column))).first()
+    if first is None:
+        return None
+    return F.col(date_column).between(F.date_from_unix_date(F.lit(first)), F.date_from_unix_date(F.lit(last)))
+
+
 def unseen_rows(rows: DataFrame, seen: DataFrame, key: Sequence[str] = FILE) -> DataFrame | None:
     """The rows of the files, or batches, that ``seen`` does not list; None if there are none.
 
-    Only the keys of the whole history are read. The rows themselves are read from the earliest new
-    run date on, and are matched with the few new keys instead of the many old ones.
+    Only the keys of the whole history are read. The rows themselves are read for the new run dates
+    alone, and are matched with the few new keys instead of the many old ones.
     """
     new_keys = materialize(drop_keys(rows.select(*key).distinct(), seen, key))
-    (earliest,) = new_keys.agg(F.min("run_date")).first()
-    return None if earliest is None else lookup(rows.where(F.col("run_date") >= earliest), new_keys, key, "semi")
+    new_run_dates = range_of(new_keys, "run_date")
+    return None if new_run_dates is None else lookup(rows.where(new_run_dates), new_keys, key, "semi")
 
 
 def latest_batches(rows: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from rollcall.operators.lookups import lookup
 from rollcall.session import materialize
 
 LINES_PER_BLOCK = "spark.rollcall.linesPerBlock"
-DEFAULT_LINES_PER_BLOCK = 100_000
+DEFAULT_LINES_PER_BLOCK = 20_000
 BLOCK = "_block"
 LONG_FILE = "_long_file"
 

@@ -7,8 +7,9 @@ grouped into runs, so batch loads and streams share them.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.operators.batches import BATCH, date_spans, join_later_spans, latest_batches, whole_spans
+from rollcall.operators.batches import BATCH, date_spans, join_later_spans, latest_batches, range_of, whole_spans
 from rollcall.operators.lookups import lookup
+from rollcall.session import concurrently
 from rollcall.sinks.store import ROWS, Store, Written
 
 ARCHIVE = "archive"
@@ -80,6 +81,14 @@ class ReplaceDates(Mode):
         new_spans = store.write(date_spans(accepted.rows))
         store.append(SPANS, new_spans)
         spans = whole_spans(store.read(SPANS))
-        changed = lookup(spans, new_spans.rows.select(*BATCH), BATCH, "semi")
-        store.remove(ROWS, lambda stored, how: join_later_spans(stored, changed, how))
-        store.append(ROWS, join_later_spans(accepted.rows, spans, "anti"))
+
+        def clear_changed_spans() -> None:
+            changed = lookup(spans, new_spans.rows.select(*BATCH), BATCH, "semi")
+            ends = changed.select(F.explode(F.array("first_date", "last_date")).alias("date"))
+            if store.has(ROWS) and (cleared := range_of(ends)) is not None:
+                store.remove(ROWS, lambda stored, how: join_later_spans(stored, changed, how), cleared)
+
+        _, survivors = concurrently(
+            store.spark, clear_changed_spans, lambda: store.write(join_later_spans(accepted.rows, spans, "anti"))
+        )
+        store.append(ROWS, survivors)

@@ -22,6 +22,8 @@ from rollcall.sinks.files import Files
 
 ROWS = "rows"
 
+type Join = Callable[[DataFrame, str], DataFrame]
+
 
 class SchemaMismatch(ValueError):
     """Rows were to be added to a table with other columns or types."""
@@ -120,17 +122,19 @@ class Store:
         self.drop(name)
         self.append(name, rows)
 
-    def remove(self, name: str, join_doomed: Callable[[DataFrame, str], DataFrame]) -> None:
+    def remove(self, name: str, join_doomed: Join, within: Column | None = None) -> None:
         """Take rows out of a Parquet table, copying only the folders that hold any of them.
 
         Args:
             join_doomed: Joins stored rows, ``semi`` or ``anti``, to whatever marks them for removal.
+            within: A test that all such rows pass, which spares reading the others.
         """
         if not self.has(name) or not self.folders(name):
             return
         folders = self._tables[name]["folders"]
-        write_of_row = F.regexp_extract("_metadata.file_path", ".*/write=([^/]+)", 1)
-        doomed = join_doomed(self.read(name).withColumn("_write", write_of_row), "semi")
+        write_of_row = F.substring_index(F.substring_index("_metadata.file_path", "/write=", -1), "/", 1)
+        stored = self.read(name).withColumn("_write", write_of_row)
+        doomed = join_doomed(stored if within is None else stored.where(within), "semi")
         writes = {write for (write,) in doomed.select("_write").distinct().collect()}
         touched = [folder for folder in folders if _write_of(folder) in writes]
         if touched:
@@ -140,11 +144,11 @@ class Store:
             if not kept.rows.isEmpty():
                 self.append(name, kept)
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Replace all stored rows that share a key with the new rows, and add the rest."""
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], within: Column | None = None) -> None:
+        """Replace all stored rows that share a key with the new rows, and add the rest; see :meth:`remove`."""
         written = self.write(rows)
         keys = written.rows.select(*key).distinct()
-        self.remove(name, lambda stored, how: lookup(stored, keys, key, how))
+        self.remove(name, lambda stored, how: lookup(stored, keys, key, how), within)
         self.append(name, written)
 
     def compact(self) -> None:

@@ -10,7 +10,7 @@ from rollcall.operators.columns import evaluated_once
 from rollcall.operators.fields import copy_text
 from rollcall.operators.lookups import keep_keys, lookup
 from rollcall.sinks.store import ROWS, Store
-from rollcall.streaming.deliveries import LiveTable
+from rollcall.streaming.deliveries import LiveTable, add_and_summarize
 
 EVENTS = "events"
 EVENT_TEXT = ("event_group", "event_type", "class_title", "teacher_name")
@@ -25,10 +25,12 @@ def merge_event_counts(store: Store, rows: DataFrame) -> None:
     Events have no id, so equal ones are one. Only the days that gain an event are counted anew.
     """
     events = copy_text(_identified(rows, "event_date"), {name: name for name in EVENT_TEXT}).select(*EVENT).distinct()
-    unseen = store.write(lookup(events, store.read(EVENTS), EVENT, "anti") if store.has(EVENTS) else events)
-    store.append(EVENTS, unseen)
-    days = keep_keys(store.read(EVENTS), unseen.rows, DAY_AND_GROUP).groupBy(*DAY_AND_GROUP)
-    store.upsert(ROWS, days.agg(F.count("*").alias("events"), F.count_distinct("id").alias("students")), DAY_AND_GROUP)
+    unseen = lookup(events, store.read(EVENTS), EVENT, "anti") if store.has(EVENTS) else events
+    add_and_summarize(store, EVENTS, unseen, DAY_AND_GROUP, _daily_counts)
+
+
+def _daily_counts(events: DataFrame) -> DataFrame:
+    return events.groupBy(*DAY_AND_GROUP).agg(F.count("*").alias("events"), F.count_distinct("id").alias("students"))
 
 
 def merge_referrals(store: Store, rows: DataFrame) -> None:

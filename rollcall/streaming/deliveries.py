@@ -1,12 +1,14 @@
 """Merging each delivery of a stream into a store exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from rollcall.sinks.store import Store
+from rollcall.operators.batches import range_of
+from rollcall.operators.lookups import keep_keys
+from rollcall.sinks.store import ROWS, Store
 from rollcall.workspace import Workspace
 
 LAST_DELIVERY = "last_delivery"
@@ -25,6 +27,21 @@ def merge_once(store: Store, rows: DataFrame, delivery: int, merge: Merge) -> No
         store.commit()
 
 
+def add_and_summarize(
+    store: Store, table: str, rows: DataFrame, key: Sequence[str], summarize: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Append dated rows to a table of details, and redo the main table's summary of the keys that they touch.
+
+    The key must include ``date``; stored rows outside the dates of the new ones are not read.
+    """
+    added = store.write(rows)
+    store.append(table, added)
+    if (dates := range_of(added.rows)) is None:
+        store.declare(ROWS, summarize(added.rows).schema)
+    else:
+        store.upsert(ROWS, summarize(keep_keys(store.read(table).where(dates), added.rows, key)), key, dates)
+
+
 def follow(stream: DataFrame, store_path: str, merge: Merge, every: str | None = None) -> StreamingQuery:
     """Start merging a stream into the store at a path, where its checkpoint is kept too.
 

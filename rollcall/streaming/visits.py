@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.dates import seconds_since_midnight
-from rollcall.operators.lookups import keep_keys
-from rollcall.sinks.store import ROWS, Store
-from rollcall.streaming.deliveries import LiveTable
+from rollcall.sinks.store import Store
+from rollcall.streaming.deliveries import LiveTable, add_and_summarize
 
 SWIPES = "swipes"
 STUDENT_DAY = ("school_id", "id", "date")
@@ -36,9 +35,7 @@ def merge_swipes(store: Store, swipes: DataFrame) -> None:
 
     A late swipe can so join two earlier visits into one.
     """
-    delivered = store.write(swipes.dropna(subset=["date"]).select(*STUDENT_DAY, "time"))
-    store.append(SWIPES, delivered)
-    store.upsert(ROWS, visits(keep_keys(store.read(SWIPES), delivered.rows, STUDENT_DAY)), STUDENT_DAY)
+    add_and_summarize(store, SWIPES, swipes.dropna(subset=["date"]).select(*STUDENT_DAY, "time"), STUDENT_DAY, visits)
 
 
 SWIPE_VISITS = LiveTable("swipe_visits", merge_swipes)
