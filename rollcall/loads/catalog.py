@@ -10,10 +10,10 @@ from rollcall.loads.scorecards import DATA_QUALITY
 from rollcall.loads.students import ALL_STUDENTS, MEDICAL_COMPLIANCE, ROSTER, STUDENT_EMAILS
 from rollcall.loads.swipes import HALL_SWEEPS, SWIPE_LOG, TARDY_SWIPES
 
+# The mail match comes last, because it reads the roster table.
 LOADS = (
     ROSTER,
     ALL_STUDENTS,
-    STUDENT_EMAILS,
     MEDICAL_COMPLIANCE,
     ATTENDANCE_DETAIL,
     HALF_DAY,
@@ -33,4 +33,5 @@ LOADS = (
     BEHAVIOR_EVENTS,
     BEHAVIOR_REFERRALS,
     DATA_QUALITY,
+    STUDENT_EMAILS,
 )

@@ -2,14 +2,19 @@
 
 from rollcall.functions.forms_sql import ENTRY_ID, clock_time, integer, latest, sound, text, trimmed, us_date
 from rollcall.loads.swipes import SWIPE_HEADER
-from rollcall.operators.headers_sql import below, lines_below
+from rollcall.operators.headers_sql import accepted_files, below, lines_below
+
+
+def _latest_lines(report_type: str) -> str:
+    return lines_below(latest(accepted_files(SWIPE_HEADER, report_type)), report_type)
+
 
 _STUDENT = f"""
     {integer(below("Student_ID"))} AS id, {text(below("Student_Name"))} AS name, {text(below("Status"))} AS status,
     {text(below("Period_Cause"))} AS period, {trimmed(below("Swipe_Time"))} AS stamp"""
 
 SWIPE_LOG_SQL = f"""
-WITH swipes AS (SELECT *, {_STUDENT} FROM {latest(lines_below(SWIPE_HEADER, "swipes"))}),
+WITH swipes AS (SELECT *, {_STUDENT} FROM {_latest_lines("swipes")}),
 timed AS (
     SELECT *, CASE WHEN contains(stamp, '0000') THEN NULL
                    WHEN regexp_full_match(stamp, '[0-9]{{4}}-[0-9][0-9]-[0-9][0-9] [0-9][0-9]:[0-9][0-9]:[0-9][0-9]')
@@ -23,7 +28,7 @@ FROM timed WHERE id IS NOT NULL
 """
 
 TARDY_SWIPES_SQL = f"""
-WITH swipes AS (SELECT *, {_STUDENT} FROM {latest(lines_below(SWIPE_HEADER, "tardy_swipes"))}),
+WITH swipes AS (SELECT *, {_STUDENT} FROM {_latest_lines("tardy_swipes")}),
 split AS (SELECT *, split_part(stamp, ' ', 1) AS date_text, split_part(stamp, ' ', 2) AS time_text FROM swipes),
 typed AS (
     SELECT *, {integer(below("Row_Number"))} AS row_number, {integer(below("Textbox6"))} AS student_tardy_count,

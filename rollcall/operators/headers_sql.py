@@ -4,12 +4,18 @@ from rollcall.functions.forms_sql import lines_of
 from rollcall.operators.headers import Header
 
 
-def lines_below(header: Header, report_type: str) -> str:
-    """A subquery for the data lines of the files whose header has all names, with its ``headings``."""
+def accepted_files(header: Header, report_type: str) -> str:
+    """A subquery for the files whose header has all names, with its ``headings``."""
     return f"""(
-SELECT l.*, h.cells AS headings
-FROM {lines_of(report_type)} l JOIN {lines_of(report_type)} h ON h.file_id = l.file_id
-WHERE h.line_no = {header.line_no} AND l.line_no > h.line_no AND list_has_all(h.cells, {list(header.names)}))"""
+SELECT file_id, school_id, run_date, line_no, cells AS headings FROM {lines_of(report_type)}
+WHERE line_no = {header.line_no} AND list_has_all(cells, {list(header.names)}))"""
+
+
+def lines_below(files: str, report_type: str) -> str:
+    """A subquery for the data lines of some accepted files, with their ``headings``."""
+    return f"""(
+SELECT l.*, headings
+FROM {lines_of(report_type)} l JOIN {files} f ON f.file_id = l.file_id AND l.line_no > f.line_no)"""
 
 
 def below(name: str) -> str:

@@ -11,7 +11,7 @@ from rollcall.operators.batches import BATCH
 from rollcall.operators.columns import conform
 from rollcall.operators.fields import REJECTION
 from rollcall.operators.lookups import lookup
-from rollcall.session import concurrently, no_rows
+from rollcall.session import concurrently, materialize, no_rows
 from rollcall.sinks.quarantine import QUARANTINE
 from rollcall.sinks.store import Store
 from rollcall.sources.drop_folder import number_lines, stream_lines, without_carriage_returns
@@ -58,7 +58,7 @@ class Intake:
         lines, has_rows = found.where(placed), F.col("report_type").isin(*REPORT_COLUMNS)
         files = store.write(self._listing(lines))
         reports = [report for (report,) in files.rows.where(has_rows).select("report_type").distinct().collect()]
-        row_reports = RowReports(lines.where(has_rows))
+        row_reports = RowReports(materialize(lines.where(has_rows), partition_by=["report_type"]))
 
         problems = [row_reports.problems(report, REQUIRED_COLUMNS[report]) for report in reports]
         additions = {

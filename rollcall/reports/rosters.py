@@ -9,6 +9,7 @@ from rollcall.loads.students import MEDICAL_COMPLIANCE, ROSTER
 from rollcall.operators.batches import BATCH, with_adjacent_entries
 from rollcall.operators.lookups import keep_keys, lookup
 from rollcall.operators.ranking import keep_greatest, last_row
+from rollcall.operators.running import BLOCK, along_blocks, running_max
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.workspace import Workspace
 
@@ -59,8 +60,11 @@ def roster_history(spark: SparkSession, exports_dir: str, settings: Settings = D
 def student_transfers(spark: SparkSession, exports_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each move of a student id from one school to the next, and whether both listed it at once."""
     enrollments = current_roster(Workspace(spark, exports_dir, settings))
-    career = Window.partitionBy("id").orderBy("first_entry_id", "school_id")
-    moves = enrollments.withColumn("before", F.lag(F.struct("school_id", "last_entry_id", "name")).over(career))
+    # A placeholder id can stand on every school's roster, so an id's schools are ordered in blocks.
+    stay = F.struct("first_entry_id", "school_id", "last_entry_id", "name")
+    block = F.struct("first_entry_id", F.shiftright("school_id", 12))
+    stays = enrollments.withColumns({"stay": stay, BLOCK: block})
+    moves = along_blocks(stays, ["id"], "stay", {"before": running_max(F.col("stay")).before()})
     before = F.col("before")
     return moves.where(before.isNotNull()).select(
         "id",

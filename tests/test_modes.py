@@ -8,8 +8,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from rollcall import Workspace
 from rollcall.audits.reconciliation import range_replace_audit
 from rollcall.loads.academics import SCHEDULES
+from rollcall.loads.catalog import LOADS
 from rollcall.loads.current_roster import current_roster
 from rollcall.loads.marks import ATTENDANCE_DETAIL
 from rollcall.loads.students import ALL_STUDENTS, ROSTER
@@ -18,6 +20,7 @@ from rollcall.sinks.modes import ARCHIVE
 from rollcall.sinks.quarantine import QUARANTINE
 from tests.compare import assert_same_rows
 from tests.samples import frame, placed
+from tests.together import side_by_side
 
 
 def failing(load):
@@ -129,3 +132,18 @@ def test_the_current_roster_takes_snapshots_in_any_order(work, exports):
     assert_same_rows(current_roster(work), expected)
     assert_same_rows(current_roster(work), expected)
     assert work.store("current_roster").version == 2
+
+
+@pytest.fixture(scope="module")
+def loads_in_two_runs(request, spark, rough_dir):
+    def check(load):
+        work = Workspace(spark, rough_dir)
+        load.run(work, work.exports.report(*load.reports).where(F.hash("file_id") > 0))
+        assert_same_rows(load.run(work), load.compute(work))
+
+    yield from side_by_side(request, check)
+
+
+@pytest.mark.parametrize("load", LOADS, ids=lambda load: load.name)
+def test_any_half_of_the_files_and_then_the_rest_give_the_table_of_one_run(loads_in_two_runs, load):
+    loads_in_two_runs[load].result()

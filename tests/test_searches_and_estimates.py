@@ -4,6 +4,7 @@ from collections import defaultdict
 
 import pytest
 
+from rollcall.audits.layouts import multiline_csv_records
 from rollcall.audits.values import approx_column_profile
 from rollcall.audits.values_sql import EXACT_COLUMN_PROFILE_SQL
 from rollcall.loads.academics_sql import GRADES_SQL, SCHEDULES_SQL
@@ -15,6 +16,7 @@ from rollcall.reports.identities import mail_near_matches
 from rollcall.reports.welfare import exposure_hops
 from tests.brute_force import edit_distance, nearest_sources
 from tests.compare import assert_same_rows, rows_of
+from tests.samples import placed
 
 
 def test_suggested_ids_are_those_of_comparing_all_names(spark, rough_dir):
@@ -34,6 +36,28 @@ def test_suggested_ids_are_those_of_comparing_all_names(spark, rough_dir):
     assert_same_rows(mail_near_matches(spark, rough_dir), expected)
 
 
+def test_a_suggestion_counts_the_ids_at_the_least_distance_in_its_own_school(spark, exports):
+    names = [("Doe, Ann", "9"), (" DOE, ANN", "3"), ("Doe, Anna", "1"), ("Doe, An", ""), ("Roe, Bo", None), (None, "4")]
+    exports.drop("roster_rows", "2025-08-22", [{"student_name": name, "student_id": number} for name, number in names])
+    student = {"org_unit": "/Students/Class of 2028", "account_status": "Active"}
+    owners = [("doe", "An"), ("doe", "An"), ("Roe", "Bo"), ("Doe", "Annabel"), ("Doe", "")]
+    accounts = [student | {"last_name": last, "first_name": first} for last, first in owners]
+    exports.drop("mail_accounts", "2025-09-06", accounts)
+    exports.drop("mail_accounts", "2025-09-06", accounts[:1], school_id=2)
+    assert_same_rows(
+        mail_near_matches(spark, exports.folder),
+        [(1, "doe, An", 3, 1, 2), (1, "Doe, Annabel", None, None, 0), (2, "doe, An", None, None, 0)],
+    )
+
+
+def test_notes_are_joined_across_lines_and_an_unclosed_one_is_left_out(spark, exports):
+    exports.drop("nested_export", "2025-09-06", ["id,note", "", '1,"a ""b"",', "", 'c\\"x,', '2,"cut', "3,off"])
+    assert_same_rows(
+        multiline_csv_records(spark, exports.folder),
+        [(1, 1, 1, 1, ["id", "note"]), (1, 2, 3, 5, ["1", 'a "b",\n\nc\\x', ""])],
+    )
+
+
 def test_exposure_is_that_of_a_search_from_each_source(spark, rough_dir):
     schedules = f"SELECT school_id, id, class_code FROM ({SCHEDULES_SQL}) WHERE id IS NOT NULL AND semester = 'S2'"
     seats = [((school, student), (school, code)) for school, student, code in rows_of(schedules, rough_dir)]
@@ -67,6 +91,21 @@ def test_distinct_counts_are_within_five_percent_and_the_rest_is_exact(spark, ro
     assert estimated == pytest.approx(exact, rel=0.05)
 
 
+def test_estimates_hold_beyond_the_sizes_that_sketches_keep_exactly(spark, exports):
+    for school, students in {1: range(60_000), 2: range(40_000, 100_000)}.items():
+        marks = [{"student_id": str(student), "mark_date": "9/5/25"} for student in students]
+        odd = [{"student_id": "1", "mark_code": code} for code in (None, "", " ", "a", "A", "A")]
+        exports.drop("attendance_marks", "2025-09-06", marks + odd, school_id=school)
+    exports.drop("grades", "2025-09-06", [placed({4: "1", 5: "Art", 9: str(number / 500)}) for number in range(50_000)])
+
+    overall = approx_students_marked(spark, exports.folder).where("level = 'all'").first()
+    assert (overall.marks, overall.students) == (120_000, pytest.approx(100_000, rel=0.05))
+    profiles = {row.column_name: row[3:] for row in approx_column_profile(spark, exports.folder).collect()}
+    assert profiles["student_id"] == (120_012, 0, 5, pytest.approx(100_000, rel=0.05))
+    assert (profiles["mark_code"], profiles["yog"]) == ((120_012, 120_006, 1, 4), (120_012, 120_012, None, 0))
+    assert approx_grade_quantiles(spark, exports.folder).first()[3:] == pytest.approx((10, 50, 90), abs=1)
+
+
 def test_quantiles_are_grades_within_one_percent_of_their_rank(spark, rough_dir):
     grades = f"""SELECT course, entry_id // 100, list(grade_percent) FROM ({GRADES_SQL})
                  WHERE course IS NOT NULL AND grade_percent IS NOT NULL GROUP BY ALL"""
