@@ -11,11 +11,11 @@ from rollcall.loads.balances import BALANCE_LIST_HEADER
 from rollcall.loads.daily_totals import TOTALS_HEADER
 from rollcall.loads.scorecards import SCORECARD_HEADER
 from rollcall.loads.swipes import SWIPE_HEADER
-from rollcall.operators.batches import BATCH
 from rollcall.operators.copies import find_copies
 from rollcall.operators.fields import REJECTION
 from rollcall.operators.headers import Header, header_cells
 from rollcall.plans.groups import GROUPS, job_name
+from rollcall.schemas import BATCH
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.workspace import Workspace
 

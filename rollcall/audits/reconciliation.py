@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollcall.loads.balances import SIGNED_BALANCES, STATEMENT_BALANCES
-from rollcall.loads.current_roster import STUDENT
 from rollcall.loads.marks import ATTENDANCE_DETAIL
 from rollcall.loads.scorecards import scorecard_files, scorecard_measures
-from rollcall.operators.batches import BATCH, date_spans, join_later_spans
+from rollcall.operators.batches import date_spans, join_later_spans
 from rollcall.operators.fields import REJECTION
 from rollcall.operators.ranking import first_row, keep_greatest
+from rollcall.schemas import BATCH, STUDENT
 from rollcall.session import materialize
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.workspace import Workspace

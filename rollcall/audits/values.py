@@ -10,13 +10,12 @@ from rollcall.functions.numbers import to_integer
 from rollcall.functions.sketches import distinct_sketch
 from rollcall.functions.text import is_blank
 from rollcall.loads.academics import TRANSCRIPT_FIELDS
-from rollcall.loads.current_roster import STUDENT
 from rollcall.loads.marks import HALF_DAY_FIELDS, MARK_FIELDS
 from rollcall.loads.students import ROSTER_FIELDS
 from rollcall.operators.fields import CLOCK_TIME, Field
 from rollcall.operators.lookups import drop_keys
+from rollcall.schemas import STUDENT, report_columns
 from rollcall.settings import DEFAULTS, Settings
-from rollcall.sources.schemas import report_columns
 from rollcall.workspace import Workspace
 
 TYPED_FIELDS = {

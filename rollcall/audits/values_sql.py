@@ -2,7 +2,7 @@
 
 from rollcall.audits.values import PROFILED_TABLES, TABLES_ABOUT_STUDENTS
 from rollcall.functions.forms_sql import blank, clock_time, flag, integer, number, sound, us_date
-from rollcall.sources.schemas import report_columns
+from rollcall.schemas import report_columns
 
 STANDARD_TIMES_SQL = f"""
 SELECT *, NOT {sound("standard_time", "mark_time")} AS unreadable

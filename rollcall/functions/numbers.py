@@ -47,7 +47,7 @@ def without_parentheses(text: Column) -> Column:
 
 def without_percent_sign(text: Column) -> Column:
     """The trimmed text without its trailing percent signs."""
-    return F.rtrim(trimmed(text), F.lit("%"))
+    return F.regexp_replace(trimmed(text), r"(?<!%)%++\z", "")
 
 
 def share(part: Column, whole: Column) -> Column:

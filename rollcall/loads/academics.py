@@ -7,13 +7,13 @@ from rollcall.functions.cells import compact_cells, split_cells
 from rollcall.functions.numbers import to_integer
 from rollcall.functions.school import entry_id, period_label, semester_of_class, term_of_course
 from rollcall.functions.text import first_filled, words
+from rollcall.loads.base import Load
 from rollcall.operators.columns import cell, evaluated_once, with_cells
 from rollcall.operators.fields import INTEGER, NUMBER, REJECTION, Field, copy_text, read_fields, reject
 from rollcall.operators.lookups import lookup_with_fallback
-from rollcall.plans.load import Load
+from rollcall.schemas import schema_of
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.sinks.modes import Append, ReplaceSchool
-from rollcall.sources.schemas import schema_of
 from rollcall.workspace import Workspace
 
 SCHEDULE_TEXT = {

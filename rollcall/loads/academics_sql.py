@@ -15,7 +15,7 @@ from rollcall.functions.forms_sql import (
     text,
 )
 from rollcall.loads.academics import GRADE_COUNTS
-from rollcall.sources.schemas import SCHEMAS, report_columns
+from rollcall.schemas import SCHEMAS, report_columns
 
 
 def schedules_from(schedule_rows: str) -> str:

@@ -7,16 +7,16 @@ from rollcall.functions.cells import has_content
 from rollcall.functions.numbers import dollars_in, without_parentheses
 from rollcall.functions.school import entry_id
 from rollcall.functions.text import after_prefix, empty_as_null
+from rollcall.loads.base import Load
 from rollcall.operators.columns import cell, with_cells
 from rollcall.operators.fields import INTEGER, NUMBER, Field, copy_text, read_fields
 from rollcall.operators.headers import Header
 from rollcall.operators.running import along_lines, in_blocks, last_seen, with_next_line
-from rollcall.plans.load import Load
+from rollcall.schemas import schema_of
 from rollcall.session import materialize
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.sinks.csv_files import write_csv
 from rollcall.sinks.modes import Append, ReplaceSchool
-from rollcall.sources.schemas import schema_of
 from rollcall.workspace import Workspace
 
 # The fixed wording of a statement, spaces included.

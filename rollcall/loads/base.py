@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rollcall.operators.batches import FILE, unseen_rows
+from rollcall.operators.batches import unseen_rows
 from rollcall.operators.columns import conform, drop_empty_rows, drop_nulls, require_columns
 from rollcall.operators.fields import REJECTION
 from rollcall.operators.headers import Header, check_headers, lines_below_header
+from rollcall.schemas import FILE, LINEAGE, extended, report_columns
 from rollcall.session import concurrently, no_rows
 from rollcall.sinks.modes import ARCHIVE, Mode
 from rollcall.sinks.quarantine import QUARANTINE, quarantine_rejected
 from rollcall.sinks.store import ROWS, Store, WriteConflict
-from rollcall.sources.schemas import LINEAGE, extended, report_columns
 from rollcall.workspace import Workspace
 
 FILES = "files"

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.school import graduation_year
+from rollcall.loads.base import Load
 from rollcall.operators.fields import INTEGER, ISO_DATE, Field, copy_text, read_fields
-from rollcall.plans.load import Load
+from rollcall.schemas import schema_of
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.sinks.modes import ReplaceSchool
-from rollcall.sources.schemas import schema_of
 from rollcall.workspace import Workspace
 
 _SHARED_TEXT = {

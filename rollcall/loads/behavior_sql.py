@@ -1,7 +1,7 @@
 """The behavior tables, in DuckDB SQL."""
 
 from rollcall.functions.forms_sql import filled, integer, iso_date, latest, sound, text
-from rollcall.sources.schemas import report_columns
+from rollcall.schemas import report_columns
 
 
 def _behavior(table: str, date_column: str, own_columns: dict[str, str]) -> str:

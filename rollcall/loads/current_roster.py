@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollcall.loads.base import FILES
 from rollcall.loads.students import ROSTER
-from rollcall.operators.batches import FILE, unseen_rows
+from rollcall.operators.batches import unseen_rows
 from rollcall.operators.lookups import keep_keys, lookup
-from rollcall.plans.load import FILES
+from rollcall.schemas import FILE, STUDENT
 from rollcall.session import concurrently
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.sinks.store import ROWS
 from rollcall.workspace import Workspace
 
-STUDENT = ("school_id", "id")
 DETAILS = ("name", "yog", "homeroom")
 
 

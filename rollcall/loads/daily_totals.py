@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.numbers import to_integer
+from rollcall.loads.base import Load
 from rollcall.operators.fields import copy_text
 from rollcall.operators.headers import Header
 from rollcall.operators.pivot import pivot_codes, pivot_measures, reject_repeated
-from rollcall.plans.load import Load
+from rollcall.schemas import schema_of
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.sinks.csv_files import write_csv
 from rollcall.sinks.modes import Append
-from rollcall.sources.schemas import schema_of
 from rollcall.workspace import Workspace
 
 # The column names of the export, below three title lines.

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from rollcall.functions.numbers import percentage, to_integer, to_number
 from rollcall.functions.school import entry_id
 from rollcall.functions.text import padded
+from rollcall.loads.base import Load
 from rollcall.operators.columns import cell, evaluated_once, with_cells
 from rollcall.operators.fields import NUMBER, Field, copy_text, read_fields
 from rollcall.operators.sections import Heading, Placement, SectionLayout, repair_sections
-from rollcall.plans.load import Load
+from rollcall.schemas import schema_of
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.sinks.csv_files import write_csv
 from rollcall.sinks.modes import Append
-from rollcall.sources.schemas import schema_of
 from rollcall.workspace import Workspace
 
 TITLE_LINES = 5

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.numbers import to_integer
 from rollcall.functions.school import entry_id, graduation_year, school_year, semester_of_date
+from rollcall.loads.base import Load
 from rollcall.operators.fields import FLAG, INTEGER, NUMBER, US_DATE, Field, copy_text, read_fields
-from rollcall.plans.load import Load
+from rollcall.schemas import schema_of
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.sinks.modes import ReplaceDates
-from rollcall.sources.schemas import schema_of
 from rollcall.workspace import Workspace
 
 MARK_FIELDS = {"id": Field("student_id", INTEGER), "date": Field("mark_date", US_DATE)}

@@ -1,7 +1,7 @@
 """The tables of marks, in DuckDB SQL."""
 
 from rollcall.functions.forms_sql import ENTRY_ID, WEEKS, filled, flag, integer, number, sound, text, us_date
-from rollcall.sources.schemas import report_columns
+from rollcall.schemas import report_columns
 
 
 def after_range_replaces(accepted: str) -> str:

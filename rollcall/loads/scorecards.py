@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.cells import has_content
 from rollcall.functions.numbers import without_percent_sign
+from rollcall.loads.base import Load
 from rollcall.operators.columns import cell, with_cells
 from rollcall.operators.fields import INTEGER, NUMBER, Field, copy_text, read_fields
 from rollcall.operators.headers import Header
-from rollcall.plans.load import Load
+from rollcall.schemas import LINEAGE, schema_of
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.sinks.modes import Append
-from rollcall.sources.schemas import LINEAGE, schema_of
 from rollcall.workspace import Workspace
 
 # The column names of a scorecard.

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from rollcall.functions.cells import has_content
 from rollcall.functions.school import entry_id
 from rollcall.functions.text import empty_as_null, first_match
+from rollcall.loads.base import Load
 from rollcall.operators.columns import cell, with_cells
 from rollcall.operators.fields import INTEGER, US_DATE, Field, copy_text, read_fields
 from rollcall.operators.lookups import lookup_every_match
-from rollcall.plans.load import Load
+from rollcall.schemas import schema_of
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.sinks.modes import Append, ArchiveOnly, Recreate, ReplaceSchool
-from rollcall.sources.schemas import schema_of
 from rollcall.workspace import Workspace
 
 ROSTER_FIELDS = {"id": Field("student_id", INTEGER), "yog": Field("yog", INTEGER)}

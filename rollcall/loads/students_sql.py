@@ -1,7 +1,7 @@
 """The tables about students, in DuckDB SQL."""
 
 from rollcall.functions.forms_sql import ENTRY_ID, cell, filled, integer, latest, lines_of, sound, text, us_date
-from rollcall.sources.schemas import report_columns
+from rollcall.schemas import report_columns
 
 CHECKED_ROSTER_SQL = f"""
 SELECT *, {sound("id", "student_id")} AND {sound("graduation_year", "yog")} AS accepted

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from rollcall.functions.dates import stamp_date, stamp_time
 from rollcall.functions.school import entry_id
 from rollcall.functions.text import trimmed
+from rollcall.loads.base import Load
 from rollcall.operators.columns import evaluated_once
 from rollcall.operators.fields import CLOCK_TIME, INTEGER, US_DATE, Field, copy_text, read_fields
 from rollcall.operators.headers import Header
-from rollcall.plans.load import Load
+from rollcall.schemas import schema_of
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.sinks.modes import ReplaceSchool
-from rollcall.sources.schemas import schema_of
 from rollcall.workspace import Workspace
 
 # The column names of every card-reader export, below three title lines. Textbox6 is a tardy count.

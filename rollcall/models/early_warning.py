@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.school import entry_id
 from rollcall.loads.academics import GRADES
-from rollcall.loads.current_roster import STUDENT
 from rollcall.loads.day_counts import TOTAL_ATTENDANCE
 from rollcall.loads.marks import ATTENDANCE_DETAIL
 from rollcall.models.training import ModelRun, feature_vector, is_held_out
@@ -19,6 +18,7 @@ from rollcall.operators.lookups import lookup
 from rollcall.operators.ranking import last_row
 from rollcall.reports.absences import marked_days
 from rollcall.reports.rates import has_rate, is_chronically_absent
+from rollcall.schemas import STUDENT
 from rollcall.session import concurrently, materialize
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.workspace import Workspace

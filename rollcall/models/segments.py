@@ -7,10 +7,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.loads.current_roster import STUDENT
 from rollcall.loads.marks import ATTENDANCE_DETAIL
 from rollcall.models.training import ModelRun
 from rollcall.reports.absences import marked_days
+from rollcall.schemas import STUDENT
 from rollcall.session import concurrently, materialize
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.sinks.store import ROWS

@@ -1,4 +1,4 @@
-"""Batches and what they supersede. A batch is what one school dropped of one report for one run date."""
+"""Which batches are new, and which rows they supersede."""
 
 from collections.abc import Sequence
 
@@ -6,11 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.operators.lookups import drop_keys, lookup
+from rollcall.schemas import BATCH, FILE
 from rollcall.session import materialize
 
-BATCH = ("school_id", "run_date")
-FILE = ("file_id", *BATCH)
-
 
 def range_of(rows: DataFrame, date_column: str = "date") -> Column | None:
     """A test for lying between the least and the greatest date of these rows; None if none is dated.

@@ -1 +1 @@
-"""How jobs are run: the steps of one load, groups of loads, archives and recovery."""
+"""How jobs are run: intake, groups of loads, archives and recovery drills."""

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.dates import utc_stamp
+from rollcall.loads.base import Load
 from rollcall.loads.marks import ATTENDANCE_DETAIL, HALF_DAY
-from rollcall.operators.batches import BATCH, FILE, unseen_rows
+from rollcall.operators.batches import unseen_rows
 from rollcall.operators.lookups import lookup
-from rollcall.plans.load import Load
+from rollcall.schemas import BATCH, FILE
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.sinks.csv_files import read_csv, write_csv
 from rollcall.sinks.modes import ARCHIVE

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.loads.academics import SCHEDULES
+from rollcall.loads.base import FILES, Load
 from rollcall.loads.students import ROSTER
-from rollcall.operators.batches import BATCH
-from rollcall.plans.load import FILES, Load
+from rollcall.schemas import BATCH
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.sinks.quarantine import QUARANTINE
 from rollcall.sinks.store import ROWS

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.loads.academics import GRADES
+from rollcall.loads.base import FILES, Load
 from rollcall.loads.behavior import BEHAVIOR_EVENTS, BEHAVIOR_REFERRALS
 from rollcall.loads.catalog import LOADS
 from rollcall.loads.day_counts import TOTAL_ATTENDANCE, WEEKLY_ATTENDANCE
@@ -17,13 +18,11 @@ from rollcall.loads.marks import ATTENDANCE_DETAIL, HALF_DAY
 from rollcall.loads.scorecards import DATA_QUALITY
 from rollcall.loads.students import ROSTER
 from rollcall.loads.swipes import HALL_SWEEPS, TARDY_SWIPES
-from rollcall.operators.batches import FILE
 from rollcall.operators.lookups import drop_keys
-from rollcall.plans.load import FILES, Load
+from rollcall.schemas import FILE, schema_of
 from rollcall.session import no_rows
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.sinks.store import Store
-from rollcall.sources.schemas import schema_of
 from rollcall.workspace import Workspace
 
 _ATTENDANCE = (ATTENDANCE_DETAIL, HALF_DAY, TOTAL_ATTENDANCE, WEEKLY_ATTENDANCE, HALL_SWEEPS, TARDY_SWIPES)

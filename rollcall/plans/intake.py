@@ -7,16 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.loads.catalog import LOADS
-from rollcall.operators.batches import BATCH
 from rollcall.operators.columns import conform
 from rollcall.operators.fields import REJECTION
 from rollcall.operators.lookups import lookup
+from rollcall.schemas import BATCH, NESTED_EXPORT, QUARANTINE_SCHEMA, REPORT_COLUMNS, SCHEMAS, TYPED_TOTALS, schema_of
 from rollcall.session import concurrently, materialize, no_rows
 from rollcall.sinks.quarantine import QUARANTINE
 from rollcall.sinks.store import Store
 from rollcall.sources.drop_folder import number_lines, stream_lines, without_carriage_returns
 from rollcall.sources.row_reports import RowReports
-from rollcall.sources.schemas import NESTED_EXPORT, QUARANTINE_SCHEMA, REPORT_COLUMNS, SCHEMAS, TYPED_TOTALS, schema_of
 from rollcall.streaming.deliveries import follow
 
 CLERK_TOTALS = schema_of("school_id bigint, run_date date, error_count bigint, percent_error double, grade string")

@@ -9,10 +9,10 @@ from rollcall.functions.school import is_absence, is_tardy
 from rollcall.functions.sketches import distinct_sketch
 from rollcall.functions.text import is_word, trimmed
 from rollcall.loads.academics import SCHEDULES
-from rollcall.loads.current_roster import STUDENT
 from rollcall.loads.marks import ATTENDANCE_DETAIL, HALF_DAY
 from rollcall.operators.columns import evaluated_once
 from rollcall.operators.lookups import drop_keys, lookup
+from rollcall.schemas import STUDENT
 from rollcall.session import materialize
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.workspace import Workspace

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from rollcall.functions.numbers import to_integer
 from rollcall.functions.text import empty_as_null
 from rollcall.loads.academics import SCHEDULES, TRANSCRIPTS, passed_courses
-from rollcall.loads.current_roster import STUDENT
 from rollcall.operators.graphs import with_component
 from rollcall.operators.lookups import keep_either_key, lookup
 from rollcall.operators.ranking import most_frequent
+from rollcall.schemas import STUDENT
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.workspace import Workspace
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.numbers import share
-from rollcall.loads.academics import ASSIGNMENT_COUNTS, GRADE_COUNTS, GRADES
-from rollcall.loads.current_roster import STUDENT
+from rollcall.loads.academics import ASSIGNMENT_COUNTS, GRADES, GRADE_COUNTS
 from rollcall.operators.ranking import keep_greatest, last_row
+from rollcall.schemas import STUDENT
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.workspace import Workspace
 

@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.numbers import percentage
-from rollcall.loads.current_roster import STUDENT, current_roster
+from rollcall.loads.current_roster import current_roster
 from rollcall.loads.day_counts import TOTAL_ATTENDANCE, WEEKLY_ATTENDANCE
 from rollcall.operators.batches import with_adjacent_entries
 from rollcall.operators.ranking import keep_greatest, last_row, rank_descending, top_places
+from rollcall.schemas import STUDENT
 from rollcall.session import materialize
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.workspace import Workspace

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.numbers import to_integer
-from rollcall.loads.current_roster import DETAILS, STUDENT, current_roster
+from rollcall.loads.current_roster import DETAILS, current_roster
 from rollcall.loads.students import MEDICAL_COMPLIANCE, ROSTER
-from rollcall.operators.batches import BATCH, with_adjacent_entries
+from rollcall.operators.batches import with_adjacent_entries
 from rollcall.operators.lookups import keep_keys, lookup
 from rollcall.operators.ranking import keep_greatest, last_row
 from rollcall.operators.running import BLOCK, along_blocks, running_max
+from rollcall.schemas import BATCH, STUDENT
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.workspace import Workspace
 

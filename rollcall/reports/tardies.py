@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.school import is_absence, is_tardy
 from rollcall.functions.text import is_word
-from rollcall.loads.current_roster import STUDENT
 from rollcall.loads.marks import ATTENDANCE_DETAIL
 from rollcall.loads.swipes import SWIPE_LOG
 from rollcall.operators.lookups import lookup
 from rollcall.operators.ranking import top_places
+from rollcall.schemas import STUDENT
 from rollcall.session import materialize
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.workspace import Workspace

@@ -9,7 +9,7 @@ from rollcall.functions.text import is_word
 from rollcall.loads.academics import GRADES, SCHEDULES
 from rollcall.loads.balances import STATEMENT_BALANCES
 from rollcall.loads.behavior import BEHAVIOR_EVENTS, BEHAVIOR_REFERRALS
-from rollcall.loads.current_roster import DETAILS, STUDENT, current_roster
+from rollcall.loads.current_roster import DETAILS, current_roster
 from rollcall.loads.marks import ATTENDANCE_DETAIL
 from rollcall.loads.students import MEDICAL_COMPLIANCE
 from rollcall.operators.graphs import hops_from_sources
@@ -17,6 +17,7 @@ from rollcall.operators.lookups import lookup
 from rollcall.operators.ranking import keep_greatest
 from rollcall.reports.absences import marked_days
 from rollcall.reports.grades import FAILING_LETTER
+from rollcall.schemas import STUDENT
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.workspace import Workspace
 

@@ -1,7 +1,14 @@
-"""The declared schemas of the raw tables. Report columns are always text; loads type them."""
+"""The shared keys, and the schemas of the raw tables. Report columns are always text; loads type them."""
 
 from pyspark.sql import types as T
 
+# A batch is what one school dropped of one report for one run date. It may span several files.
+BATCH = ("school_id", "run_date")
+FILE = ("file_id", *BATCH)
+
+# An id follows a student to another school, but each school keeps its own record of them.
+STUDENT = ("school_id", "id")
+
 _TYPES = {
     "bigint": T.LongType(),
     "boolean": T.BooleanType(),

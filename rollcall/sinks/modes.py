@@ -7,8 +7,9 @@ grouped into runs, so batch loads and streams share them.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.operators.batches import BATCH, date_spans, join_later_spans, latest_batches, range_of, whole_spans
+from rollcall.operators.batches import date_spans, join_later_spans, latest_batches, range_of, whole_spans
 from rollcall.operators.lookups import lookup
+from rollcall.schemas import BATCH
 from rollcall.session import concurrently
 from rollcall.sinks.store import ROWS, Store, Written
 

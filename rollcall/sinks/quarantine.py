@@ -6,8 +6,8 @@ from pyspark.sql.types import StructType
 
 from rollcall.operators.columns import conform
 from rollcall.operators.fields import REJECTION
+from rollcall.schemas import QUARANTINE_SCHEMA, extended
 from rollcall.sinks.store import Store, Written
-from rollcall.sources.schemas import QUARANTINE_SCHEMA, extended
 
 QUARANTINE = "quarantine"
 

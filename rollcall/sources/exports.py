@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.operators.lookups import lookup
+from rollcall.schemas import REPORT_COLUMNS, SCHEMAS
 from rollcall.sinks.store import Store
 from rollcall.sources.drop_folder import ANY_AGE
-from rollcall.sources.schemas import REPORT_COLUMNS, SCHEMAS
 
 
 class Exports:

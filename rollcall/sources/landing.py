@@ -10,17 +10,17 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.school import entry_id
 from rollcall.operators.lookups import drop_keys
+from rollcall.schemas import NESTED_EXPORT
 from rollcall.sinks.store import Store
 from rollcall.sources.drop_folder import number_lines, scan_lines
-from rollcall.sources.schemas import NESTED_EXPORT
 
 RAW_ZONE = "nested_exports"
 LANDED_LINES = "lines"
 LANDED_FILES = "files"
 SOURCE_FILE = ["school_id", "run_date", "file_path"]
 
-# The files to land lie exactly one folder below "exports".
-LANDED_PATH = r"\Aexports/([^/]+)/([^/]*\.csv)\z"
+# The files to land lie exactly one folder below "exports", and neither they nor it is hidden.
+LANDED_PATH = r"\Aexports/(?![._])([^/]+)/(?![._])([^/]+\.csv)\z"
 
 _BYTE_ORDER_MARK_SIZE = 3
 

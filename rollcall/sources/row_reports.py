@@ -5,13 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.operators.batches import FILE
 from rollcall.operators.columns import cell, conform, with_cells
 from rollcall.operators.fields import REJECTION
 from rollcall.operators.lookups import lookup
 from rollcall.operators.records import as_whole_records
+from rollcall.schemas import FILE, QUARANTINE_SCHEMA, report_columns
 from rollcall.sources.drop_folder import without_carriage_returns
-from rollcall.sources.schemas import QUARANTINE_SCHEMA, report_columns
 
 # Where the student systems put a raw column: under this heading, or at this position from 0.
 # A heading that equals the raw column's name is always understood.

@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame
 from rollcall.loads.balances import amounts_due, statement_lines
 from rollcall.operators.lookups import keep_keys
 from rollcall.operators.ranking import last_row
+from rollcall.schemas import schema_of
 from rollcall.session import concurrently
 from rollcall.sinks.quarantine import quarantine_rejected
 from rollcall.sinks.store import ROWS, Store
-from rollcall.sources.schemas import schema_of
 from rollcall.streaming.deliveries import LiveTable
 
 LAST_IDS = "last_ids"

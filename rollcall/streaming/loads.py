@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rollcall.operators.batches import BATCH
-from rollcall.plans.load import FED_BY_STREAM, FILES, Load
+from rollcall.loads.base import FED_BY_STREAM, FILES, Load
+from rollcall.schemas import BATCH
 from rollcall.session import concurrently, materialize
 from rollcall.sinks.quarantine import QUARANTINE
 from rollcall.sinks.store import Store

@@ -8,7 +8,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from rollcall.sources.schemas import SCHEMAS
+from rollcall.schemas import SCHEMAS
 
 
 def run_sql(sql: str, exports_dir: str) -> tuple[list[str], list[tuple]]:

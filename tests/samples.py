@@ -10,8 +10,9 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from rollcall.sources.schemas import REPORT_COLUMNS, SCHEMAS, schema_of
+from rollcall.schemas import REPORT_COLUMNS, SCHEMAS, schema_of
 
+# Corrupted values and pieces of lines, made up for the tests.
 ODD_VALUES = [
     *[None, "", " ", "\t", "\xa0", "\N{EM SPACE}7\N{IDEOGRAPHIC SPACE}", "+12", "-3", "007", "1e3", "7.", ".5", "NaN"],
     *["9" * 19, "\N{ARABIC-INDIC DIGIT THREE}", "2/29/25", "2/29/24", "1/1/49", "1/1/50", "13/1/2025", "2025-02-30"],

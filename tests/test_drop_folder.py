@@ -1,4 +1,4 @@
-"""From real CSV files to raw tables, the raw zone and loaded tables."""
+"""From CSV files to raw tables, the raw zone and loaded tables. Every person and record here is made up."""
 
 import csv
 from datetime import date

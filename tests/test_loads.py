@@ -1,4 +1,4 @@
-"""Small exports written out by hand, and what each load must make of them."""
+"""Small exports, and what each load must make of them. Every person and record here is made up."""
 
 import json
 from datetime import UTC, date, datetime
@@ -18,6 +18,7 @@ from rollcall.loads.balances import (
     STATEMENT_BALANCES,
     letter_balances_export,
 )
+from rollcall.loads.base import FILES
 from rollcall.loads.behavior import BEHAVIOR_REFERRALS
 from rollcall.loads.daily_totals import daily_totals_pivot_export
 from rollcall.loads.day_counts import TOTAL_ATTENDANCE, legacy_attendance_export
@@ -27,7 +28,6 @@ from rollcall.loads.students import MEDICAL_COMPLIANCE, STUDENT_EMAILS, roster_l
 from rollcall.loads.swipes import SWIPE_HEADER, SWIPE_LOG, TARDY_SWIPES, hall_sweeps_load
 from rollcall.operators.columns import MissingColumns
 from rollcall.plans.archives import read_snapshot, take_snapshots
-from rollcall.plans.load import FILES
 from rollcall.sinks.modes import ARCHIVE
 from rollcall.sinks.quarantine import QUARANTINE
 from rollcall.sinks.store import ROWS

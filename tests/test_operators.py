@@ -19,7 +19,7 @@ from rollcall.operators.pivot import pivot_codes
 from rollcall.operators.ranking import most_frequent, rank_descending
 from rollcall.operators.records import csv_records
 from rollcall.operators.running import LINES_PER_BLOCK, along_lines, last_seen, running_sum
-from rollcall.sources.schemas import schema_of
+from rollcall.schemas import schema_of
 from tests.brute_force import edit_distance, nearest_sources
 from tests.compare import assert_same_rows
 from tests.samples import frame, lines_frame
