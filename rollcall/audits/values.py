@@ -33,6 +33,7 @@ TABLES_ABOUT_STUDENTS = (
     "transcript_rows",
 )
 PROFILED_TABLES = ("attendance_marks", "schedule_rows", "transcript_rows")
+MERGE_LANES = 256
 
 
 def standard_times(spark: SparkSession, exports_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -92,12 +93,20 @@ def approx_column_profile(spark: SparkSession, exports_dir: str, settings: Setti
     """
     exports = Workspace(spark, exports_dir, settings).exports
 
-    def profile(table: str) -> DataFrame:
-        columns = F.array(*map(_column_profile, report_columns(table)))
-        months = exports.table(table).groupBy(F.trunc("run_date", "month").alias("run_month")).agg(columns.alias("all"))
-        return months.select(F.lit(table).alias("source_table"), "run_month", F.inline_outer("all"))
-
-    return reduce(DataFrame.unionByName, map(profile, PROFILED_TABLES))
+    def partial_profiles(table: str) -> DataFrame:
+        # There are few months, so the tasks' sketches are merged in two steps instead of by a few tasks.
+        rows = exports.table(table).withColumn("lane", F.spark_partition_id() % MERGE_LANES)
+        lanes = rows.groupBy(F.trunc("run_date", "month").alias("run_month"), "lane")
+        profiled = lanes.agg(F.array(*map(_column_profile, report_columns(table))).alias("columns"))
+        return profiled.select(F.lit(table).alias("source_table"), "run_month", F.inline_outer("columns"))
+
+    profiles = reduce(DataFrame.unionByName, map(partial_profiles, PROFILED_TABLES))
+    return profiles.groupBy("source_table", "run_month", "column_name").agg(
+        F.sum("row_count").alias("row_count"),
+        F.sum("blank_count").alias("blank_count"),
+        F.max("max_length").alias("max_length"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_values"),
+    )
 
 
 def _column_profile(name: str) -> Column:
@@ -107,5 +116,5 @@ def _column_profile(name: str) -> Column:
         F.count("*").alias("row_count"),
         F.count_if(is_blank(value)).alias("blank_count"),
         F.max(F.length(value)).alias("max_length"),
-        F.hll_sketch_estimate(distinct_sketch(value)).alias("distinct_values"),
+        distinct_sketch(value).alias("sketch"),
     )

@@ -10,23 +10,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-SESSION_CONF = {
+STARTUP_CONF = {
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression slows down building plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These apply unless the deployment or the caller sets them.
+DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     # One school can hold a large share of a table, so splitting its partition always pays.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Report text shrinks about twentyfold in Parquet, so even a small file is worth several tasks.
+    # Report text shrinks about twentyfold when compressed, so a few megabytes are much work.
     "spark.sql.files.openCostInBytes": "128k",
     "spark.sql.files.maxPartitionBytes": "64m",
-    # Recording the Python call site of every column expression slows down building plans.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for report data. The jobs give the same results on any other session."""
-    builder = SparkSession.builder.appName("rollcall").config(map={**SESSION_CONF, **(conf or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    chosen = {**STARTUP_CONF, **(conf or {})}
+    builder = SparkSession.builder.appName("rollcall").config(map=chosen)
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    deployed = spark.sparkContext.getConf()
+    for key, value in DEFAULT_CONF.items():
+        if key not in chosen and not deployed.contains(key):
+            spark.conf.set(key, value)
+    return spark
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

@@ -11,7 +11,7 @@ class Settings:
     Attributes:
         warehouse_dir: Where the standing tables live. Without one, loads write to a new folder
             below ``spark.checkpoint.dir`` and reports are computed straight from the exports.
-        as_of: Ignore the batches with a later run date.
+        as_of: Ignore the raw batches with a later run date. What is loaded already stays.
         school_year: The label stamped on grades and schedules.
         senior_year: The year in which the twelfth grade of the half-day reports graduates.
         behavior_senior_year: The same for behavior events and referrals.

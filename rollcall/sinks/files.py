@@ -12,10 +12,6 @@ class Files:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def uri(self, path: str) -> str:
-        """The path as an absolute URI."""
-        return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
-
     def depth(self, path: str) -> int:
         """The number of names in the absolute form of the path."""
         return self._system.makeQualified(self._path(path)).depth()

@@ -10,7 +10,7 @@ from tests.samples import SampleExports, roughen
 
 @pytest.fixture(scope="session")
 def spark():
-    """Blocks are tiny and the time zone is not UTC, so that no test can depend on either."""
+    """Blocks are tiny and the time zone is not UTC, so that no test can depend on either. Tasks get a second try."""
     conf = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Chicago",
@@ -18,7 +18,7 @@ def spark():
         "spark.driver.memory": "4g",
         LINES_PER_BLOCK: "7",
     }
-    session = build_session("local[*]", conf)
+    session = build_session("local[*,2]", conf)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

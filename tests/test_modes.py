@@ -5,6 +5,7 @@ from dataclasses import replace
 from datetime import date, timedelta
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -78,6 +79,18 @@ def test_a_rerun_commits_nothing_and_a_late_file_joins_its_batch(work, exports):
     assert (store.read(ARCHIVE).count(), store.read(QUARANTINE).count()) == (3, 1)
 
 
+def test_tasks_that_die_midway_and_run_again_leave_every_row_once(work, exports):
+    @F.udf("bigint")
+    def dying_once(student):
+        if student == 900 and TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("made to fail")
+        return student
+
+    exports.drop("roster_rows", "2025-08-22", [{"student_id": str(student)} for student in range(1000)])
+    flaky = replace(ROSTER, clean=lambda rows, work: ROSTER.clean(rows, work).withColumn("id", dying_once("id")))
+    assert_same_rows(flaky.run(work).select("id"), [(student,) for student in range(1000)])
+
+
 def test_a_run_that_another_overtakes_loads_nothing_twice(work, exports):
     def clean_slowly(rows, work):
         ROSTER.run(work)
