@@ -1,7 +1,6 @@
 """Checks on whole files: their headers, what was rejected of them, their copies and their timeliness."""
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from rollcall.loads.balances import BALANCE_LIST_HEADER
 from rollcall.loads.daily_totals import TOTALS_HEADER
 from rollcall.loads.scorecards import SCORECARD_HEADER
 from rollcall.loads.swipes import SWIPE_HEADER
+from rollcall.operators.columns import stack
 from rollcall.operators.copies import find_copies
 from rollcall.operators.fields import REJECTION
 from rollcall.operators.headers import Header, header_cells
@@ -56,7 +56,7 @@ def rejection_summary(spark: SparkSession, exports_dir: str, settings: Settings
     work = Workspace(spark, exports_dir, settings)
     rejections = [load.rejections(work).withColumn("job", F.lit(job_name(load))) for load in GROUPS["weekly_report"]]
     return (
-        reduce(DataFrame.unionByName, rejections)
+        stack(rejections)
         .groupBy("job", *BATCH, REJECTION)
         .agg(F.count_if(~F.col("whole_file")).alias("rejected_rows"), F.count_if("whole_file").alias("refused_files"))
     )

@@ -1,7 +1,5 @@
 """Checks that compare two accounts of the same thing."""
 
-from functools import partial, reduce
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +7,7 @@ from rollcall.loads.balances import SIGNED_BALANCES, STATEMENT_BALANCES
 from rollcall.loads.marks import ATTENDANCE_DETAIL
 from rollcall.loads.scorecards import scorecard_files, scorecard_measures
 from rollcall.operators.batches import date_spans, join_later_spans
+from rollcall.operators.columns import stack
 from rollcall.operators.fields import REJECTION
 from rollcall.operators.ranking import first_row, keep_greatest
 from rollcall.schemas import BATCH, STUDENT
@@ -34,7 +33,7 @@ def range_replace_audit(spark: SparkSession, exports_dir: str, settings: Setting
         .select("school_id", F.col("removed_on").alias("run_date"), "date", F.col("added").alias("removed"))
     )
     every_batch = work.exports.table("attendance_marks").select(*BATCH).distinct()
-    changes = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), [days, removals, every_batch])
+    changes = stack([days, removals, every_batch])
     added, removed = F.col("added"), F.col("removed")
     own_date = F.when(added.isNotNull(), F.col("date"))
     batches = (

@@ -1,7 +1,5 @@
 """Checks on single values of the raw exports, over all batches."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +10,7 @@ from rollcall.functions.text import is_blank
 from rollcall.loads.academics import TRANSCRIPT_FIELDS
 from rollcall.loads.marks import HALF_DAY_FIELDS, MARK_FIELDS
 from rollcall.loads.students import ROSTER_FIELDS
+from rollcall.operators.columns import stack
 from rollcall.operators.fields import CLOCK_TIME, Field
 from rollcall.operators.lookups import drop_keys
 from rollcall.schemas import STUDENT, report_columns
@@ -51,7 +50,7 @@ def rejected_values(spark: SparkSession, exports_dir: str, settings: Settings =
         _failing_values(work.exports.table(table), list(fields.values())).withColumn("source_table", F.lit(table))
         for table, fields in TYPED_FIELDS.items()
     ]
-    values = reduce(DataFrame.unionByName, failures).groupBy(
+    values = stack(failures).groupBy(
         "source_table", "school_id", "file_id", "column_name", "raw_value"
     )
     return work.store("rejected_values").publish(values.agg(F.count("*").alias("row_count")))
@@ -73,7 +72,7 @@ def unknown_students(spark: SparkSession, exports_dir: str, settings: Settings =
 
     sources = [F.when(F.bool_or(F.col("source") == table), table) for table in sorted(TABLES_ABOUT_STUDENTS)]
     students = (
-        reduce(DataFrame.unionByName, map(mentions, TABLES_ABOUT_STUDENTS))
+        stack(map(mentions, TABLES_ABOUT_STUDENTS))
         .groupBy(*STUDENT)
         .agg(
             F.count("id").alias("row_count"),
@@ -100,7 +99,7 @@ def approx_column_profile(spark: SparkSession, exports_dir: str, settings: Setti
         profiled = lanes.agg(F.array(*map(_column_profile, report_columns(table))).alias("columns"))
         return profiled.select(F.lit(table).alias("source_table"), "run_month", F.inline_outer("columns"))
 
-    profiles = reduce(DataFrame.unionByName, map(partial_profiles, PROFILED_TABLES))
+    profiles = stack(map(partial_profiles, PROFILED_TABLES))
     return profiles.groupBy("source_table", "run_month", "column_name").agg(
         F.sum("row_count").alias("row_count"),
         F.sum("blank_count").alias("blank_count"),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from rollcall.jobs import JOBS, JOBS_BY_KIND
 from rollcall.loads.catalog import LOADS
-from rollcall.plans.groups import FAILED, GROUPS, run_group
+from rollcall.plans.groups import GROUPS, run_group
 from rollcall.plans.intake import CLERK_TOTALS, Intake
 from rollcall.session import build_session
 from rollcall.settings import DEFAULTS, Settings
@@ -46,7 +46,7 @@ def _run_group(arguments: argparse.Namespace) -> int:
     work = Workspace(build_session(), arguments.exports, _settings(arguments))
     run = run_group(work, arguments.group, arguments.parallel_steps)
     run.steps().orderBy("step").show(len(run.statuses), truncate=False)
-    return int(FAILED in run.statuses.values())
+    return 1 if run.errors else 0
 
 
 def _take_in(arguments: argparse.Namespace) -> None:

@@ -111,6 +111,7 @@ JOBS_BY_KIND: dict[str, tuple[Job, ...]] = {
     ),
     "Models": (
         early_warning.chronic_absence_model,
+        early_warning.absence_watchlist,
         early_warning.final_grade_model,
         report_types.report_type_model,
         segments.attendance_segments,

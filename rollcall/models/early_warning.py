@@ -1,8 +1,11 @@
-"""Predicting from the autumn how a student's year will end, while there is time to help."""
+"""Predicting from the autumn how a student's year will end, while there is time to help.
+
+The raw tables are taken to hold one school year.
+"""
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
@@ -11,9 +14,10 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.school import entry_id
 from rollcall.loads.academics import GRADES
+from rollcall.loads.current_roster import DETAILS, current_roster
 from rollcall.loads.day_counts import TOTAL_ATTENDANCE
 from rollcall.loads.marks import ATTENDANCE_DETAIL
-from rollcall.models.training import ModelRun, feature_vector, is_held_out
+from rollcall.models.training import ModelRun, feature_vector, is_held_out, stored_model_folder
 from rollcall.operators.lookups import lookup
 from rollcall.operators.ranking import last_row
 from rollcall.reports.absences import marked_days
@@ -25,6 +29,7 @@ from rollcall.workspace import Workspace
 
 LOAD_ORDER = ("entry_id", "file_id", "line_no")
 COURSE = (*STUDENT, "course")
+ABSENCE_MODEL = "chronic_absence_model"
 
 
 @dataclass(frozen=True, eq=False)
@@ -81,6 +86,29 @@ def _attendance_features() -> list[Column]:
     return [F.sqrt("missed_share"), F.sqrt(absent_days), F.sqrt("unexcused_days"), F.sqrt("tardy_days")]
 
 
+def _with_absence_features(students: DataFrame, year: SchoolYear) -> DataFrame:
+    features = feature_vector([*_attendance_features(), F.col("mean_percent")]).alias("features")
+    return students.join(year.student_evidence(), list(STUDENT), "left").select(*students.columns, features)
+
+
+def _with_risk(students: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:
+    if model is None:
+        return students.withColumn("risk", F.lit(0.5))
+    return model.transform(students).withColumn("risk", vector_to_array("probability")[1])
+
+
+def _train_absence_model(work: Workspace, year: SchoolYear) -> DataFrame:
+    outcomes = last_row(year.at_year_end(year.day_counts), STUDENT, LOAD_ORDER, ["days_enrolled", "days_present"])
+    labelled = outcomes.select(*STUDENT, is_held_out("id").alias("held_out"), is_chronically_absent().alias("chronic"))
+    label = F.col("chronic").cast("double")
+    examples = materialize(_with_absence_features(labelled, year)).withColumn("label", label)
+
+    run = ModelRun(work, ABSENCE_MODEL)
+    model = run.train(LogisticRegression(regParam=0.005, maxIter=30, tol=1e-4), examples)
+    scores = _with_risk(examples, model).select(*labelled.columns, "risk")
+    return run.publish(scores, BinaryClassificationEvaluator(rawPredictionCol="risk"), label=label)
+
+
 def chronic_absence_model(spark: SparkSession, exports_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Score from the autumn alone each student's ``risk`` of having missed a tenth of the year.
 
@@ -88,25 +116,26 @@ def chronic_absence_model(spark: SparkSession, exports_dir: str, settings: Setti
     on the others is stored with the scores.
     """
     work = Workspace(spark, exports_dir, settings)
-    year = SchoolYear.read(work)
-    outcomes = last_row(year.at_year_end(year.day_counts), STUDENT, LOAD_ORDER, ["days_enrolled", "days_present"])
-    examples = outcomes.join(year.student_evidence(), list(STUDENT), "left").select(
-        *STUDENT,
-        is_held_out("id").alias("held_out"),
-        is_chronically_absent().alias("chronic"),
-        feature_vector([*_attendance_features(), F.col("mean_percent")]).alias("features"),
-    )
-    label = F.col("chronic").cast("double")
-    examples = materialize(examples).withColumn("label", label)
+    return _train_absence_model(work, SchoolYear.read(work))
 
-    run = ModelRun(work, "chronic_absence_model")
-    model = run.train(LogisticRegression(regParam=0.005, maxIter=30, tol=1e-4), examples)
-    if model:
-        scored = model.transform(examples).withColumn("risk", vector_to_array("probability")[1])
-    else:
-        scored = examples.withColumn("risk", F.lit(0.5))
-    scores = scored.select(*STUDENT, "held_out", "chronic", "risk")
-    return run.publish(scores, BinaryClassificationEvaluator(rawPredictionCol="risk"), label=label)
+
+def absence_watchlist(
+    spark: SparkSession, exports_dir: str, settings: Settings = DEFAULTS, model_dir: str | None = None
+) -> DataFrame:
+    """The ``risk`` of chronic absence of every enrolled student, for use before the year has an outcome.
+
+    Args:
+        model_dir: The folder of a stored model, such as last year's. By default it is the
+            warehouse's own, which is trained first if there is none.
+    """
+    work = Workspace(spark, exports_dir, settings)
+    year = SchoolYear.read(work)
+    if not (model_dir or stored_model_folder(work, ABSENCE_MODEL)):
+        _train_absence_model(work, year)
+    folder = model_dir or stored_model_folder(work, ABSENCE_MODEL)
+    model = LogisticRegressionModel.load(folder) if folder else None
+    enrolled = current_roster(work).where("active").select(*STUDENT, *DETAILS)
+    return _with_risk(_with_absence_features(enrolled, year), model).select(*enrolled.columns, "risk")
 
 
 def final_grade_model(spark: SparkSession, exports_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

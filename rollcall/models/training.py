@@ -29,6 +29,11 @@ def feature_vector(values: Sequence[Column]) -> Column:
     return array_to_vector(F.array(*known, *[value.isNull().cast("double") for value in values]))
 
 
+def stored_model_folder(work: Workspace, name: str) -> str | None:
+    """Where the last training of this name has kept its model, if it had anything to learn from."""
+    return work.store(name).notes.get("model")
+
+
 class ModelRun:
     """One training of a model. Its scores, its folder and its quality are committed together."""
 

@@ -1,6 +1,7 @@
 """Choosing, naming and typing the columns of a report."""
 
 from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,11 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return require_columns(rows, schema.names).selectExpr(*casts)
 
 
+def stack(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all frames, matched by column name; a column that a frame lacks is null in its rows."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
+
+
 def drop_empty_rows(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Drop the rows in which all of these text columns are null or empty."""
     return rows.where(" OR ".join(f"`{name}` <> ''" for name in columns))

@@ -6,11 +6,11 @@ and a lost executor costs only its own tasks.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.operators.columns import stack
 from rollcall.operators.lookups import lookup
 from rollcall.session import materialize
 
@@ -77,4 +77,4 @@ def hops_from_sources(seats: DataFrame, member: Sequence[str], group: Sequence[s
         reached = lookup(waiting, groups, group, "inner").groupBy(*member).agg(F.min(label).alias(source))
         seats = lookup(waiting, reached, member)
     unreached = seats.withColumn("hops", F.lit(None).cast("int"))
-    return reduce(DataFrame.unionByName, levels, unreached).select(*member, "hops", source).distinct()
+    return stack([*levels, unreached]).select(*member, "hops", source).distinct()

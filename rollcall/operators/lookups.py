@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.session import materialize
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", also: Column | None = None
@@ -64,8 +66,9 @@ def lookup_with_fallback(
     first = table.select(F.col(first_key).alias(key), entry.alias("_first")).dropna(subset=[key])
     second = table.select(F.col(second_key).alias(key), entry.alias("_second")).dropna(subset=[key])
     chosen = F.when(F.col("_first")[decisive] != "", F.col("_first")).otherwise(F.col("_second"))
-    matched = lookup(lookup(rows, first, [key]), second, [key]).withColumn("_chosen", chosen)
-    return matched.select(*rows.columns, "_chosen.*")
+    # The choice is made on the table, so the many rows take part in a single join.
+    entries = materialize(first.join(second, key, "full").select(key, chosen.alias("_chosen")))
+    return lookup(rows, entries, [key]).select(*rows.columns, "_chosen.*")
 
 
 def keep_either_key(table: DataFrame, columns: Sequence[str], keys: DataFrame) -> DataFrame:

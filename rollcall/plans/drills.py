@@ -5,7 +5,6 @@ work in a scratch warehouse and never touch the standing one.
 """
 
 from dataclasses import replace
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 from rollcall.loads.academics import SCHEDULES
 from rollcall.loads.base import FILES, Load
 from rollcall.loads.students import ROSTER
+from rollcall.operators.columns import stack
 from rollcall.schemas import BATCH
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.sinks.quarantine import QUARANTINE
@@ -35,7 +35,7 @@ def append_restart_once(spark: SparkSession, exports_dir: str, settings: Setting
     store = work.store(ROSTER.name)
     counts = {"files": FILES, "table_rows": ROWS, "rejected_rows": QUARANTINE}
     stored = [store.read(table).select(*BATCH, F.lit(table).alias("table")) for table in counts.values()]
-    batches = reduce(DataFrame.unionByName, stored).groupBy(*BATCH)
+    batches = stack(stored).groupBy(*BATCH)
     return batches.agg(*[F.count_if(F.col("table") == table).alias(name) for name, table in counts.items()])
 
 

@@ -3,7 +3,6 @@
 import logging
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor, as_completed
-from functools import reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +17,7 @@ from rollcall.loads.marks import ATTENDANCE_DETAIL, HALF_DAY
 from rollcall.loads.scorecards import DATA_QUALITY
 from rollcall.loads.students import ROSTER
 from rollcall.loads.swipes import HALL_SWEEPS, TARDY_SWIPES
+from rollcall.operators.columns import stack
 from rollcall.operators.lookups import drop_keys
 from rollcall.schemas import FILE, schema_of
 from rollcall.session import no_rows
@@ -46,9 +46,9 @@ log = logging.getLogger(__name__)
 class GroupRun:
     """One run of a group of loads; if the group's last run was stopped, the rest of that one.
 
-    The run log is a store with two tables that grow by each finished run: ``steps`` has a status and
-    totals per step, and ``schools`` the row count per step and school. While a run lasts, the outcome
-    of each step is committed to the store's notes as soon as it is known.
+    The run log is a store with two tables that grow by each finished run: ``steps`` has each step's
+    status, error and totals, and ``schools`` the row count per step and school. While a run lasts,
+    the status of each step is committed to the store's notes as soon as it is known.
     """
 
     def __init__(self, work: Workspace, name: str, loads: Sequence[Load]):
@@ -59,6 +59,7 @@ class GroupRun:
             self._log.notes = {"run_no": self._log.notes.get("run_no", 0) + 1, "finished": False, "statuses": {}}
         self.run_no: int = self._log.notes["run_no"]
         self.statuses: dict[str, str] = self._log.notes["statuses"]
+        self.errors: dict[str, str] = {}
 
     def finish(self, parallel_steps: int) -> None:
         """Run the steps that are not done, starting them in order, and log the run."""
@@ -82,12 +83,13 @@ class GroupRun:
         return self._log.read(SCHOOLS).where(F.col("run_no") == self.run_no).drop("run_no")
 
     def each_step(self) -> Column:
-        """A generator of the ``step``, ``job`` and ``status`` of every step."""
+        """A generator of the ``step``, ``job``, ``status`` and ``error`` of every step."""
         steps = [
             F.struct(
                 F.lit(number).alias("step"),
                 F.lit(job_name(load)).alias("job"),
                 F.lit(self.statuses[load.name]).alias("status"),
+                F.lit(self.errors.get(load.name)).cast("string").alias("error"),
             )
             for number, load in self._loads.items()
         ]
@@ -98,8 +100,9 @@ class GroupRun:
             if load in OPTIONAL and self._work.exports.report(*load.reports).isEmpty():
                 return SKIPPED
             load.run(self._work)
-        except Exception:
+        except Exception as error:
             log.exception("%s failed and left its table as it was; the other steps go on", job_name(load))
+            self.errors[load.name] = f"{type(error).__name__}: {error}".splitlines()[0]
             return FAILED
         return LOADED
 
@@ -110,7 +113,7 @@ class GroupRun:
             for number, load in self._loads.items()
             if self.statuses[load.name] == LOADED
         ]
-        rows = reduce(DataFrame.unionByName, tables, no_rows(spark, _SCHOOLS_SCHEMA))
+        rows = stack([no_rows(spark, _SCHOOLS_SCHEMA), *tables])
         self._log.append(SCHOOLS, rows.groupBy(run_no, "step", "school_id").agg(F.count("*").alias("table_rows")))
 
         by_step = self.schools().groupBy("step")
@@ -136,7 +139,7 @@ def run_group(work: Workspace, name: str, parallel_steps: int = 4) -> GroupRun:
 
 def weekly_report_run(spark: SparkSession, exports_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run the eleven loads behind the weekly report, and return each step's status and table size."""
-    return run_group(Workspace(spark, exports_dir, settings), "weekly_report").steps()
+    return run_group(Workspace(spark, exports_dir, settings), "weekly_report").steps().drop("error")
 
 
 def newsletter_run(spark: SparkSession, exports_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -147,7 +150,7 @@ def newsletter_run(spark: SparkSession, exports_dir: str, settings: Settings = D
     steps = schools.select("school_id", run.each_step()).join(run.schools(), ["school_id", "step"], "left")
     loaded = F.col("status") == LOADED
     status = F.when(loaded & F.col("table_rows").isNull(), "empty").otherwise(F.col("status"))
-    return steps.withColumns({"status": status, "table_rows": F.when(loaded, F.zeroifnull("table_rows"))})
+    return steps.drop("error").withColumns({"status": status, "table_rows": F.when(loaded, F.zeroifnull("table_rows"))})
 
 
 def daily_attendance_run(spark: SparkSession, exports_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -161,12 +164,12 @@ def daily_attendance_run(spark: SparkSession, exports_dir: str, settings: Settin
     for run_no, visible in enumerate([work.as_of(settings.midyear), work], start=1):
         before = {load: work.store(load.name) for load in loads}
         run = run_group(visible, "daily_attendance", parallel_steps=1)
-        if FAILED in run.statuses.values():
-            raise RuntimeError(f"The daily attendance run did not finish: {run.statuses}")
+        if run.errors:
+            raise RuntimeError(f"The daily attendance run did not finish: {run.errors}")
         for load in loads:
             labels = F.lit(run_no).alias("run_no"), F.lit(job_name(load)).alias("job")
             summaries.append(_progress_since(before[load], load, work).select(*labels, "*"))
-    return reduce(DataFrame.unionByName, summaries)
+    return stack(summaries)
 
 
 def _progress_since(before: Store, load: Load, work: Workspace) -> DataFrame:

@@ -1,13 +1,13 @@
 """Taking the new CSV files of a drop folder into the raw tables that all other jobs read."""
 
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.loads.catalog import LOADS
-from rollcall.operators.columns import conform
+from rollcall.operators.columns import conform, stack
 from rollcall.operators.fields import REJECTION
 from rollcall.operators.lookups import lookup
 from rollcall.schemas import BATCH, NESTED_EXPORT, QUARANTINE_SCHEMA, REPORT_COLUMNS, SCHEMAS, TYPED_TOTALS, schema_of
@@ -64,7 +64,7 @@ class Intake:
             "drop_files": files,
             "report_lines": conform(without_carriage_returns(lines.where(~has_rows)), SCHEMAS["report_lines"]),
             **{report: row_reports.rows(report, REQUIRED_COLUMNS[report]) for report in reports},
-            QUARANTINE: reduce(DataFrame.unionByName, problems, conform(misplaced, QUARANTINE_SCHEMA)),
+            QUARANTINE: stack([conform(misplaced, QUARANTINE_SCHEMA), *problems]),
         }
         concurrently(store.spark, *[partial(store.append, name, rows) for name, rows in additions.items()])
         _declare_raw_tables(store)

@@ -1,7 +1,5 @@
 """Conduct, health and the overall picture of each student."""
 
-from functools import partial, reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +10,7 @@ from rollcall.loads.behavior import BEHAVIOR_EVENTS, BEHAVIOR_REFERRALS
 from rollcall.loads.current_roster import DETAILS, current_roster
 from rollcall.loads.marks import ATTENDANCE_DETAIL
 from rollcall.loads.students import MEDICAL_COMPLIANCE
+from rollcall.operators.columns import stack
 from rollcall.operators.graphs import hops_from_sources
 from rollcall.operators.lookups import lookup
 from rollcall.operators.ranking import keep_greatest
@@ -64,8 +63,7 @@ def student_profile(spark: SparkSession, exports_dir: str, settings: Settings =
         MEDICAL_COMPLIANCE.table(work).groupBy(*STUDENT).agg(F.count_distinct("reason").alias("health_reasons")),
         STATEMENT_BALANCES.table(work).groupBy(*STUDENT).agg(F.max("balance").alias("balance")),
     ]
-    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), facets)
-    figures = stacked.groupBy(*STUDENT).agg(*[F.max(name).alias(name) for name in (*PROFILE_COUNTS, "balance")])
+    figures = stack(facets).groupBy(*STUDENT).agg(*[F.max(name).alias(name) for name in (*PROFILE_COUNTS, "balance")])
     students = current_roster(work).where("active").select(*STUDENT, *DETAILS)
     profiles = students.join(figures, list(STUDENT), "left").fillna(0, subset=list(PROFILE_COUNTS))
     return work.store("student_profile").publish(profiles)

@@ -6,6 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollcall.operators.columns import drop_nulls
 from rollcall.operators.lookups import lookup
 from rollcall.schemas import REPORT_COLUMNS, SCHEMAS
 from rollcall.sinks.store import Store
@@ -56,4 +57,4 @@ class Exports:
     def with_week(self, rows: DataFrame) -> DataFrame:
         """Add ``week``, the label that the clerk gave each row's file; null for an unlisted file."""
         weeks = self.table("drop_files").select("file_id", F.col("week_label").alias("week"))
-        return lookup(rows, weeks.dropna(subset=["week"]), ["file_id"])
+        return lookup(rows, drop_nulls(weeks, "week"), ["file_id"])

@@ -35,10 +35,10 @@ def test_failed_and_missing_steps_stop_no_later_step(work):
     assert_same_rows(
         group.steps(),
         [
-            (1, "roster_load", "failed", None, None),
-            (2, "hall_sweeps_load", "skipped", None, None),
-            (3, "medical_compliance_load", "loaded", 0, 0),
-            (4, "schedules_load", "loaded", 2, 1),
+            (1, "roster_load", "failed", "RuntimeError: made to fail", None, None),
+            (2, "hall_sweeps_load", "skipped", None, None, None),
+            (3, "medical_compliance_load", "loaded", None, 0, 0),
+            (4, "schedules_load", "loaded", None, 2, 1),
         ],
     )
 

@@ -10,7 +10,7 @@ from rollcall import Workspace
 from rollcall.loads.academics_sql import GRADES_SQL
 from rollcall.loads.day_counts_sql import TOTAL_ATTENDANCE_SQL
 from rollcall.loads.swipes import SWIPE_HEADER
-from rollcall.models.early_warning import chronic_absence_model, final_grade_model
+from rollcall.models.early_warning import absence_watchlist, chronic_absence_model, final_grade_model
 from rollcall.models.report_types import file_traits, predict_layouts, report_type_model
 from rollcall.models.segments import SEGMENT_TABLE, attendance_segments
 from rollcall.reports.absences_sql import DATED_MARKS_SQL
@@ -73,6 +73,23 @@ def test_neither_held_out_outcomes_nor_winter_batches_change_a_prediction(spark,
     assert set(before) == set(students)
 
 
+def test_the_watchlist_scores_students_without_an_outcome_from_the_stored_model(spark, exports, standing):
+    def drop_day_counts(run_date, students, school):
+        days = [placed({0: str(student), 10: "100", 13: "70" if student % 2 else "99"}) for student in students]
+        exports.drop("total_attendance", run_date, ["Title"] * 5 + days, school_id=school)
+
+    for run_date in ("2025-12-01", "2026-06-01"):
+        drop_day_counts(run_date, range(10_000_000, 10_000_020), school=1)
+    chronic_absence_model(spark, exports.folder, standing)
+    drop_day_counts("2025-12-01", [20_000_001, 20_000_002], school=2)
+    roster = [{"student_id": student} for student in ("20000001", "20000002", "20000003", None)]
+    exports.drop("roster_rows", "2025-12-01", roster, school_id=2)
+
+    often_absent, present, unknown = absence_watchlist(spark, exports.folder, standing).orderBy("id").collect()
+    assert present.risk < 0.2 and often_absent.risk > 0.8 and 0 <= unknown.risk <= 1
+    assert Workspace(spark, exports.folder, standing).store("chronic_absence_model").version == 1
+
+
 def test_layouts_are_recognized_at_held_out_schools_and_in_new_files(spark, sample_dir, standing):
     held_out = [row for row in report_type_model(spark, sample_dir, standing).collect() if row.held_out]
     assert len(held_out) >= 50
