@@ -1,12 +1,12 @@
 """All pairs of names at most two edits apart, found without comparing all pairs.
 
-Every name gets keys such that two close names always share one, and only names that share a key
-are compared:
+Names get keys such that two close names always share one, and only names that share a key are
+compared.
 
-* Names of usual length: every text left by deleting up to two characters. Names that share such a
-  key are nearly equal, so a common surname does not bring its bearers together.
-* Long names, for which those keys would be too many: the three thirds of the name. Two edits leave
-  one third whole, and move it by two places at most (Li et al., "Pass-Join", 2011).
+A known name usually has three keys, its thirds: two edits leave one third whole, near its old
+place (Li et al., "Pass-Join", 2011). But a common surname would bring all of its bearers together.
+So a name that would face too many comparisons is keyed instead by every text that deleting up to
+two of its characters leaves. Those keys are many, but only nearly equal names share one.
 """
 
 from collections.abc import Sequence
@@ -14,11 +14,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.operators.lookups import lookup
+from rollcall.operators.columns import drop_nulls
+from rollcall.operators.lookups import keep_keys, lookup
+from rollcall.session import materialize
 
 MAX_EDITS = 2
-LONGEST_USUAL_NAME = 40
-_PARTS = MAX_EDITS + 1
+PARTS = MAX_EDITS + 1
+
+# This many comparisons on one key are always cheaper than keying a name anew.
+FEW_COMPARISONS = 32
+
+# Where to look in a name that is some characters longer than a known one for that one's whole part:
+# no more edits than there are parts before it have moved it, and no more than those after it follow.
+_PLACES = [
+    [longer, part, moved]
+    for longer in range(-MAX_EDITS, MAX_EDITS + 1)
+    for part in range(PARTS)
+    for moved in range(-part, part + 1)
+    if abs(longer - moved) <= MAX_EDITS - part
+]
 
 
 def near_matches(wanted: DataFrame, known: DataFrame, scope: Sequence[str], name: str) -> DataFrame:
@@ -27,62 +41,52 @@ def near_matches(wanted: DataFrame, known: DataFrame, scope: Sequence[str], name
     An edit inserts, deletes or replaces one code point. Returns ``scope``, the wanted ``name``, the
     known one as ``match``, and their ``distance``.
     """
-    text, match = F.col(name), F.col("match")
-    wanted = _distinct_names(wanted, scope, name)
-    known = _distinct_names(known, scope, name).withColumnRenamed(name, "match")
-
-    # The known name decides which kind of key a pair meets on, so wanted names near the limit get both.
-    no_keys = F.array().cast("array<bigint>")
-    probes = F.concat(
-        F.when(F.length(text) <= LONGEST_USUAL_NAME + MAX_EDITS, _deletion_keys(text)).otherwise(no_keys),
-        F.when(F.length(text) > LONGEST_USUAL_NAME - MAX_EDITS, _moved_part_keys(text)).otherwise(no_keys),
-    )
-    own_parts = F.transform(_numbers(0, _PARTS - 1), lambda part: _part_key(match, F.length(match), part, F.lit(0)))
-    keys = F.when(F.length(match) <= LONGEST_USUAL_NAME, _deletion_keys(match)).otherwise(own_parts)
-
-    # The planner sizes a side before its keys are exploded, so it must not choose to broadcast one.
-    keyed = known.withColumn("_key", F.explode(keys)).hint("merge")
-    pairs = lookup(wanted.withColumn("_key", F.explode(probes)), keyed, [*scope, "_key"], "inner")
-    measured = pairs.drop("_key").distinct().withColumn("distance", F.levenshtein(text, match, MAX_EDITS))
+    text, match, key = F.col(name), F.col("match"), [*scope, "_key"]
+    wanted = drop_nulls(wanted.select(*scope, name), name).distinct()
+    known = drop_nulls(known.select(*scope, text.alias("match")), "match").distinct()
+    probes = _with_part_keys(wanted, text, _PLACES)
+    parts = _with_part_keys(known, match, [[0, part, 0] for part in range(PARTS)])
+
+    busy_keys = probes.groupBy(*key).count().where(F.col("count") > FEW_COMPARISONS)
+    costs_more = F.col("count") > F.pow(F.length(match), 2) / 2
+    crowded = materialize(lookup(parts, busy_keys, key, "semi", costs_more).drop("_key").distinct())
+    pairs = _sharing_a_key(probes, lookup(parts, crowded, known.columns, "anti"), key)
+    if not crowded.isEmpty():
+        reach = F.explode(F.sequence(F.length(match) - MAX_EDITS, F.length(match) + MAX_EDITS))
+        lengths = crowded.select(*scope, reach.alias("_length"))
+        in_reach = keep_keys(wanted.withColumn("_length", F.length(text)), lengths, lengths.columns).drop("_length")
+        more_pairs = _sharing_a_key(_with_deletion_keys(in_reach, text), _with_deletion_keys(crowded, match), key)
+        pairs = pairs.unionByName(more_pairs)
+
+    measured = pairs.distinct().withColumn("distance", F.levenshtein(text, match, MAX_EDITS))
     return measured.where(F.col("distance") >= 0)
 
 
-def _distinct_names(rows: DataFrame, scope: Sequence[str], name: str) -> DataFrame:
-    """The partition count is fixed, as Spark would merge partitions that are about to grow a hundredfold."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.select(*scope, name).dropna(subset=[name]).distinct().repartition(partitions)
-
-
-def _numbers(first: int | Column, last: int | Column) -> Column:
-    return F.sequence(F.lit(first), F.lit(last))
-
+def _sharing_a_key(wanted: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The planner sizes a side before its keys are exploded, so it must not choose to broadcast one."""
+    return lookup(wanted, known.hint("merge"), key, "inner").drop("_key")
 
-def _deletion_keys(text: Column) -> Column:
-    """Hashes of the text with up to two characters deleted; deleting past the end deletes nothing."""
-    past_end = F.length(text) + 1
-
-    def keys_without(later: Column) -> Column:
-        shorter = F.overlay(text, F.lit(""), later, 1)
-        earlier_places = _numbers(1, later)
-        return F.transform(earlier_places, lambda earlier: F.xxhash64(F.overlay(shorter, F.lit(""), earlier, 1)))
-
-    return F.array_distinct(F.flatten(F.transform(_numbers(1, past_end), keys_without)))
 
+def _with_part_keys(names: DataFrame, text: Column, places: list[list[int]]) -> DataFrame:
+    """A row per place, keyed by what the text holds there and by the length and part that it may be of."""
+    longer, part, moved = (F.get("_place", index) for index in range(3))
+    length = F.length(text) - longer
+    start, end = (F.floor(length * bound / PARTS).cast("int") for bound in (part, part + 1))
+    key = F.xxhash64(length, part, F.substr(text, start + moved + 1, end - start))
+    return names.withColumn("_place", F.explode(F.lit(places))).withColumn("_key", key).drop("_place")
 
-def _part_key(text: Column, length: Column, part: Column, moved: Column) -> Column:
-    """A hash of what the text holds where a name of this length has the part, moved by some places."""
-    start, end = (F.floor(length * bound / _PARTS).cast("int") for bound in (part, part + 1))
-    return F.xxhash64(length, part, F.substr(text, start + moved + 1, end - start))
 
+def _with_deletion_keys(names: DataFrame, text: Column) -> DataFrame:
+    """A row per text that deleting up to two characters leaves; deleting past the end deletes nothing."""
 
-def _moved_part_keys(text: Column) -> Column:
-    """The keys of every part that a name within reach of the text could have kept whole."""
-    offsets = _numbers(-MAX_EDITS, MAX_EDITS)
+    def without(whole: Column, place: Column) -> Column:
+        return F.overlay(whole, F.lit(""), place, 1)
 
-    def keys_of_length(extra: Column) -> Column:
-        def keys_of_part(part: Column) -> Column:
-            return F.transform(offsets, lambda moved: _part_key(text, F.length(text) + extra, part, moved))
-
-        return F.flatten(F.transform(_numbers(0, _PARTS - 1), keys_of_part))
+    def keys_without(later: Column) -> Column:
+        shorter = without(text, later)
+        return F.transform(F.sequence(F.lit(1), later), lambda earlier: F.xxhash64(without(shorter, earlier)))
 
-    return F.array_distinct(F.flatten(F.transform(offsets, keys_of_length)))
+    keys = F.flatten(F.transform(F.sequence(F.lit(1), F.length(text) + 1), keys_without))
+    # The count is fixed, as Spark would merge partitions that are about to grow a hundredfold.
+    partitions = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return names.repartition(partitions).withColumn("_key", F.explode(F.array_distinct(keys)))

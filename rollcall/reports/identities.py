@@ -22,10 +22,11 @@ def mail_near_matches(spark: SparkSession, exports_dir: str, settings: Settings
     """
     work = Workspace(spark, exports_dir, settings)
     spelling = ["school_id", "spelling"]
-    roster = ROSTER.table(work, having=["name"]).select("school_id", "name", "id").distinct()
+    roster = materialize(ROSTER.table(work, having=["name"]).select("school_id", "name", "id").distinct())
     accounts = active_student_accounts(work.exports.table("mail_accounts")).select("school_id", "name").dropna()
-    unmatched = drop_keys(accounts.distinct(), roster, ["school_id", "name"]).withColumn("spelling", folded("name"))
-    students = roster.dropna().select("school_id", folded("name").alias("spelling"), "id").distinct()
+    unmatched = materialize(drop_keys(accounts.distinct(), roster, accounts.columns))
+    unmatched = unmatched.withColumn("spelling", folded("name"))
+    students = roster.dropna().select("school_id", folded("name").alias("spelling"), "id")
 
     pairs = near_matches(unmatched, students, ["school_id"], "spelling")
     by_distance = (

@@ -3,7 +3,7 @@
 import csv
 import random
 from collections import Counter
-from itertools import accumulate, pairwise
+from itertools import accumulate, pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from rollcall.operators.fields import INTEGER, US_DATE, Field, copy_text, read_f
 from rollcall.operators.graphs import hops_from_sources, with_component
 from rollcall.operators.layout import shift_first_run, without_empty_columns
 from rollcall.operators.lookups import keep_either_key, lookup_every_match, lookup_with_fallback
-from rollcall.operators.near_matches import LONGEST_USUAL_NAME, near_matches
+from rollcall.operators.near_matches import near_matches
 from rollcall.operators.pivot import pivot_codes
 from rollcall.operators.ranking import most_frequent, rank_descending
 from rollcall.operators.records import csv_records
@@ -122,6 +122,18 @@ def test_hops_are_those_of_a_breadth_first_search(spark):
     assert_same_rows(hops_from_sources(labelled, ["id"], ["class"], "source"), nearest_sources(seats, sources))
 
 
+def assert_near_matches(spark, wanted, known):
+    pairs = near_matches(
+        frame(spark, "school bigint, name string", [(1, None), (2, "a"), *[(1, name) for name in wanted]]),
+        frame(spark, "school bigint, name string", [(1, None), *[(1, name) for name in known] * 2]),
+        ["school"],
+        "name",
+    )
+    alike = [(one, other) for one in wanted for other in known if abs(len(one) - len(other)) <= 2]
+    measured = [(1, *names, edit_distance(*names)) for names in alike]
+    assert_same_rows(pairs, [pair for pair in measured if pair[3] <= 2])
+
+
 def test_no_near_match_is_missed_at_any_length(spark):
     chance = random.Random(5)
     letters = "ab\N{LATIN SMALL LETTER E WITH ACUTE}\N{SLIGHTLY SMILING FACE}"
@@ -132,18 +144,16 @@ def test_no_near_match_is_missed_at_any_length(spark):
             name = name[:at] + chance.choice(["", *letters]) + name[at + chance.randrange(2) :]
         return name
 
-    lengths = [*range(8), *range(LONGEST_USUAL_NAME - 3, LONGEST_USUAL_NAME + 5), 90]
+    lengths = [*range(8), *range(37, 45), 90]
     known = {"".join(chance.choices(letters, k=length)) for length in lengths for _ in range(2)}
     wanted = {edited(name) for name in sorted(known) for _ in range(12)}
-    pairs = near_matches(
-        frame(spark, "school bigint, name string", [(1, None), (2, "a"), *[(1, name) for name in wanted]]),
-        frame(spark, "school bigint, name string", [(1, None), *[(1, name) for name in known] * 2]),
-        ["school"],
-        "name",
-    )
-    alike = [(one, other) for one in wanted for other in known if abs(len(one) - len(other)) <= 2]
-    measured = [(1, *names, edit_distance(*names)) for names in alike]
-    assert_same_rows(pairs, [pair for pair in measured if pair[3] <= 2])
+    assert_near_matches(spark, wanted, known)
+
+
+def test_no_near_match_is_missed_among_names_that_share_a_third(spark):
+    wanted = ["Lee" + "".join(rest) for length in range(9) for rest in product("ab", repeat=length)]
+    known = [*random.Random(7).sample(wanted, 60), "Lee", "Le", "Liababab", "Roeabab"]
+    assert_near_matches(spark, wanted, set(known))
 
 
 def test_ranks_share_ties_across_blocks(spark):
