@@ -146,7 +146,11 @@ TRANSCRIPTS = Load(
 
 
 def schedules_load(spark: SparkSession, exports_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Replace each school's student schedules with its latest export."""
+    """Replace each school's student schedules with its latest export.
+
+    The class code gives the semester. A seat with an unreadable id is quarantined, and one without
+    an id stays.
+    """
     return SCHEDULES.run(Workspace(spark, exports_dir, settings))
 
 
@@ -164,5 +168,9 @@ def assignment_counts_load(spark: SparkSession, exports_dir: str, settings: Sett
 
 
 def transcripts_load(spark: SparkSession, exports_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Replace each school's passed courses, with the title and subject areas from the catalog."""
+    """Replace each school's passed courses, with the title and subject areas from the catalog.
+
+    A course is looked up by its first-semester number and, if that gives no title, by its
+    second-semester number. Repeated catalog rows repeat the course.
+    """
     return TRANSCRIPTS.run(Workspace(spark, exports_dir, settings))

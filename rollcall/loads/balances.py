@@ -95,12 +95,19 @@ SIGNED_BALANCES = Load(
 
 
 def statement_balances_load(spark: SparkSession, exports_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Replace each school's balances with the amounts due on its latest printed statements."""
+    """Replace each school's balances with the amounts due on its latest printed statements.
+
+    The id is printed once, above the amount, and is carried down to it. An amount without a readable
+    id is quarantined; a sentence without a readable amount stays, with a null balance.
+    """
     return STATEMENT_BALANCES.run(Workspace(spark, exports_dir, settings))
 
 
 def signed_balances_load(spark: SparkSession, exports_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Append every balance list, with credits as negative amounts."""
+    """Append every balance list, with credits as negative amounts.
+
+    A line with an unreadable id, year of graduation or amount is quarantined.
+    """
     return SIGNED_BALANCES.run(Workspace(spark, exports_dir, settings))
 
 

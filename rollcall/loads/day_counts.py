@@ -110,12 +110,19 @@ LEGACY_ATTENDANCE = Load(
 
 
 def total_attendance_load(spark: SparkSession, exports_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Append each student's day counts for the year so far, repairing shifted sections first."""
+    """Append each student's day counts for the year so far, repairing shifted sections first.
+
+    On some pages the values print under their headings instead of in their usual cells. Titles,
+    headers and footers are dropped, and a count that is not a number is null.
+    """
     return TOTAL_ATTENDANCE.run(Workspace(spark, exports_dir, settings))
 
 
 def weekly_attendance_load(spark: SparkSession, exports_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Append each student's day counts for one week, repairing shifted sections first."""
+    """Append each student's day counts for one week, repairing shifted sections first.
+
+    The report is read like the one for the year so far. Its stamp is the run date and the digit 1.
+    """
     return WEEKLY_ATTENDANCE.run(Workspace(spark, exports_dir, settings))
 
 

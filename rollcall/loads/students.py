@@ -109,12 +109,19 @@ MEDICAL_COMPLIANCE = Load(
 
 
 def roster_load(spark: SparkSession, exports_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Append every roster snapshot to the roster history, stamped with its run date and the digit 1."""
+    """Append every roster snapshot to the roster history, stamped with its run date and the digit 1.
+
+    Snapshots accumulate, repeats included, so that changes can be traced later. A row with an
+    unreadable id or year of graduation is quarantined.
+    """
     return ROSTER.run(Workspace(spark, exports_dir, settings))
 
 
 def all_students_rebuild(spark: SparkSession, exports_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Recreate the table of present and former students from each school's latest register."""
+    """Recreate the table of present and former students from each school's latest register.
+
+    A line without an id or a year of graduation, or with an impossible date, is quarantined.
+    """
     return ALL_STUDENTS.run(Workspace(spark, exports_dir, settings))
 
 

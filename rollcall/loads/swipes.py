@@ -84,7 +84,11 @@ def swipe_log_load(spark: SparkSession, exports_dir: str, settings: Settings = D
 
 
 def tardy_swipes_load(spark: SparkSession, exports_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Replace each school's tardy swipes, with their row numbers and running tardy counts."""
+    """Replace each school's tardy swipes, with their row numbers and running tardy counts.
+
+    This older export is read more strictly than the swipe log: a line is quarantined unless all three
+    numbers are there and date and time are readable or blank. AM and PM are ignored.
+    """
     return TARDY_SWIPES.run(Workspace(spark, exports_dir, settings))
 
 
