@@ -12,10 +12,10 @@ from rollcall.jobs import JOBS, JOBS_BY_KIND
 from rollcall.loads.catalog import LOADS
 from rollcall.plans.groups import GROUPS, run_group
 from rollcall.plans.intake import CLERK_TOTALS, Intake
+from rollcall.plans.landing import land_nested_exports
 from rollcall.session import build_session
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.sinks.store import Store
-from rollcall.sources.landing import RAW_ZONE, land_nested_exports
 from rollcall.sources.warehouse import create_views
 from rollcall.streaming.loads import follow_drop_folder
 from rollcall.workspace import Workspace
@@ -57,7 +57,7 @@ def _take_in(arguments: argparse.Namespace) -> None:
 
 
 def _land(arguments: argparse.Namespace) -> None:
-    land_nested_exports(Store(build_session(), f"{arguments.warehouse}/{RAW_ZONE}"), arguments.drops)
+    land_nested_exports(build_session(), arguments.drops, arguments.warehouse)
 
 
 def _watch(arguments: argparse.Namespace) -> None:

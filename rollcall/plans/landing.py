@@ -5,19 +5,24 @@ is its byte-order mark, if it has one, and its lines joined by line feeds, with
 it ends in one.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.school import entry_id
-from rollcall.operators.lookups import drop_keys
-from rollcall.schemas import NESTED_EXPORT
+from rollcall.operators.columns import conform
+from rollcall.schemas import NESTED_EXPORT, schema_of
 from rollcall.sinks.store import Store
-from rollcall.sources.drop_folder import number_lines, scan_lines
+from rollcall.sources.drop_folder import number_lines, stream_lines
+from rollcall.streaming.deliveries import follow
 
 RAW_ZONE = "nested_exports"
 LANDED_LINES = "lines"
 LANDED_FILES = "files"
 SOURCE_FILE = ["school_id", "run_date", "file_path"]
+LANDED_FILES_SCHEMA = schema_of(
+    "school_id bigint, run_date date, file_path string, line_count bigint, byte_count bigint, "
+    "has_byte_order_mark boolean, ends_in_line_feed boolean"
+)
 
 # The files to land lie exactly one folder below "exports", and neither they nor it is hidden.
 LANDED_PATH = r"\Aexports/(?![._])([^/]+)/(?![._])([^/]+\.csv)\z"
@@ -25,15 +30,20 @@ LANDED_PATH = r"\Aexports/(?![._])([^/]+)/(?![._])([^/]+\.csv)\z"
 _BYTE_ORDER_MARK_SIZE = 3
 
 
-def land_nested_exports(store: Store, drop_dir: str) -> None:
-    """Copy the service's CSV files that are not landed yet into the store, all or nothing."""
-    lines = number_lines(scan_lines(store.spark, drop_dir).where(F.col("uri").contains("/exports/")), drop_dir)
-    lines = lines.dropna(subset=SOURCE_FILE).where(_is_wanted())
-    if store.has(LANDED_FILES):
-        lines = drop_keys(lines, store.read(LANDED_FILES), SOURCE_FILE)
-        if lines.isEmpty():
-            return
+def land_nested_exports(spark: SparkSession, drop_dir: str, warehouse_dir: str) -> Store:
+    """Copy each of the service's CSV files to the warehouse's raw zone once, and return the zone's store."""
 
+    def merge(store: Store, scanned: DataFrame) -> None:
+        _land(store, number_lines(scanned, drop_dir).dropna(subset=SOURCE_FILE).where(_is_wanted()))
+
+    raw_zone = f"{warehouse_dir}/{RAW_ZONE}"
+    follow(stream_lines(spark, drop_dir).where(F.col("uri").contains("/exports/")), raw_zone, merge).awaitTermination()
+    store = Store(spark, raw_zone)
+    store.declare(LANDED_FILES, LANDED_FILES_SCHEMA)
+    return store
+
+
+def _land(store: Store, lines: DataFrame) -> None:
     landed = store.write(lines.select(*SOURCE_FILE, "file_size", "line_no", "line_text"))
     # Reading lines drops the byte-order mark and hides a missing last line feed; the size tells both.
     terminated_bytes = F.sum(F.octet_length("line_text") + 1)
@@ -47,8 +57,7 @@ def land_nested_exports(store: Store, drop_dir: str) -> None:
         ends_in_line_feed.alias("ends_in_line_feed"),
     )
     store.append(LANDED_LINES, landed)
-    store.append(LANDED_FILES, files)
-    store.commit()
+    store.append(LANDED_FILES, conform(files, LANDED_FILES_SCHEMA))
 
 
 def landed_files(store: Store, drop_files: DataFrame) -> DataFrame:

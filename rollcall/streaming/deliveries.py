@@ -21,7 +21,10 @@ def merge_once(store: Store, rows: DataFrame, delivery: int, merge: Merge) -> No
 
     Spark repeats a delivery after a stop between this commit and its own checkpoint.
     """
-    if delivery > store.notes.get(LAST_DELIVERY, -1):
+    last = store.notes.get(LAST_DELIVERY, -1)
+    if delivery < last:
+        raise RuntimeError(f"The checkpoint at {store.path} is behind its tables: delivery {delivery} after {last}.")
+    if delivery > last:
         merge(store, rows)
         store.notes[LAST_DELIVERY] = delivery
         store.commit()

@@ -11,12 +11,12 @@ from rollcall.jobs import JOBS
 from rollcall.loads.scorecards import DATA_QUALITY
 from rollcall.loads.students import MEDICAL_COMPLIANCE, ROSTER
 from rollcall.plans.intake import Intake
+from rollcall.plans.landing import LANDED_FILES, LANDED_LINES, RAW_ZONE, landed_files
 from rollcall.sinks.modes import ARCHIVE
 from rollcall.sinks.quarantine import QUARANTINE
 from rollcall.sinks.store import Store
 from rollcall.sources.drop_folder import read_cells
 from rollcall.sources.exports import Exports
-from rollcall.sources.landing import LANDED_FILES, LANDED_LINES, RAW_ZONE, landed_files
 from tests.compare import assert_same_rows
 from tests.samples import write_file
 

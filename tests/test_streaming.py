@@ -14,7 +14,7 @@ from rollcall.reports.absences import daily_mark_counts
 from rollcall.sinks.store import ROWS, Store
 from rollcall.streaming.balances import BALANCE_HISTORY
 from rollcall.streaming.behavior import DAILY_EVENT_COUNTS, REFERRAL_HISTORY
-from rollcall.streaming.deliveries import LiveTable
+from rollcall.streaming.deliveries import LiveTable, merge_once
 from rollcall.streaming.loads import follow_rows
 from rollcall.streaming.visits import SWIPE_VISITS
 from tests.compare import assert_same_rows
@@ -46,6 +46,13 @@ def test_a_delivery_counts_once_wherever_the_stream_stops(work, exports, monkeyp
     assert_same_rows(catch_up(table, work, "roster_rows"), [("1",), ("2",)])
 
 
+def test_a_checkpoint_that_starts_over_is_an_error_and_not_a_silent_skip(work):
+    store = work.store("ids")
+    merge_once(store, None, 5, lambda store, rows: None)
+    with pytest.raises(RuntimeError, match="behind its tables"):
+        merge_once(work.store("ids"), None, 0, lambda store, rows: None)
+
+
 def test_the_span_of_a_batch_grows_with_its_pieces_and_holds_against_late_older_ones(work, exports):
     def deliver(run_date, *days):
         exports.drop("attendance_marks", run_date, [{"student_id": "1", "mark_date": f"9/{day}/25"} for day in days])
