@@ -12,10 +12,11 @@ from rollcall.functions.text import cast_if_written_as, padded, trimmed
 SECONDS_PER_DAY = 86_400
 
 _YEAR = "(?!0000)[0-9]{4}"
+_ISO_DATE = _YEAR + "-[0-9]{2}-[0-9]{2}"
 _MONTH_AND_DAY = "([0-9]{1,2})/([0-9]{1,2})"
 _CLOCK = "(?:[01]?[0-9]|2[0-3]):[0-5]?[0-9]:[0-5]?[0-9]"
-_STAMP_24_HOURS = padded("([0-9-]{10}) ((?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])")
-_STAMP_12_HOURS = padded("([0-9/]{3,5}/[0-9]{4}) (0?[1-9]|1[0-2])(:[0-5][0-9]:[0-5][0-9]) [AP]M")
+_STAMP_24_HOURS = padded(f"({_ISO_DATE}) ((?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])")
+_STAMP_12_HOURS = padded(f"{_MONTH_AND_DAY}/({_YEAR}) (0?[1-9]|1[0-2])(:[0-5][0-9]:[0-5][0-9]) [AP]M")
 
 # How a year may be written, and the century that it then lacks: 00 to 49 are 20yy, 50 to 99 19yy.
 _CENTURIES = {"[0-4][0-9]": "20", _YEAR: "", "[5-9][0-9]": "19"}
@@ -33,7 +34,7 @@ def to_us_date(text: Column) -> Column:
 
 def to_iso_date(text: Column) -> Column:
     """A date written YYYY-MM-DD."""
-    return cast_if_written_as(text, _YEAR + "-[0-9]{2}-[0-9]{2}", "date")
+    return cast_if_written_as(text, _ISO_DATE, "date")
 
 
 def to_clock_time(text: Column) -> Column:
@@ -50,17 +51,16 @@ def seconds_since_midnight(time: Column) -> Column:
 
 def stamp_date(text: Column) -> Column:
     """The date of ``YYYY-MM-DD HH:MM:SS`` or ``M/D/YYYY H:MM:SS AM``, if date and time are real."""
-    return F.coalesce(
-        to_iso_date(F.regexp_extract(text, _STAMP_24_HOURS, 1)),
-        to_us_date(F.regexp_extract(text, _STAMP_12_HOURS, 1)),
-    )
+    as_written = F.regexp_extract(text, _STAMP_24_HOURS, 1)
+    converted = F.regexp_replace(text, _STAMP_12_HOURS, "$3-$1-$2")
+    return F.when(text.rlike(_STAMP_24_HOURS), as_written).when(text.rlike(_STAMP_12_HOURS), converted).try_cast("date")
 
 
 def stamp_time(text: Column) -> Column:
     """The 24-hour time of a stamp in either form of :func:`stamp_date`."""
-    hour = F.regexp_extract(text, _STAMP_12_HOURS, 2).try_cast("int") % 12
+    hour = F.regexp_extract(text, _STAMP_12_HOURS, 4).try_cast("int") % 12
     hour += F.when(text.contains("PM"), 12).otherwise(0)
-    converted = F.concat(F.lpad(hour.cast("string"), 2, "0"), F.regexp_extract(text, _STAMP_12_HOURS, 3))
+    converted = F.concat(F.lpad(hour.cast("string"), 2, "0"), F.regexp_extract(text, _STAMP_12_HOURS, 5))
     as_written = F.regexp_extract(text, _STAMP_24_HOURS, 2)
     return F.when(text.rlike(_STAMP_24_HOURS), as_written).when(text.rlike(_STAMP_12_HOURS), converted)
 
