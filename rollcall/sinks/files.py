@@ -16,6 +16,10 @@ class Files:
         """The number of names in the absolute form of the path."""
         return self._system.makeQualified(self._path(path)).depth()
 
+    def qualified(self, path: str) -> str:
+        """The absolute form of the path, with its file system."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def make_folder(self, path: str) -> None:
         """Create the folder unless it exists."""
         self._system.mkdirs(self._path(path))
