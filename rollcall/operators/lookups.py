@@ -27,7 +27,10 @@ def lookup(
         how: ``left``, ``inner``, ``semi`` or ``anti``.
         also: A further condition on a pair of rows.
     """
-    renamed = {key: f"_key_{key}" for key in on}
+    prefix, taken = "_key_", {name.lower() for name in rows.columns}
+    while any(f"{prefix}{key}".lower() in taken for key in on):
+        prefix = f"_{prefix}"
+    renamed = {key: f"{prefix}{key}" for key in on}
     condition = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
     if also is not None:
         condition &= also
