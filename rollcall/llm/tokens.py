@@ -79,7 +79,7 @@ class Encoder:
         is_cut[bounds] = True
         if self.by_word:
             gaps = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-            is_cut[gaps[_IS_SOLID[data[gaps + 1]]]] = True
+            is_cut[gaps[_IS_SOLID[data[gaps + 1]] & ~is_cut[gaps + 1]]] = True
         cuts = np.flatnonzero(is_cut)
 
         words = cut_bytes(data, cuts).dictionary_encode()
