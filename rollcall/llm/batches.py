@@ -1,41 +1,18 @@
 """Running array code in Spark's tasks, on Arrow batches of a bounded size."""
 
-import io
-import weakref
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
 
-from rollcall.llm.task_files import create_file
-from rollcall.session import scratch_folder
+from rollcall.tasks import Columns, map_partitions
 
 # Array code needs some tens of bytes per byte of text, so this bounds the memory of a Python worker.
 BATCH_BYTES = 2 << 20
 
-type Columns = Sequence[pa.Array | np.ndarray | Sequence]
-
-_supplied_contexts = weakref.WeakSet()
-
-
-def map_partitions(
-    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
-) -> DataFrame:
-    """Turn each partition's batches into batches with the columns of ``schema``."""
-    as_batch = _batch_maker(rows.sparkSession, schema)
-
-    def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(as_batch, function(batches))
-
-    return rows.mapInArrow(on_partition, schema)
-
 
 def map_texts(
     rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], schema: str, batch_bytes: int = BATCH_BYTES
@@ -44,16 +21,6 @@ def map_texts(
     return map_partitions(rows, lambda batches: map(function, bounded(batches, "text", batch_bytes)), schema)
 
 
-def map_groups(rows: DataFrame, key: str, function: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
-    """Apply a function to all rows of each key. The caller bounds the size of a group."""
-    as_batch = _batch_maker(rows.sparkSession, schema)
-
-    def on_group(group: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([as_batch(function(group))])
-
-    return rows.groupBy(key).applyInArrow(on_group, schema)
-
-
 def bounded(batches: Iterable[pa.RecordBatch], column: str, limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that a slice holds at most ``limit`` bytes of a column plus one value."""
     for batch in batches:
@@ -62,11 +29,6 @@ def bounded(batches: Iterable[pa.RecordBatch], column: str, limit: int = BATCH_B
             yield batch.slice(start, end - start)
 
 
-def columns_of(rows: Iterable[Sequence]) -> Columns:
-    """Rows as columns."""
-    return list(zip(*rows, strict=True))
-
-
 def offsets_of(sizes: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where each of some consecutive stretches starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
@@ -96,34 +58,3 @@ def cut_bytes(data: bytes | np.ndarray, offsets: Sequence[int] | np.ndarray) ->
 def cut_lists(values: np.ndarray | pa.Array, offsets: Sequence[int] | np.ndarray) -> pa.ListArray:
     """The stretches of an array between consecutive offsets."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
-
-
-def _batch_maker(spark: SparkSession, schema: str) -> Callable[[Columns], pa.RecordBatch]:
-    _supply_package(spark)
-    fields = to_arrow_schema(StructType.fromDDL(schema))
-
-    def as_batch(columns: Columns) -> pa.RecordBatch:
-        arrays = [
-            column.cast(field.type) if isinstance(column, pa.Array) else pa.array(column, field.type)
-            for column, field in zip(columns or [[]] * len(fields), fields, strict=True)
-        ]
-        return pa.record_batch(arrays, schema=fields)
-
-    return as_batch
-
-
-def _supply_package(spark: SparkSession) -> None:
-    """Send rollcall to the executors once, unless it came in an archive that was submitted to them."""
-    package = Path(__file__).resolve().parents[1]
-    if spark.sparkContext in _supplied_contexts or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-        for module in package.rglob("*.py"):
-            archive.write(module, module.relative_to(package.parent))
-    folder = scratch_folder(spark, package.name)
-    name = f"{folder.rpartition('/')[2]}.zip"
-    with create_file(folder, name) as file:
-        file.write(content.getvalue())
-    spark.sparkContext.addPyFile(f"{folder}/{name}")
-    _supplied_contexts.add(spark.sparkContext)

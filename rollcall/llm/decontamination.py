@@ -10,11 +10,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from rollcall.llm.batches import Columns, cut_lists, map_texts
+from rollcall.llm.batches import cut_lists, map_texts
 from rollcall.llm.frames import texts_of, valid_text
 from rollcall.llm.words import ALL_BUT_LETTERS_AND_DIGITS, split_words
 from rollcall.llm.wu_manber import WuManber
 from rollcall.session import materialize
+from rollcall.tasks import Columns
 
 
 def find_contamination(

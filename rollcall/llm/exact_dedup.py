@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
-from rollcall.llm.batches import Columns, cut_bytes, map_texts, offsets_of
+from rollcall.llm.batches import cut_bytes, map_texts, offsets_of
 from rollcall.llm.frames import join_narrow, keep_ids, texts_of
 from rollcall.llm.words import WHITE_SPACE
 from rollcall.operators.lookups import lookup
 from rollcall.session import materialize
+from rollcall.tasks import Columns
 
 WINDOW_BYTES = 16
 

@@ -21,12 +21,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from rollcall.llm.batches import Columns, cut_lists, map_groups, map_texts, offsets_of, run_starts
+from rollcall.llm.batches import cut_lists, map_texts, offsets_of, run_starts
 from rollcall.llm.frames import join_narrow, keep_ids, parts_for, texts_of
 from rollcall.llm.words import shingle_sets
 from rollcall.operators.graphs import with_component
 from rollcall.operators.lookups import lookup
 from rollcall.session import materialize
+from rollcall.tasks import Columns, map_groups
 
 # The order is by the power of two of a shingle's frequency, then by its hash. Each power is cut into 2^this fragments.
 FRAGMENT_BITS = 1

@@ -14,8 +14,9 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollcall.llm.batches import Columns, bounded, map_partitions
+from rollcall.llm.batches import bounded
 from rollcall.llm.frames import valid_text
+from rollcall.tasks import Columns, map_partitions
 
 UNDETERMINED = "und"
 

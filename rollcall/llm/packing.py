@@ -10,12 +10,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.llm.batches import Columns, cut_bytes, map_groups, map_texts, offsets_of
+from rollcall.llm.batches import cut_bytes, map_texts, offsets_of
 from rollcall.llm.bin_completion import complete_bins
 from rollcall.llm.frames import texts_of
 from rollcall.llm.tokens import ID_TYPE, TEXT_BYTES_PER_BATCH, Vocabulary
 from rollcall.operators.lookups import lookup
 from rollcall.session import materialize
+from rollcall.tasks import Columns, map_groups
 
 PIECE = ["doc_id", "piece"]
 

@@ -4,12 +4,8 @@ Every task attempt writes under a name of its own, and returns that name as a ro
 rows of one attempt per task as the folder's index, so a file of a lost attempt is never listed.
 """
 
-import os
 import uuid
-from urllib.parse import urlsplit
 
-import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,19 +17,6 @@ def attempt_name(extension: str) -> str:
     return f"part-{TaskContext.get().partitionId():07d}-{uuid.uuid4().hex[:12]}{extension}"
 
 
-def create_file(folder: str, name: str) -> pa.NativeFile:
-    """Open a new file for writing."""
-    system, path = _locate(folder)
-    system.create_dir(path)
-    return system.open_output_stream(f"{path}/{name}", compression=None, buffer_size=1 << 20)
-
-
-def open_file(folder: str, name: str) -> pa.NativeFile:
-    """Open a file for reading at any position; one on a mounted disk is mapped into memory."""
-    system, path = _locate(folder)
-    return system.open_input_file(f"{path}/{name}")
-
-
 def commit_index(entries: DataFrame, folder: str) -> DataFrame:
     """Run the tasks that write files and store what they return. A folder that has an index is refused."""
     entries.write.parquet(f"{folder}/{INDEX}")
@@ -43,9 +26,3 @@ def commit_index(entries: DataFrame, folder: str) -> DataFrame:
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """What the committed tasks said about their files."""
     return spark.read.parquet(f"{folder}/{INDEX}")
-
-
-def _locate(folder: str) -> tuple[FileSystem, str]:
-    if urlsplit(folder).scheme in ("", "file"):
-        return LocalFileSystem(use_mmap=True), os.path.abspath(folder.removeprefix("file:"))
-    return FileSystem.from_uri(folder)

@@ -17,10 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollcall.llm.batches import Columns, bounded, cut_bytes, cut_lists, map_partitions
+from rollcall.llm.batches import bounded, cut_bytes, cut_lists
 from rollcall.llm.frames import parts_for, texts_of
-from rollcall.llm.task_files import attempt_name, commit_index, create_file, open_file, read_index
+from rollcall.llm.task_files import attempt_name, commit_index, read_index
 from rollcall.llm.tokens import ID_TYPE, TEXT_BYTES_PER_BATCH, Vocabulary
+from rollcall.tasks import Columns, create_file, full_uri, map_partitions, open_file, rows_of
 
 IDS_PER_BATCH = 1 << 19
 
@@ -40,7 +41,7 @@ def write_token_files(
     Returns:
         The folder's index: ``file``, ``first_doc_id``, ``n_documents``, ``n_tokens`` and ``n_sequences``.
     """
-    docs = texts_of(docs)
+    docs, folder = texts_of(docs), full_uri(docs.sparkSession, folder)
     (text_bytes,) = docs.agg(F.sum(F.octet_length("text"))).first()
     files = parts_for(docs.sparkSession, text_bytes, text_bytes_per_file)
     id_type = np.uint16 if vocabulary.largest_id < 1 << 16 else np.uint32
@@ -66,12 +67,13 @@ def write_token_files(
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Per document ``doc_id``, ``start``, the number of ids of all documents before it, and its binary ``ids``."""
+    folder = full_uri(spark, folder)
     index = read_index(spark, folder)
     before = F.sum("n_tokens").over(Window.orderBy("first_doc_id")) - F.col("n_tokens")
     files = index.select("file", before.alias("start")).repartition(max(1, index.count()))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
+        for entry in rows_of(batches):
             with TokenFile(folder, entry["file"]) as file:
                 start = entry["start"]
                 for doc_ids, ids, bounds in file.documents():

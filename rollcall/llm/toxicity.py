@@ -7,11 +7,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollcall.llm.batches import Columns, cut_bytes, map_texts
+from rollcall.llm.batches import cut_bytes, map_texts
 from rollcall.llm.frames import join_narrow, texts_of
 from rollcall.llm.text_cnn import FORMS, HashedTexts, TextCnn
 from rollcall.operators.lookups import lookup
 from rollcall.session import materialize
+from rollcall.tasks import Columns
 
 # Thresholds are multiples of one over this.
 THRESHOLD_STEPS = 100

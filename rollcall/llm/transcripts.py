@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.llm.batches import Columns, columns_of, map_groups, map_texts
+from rollcall.llm.batches import map_texts
 from rollcall.llm.frames import drop_ids, join_narrow, keep_ids, one_row_per_id, valid_text
+from rollcall.tasks import Columns, columns_of, map_groups
 
 # The names that chat logs commonly give each role.
 ROLE_NAMES = {
@@ -60,7 +61,7 @@ class TranscriptModel:
         Returns:
             The best score by entry and last state, and for each later line the best state before it.
         """
-        features = np.array(_features(lines))
+        features = np.array(line_features(lines))
         scores = sum(table[values] for table, values in zip(self.emissions, features.T, strict=True))
         best, pointers = self.transitions[list(entries)] + scores[0], []
         for score in scores[1:]:
@@ -103,8 +104,8 @@ def parse_transcripts(transcripts: DataFrame, model: TranscriptModel) -> DataFra
 
     A long transcript may come in any number of parts, cut between lines. They are decoded side by
     side, and give what the whole text would. A turn loses its marker and the white space at its ends.
-    A null or empty text has no lines. Rows without ``conv_id`` or ``part``, or that repeat both: see
-    ``frames.one_row_per_id``.
+    A null or empty text is a blank line among other parts, and alone gives no turn. Rows without
+    ``conv_id`` or ``part``, or that repeat both: see ``frames.one_row_per_id``.
 
     Args:
         transcripts: ``conv_id``, ``part``, which orders the rows of a transcript, and ``text``.
@@ -115,13 +116,13 @@ def parse_transcripts(transcripts: DataFrame, model: TranscriptModel) -> DataFra
     key = ["conv_id", "part"]
     parts = one_row_per_id(transcripts.select(*[F.col(name).cast("long") for name in key], "text"), key)
     in_parts = parts.groupBy("conv_id").count().where("count > 1").select("conv_id")
-    parts = parts.select(*key, valid_text()).where("text != ''")
+    parts = parts.select(*key, valid_text())
 
     def decode(rows: DataFrame) -> DataFrame:
         schema = "conv_id long, part long, turn long, role string, text string"
         return map_texts(rows, lambda batch: columns_of(_turns(batch, model)), schema)
 
-    whole = decode(drop_ids(parts, in_parts)).drop("part")
+    whole = decode(drop_ids(parts, in_parts).where("text != ''")).drop("part")
     stretches = decode(join_narrow(parts, _borders(keep_ids(parts, in_parts), model), key, "inner"))
     joined = F.array_join(F.sort_array(F.collect_list(F.struct("part", "text")))["text"], "\n")
     turns = whole.union(stretches.groupBy("conv_id", "turn", "role").agg(joined))
@@ -135,7 +136,11 @@ def render_turn(role: Column, text: Column) -> Column:
     return F.concat(F.lit("<|im_start|>"), role, F.lit("\n"), harmless, F.lit("<|im_end|>\n"))
 
 
-def _features(lines: Sequence[str]) -> list[tuple[int, int, int, int]]:
+def line_features(lines: Sequence[str]) -> list[tuple[int, int, int, int]]:
+    """Per line: whom its marker names; its length in powers of four; its shape; and whether it is blank.
+
+    The shapes are plain, set off as a quotation, list or code, ending in a question mark and ending in a colon.
+    """
     found = []
     for line in lines:
         marker = _MARKER.match(line)
@@ -166,7 +171,7 @@ def _count_events(batch: pa.RecordBatch) -> Columns:
         if len(opens) != len(lines) or opens[0] is None or not set(opens) <= {*ROLES, None}:
             continue
         before = START
-        for opened, features in zip(opens, _features(lines), strict=True):
+        for opened, features in zip(opens, line_features(lines), strict=True):
             role = ROLES.index(opened) if opened else before // KINDS
             state = KINDS * role + (OPENS if opened else PAUSES if features[-1] else CONTINUES)
             counts.update((table, value, state) for table, value in enumerate([before, *features]))

@@ -22,11 +22,12 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.llm.batches import BATCH_BYTES, Columns, bounded, columns_of, map_partitions
+from rollcall.llm.batches import BATCH_BYTES, bounded
 from rollcall.llm.frames import join_narrow, one_row_per_id, valid_text
-from rollcall.llm.task_files import attempt_name, commit_index, create_file, open_file, read_index
+from rollcall.llm.task_files import attempt_name, commit_index, read_index
 from rollcall.operators.lookups import lookup
 from rollcall.session import materialize
+from rollcall.tasks import Columns, columns_of, create_file, full_uri, map_partitions, open_file, rows_of
 
 RESPONSE, REVISIT = "response", "revisit"
 
@@ -72,11 +73,12 @@ def write_warc(
     pages = one_row_per_id(pages.select(F.col("page_id").cast("long"), "url", "html"), ["page_id"], "html")
     pages = pages.select("page_id", valid_text("url"), F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
     planned = join_narrow(pages, _revisits(pages, least_revisit_bytes), ["page_id"])
+    folder = full_uri(pages.sparkSession, folder)
     date = f"{captured_at.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     archive = uuid.uuid5(uuid.NAMESPACE_URL, f"{folder}#{date}")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        rows = chain.from_iterable(batch.to_pylist() for batch in bounded(batches, "payload"))
+        rows = rows_of(bounded(batches, "payload"))
         records = ((row["page_id"], _serialize(archive, date, **row)) for row in rows)
         return map(columns_of, batched(_write_file(folder, records, level), 10_000))
 
@@ -85,11 +87,12 @@ def write_warc(
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     """Every record of the indexed files, with the columns of ``Record``. A wrong digest is an error."""
+    folder = full_uri(spark, folder)
     files = materialize(read_index(spark, folder).select("file").distinct())
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for name in chain.from_iterable(batch["file"].to_pylist() for batch in batches):
-            with open_file(folder, name) as file:
+        for entry in rows_of(batches):
+            with open_file(folder, entry["file"]) as file:
                 stream = io.BufferedReader(_decompressor(file).stream_reader(file, read_across_frames=True))
                 records, size = [], 0
                 while stream.peek(1):
