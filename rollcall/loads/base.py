@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rollcall.operators.batches import unseen_rows
+from rollcall.operators.batches import rows_with_keys, unseen_files
 from rollcall.operators.columns import conform, drop_empty_rows, drop_nulls, require_columns
 from rollcall.operators.fields import REJECTION
 from rollcall.operators.headers import Header, check_headers, lines_below_header
-from rollcall.schemas import FILE, LINEAGE, extended, report_columns
-from rollcall.session import concurrently, no_rows
+from rollcall.schemas import BATCH, FILE, LINEAGE, extended, report_columns
+from rollcall.session import concurrently, materialize, no_rows
 from rollcall.sinks.modes import ARCHIVE, Mode
 from rollcall.sinks.quarantine import QUARANTINE, quarantine_rejected
 from rollcall.sinks.store import ROWS, Store, WriteConflict
@@ -44,6 +44,7 @@ class Load:
         columns: For a row report, the raw columns that ``clean`` needs. Input without one of them is
             refused, and only these are copied to the quarantine.
         header: For a text report whose columns are found by name, what its header must say.
+        also_in: A further raw table of lines that may hold the report.
     """
 
     name: str
@@ -53,12 +54,25 @@ class Load:
     mode: Mode
     columns: tuple[str, ...] = ()
     header: Header | None = None
+    also_in: str | None = None
 
     @property
     def stored_schema(self) -> StructType:
         """The declared columns, then the lineage columns that they lack."""
         return extended(self.schema, LINEAGE)
 
+    def raw_rows(self, work: Workspace) -> DataFrame:
+        """All raw rows or lines of the load's reports."""
+        rows = work.exports.report(*self.reports)
+        if self._has_further_lines(work):
+            return rows.union(work.exports.table(self.also_in).where(F.col("report_type").isin(*self.reports)))
+        return rows
+
+    def new_files(self, work: Workspace, seen: DataFrame) -> DataFrame:
+        """The files not seen yet. If intake has listed the files, no raw row is read to find them."""
+        listed = None if self._has_further_lines(work) else work.exports.files(*self.reports)
+        return unseen_files(self.raw_rows(work) if listed is None else listed, seen)
+
     def table(self, work: Workspace, having: Sequence[str] = ()) -> DataFrame:
         """The current table: from the standing warehouse, brought up to date, or else computed.
 
@@ -67,6 +81,17 @@ class Load:
         """
         return drop_nulls(self.run(work), *having) if work.settings.warehouse_dir else self.compute(work, having)
 
+    def student_days(self, work: Workspace, *columns: str) -> DataFrame:
+        """The current table's dated rows, reduced to distinct ``school_id``, ``id``, ``date`` and further columns.
+
+        Without a warehouse the exports are parsed once, and batches replace each other in what is left.
+        """
+        wanted = ["id", "date", *columns]
+        if work.settings.warehouse_dir:
+            return self.table(work, having=["date"]).select("school_id", *wanted).distinct()
+        days = drop_nulls(self.accepted(work, keep_empty=True), "date").select(*BATCH, *wanted).distinct()
+        return self.mode.resolve(materialize(days)).drop("run_date")
+
     def compute(self, work: Workspace, having: Sequence[str] = ()) -> DataFrame:
         """The table that loading all exports gives, without storing it."""
         # Telling an empty row takes all of its columns, and a row that has a value needs no such test.
@@ -75,7 +100,7 @@ class Load:
 
     def accepted(self, work: Workspace, rows: DataFrame | None = None, keep_empty: bool = False) -> DataFrame:
         """The sound cleaned rows, with lineage, of some raw rows or else of all exports."""
-        rows = work.exports.report(*self.reports) if rows is None else rows
+        rows = self.raw_rows(work) if rows is None else rows
         files = self._files(rows)
         cleaned = self._clean(work, self.mode.select(rows, _usable(files)), files, keep_empty)
         return conform(cleaned.where(F.col(REJECTION).isNull()), self.stored_schema)
@@ -87,7 +112,7 @@ class Load:
             store = work.store(self.name)
             files, cleaned = store.read(FILES), store.read(QUARANTINE)
         else:
-            rows = work.exports.report(*self.reports)
+            rows = self.raw_rows(work)
             files = self._files(rows)
             cleaned = self._clean(work, self.mode.select(rows, _usable(files)), files)
         rejected = cleaned.select(*FILE, F.col(REJECTION).cast("string"), F.lit(False).alias("whole_file"))
@@ -96,43 +121,49 @@ class Load:
     def run(self, work: Workspace, rows: DataFrame | None = None) -> DataFrame:
         """Load the files that are not loaded yet, all or nothing, and return the stored table.
 
-        A table that follows a stream of rows is left to that stream, and only read.
+        A table that follows a stream of rows is left to that stream, and only read. A load that keeps no
+        table returns what the exports give now, since its archive shows each batch as it was first cleaned.
 
         Args:
             rows: The raw rows of whole files, to be used in place of the workspace's exports.
         """
+        store = self.update(work, rows)
+        return self.read(store) if self.mode.has_table else self.accepted(work, rows).select(*self.schema.names)
+
+    def update(self, work: Workspace, rows: DataFrame | None = None) -> Store:
+        """Do a run, and return the store as it leaves it."""
         while True:
             store = work.store(self.name)
             if store.notes.get(FED_BY_STREAM) or not self.stage_new_files(work, store, rows):
-                return self.read(store)
+                store.refresh_names()
+                return store
             try:
                 store.commit()
             except WriteConflict:
                 log.warning("%s: another run committed first; looking again for files to load", self.name)
             else:
                 log.info("%s: committed version %d at %s", self.name, store.version, store.path)
-                return self.read(store)
+                return store
 
     def read(self, store: Store) -> DataFrame:
         """The stored table with its declared columns; empty before the first commit."""
-        if not store.has(self.mode.result_table):
-            return no_rows(store.spark, self.schema)
-        return store.read(self.mode.result_table).select(*self.schema.names)
+        return store.read().select(*self.schema.names) if store.has() else no_rows(store.spark, self.schema)
 
     def stage_new_files(self, work: Workspace, store: Store, rows: DataFrame | None = None) -> bool:
         """Do all of a run but its commit. Returns whether there is anything to commit."""
         if self.columns:
             require_columns(work.exports.as_written(*self.reports) if rows is None else rows, self.columns)
-        rows = work.exports.report(*self.reports) if rows is None else rows
+        is_given, rows = rows is not None, self.raw_rows(work) if rows is None else rows
         if self.mode.recreates_table:
             store.drop(ROWS)
             if not store.fits(ARCHIVE, self.stored_schema):
-                store.drop(ARCHIVE)
+                store.rename(ARCHIVE, f"{ARCHIVE}_until_version_{store.version}")
         if not store.has(FILES):
             self.stage(work, store, rows)
             return True
 
-        new_rows = unseen_rows(rows, store.read(FILES))
+        seen = store.read(FILES)
+        new_rows = rows_with_keys(rows, unseen_files(rows, seen) if is_given else self.new_files(work, seen))
         if new_rows is not None:
             self.stage(work, store, new_rows)
         if self.mode.recreates_table:
@@ -149,13 +180,16 @@ class Load:
         cleaned = self._clean(work, self.mode.select(rows, usable), files.rows)
         if self.columns:
             cleaned = cleaned.withColumns({"line_no": F.lit(None), "line_text": F.to_json("_source")})
-        accepted = quarantine_rejected(store, cleaned, self.stored_schema)
+        accepted = quarantine_rejected(store, cleaned, self.stored_schema, self.mode.staging_layout(store))
         concurrently(
             store.spark,
-            lambda: self.mode.merge(store, accepted, usable),
+            lambda: self.mode.merge(store, accepted, _usable(files.rows)),
             lambda: store.append_csv(ARCHIVE, accepted.rows, "run_date"),
         )
 
+    def _has_further_lines(self, work: Workspace) -> bool:
+        return self.also_in is not None and work.exports.has(self.also_in)
+
     def _files(self, rows: DataFrame) -> DataFrame:
         if self.header:
             return check_headers(rows, self.header)

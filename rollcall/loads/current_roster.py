@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from rollcall.loads.base import FILES
 from rollcall.loads.students import ROSTER
-from rollcall.operators.batches import unseen_rows
+from rollcall.operators.batches import rows_with_keys
 from rollcall.operators.lookups import keep_keys, lookup
 from rollcall.schemas import FILE, STUDENT
-from rollcall.session import concurrently
+from rollcall.session import concurrently, materialize
 from rollcall.settings import DEFAULTS, Settings
+from rollcall.sinks.partitions import BY_SCHOOL
 from rollcall.sinks.store import ROWS
 from rollcall.workspace import Workspace
 
@@ -28,17 +29,17 @@ def merge_new_snapshots(work: Workspace) -> DataFrame:
     store = work.store("current_roster")
     rows = work.exports.table("roster_rows")
     if store.has(FILES):
-        rows = unseen_rows(rows, store.read(FILES))
+        rows = rows_with_keys(rows, ROSTER.new_files(work, store.read(FILES)))
         if rows is None:
             return store.read()
 
     listings = _listings(ROSTER.accepted(work, rows))
     if store.has(ROWS):
         # A snapshot also makes the students it lacks inactive, so its whole school is merged anew.
-        listings = listings.unionByName(keep_keys(store.read(), rows, ["school_id"]).drop("active"))
+        listings = listings.unionByName(keep_keys(store.read(near=rows), rows, ["school_id"]).drop("active"))
     concurrently(
         work.spark,
-        lambda: store.upsert(ROWS, _merged(listings), ["school_id"]),
+        lambda: store.upsert(ROWS, _merged(listings), ["school_id"], BY_SCHOOL),
         lambda: store.append(FILES, rows.select(*FILE).distinct()),
     )
     store.commit()
@@ -53,10 +54,9 @@ def _listings(roster: DataFrame) -> DataFrame:
 
 def _merged(listings: DataFrame) -> DataFrame:
     """Minimum and maximum alone decide, so neither order nor repetition of snapshots matters."""
-    students = listings.groupBy(*STUDENT).agg(
-        F.min("first_entry_id").alias("first_entry_id"), F.max(F.struct("last_entry_id", *DETAILS)).alias("latest")
-    )
-    newest = listings.groupBy("school_id").agg(F.max("last_entry_id").alias("newest"))
+    first, latest = F.min("first_entry_id"), F.max(F.struct("last_entry_id", *DETAILS))
+    students = materialize(listings.groupBy(*STUDENT).agg(first.alias("first_entry_id"), latest.alias("latest")))
+    newest = students.groupBy("school_id").agg(F.max("latest.last_entry_id").alias("newest"))
     return lookup(students, newest, ["school_id"]).select(
         *STUDENT,
         *[f"latest.{name}" for name in DETAILS],

@@ -128,7 +128,8 @@ def all_students_rebuild(spark: SparkSession, exports_dir: str, settings: Settin
 def student_email_match(spark: SparkSession, exports_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Match active student mail accounts to roster ids by exact full name, and archive the result.
 
-    An account appears once per matching roster row, of any snapshot, or once with a null id.
+    An account appears once per matching roster row, of any snapshot, or once with a null id. The result
+    follows the stored roster, so a roster that comes late still gives ids; the archive keeps the first match.
     """
     return STUDENT_EMAILS.run(Workspace(spark, exports_dir, settings))
 

@@ -1,7 +1,5 @@
 """Which batches are new, and which rows they supersede."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,26 +8,34 @@ from rollcall.schemas import BATCH, FILE
 from rollcall.session import materialize
 
 
-def range_of(rows: DataFrame, date_column: str = "date") -> Column | None:
-    """A test for lying between the least and the greatest date of these rows; None if none is dated.
+def date_bounds(column: str) -> list[Column]:
+    """Aggregates for :func:`within_bounds`: the least and the greatest date, and whether any row is undated."""
+    return [F.unix_date(F.min(column)), F.unix_date(F.max(column)), F.bool_or(F.col(column).isNull())]
 
-    The bounds are literals, so a scan that is filtered by it skips the files outside them.
-    """
-    first, last = rows.agg(F.unix_date(F.min(date_column)), F.unix_date(F.max(date_column))).first()
-    if first is None:
-        return None
-    return F.col(date_column).between(F.date_from_unix_date(F.lit(first)), F.date_from_unix_date(F.lit(last)))
 
+def within_bounds(column: str, first: int | None, last: int | None, undated: bool | None) -> Column:
+    """A test for lying within bounds. They are literals, so a scan that is filtered by it skips the files outside."""
+    day = F.col(column)
+    dated = day.between(*[F.date_from_unix_date(F.lit(bound).cast("int")) for bound in (first, last)])
+    return dated | day.isNull() if undated else dated
 
-def unseen_rows(rows: DataFrame, seen: DataFrame, key: Sequence[str] = FILE) -> DataFrame | None:
-    """The rows of the files, or batches, that ``seen`` does not list; None if there are none.
 
-    Only the keys of the whole history are read. The rows themselves are read for the new run dates
-    alone, and are matched with the few new keys instead of the many old ones.
-    """
-    new_keys = materialize(drop_keys(rows.select(*key).distinct(), seen, key))
-    new_run_dates = range_of(new_keys, "run_date")
-    return None if new_run_dates is None else lookup(rows.where(new_run_dates), new_keys, key, "semi")
+def range_of(rows: DataFrame, date_column: str) -> Column | None:
+    """A test for lying between the least and the greatest date of these rows; None if none is dated."""
+    bounds = rows.agg(*date_bounds(date_column)).first()
+    return None if bounds[0] is None else within_bounds(date_column, *bounds)
+
+
+def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame | None:
+    """The rows of a few files or batches, read for their run dates alone; None if there are no keys."""
+    keys = materialize(keys)
+    run_dates = range_of(keys, "run_date")
+    return None if run_dates is None else lookup(rows.where(run_dates), keys, keys.columns, "semi")
+
+
+def unseen_files(files: DataFrame, seen: DataFrame) -> DataFrame:
+    """The distinct lineage of the files that ``seen`` does not list."""
+    return drop_keys(files.select(*FILE).distinct(), seen, FILE)
 
 
 def latest_batches(rows: DataFrame) -> DataFrame:

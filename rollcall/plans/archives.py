@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.dates import utc_stamp
-from rollcall.loads.base import Load
+from rollcall.loads.base import FILES, Load
 from rollcall.loads.marks import ATTENDANCE_DETAIL, HALF_DAY
-from rollcall.operators.batches import unseen_rows
-from rollcall.operators.lookups import lookup
+from rollcall.operators.batches import range_of, rows_with_keys
+from rollcall.operators.lookups import keep_keys, lookup
 from rollcall.schemas import BATCH, FILE
+from rollcall.session import materialize
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.sinks.csv_files import read_csv, write_csv
 from rollcall.sinks.modes import ARCHIVE
@@ -31,27 +32,39 @@ def restore(load: Load, store: Store, day: date) -> DataFrame:
 def take_snapshots(load: Load, work: Workspace, prefix: str) -> Store:
     """Archive each new cleaned batch as ``<prefix>-<UTC time at which its last file arrived>``.
 
-    A batch without a listed file is stamped with the start of its run date. School and name are
-    columns, under a folder per day, because a folder per batch would mean millions of tiny files.
+    A batch without a listed file is stamped with the start of its run date. When a file comes late, the
+    whole snapshot of its batch is replaced in the same commit. School and name are columns, under a
+    folder per day, because a folder per batch would mean millions of tiny files.
     """
     store = work.store(prefix)
-    rows = work.exports.report(*load.reports)
-    if store.has(BATCHES):
-        rows = unseen_rows(rows, store.read(BATCHES), BATCH)
+    rows = load.raw_rows(work)
+    if store.has(FILES):
+        rows = rows_with_keys(rows, load.new_files(work, store.read(FILES)).select(*BATCH).distinct())
         if rows is None:
             return store
 
-    arrivals = work.exports.table("drop_files").select("file_id", "arrived_at")
-    files = rows.select(*FILE).distinct().join(arrivals, "file_id", "left")
+    files = store.write(rows.select(*FILE).distinct())
+    arrivals = files.rows.join(work.exports.table("drop_files").select("file_id", "arrived_at"), "file_id", "left")
     stamp = F.coalesce(utc_stamp(F.max("arrived_at")), F.concat(F.col("run_date").cast("string"), F.lit("_00-00-00")))
-    batches = store.write(files.groupBy(*BATCH).agg(F.concat(F.lit(f"{prefix}-"), stamp).alias("archive_name")))
-    named = lookup(load.accepted(work, rows), batches.rows, BATCH)
+    batches = materialize(arrivals.groupBy(*BATCH).agg(F.concat(F.lit(f"{prefix}-"), stamp).alias("archive_name")))
+    if store.has(BATCHES):
+        _withdraw(store, keep_keys(store.read(BATCHES), batches, BATCH))
+
+    named = lookup(load.accepted(work, rows), batches, BATCH)
     store.append_csv(ARCHIVE, named.withColumn("archived_on", _day_of(F.col("archive_name"))), "archived_on")
-    store.append(BATCHES, batches)
+    store.upsert(BATCHES, batches, BATCH)
+    store.append(FILES, files)
     store.commit()
     return store
 
 
+def _withdraw(store: Store, snapshots: DataFrame) -> None:
+    days = range_of(snapshots.select(_day_of(F.col("archive_name")).alias("archived_on")), "archived_on")
+    if days is not None:
+        batches = snapshots.select(*BATCH)
+        store.remove(ARCHIVE, lambda stored, how: lookup(stored, batches, BATCH, how, days))
+
+
 def read_snapshot(store: Store, school_id: int, archive_name: str) -> DataFrame:
     """The rows of one snapshot. Only the folder of its day is read."""
     in_folder = F.col("archived_on") == _day_of(F.lit(archive_name))

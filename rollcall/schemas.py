@@ -75,9 +75,15 @@ NESTED_EXPORT = "nested_export"
 
 TYPED_TOTALS = schema_of("error_count bigint, percent_error double, grade string")
 
+_LINES = T.StructType([*LINEAGE, *schema_of("report_type string, line_no bigint, line_text string")])
+
 SCHEMAS = {
     **{report: T.StructType([*LINEAGE, *columns]) for report, columns in REPORT_COLUMNS.items()},
-    "report_lines": T.StructType([*LINEAGE, *schema_of("report_type string, line_no bigint, line_text string")]),
+    "report_lines": _LINES,
+    "export_lines": _LINES,
+    "export_files": T.StructType(
+        [*LINEAGE, *schema_of("report_type string, file_name string, crlf boolean, week_label string")]
+    ),
     "drop_files": T.StructType(
         [
             *LINEAGE,

@@ -30,10 +30,9 @@ class Files:
         matches = self._system.globStatus(self._path(f"{folder}/{pattern}")) or []
         return ["/".join(match.getPath().toString().split("/")[-depth:]) for match in matches]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The name of the last file, in sorted order, that a glob pattern matches."""
-        matches = self._system.globStatus(self._path(pattern))
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at the path."""
+        return self._system.exists(self._path(path))
 
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""

@@ -7,10 +7,11 @@ grouped into runs, so batch loads and streams share them.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.operators.batches import date_spans, join_later_spans, latest_batches, range_of, whole_spans
+from rollcall.operators.batches import date_spans, join_later_spans, latest_batches, whole_spans
 from rollcall.operators.lookups import lookup
 from rollcall.schemas import BATCH
 from rollcall.session import concurrently
+from rollcall.sinks.partitions import BY_SCHOOL, BY_SCHOOL_AND_MONTH, Layout
 from rollcall.sinks.store import ROWS, Store, Written
 
 ARCHIVE = "archive"
@@ -20,8 +21,13 @@ SPANS = "spans"
 class Mode:
     """What all modes do unless they say otherwise."""
 
-    result_table = ROWS
+    has_table = True
     recreates_table = False
+    layout: Layout = ()
+
+    def staging_layout(self, store: Store) -> Layout:
+        """How to write newly cleaned rows. In the table's own layout they can join it without a copy."""
+        return self.layout
 
     def select(self, rows: DataFrame, files: DataFrame) -> DataFrame:
         """The new raw rows worth cleaning, given all usable files, new or loaded before."""
@@ -32,7 +38,7 @@ class Mode:
         return accepted
 
     def merge(self, store: Store, accepted: Written, files: DataFrame) -> None:
-        """Bring newly cleaned rows into the stored table."""
+        """Bring newly cleaned rows into the stored table, given the usable files among the new ones."""
         store.append(ROWS, accepted)
 
 
@@ -43,7 +49,7 @@ class Append(Mode):
 class ArchiveOnly(Mode):
     """Batches are cleaned and archived, and no table is loaded."""
 
-    result_table = ARCHIVE
+    has_table = False
 
     def merge(self, store: Store, accepted: Written, files: DataFrame) -> None:
         """There is no table to change."""
@@ -52,13 +58,15 @@ class ArchiveOnly(Mode):
 class ReplaceSchool(Mode):
     """A batch is a full snapshot: the latest replaces its school's rows, even if none of it is accepted."""
 
+    layout = BY_SCHOOL
+
     def select(self, rows: DataFrame, files: DataFrame) -> DataFrame:
         return lookup(rows, latest_batches(files), BATCH, "semi")
 
     def merge(self, store: Store, accepted: Written, files: DataFrame) -> None:
         latest = latest_batches(files).withColumnRenamed("run_date", "_latest")
         outdated = F.col("run_date") < F.col("_latest")
-        store.remove(ROWS, lambda stored, how: lookup(stored, latest, ["school_id"], how, outdated))
+        store.remove(ROWS, lambda stored, how: lookup(stored, latest, ["school_id"], how, outdated), near=files)
         store.append(ROWS, accepted)
 
 
@@ -66,6 +74,7 @@ class Recreate(ReplaceSchool):
     """Every run builds the table anew from each school's latest batch, whatever schema it had."""
 
     recreates_table = True
+    layout = ()
 
 
 class ReplaceDates(Mode):
@@ -75,6 +84,12 @@ class ReplaceDates(Mode):
     arrives late cannot bring back what a newer one has withdrawn.
     """
 
+    layout = BY_SCHOOL_AND_MONTH
+
+    def staging_layout(self, store: Store) -> Layout:
+        """A first load is usually a backfill whose batches replace each other, so its rows are copied anyway."""
+        return self.layout if store.has(ROWS) else ()
+
     def resolve(self, accepted: DataFrame) -> DataFrame:
         return join_later_spans(accepted, date_spans(accepted), "anti")
 
@@ -85,11 +100,13 @@ class ReplaceDates(Mode):
 
         def clear_changed_spans() -> None:
             changed = lookup(spans, new_spans.rows.select(*BATCH), BATCH, "semi")
-            ends = changed.select(F.explode(F.array("first_date", "last_date")).alias("date"))
-            if store.has(ROWS) and (cleared := range_of(ends)) is not None:
-                store.remove(ROWS, lambda stored, how: join_later_spans(stored, changed, how), cleared)
-
-        _, survivors = concurrently(
-            store.spark, clear_changed_spans, lambda: store.write(join_later_spans(accepted.rows, spans, "anti"))
-        )
-        store.append(ROWS, survivors)
+            ends = changed.select("school_id", F.explode(F.array("first_date", "last_date")).alias("date"))
+            store.remove(ROWS, lambda stored, how: join_later_spans(stored, changed, how), near=ends.dropna())
+
+        def survivors() -> Written:
+            if accepted.layout == self.layout and join_later_spans(accepted.rows, spans, "semi").isEmpty():
+                return accepted
+            return store.write(join_later_spans(accepted.rows, spans, "anti"), self.layout)
+
+        _, added = concurrently(store.spark, clear_changed_spans, survivors)
+        store.append(ROWS, added)

@@ -1,5 +1,7 @@
 """Keeping the rows that could not be used, with what a school needs to find and correct them."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -7,19 +9,16 @@ from pyspark.sql.types import StructType
 from rollcall.operators.columns import conform
 from rollcall.operators.fields import REJECTION
 from rollcall.schemas import QUARANTINE_SCHEMA, extended
+from rollcall.sinks.partitions import Layout
 from rollcall.sinks.store import Store, Written
 
 QUARANTINE = "quarantine"
 
 
-def quarantine_rejected(store: Store, cleaned: DataFrame, schema: StructType) -> Written:
+def quarantine_rejected(store: Store, cleaned: DataFrame, schema: StructType, layout: Layout = ()) -> Written:
     """Write cleaned lines in one pass: the rejected ones to the quarantine, and the rest to be returned."""
     is_rejected = F.col(REJECTION).isNotNull()
     rows = cleaned.withColumn("source_text", F.when(is_rejected, F.col("line_text")))
-    accepted, rejected = store.write_apart(
-        conform(rows, extended(schema, QUARANTINE_SCHEMA)),
-        F.when(is_rejected, "rejected").otherwise("accepted"),
-        {"accepted": schema, "rejected": QUARANTINE_SCHEMA},
-    )
-    store.append(QUARANTINE, rejected)
-    return accepted
+    accepted, rejected = store.write_apart(conform(rows, extended(schema, QUARANTINE_SCHEMA)), is_rejected, layout)
+    store.append(QUARANTINE, replace(rejected, schema=QUARANTINE_SCHEMA))
+    return replace(accepted, schema=schema)

@@ -8,20 +8,29 @@ nothing lists, and readers never see them. Nothing is deleted.
 
 import json
 import uuid
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rollcall.operators.batches import date_bounds, within_bounds
 from rollcall.operators.lookups import lookup
 from rollcall.session import no_rows
+from rollcall.sinks.catalog import point_view
 from rollcall.sinks.csv_files import read_csv, write_csv
 from rollcall.sinks.files import Files
+from rollcall.sinks.partitions import PART, Layout, may_hold, part_name, part_of, school_bucket, school_buckets
 
 ROWS = "rows"
 
+# The note that maps each catalog name of the main table to the columns that it shows.
+PUBLISHED_AS = "published_as"
+
 type Join = Callable[[DataFrame, str], DataFrame]
 
 
@@ -35,10 +44,30 @@ class WriteConflict(RuntimeError):
 
 @dataclass(frozen=True, eq=False)
 class Written:
-    """Rows that lie in a folder of a store and can join one of its tables without being copied."""
+    """Rows in some folders of a store: a whole table, or rows that can join one without being copied.
+
+    Attributes:
+        layout: For Parquet, see ``sinks.partitions``. CSV has a folder per value of the one column named.
+    """
 
-    folder: str
-    rows: DataFrame
+    store: "Store"
+    folders: list[str]
+    schema: StructType
+    layout: Layout = ()
+    format: str = "parquet"
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        spark, paths = self.store.spark, [f"{self.store.path}/{folder}" for folder in self.folders]
+        if not paths:
+            return no_rows(spark, self.schema)
+        if self.format == "csv":
+            return read_csv(spark, paths, self.schema, base=f"{self.store.path}/{self.folders[0].split('/')[0]}")
+        return spark.read.schema(self.schema).parquet(*paths)
+
+    def only(self, test: Callable[[str], bool]) -> "Written":
+        """The rows of the folders that pass a test."""
+        return replace(self, folders=list(filter(test, self.folders)))
 
 
 class Store:
@@ -53,11 +82,11 @@ class Store:
         self.spark = spark
         self.path = path
         self._files = Files(spark, path)
-        latest = self._files.last_name(f"{path}/_versions/*.json")
-        state = json.loads(self._files.read_text(f"{path}/_versions/{latest}")) if latest else {}
-        self.version: int = state.get("version", 0)
+        self.version = self._latest_version()
+        state = json.loads(self._files.read_text(self._version_path(self.version))) if self.version else {}
         self.notes: dict = state.get("notes", {})
-        self._tables: dict[str, dict] = state.get("tables", {})
+        self._buckets: int = state.get("buckets") or school_buckets(spark)
+        self._tables = {name: self._from_json(table) for name, table in state.get("tables", {}).items()}
 
     def has(self, name: str = ROWS) -> bool:
         """Whether the table exists, with or without rows."""
@@ -65,115 +94,138 @@ class Store:
 
     def fits(self, name: str, schema: StructType) -> bool:
         """Whether rows of this schema may be added to the table."""
-        return not self.has(name) or self._schema(name).simpleString() == schema.simpleString()
+        return not self.has(name) or self._tables[name].schema.simpleString() == schema.simpleString()
 
     def folders(self, name: str = ROWS) -> list[str]:
         """The folders that hold the table, for tools that read plain files."""
-        return [f"{self.path}/{folder}" for folder in self._tables[name]["folders"]]
-
-    def read(self, name: str = ROWS) -> DataFrame:
-        """The table's rows. Later changes do not affect the returned frame."""
-        schema, folders = self._schema(name), self.folders(name)
-        if not folders:
-            return no_rows(self.spark, schema)
-        if self._tables[name]["format"] == "csv":
-            return read_csv(self.spark, folders, schema, base=f"{self.path}/{name}")
-        return self.spark.read.schema(schema).parquet(*folders)
-
-    def write(self, rows: DataFrame) -> Written:
-        """Write rows to a new folder that no table lists yet."""
+        return [f"{self.path}/{folder}" for folder in self._tables[name].folders]
+
+    def read(self, name: str = ROWS, near: DataFrame | None = None) -> DataFrame:
+        """The table's rows. Later changes do not affect the returned frame.
+
+        Args:
+            near: Rows with a ``school_id``, a ``date`` or both. Stored rows of other buckets of schools, or
+                outside the range of those dates, are then left unread.
+        """
+        table, within = self._near(name, near)
+        return table.rows if within is None else table.rows.where(within)
+
+    def write(self, rows: DataFrame, layout: Layout = ()) -> Written:
+        """Write rows to new folders that no table lists yet."""
+        if layout:
+            return self._write_parts(rows, part_name(layout, self._buckets), layout)
         folder = self._new_folder("data")
         rows.write.parquet(f"{self.path}/{folder}")
-        return self._written(folder, rows.schema)
+        return Written(self, [folder], rows.schema)
 
-    def write_apart(self, rows: DataFrame, part: Column, schemas: dict[str, StructType]) -> list[Written]:
-        """Write rows in one pass to a folder per value of ``part``, each read with its own columns."""
-        folder = self._new_folder("data")
-        rows.withColumn("part", part).write.partitionBy("part").parquet(f"{self.path}/{folder}")
-        for value in schemas:
-            self._files.make_folder(f"{self.path}/{folder}/part={value}")
-        return [self._written(f"{folder}/part={value}", schema) for value, schema in schemas.items()]
+    def write_apart(self, rows: DataFrame, is_aside: Column, layout: Layout = ()) -> tuple[Written, Written]:
+        """Write rows in one pass, and return first the others and then those that were to be set aside."""
+        part = F.when(is_aside, "aside").otherwise(part_name(layout, self._buckets) if layout else "main")
+        written = self._write_parts(rows, part, layout)
+        aside = replace(written, layout=()).only(lambda folder: part_of(folder) == "aside")
+        return written.only(lambda folder: folder not in aside.folders), aside
 
-    def declare(self, name: str, schema: StructType, file_format: str = "parquet") -> None:
+    def declare(self, name: str, schema: StructType) -> None:
         """Create an empty table, or make sure that the existing one has this schema."""
         if not self.fits(name, schema):
-            stored = self._schema(name).simpleString()
+            stored = self._tables[name].schema.simpleString()
             raise SchemaMismatch(f"{name} at {self.path} is {stored}, not {schema.simpleString()}.")
-        self._tables.setdefault(name, {"format": file_format, "schema": schema.jsonValue(), "folders": []})
+        self._tables.setdefault(name, Written(self, [], schema))
 
     def append(self, name: str, rows: DataFrame | Written) -> None:
-        """Add rows to a Parquet table, creating it if need be."""
+        """Add rows to a table, creating it if need be."""
         written = rows if isinstance(rows, Written) else self.write(rows)
-        self._list(name, "parquet", written.rows.schema, written.folder)
+        self.declare(name, written.schema)
+        self._tables[name] = replace(written, folders=self._tables[name].folders + written.folders)
 
     def append_csv(self, name: str, rows: DataFrame, partition_by: str) -> None:
         """Add rows to a table of compressed CSV files with a subfolder per value of a column."""
         folder = self._new_folder(name)
         # Rebalancing gives a small partition one file and still spreads a large one over many tasks.
         write_csv(rows.hint("rebalance", partition_by), f"{self.path}/{folder}", [partition_by], "gzip")
-        self._list(name, "csv", rows.schema, folder)
+        self.append(name, Written(self, self._subfolders(folder), rows.schema, (partition_by,), "csv"))
 
     def drop(self, name: str) -> None:
         """Stop listing a table. Its files stay."""
         self._tables.pop(name, None)
 
+    def rename(self, name: str, new_name: str) -> None:
+        """List a table under another name."""
+        self.append(new_name, self._tables.pop(name))
+
     def overwrite(self, name: str, rows: DataFrame | Written) -> None:
         """Replace a table's rows and schema."""
         self.drop(name)
         self.append(name, rows)
 
-    def remove(self, name: str, join_doomed: Join, within: Column | None = None) -> None:
-        """Take rows out of a Parquet table, copying only the folders that hold any of them.
+    def remove(self, name: str, join_doomed: Join, near: DataFrame | None = None) -> None:
+        """Take rows out of a table, copying only the folders that hold any of them.
 
         Args:
             join_doomed: Joins stored rows, ``semi`` or ``anti``, to whatever marks them for removal.
-            within: A test that all such rows pass, which spares reading the others.
+            near: Where all such rows lie; see :meth:`read`.
         """
-        if not self.has(name) or not self.folders(name):
+        nearby, within = self._near(name, near) if self.has(name) else (None, None)
+        if not nearby or not nearby.folders:
             return
-        folders = self._tables[name]["folders"]
-        write_of_row = F.substring_index(F.substring_index("_metadata.file_path", "/write=", -1), "/", 1)
-        stored = self.read(name).withColumn("_write", write_of_row)
-        doomed = join_doomed(stored if within is None else stored.where(within), "semi")
-        writes = {write for (write,) in doomed.select("_write").distinct().collect()}
-        touched = [folder for folder in folders if _write_of(folder) in writes]
-        if touched:
-            paths = [f"{self.path}/{folder}" for folder in touched]
-            kept = self.write(join_doomed(self.spark.read.schema(self._schema(name)).parquet(*paths), "anti"))
-            self._tables[name]["folders"] = [folder for folder in folders if folder not in touched]
-            if not kept.rows.isEmpty():
-                self.append(name, kept)
-
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], within: Column | None = None) -> None:
-        """Replace all stored rows that share a key with the new rows, and add the rest; see :meth:`remove`."""
-        written = self.write(rows)
-        keys = written.rows.select(*key).distinct()
-        self.remove(name, lambda stored, how: lookup(stored, keys, key, how), within)
+        stored = nearby.rows.withColumn("_file", F.col("_metadata.file_path"))
+        files = join_doomed(stored if within is None else stored.where(within), "semi").select("_file").distinct()
+        folders = files.select(F.regexp_extract("_file", r".*/([^/]+/write=.*)/", 1)).distinct()
+        if touched := {folder for (folder,) in folders.collect()}:
+            table = self._tables[name]
+            kept = join_doomed(table.only(lambda folder: folder in touched).rows, "anti")
+            self._tables[name] = table.only(lambda folder: folder not in touched)
+            self._append_like(name, kept)
+
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], layout: Layout = ()) -> None:
+        """Replace all stored rows that share a key with the new rows, and add the rest."""
+        written = self.write(rows, layout)
+        if self.has(name):
+            keys = written.rows.select(*key)
+            self.remove(name, lambda stored, how: lookup(stored, keys.distinct(), key, how), keys)
         self.append(name, written)
 
     def compact(self) -> None:
-        """Rewrite each Parquet table that lies in several folders into one, in files of an even size."""
+        """Rewrite each partition of a Parquet table that lies in several folders into one, in files of an even size."""
         for name, table in list(self._tables.items()):
-            if table["format"] == "parquet" and len(table["folders"]) > 1:
-                self.overwrite(name, self.read(name).hint("rebalance"))
+            parts = {folder: part_of(folder) if table.layout else "" for folder in table.folders}
+            counts = Counter(parts.values())
+            scattered = table.only(lambda folder: counts[parts[folder]] > 1)
+            if table.format == "parquet" and scattered.folders:
+                self._tables[name] = table.only(lambda folder: counts[parts[folder]] == 1)
+                self._append_like(name, scattered.rows if table.layout else scattered.rows.hint("rebalance"))
 
     def unlisted_folders(self) -> list[str]:
         """The folders that replaced rows and stopped runs have left behind, for their owner to delete.
 
         Those of a run that may still commit are not among them.
         """
-        listed = {_write_of(folder) for table in self._tables.values() for folder in table["folders"]}
-        writes = {_write_of(folder): folder for folder in self._files.matching(self.path, "*/write=*")}
-        settled = [write for write in writes.keys() - listed if int(write.split("-")[0]) <= self.version]
-        return sorted(f"{self.path}/{writes[write]}" for write in settled)
+        listed = {folder for table in self._tables.values() for folder in table.folders}
+        in_use = set(map(_write_of, listed))
+        writes = [write for write in self._files.matching(self.path, "*/write=*") if write not in in_use]
+        settled = [write for write in writes if int(write.split("=")[1].split("-")[0]) <= self.version]
+        parts = [part for write in in_use for part in self._subfolders(write) if part not in listed]
+        return sorted(f"{self.path}/{folder}" for folder in settled + parts)
 
     def commit(self) -> None:
-        """Make all changes visible at once."""
+        """Make all changes visible at once, here and under the main table's names in the catalog."""
         version = self.version + 1
-        state = {"version": version, "notes": self.notes, "tables": self._tables}
-        if not self._files.publish_text(f"{self.path}/{_version_file(version)}", json.dumps(state)):
+        tables = {name: _to_json(table) for name, table in self._tables.items()}
+        state = {"notes": self.notes, "buckets": self._buckets, "tables": tables}
+        if not self._files.publish_text(self._version_path(version), json.dumps(state)):
             raise WriteConflict(f"Another writer has committed version {version} at {self.path}.")
         self.version = version
+        self.refresh_names()
+
+    def refresh_names(self) -> None:
+        """Point the names in the note ``PUBLISHED_AS`` at the latest commit. The store must have no open changes."""
+        names = self.notes.get(PUBLISHED_AS, {})
+        for name, columns in names.items():
+            table = self._tables[ROWS]
+            fields = [field for field in table.schema if field.name in columns] or table.schema.fields
+            point_view(self.spark, name, self._files.qualified(self.path), table.folders, fields)
+        if names and self._files.exists(self._version_path(self.version + 1)):
+            Store(self.spark, self.path).refresh_names()
 
     def publish(self, rows: DataFrame) -> DataFrame:
         """Commit rows as the new content of the main table, and return that table."""
@@ -181,23 +233,55 @@ class Store:
         self.commit()
         return self.read()
 
-    def _schema(self, name: str) -> StructType:
-        return StructType.fromJson(self._tables[name]["schema"])
+    def _near(self, name: str, near: DataFrame | None) -> tuple[Written, Column | None]:
+        table = replace(self._tables[name])
+        by_school = near is not None and "school_id" in near.columns and "school_id" in table.layout
+        by_date = near is not None and "date" in near.columns
+        if not table.folders or not (by_school or by_date):
+            return table, None
+        bucket = school_bucket(self._buckets) if by_school else F.lit(0)
+        buckets, *bounds = near.agg(F.collect_set(bucket), *(date_bounds("date") if by_date else [])).first()
+        if by_school:
+            table = table.only(partial(may_hold, buckets=set(buckets)))
+        return table, within_bounds("date", *bounds) if by_date else None
+
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so a few probes find the last without listing them all."""
+
+        def is_missing(version: int) -> bool:
+            return not self._files.exists(self._version_path(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+
+    def _version_path(self, version: int) -> str:
+        return f"{self.path}/{_version_file(version)}"
+
+    def _from_json(self, table: dict) -> Written:
+        schema = StructType.fromJson(table["schema"])
+        return Written(self, table["folders"], schema, tuple(table.get("layout", ())), table["format"])
 
     def _new_folder(self, parent: str) -> str:
         return f"{parent}/write={self.version + 1}-{uuid.uuid4().hex[:12]}"
 
-    def _written(self, folder: str, schema: StructType) -> Written:
-        return Written(folder, self.spark.read.schema(schema).parquet(f"{self.path}/{folder}"))
-
-    def _list(self, name: str, file_format: str, schema: StructType, folder: str) -> None:
-        self.declare(name, schema, file_format)
-        self._tables[name]["folders"].append(folder)
+    def _subfolders(self, folder: str) -> list[str]:
+        return [f"{folder}/{name}" for name in self._files.matching(f"{self.path}/{folder}", "*=*")]
 
+    def _write_parts(self, rows: DataFrame, part: Column, layout: Layout) -> Written:
+        folder, parted = self._new_folder("data"), rows.withColumn(PART, part)
+        if layout:
+            parted = parted.hint("rebalance", PART).sortWithinPartitions(PART, *layout)
+        parted.write.partitionBy(PART).parquet(f"{self.path}/{folder}")
+        return Written(self, self._subfolders(folder), rows.schema, layout)
 
-def _write_of(folder: str) -> str:
-    """The ``<version>-<random>`` name of the write that made a folder."""
-    return folder.split("/")[1].removeprefix("write=")
+    def _append_like(self, name: str, rows: DataFrame) -> None:
+        table = self._tables[name]
+        if table.format == "csv":
+            self.append_csv(name, rows, *table.layout)
+        else:
+            self.append(name, self.write(rows, table.layout))
 
 
 def stores_in(spark: SparkSession, warehouse_dir: str) -> dict[str, Store]:
@@ -207,5 +291,15 @@ def stores_in(spark: SparkSession, warehouse_dir: str) -> dict[str, Store]:
     return {name: Store(spark, f"{warehouse_dir}/{name}") for name in names}
 
 
+def _to_json(table: Written) -> dict:
+    schema = table.schema.jsonValue()
+    return {"format": table.format, "schema": schema, "layout": table.layout, "folders": table.folders}
+
+
+def _write_of(folder: str) -> str:
+    """The ``<parent>/write=<version>-<random>`` folder of the write that made a folder."""
+    return "/".join(folder.split("/")[:2])
+
+
 def _version_file(version: int) -> str:
     return f"_versions/{version:010d}.json"

@@ -8,10 +8,15 @@ from pyspark.sql import functions as F
 
 from rollcall.operators.columns import drop_nulls
 from rollcall.operators.lookups import lookup
-from rollcall.schemas import REPORT_COLUMNS, SCHEMAS
+from rollcall.schemas import LINEAGE, REPORT_COLUMNS, SCHEMAS, extended, schema_of
+from rollcall.sinks.files import Files
 from rollcall.sinks.store import Store
 from rollcall.sources.drop_folder import ANY_AGE
 
+# The table in which intake lists every file that it has seen.
+LEDGER = "files"
+LEDGER_SCHEMA = extended(LINEAGE, schema_of("report_type string, path string, refusal string, has_rows boolean"))
+
 
 class Exports:
     """A folder of raw tables: those that intake has committed there, or else ``<name>.parquet``."""
@@ -34,10 +39,23 @@ class Exports:
             rows = self._store.read(name)
         else:
             rows = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
-        if self._as_of and "run_date" in SCHEMAS[name].names:
+        return self._visible(rows)
+
+    def _visible(self, rows: DataFrame) -> DataFrame:
+        if self._as_of and "run_date" in rows.columns:
             return rows.where(F.col("run_date") <= F.lit(self._as_of))
         return rows
 
+    def has(self, name: str) -> bool:
+        """Whether the folder has a raw table of this name."""
+        return self._store.has(name) or Files(self.spark, self.folder).exists(self._path(name))
+
+    def files(self, *report_types: str) -> DataFrame | None:
+        """The lineage of the files that gave these reports any row, if intake has listed them."""
+        if not self._store.has(LEDGER):
+            return None
+        return self._visible(self._store.read(LEDGER)).where("has_rows").where(F.col("report_type").isin(*report_types))
+
     def as_written(self, name: str) -> DataFrame:
         """A raw table with the columns that its files really have."""
         return self._store.read(name) if self._store.has(name) else self.spark.read.parquet(self._path(name))

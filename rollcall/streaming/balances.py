@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from rollcall.loads.balances import amounts_due, statement_lines
+from rollcall.operators.batches import range_of
 from rollcall.operators.lookups import keep_keys
 from rollcall.operators.ranking import last_row
 from rollcall.schemas import schema_of
@@ -22,9 +23,9 @@ def merge_statement_lines(store: Store, lines: DataFrame) -> None:
     next delivery as one more line, so a statement may be cut anywhere.
     """
     statements = statement_lines(lines)
-    last_ids = last_row(statements.dropna(subset=["id_text"]), ["file_id"], ["line_no"], ["id_text"])
-    if store.has(LAST_IDS):
-        carried = keep_keys(store.read(LAST_IDS), lines, ["file_id"])
+    last_ids = last_row(statements.dropna(subset=["id_text"]), ["file_id", "run_date"], ["line_no"], ["id_text"])
+    if store.has(LAST_IDS) and (run_dates := range_of(lines, "run_date")) is not None:
+        carried = keep_keys(store.read(LAST_IDS).where(run_dates), lines, ["file_id"])
         statements = statements.unionByName(carried, allowMissingColumns=True)
 
     concurrently(

@@ -9,6 +9,7 @@ from rollcall.functions.text import is_word
 from rollcall.operators.columns import evaluated_once
 from rollcall.operators.fields import copy_text
 from rollcall.operators.lookups import keep_keys, lookup
+from rollcall.sinks.partitions import BY_SCHOOL_AND_MONTH
 from rollcall.sinks.store import ROWS, Store
 from rollcall.streaming.deliveries import LiveTable, add_and_summarize
 
@@ -25,7 +26,7 @@ def merge_event_counts(store: Store, rows: DataFrame) -> None:
     Events have no id, so equal ones are one. Only the days that gain an event are counted anew.
     """
     events = copy_text(_identified(rows, "event_date"), {name: name for name in EVENT_TEXT}).select(*EVENT).distinct()
-    unseen = lookup(events, store.read(EVENTS), EVENT, "anti") if store.has(EVENTS) else events
+    unseen = lookup(events, store.read(EVENTS, near=events), EVENT, "anti") if store.has(EVENTS) else events
     add_and_summarize(store, EVENTS, unseen, DAY_AND_GROUP, _daily_counts)
 
 
@@ -45,7 +46,7 @@ def merge_referrals(store: Store, rows: DataFrame) -> None:
         (~resolved).alias("is_open"),
     )
     if store.has(ROWS):
-        sightings = sightings.unionByName(keep_keys(store.read(), sightings, REFERRAL))
+        sightings = sightings.unionByName(keep_keys(store.read(near=sightings), sightings, REFERRAL))
     last_resolved = F.max(F.when(~F.col("is_open"), F.col("last_seen")))
     referrals = sightings.groupBy(*REFERRAL).agg(
         F.min("first_seen").alias("first_seen"),
@@ -53,7 +54,7 @@ def merge_referrals(store: Store, rows: DataFrame) -> None:
         F.min("resolved_seen").alias("resolved_seen"),
         (~last_resolved.eqNullSafe(F.max("last_seen"))).alias("is_open"),
     )
-    store.upsert(ROWS, referrals, REFERRAL)
+    store.upsert(ROWS, referrals, REFERRAL, BY_SCHOOL_AND_MONTH)
 
 
 def _identified(rows: DataFrame, date_column: str) -> DataFrame:

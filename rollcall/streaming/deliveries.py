@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from rollcall.operators.batches import range_of
 from rollcall.operators.lookups import keep_keys
+from rollcall.sinks.partitions import BY_SCHOOL_AND_MONTH
 from rollcall.sinks.store import ROWS, Store
 from rollcall.workspace import Workspace
 
@@ -35,14 +35,12 @@ def add_and_summarize(
 ) -> None:
     """Append dated rows to a table of details, and redo the main table's summary of the keys that they touch.
 
-    The key must include ``date``; stored rows outside the dates of the new ones are not read.
+    The key must include ``school_id`` and ``date``; only stored rows near the new ones are read.
     """
-    added = store.write(rows)
+    added = store.write(rows, BY_SCHOOL_AND_MONTH)
     store.append(table, added)
-    if (dates := range_of(added.rows)) is None:
-        store.declare(ROWS, summarize(added.rows).schema)
-    else:
-        store.upsert(ROWS, summarize(keep_keys(store.read(table).where(dates), added.rows, key)), key, dates)
+    touched = keep_keys(store.read(table, near=added.rows), added.rows, key) if store.has(ROWS) else added.rows
+    store.upsert(ROWS, summarize(touched), key, BY_SCHOOL_AND_MONTH)
 
 
 def follow(stream: DataFrame, store_path: str, merge: Merge, every: str | None = None) -> StreamingQuery:

@@ -9,13 +9,14 @@ from tests.samples import SampleExports, roughen
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """Blocks are tiny and the time zone is not UTC, so that no test can depend on either. Tasks get a second try."""
     conf = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Chicago",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         LINES_PER_BLOCK: "7",
     }
     session = build_session("local[*,2]", conf)
@@ -26,6 +27,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A school year of raw tables for about ten schools."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.01.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -81,12 +81,12 @@ def roughen(source: str, target: Path, seed: int = 1) -> str:
     for name in SCHEMAS:
         table = pq.read_table(Path(source) / f"{name}.parquet")
         rows = table.to_pylist()
-        if name == "report_lines":
+        if name in ("report_lines", "export_lines"):
             for row in chance.sample(rows, len(rows) // 12):
                 row["line_text"] = _damaged(row["line_text"], chance)
         elif name == "drop_files":
             rows = chance.sample(rows, len(rows) * 9 // 10)
-        else:
+        elif name != "export_files":
             text_columns = [field.name for field in table.schema if field.type in (pa.string(), pa.large_string())]
             for row in chance.sample(rows, len(rows) // 8):
                 row[chance.choice(text_columns)] = chance.choice(ODD_VALUES)

@@ -17,6 +17,7 @@ from rollcall.loads.current_roster import current_roster
 from rollcall.loads.marks import ATTENDANCE_DETAIL
 from rollcall.loads.students import ALL_STUDENTS, ROSTER
 from rollcall.plans.archives import restore
+from rollcall.schemas import schema_of
 from rollcall.sinks.modes import ARCHIVE
 from rollcall.sinks.quarantine import QUARANTINE
 from tests.compare import assert_same_rows
@@ -129,6 +130,17 @@ def test_a_recreated_table_gets_its_declared_schema_back_unless_the_load_fails(s
     assert work.store(ALL_STUDENTS.name).read(ARCHIVE).count() == 1
 
 
+def test_a_new_schema_leaves_the_old_archive_listed(work, exports):
+    exports.drop("all_students", "2025-09-01", ["Header", placed({0: "Ann", 1: "7", 12: "2027"})])
+    replace(ALL_STUDENTS, schema=schema_of("name string")).run(work)
+    exports.drop("all_students", "2025-10-01", ["Header", placed({0: "Bo", 1: "8", 12: "2027"})])
+
+    store = ALL_STUDENTS.update(work)
+    assert_same_rows(store.read("archive_until_version_1").select("name", "run_date"), [("Ann", date(2025, 9, 1))])
+    assert_same_rows(store.read(ARCHIVE).select("id"), [(8,)])
+    assert not [folder for folder in store.unlisted_folders() if "/archive/" in folder]
+
+
 def test_the_current_roster_takes_snapshots_in_any_order(work, exports):
     exports.drop("roster_rows", "2025-10-01", [{"student_id": "1", "homeroom": "H2"}, {"student_id": "2"}])
     exports.drop("roster_rows", "2025-10-01", [{"student_id": "1"}], school_id=2)

@@ -46,9 +46,9 @@ def test_the_second_of_two_writers_is_refused(spark, tmp_path):
 
 def test_the_latest_of_many_versions_is_found(spark, tmp_path):
     store = Store(spark, str(tmp_path))
-    for _ in range(12):
+    for version in range(18):
+        assert Store(spark, str(tmp_path)).version == version
         store.commit()
-    assert Store(spark, str(tmp_path)).version == 12
 
 
 def test_rows_of_another_schema_cannot_be_appended(spark, tmp_path):
