@@ -1,12 +1,19 @@
 """Turning one row per code into one column per code and measure, without adding anything up."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.operators.fields import reject
 from rollcall.operators.lookups import lookup
+from rollcall.session import materialize
+
+_BYTES_PER_FILE = 256 << 20
+
+# What a line takes besides its commas, roughly.
+_BYTES_PER_LINE = 32
 
 
 def reject_repeated(rows: DataFrame, key: Sequence[str], reason: str) -> DataFrame:
@@ -15,15 +22,6 @@ def reject_repeated(rows: DataFrame, key: Sequence[str], reason: str) -> DataFra
     return reject(lookup(rows, repeated, key), F.col("_copies").isNotNull(), reason).drop("_copies")
 
 
-def pivot_codes(rows: DataFrame, code: str) -> list[str]:
-    """The distinct codes in order. Like ``pivot``, fails beyond ``spark.sql.pivotMaxValues``."""
-    most = int(rows.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    found = rows.select(code).dropna().distinct().take(most + 1)
-    if len(found) > most:
-        raise ValueError(f"{code} has more than {most} distinct values; see spark.sql.pivotMaxValues.")
-    return sorted(row[0] for row in found)
-
-
 def pivot_measures(
     rows: DataFrame, index: Sequence[str], code: str, codes: Sequence[str], measures: Sequence[str]
 ) -> DataFrame:
@@ -36,4 +34,53 @@ def pivot_measures(
         for measure in measures
         for value in codes
     ]
-    return rows.groupBy(*index).agg(*cells) if cells else rows.select(*index).distinct()
+    return rows.groupBy(*index).agg(*cells)
+
+
+def pivot_as_csv(rows: DataFrame, index: Sequence[str], code: str, measures: Sequence[str]) -> DataFrame:
+    """Like :func:`pivot_measures` for all codes in the data, however many, as the lines of CSV files.
+
+    A line is put together from the cells that it has and the runs of commas between them, so neither
+    the plan nor the work per cell grows with the number of codes.
+
+    Returns:
+        ``path``, ``position`` and ``content``, as ``sinks.named_files`` takes them. Each file has the header.
+    """
+    cell_count, code_count = rows.agg(F.count("*"), F.count_distinct(code)).first()
+    width = code_count * len(measures)
+    files = max(1, math.ceil(cell_count * (width + _BYTES_PER_LINE) / _BYTES_PER_FILE))
+
+    # The header is one line, so the codes fit into one row.
+    codes = materialize(rows.select(code).distinct().agg(F.sort_array(F.collect_list(code)).alias("codes")))
+
+    def headings(measure: str) -> Column:
+        return F.transform("codes", lambda value: _csv_cell(F.concat(value, F.lit(f"-{measure}"))))
+
+    header = F.concat_ws(",", *[_csv_cell(F.lit(name)) for name in index], *map(headings, measures))
+    headers = codes.select(F.explode(F.sequence(F.lit(0), F.lit(files - 1))), F.lit(0), header)
+
+    placed = lookup(rows, codes.select(F.posexplode("codes").alias("_rank", code)), [code], "inner")
+    cells = [
+        F.struct((F.col("_rank") + number * code_count + 1).alias("column"), _csv_cell(F.col(measure)).alias("text"))
+        for number, measure in enumerate(measures)
+    ]
+    filled = placed.groupBy(*index).agg(F.sort_array(F.flatten(F.collect_list(F.array(*cells)))).alias("_cells"))
+
+    def after_gap(cell: Column, number: Column) -> Column:
+        gap = cell.column - F.zeroifnull(F.get("_cells", number - 1).column)
+        return F.concat(F.repeat(F.lit(","), gap), cell.text)
+
+    line = F.concat(
+        F.concat_ws(",", *[_csv_cell(F.col(name)) for name in index]),
+        F.array_join(F.transform("_cells", after_gap), ""),
+        F.repeat(F.lit(","), width - F.element_at("_cells", -1).column),
+    )
+    lines = filled.select(F.pmod(F.xxhash64(*index), F.lit(files)), F.lit(1), line).union(headers)
+    path, content = F.format_string("part-%05d.csv", "file"), F.concat("line", F.lit("\n"))
+    return lines.toDF("file", "position", "line").select(path.alias("path"), "position", content.alias("content"))
+
+
+def _csv_cell(value: Column) -> Column:
+    text = F.coalesce(value.cast("string"), F.lit(""))
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.rlike('[",\r\n]'), quoted).otherwise(text)
