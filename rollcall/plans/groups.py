@@ -8,14 +8,14 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.loads.academics import GRADES
+from rollcall.loads.academics import GRADES, SCHEDULES, TRANSCRIPTS
 from rollcall.loads.base import FILES, Load
 from rollcall.loads.behavior import BEHAVIOR_EVENTS, BEHAVIOR_REFERRALS
 from rollcall.loads.catalog import LOADS
 from rollcall.loads.day_counts import TOTAL_ATTENDANCE, WEEKLY_ATTENDANCE
 from rollcall.loads.marks import ATTENDANCE_DETAIL, HALF_DAY
 from rollcall.loads.scorecards import DATA_QUALITY
-from rollcall.loads.students import ROSTER
+from rollcall.loads.students import MEDICAL_COMPLIANCE, ROSTER, STUDENT_EMAILS
 from rollcall.loads.swipes import HALL_SWEEPS, TARDY_SWIPES
 from rollcall.operators.columns import stack
 from rollcall.operators.lookups import drop_keys
@@ -26,14 +26,16 @@ from rollcall.sinks.store import Store
 from rollcall.workspace import Workspace
 
 _ATTENDANCE = (ATTENDANCE_DETAIL, HALF_DAY, TOTAL_ATTENDANCE, WEEKLY_ATTENDANCE, HALL_SWEEPS, TARDY_SWIPES)
+_SNAPSHOTS = (SCHEDULES, TRANSCRIPTS, BEHAVIOR_EVENTS, BEHAVIOR_REFERRALS, MEDICAL_COMPLIANCE)
 GROUPS = {
     "weekly_report": (ROSTER, *_ATTENDANCE, DATA_QUALITY, BEHAVIOR_EVENTS, BEHAVIOR_REFERRALS, GRADES),
     "newsletter": _ATTENDANCE,
     "daily_attendance": (ATTENDANCE_DETAIL, HALF_DAY),
+    "drop_folder": (ROSTER, ATTENDANCE_DETAIL, HALF_DAY, *_SNAPSHOTS, HALL_SWEEPS, STUDENT_EMAILS),
     "all_tables": LOADS,
 }
 
-# Reports that not every district has. Their step is skipped for as long as none was dropped.
+# Reports that not every district has. Their step is skipped for as long as report_lines has none.
 OPTIONAL = (HALL_SWEEPS,)
 
 LOADED, SKIPPED, FAILED = "loaded", "skipped", "failed"
@@ -99,7 +101,7 @@ class GroupRun:
         try:
             if load in OPTIONAL and self._work.exports.report(*load.reports).isEmpty():
                 return SKIPPED
-            load.run(self._work)
+            load.update(self._work)
         except Exception as error:
             log.exception("%s failed and left its table as it was; the other steps go on", job_name(load))
             self.errors[load.name] = f"{type(error).__name__}: {error}".splitlines()[0]
@@ -127,7 +129,7 @@ class GroupRun:
 
 def job_name(load: Load) -> str:
     """The name under which a load appears in run logs."""
-    return f"{load.name}_load"
+    return "student_email_match" if load is STUDENT_EMAILS else f"{load.name}_load"
 
 
 def run_group(work: Workspace, name: str, parallel_steps: int = 4) -> GroupRun:

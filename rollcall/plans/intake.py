@@ -6,20 +6,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.loads.catalog import LOADS
 from rollcall.operators.columns import conform, stack
-from rollcall.operators.fields import REJECTION
 from rollcall.operators.lookups import lookup
-from rollcall.schemas import BATCH, NESTED_EXPORT, QUARANTINE_SCHEMA, REPORT_COLUMNS, SCHEMAS, TYPED_TOTALS, schema_of
-from rollcall.session import concurrently, materialize, no_rows
+from rollcall.schemas import BATCH, NESTED_EXPORT, REPORT_COLUMNS, SCHEMAS, TYPED_TOTALS, schema_of
+from rollcall.session import concurrently, materialize
 from rollcall.sinks.quarantine import QUARANTINE
 from rollcall.sinks.store import Store
-from rollcall.sources.drop_folder import number_lines, stream_lines, without_carriage_returns
+from rollcall.sources.drop_folder import MISPLACED, as_text, is_placed, list_files, misplaced, new_files, read_lines
+from rollcall.sources.exports import LEDGER, LEDGER_SCHEMA
 from rollcall.sources.row_reports import RowReports
-from rollcall.streaming.deliveries import follow
 
 CLERK_TOTALS = schema_of("school_id bigint, run_date date, error_count bigint, percent_error double, grade string")
-REQUIRED_COLUMNS = {load.reports[0]: load.columns for load in LOADS if load.columns}
 
 
 @dataclass(frozen=True, eq=False)
@@ -27,56 +24,68 @@ class Intake:
     """One pass over a drop folder, with what the clerks have typed for it.
 
     Attributes:
-        week: The week label, such as ``W07``, for the files of this pass.
+        week: The week label, such as ``W07``, for the files of this pass; or a ``week_label`` per ``path``.
         clerk_totals: The totals of the data-quality scorecards, with the schema ``CLERK_TOTALS``.
     """
 
     drop_dir: str
-    week: str | None = None
+    week: str | DataFrame | None = None
     clerk_totals: DataFrame | None = None
 
     def run(self, spark: SparkSession, exports_dir: str) -> Store:
         """Add each file not taken in before to the raw tables, all in one commit, and return their store.
 
-        Misplaced files, files whose header lacks a needed column and unclosed records are listed in
-        the store's ``quarantine`` and reach no load.
+        The store's table ``files`` lists every file, with a ``refusal`` if it is misplaced, is empty or has
+        an unusable header. Its ``quarantine`` has the text of what reaches no load.
         """
-        follow(stream_lines(spark, self.drop_dir), exports_dir, self._merge).awaitTermination()
         store = Store(spark, exports_dir)
-        if not store.version:
-            _declare_raw_tables(store)
+        # A report that nobody has dropped yet is an empty table, not a missing one.
+        for name in ("drop_files", "report_lines", *REPORT_COLUMNS):
+            store.declare(name, SCHEMAS[name])
+        store.declare(LEDGER, LEDGER_SCHEMA)
+
+        files = new_files(list_files(spark, self.drop_dir), store, LEDGER)
+        if files is not None:
+            self._take_in(store, files.replace("exports", NESTED_EXPORT, "report_type"))
+        if files is not None or not store.version:
             store.commit()
         return store
 
-    def _merge(self, store: Store, scanned: DataFrame) -> None:
-        found = number_lines(scanned, self.drop_dir).replace("exports", NESTED_EXPORT, "report_type")
-        placed = F.col("school_id").isNotNull() & F.col("run_date").isNotNull() & F.col("file_path").contains("/")
-        misplaced = found.where(~placed & (F.col("line_no") == 1)).withColumns(
-            {REJECTION: F.lit("the file is not under <school>/<run date>/<report>"), "source_text": F.col("path")}
-        )
-        lines, has_rows = found.where(placed), F.col("report_type").isin(*REPORT_COLUMNS)
-        files = store.write(self._listing(lines))
-        reports = [report for (report,) in files.rows.where(has_rows).select("report_type").distinct().collect()]
-        row_reports = RowReports(materialize(lines.where(has_rows), partition_by=["report_type"]))
-
-        problems = [row_reports.problems(report, REQUIRED_COLUMNS[report]) for report in reports]
-        additions = {
-            "drop_files": files,
-            "report_lines": conform(without_carriage_returns(lines.where(~has_rows)), SCHEMAS["report_lines"]),
-            **{report: row_reports.rows(report, REQUIRED_COLUMNS[report]) for report in reports},
-            QUARANTINE: stack([conform(misplaced, QUARANTINE_SCHEMA), *problems]),
-        }
-        concurrently(store.spark, *[partial(store.append, name, rows) for name, rows in additions.items()])
-        _declare_raw_tables(store)
+    def _take_in(self, store: Store, files: DataFrame) -> None:
+        placed, has_rows = files.where(is_placed()), F.col("report_type").isin(*REPORT_COLUMNS)
+        text_lines = conform(as_text(read_lines(placed.where(~has_rows), self.drop_dir)), SCHEMAS["report_lines"])
+        writes = {"report_lines": partial(store.write, text_lines, ("report_type", "run_date"))}
+        problems = misplaced(files)
+        refusal = F.when(~is_placed(), MISPLACED).when(F.col("file_size") == 0, "the file is empty")
 
-    def _listing(self, lines: DataFrame) -> DataFrame:
-        typed = no_rows(lines.sparkSession, CLERK_TOTALS) if self.clerk_totals is None else self.clerk_totals
-        totals = typed.groupBy(*BATCH).agg(F.max(F.struct(*TYPED_TOTALS.names)).alias("typed_totals"))
-        files = lines.where(F.col("line_no") == 1).withColumn("week_label", F.lit(self.week))
-        return conform(lookup(files, totals, BATCH, also=F.col("report_type") == "data_quality"), SCHEMAS["drop_files"])
+        if reports := [report for (report,) in placed.where(has_rows).select("report_type").distinct().collect()]:
+            lines = materialize(read_lines(placed.where(has_rows), self.drop_dir), partition_by=["report_type"])
+            records = RowReports(placed, lines, reports)
+            writes |= {report: partial(store.write, records.rows(report), ("run_date",)) for report in reports}
+            problems = problems.union(records.problems())
+            files = lookup(files, records.files.select("file_id", "refusal"), ["file_id"])
+            refusal = F.coalesce(refusal, "refusal")
 
+        *written, _, _ = concurrently(
+            store.spark,
+            *writes.values(),
+            partial(store.append, QUARANTINE, problems),
+            partial(store.append, "drop_files", self._with_typed_values(placed)),
+        )
+        for name, rows in zip(writes, written, strict=True):
+            store.append(name, rows)
+        filled = stack(part.rows.select("file_id", F.lit(True).alias("has_rows")) for part in written).distinct()
+        entries = lookup(files, filled, ["file_id"]).withColumn("refusal", refusal).fillna({"has_rows": False})
+        store.append(LEDGER, conform(entries, LEDGER_SCHEMA))
 
-def _declare_raw_tables(store: Store) -> None:
-    """A report that nobody has dropped yet is an empty table, not a missing one."""
-    for name in ("drop_files", "report_lines", *REPORT_COLUMNS):
-        store.declare(name, SCHEMAS[name])
+    def _with_typed_values(self, files: DataFrame) -> DataFrame:
+        if isinstance(self.week, DataFrame):
+            files = lookup(files, self.week.groupBy("path").agg(F.max("week_label").alias("week_label")), ["path"])
+        else:
+            files = files.withColumn("week_label", F.lit(self.week))
+        if self.clerk_totals is None:
+            files = files.withColumn("typed_totals", F.lit(None))
+        else:
+            totals = self.clerk_totals.groupBy(*BATCH).agg(F.max(F.struct(*TYPED_TOTALS.names)).alias("typed_totals"))
+            files = lookup(files, totals, BATCH, also=F.col("report_type") == "data_quality")
+        return conform(files, SCHEMAS["drop_files"])

@@ -1,82 +1,102 @@
-"""Landing the files that an outside service leaves in a drop folder, unchanged, in a raw zone.
+"""Landing the files that an outside service leaves in a drop folder in a raw zone, and handing them out again.
 
-The raw zone is a table with one row per line, so that a long file is copied by many tasks. A file
-is its byte-order mark, if it has one, and its lines joined by line feeds, with a last line feed if
-it ends in one.
+The raw zone has a table with one row per file and one with one row per line, so that a long file is
+copied by many tasks. A file is its lines joined by line feeds, with a last one if it ends in one.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.school import entry_id
-from rollcall.operators.columns import conform
-from rollcall.schemas import NESTED_EXPORT, schema_of
+from rollcall.operators.columns import conform, stack
+from rollcall.operators.lookups import drop_keys, lookup
+from rollcall.schemas import BATCH, NESTED_EXPORT, schema_of
+from rollcall.session import materialize
+from rollcall.sinks.files import Files
+from rollcall.sinks.named_files import write_named_files
+from rollcall.sinks.quarantine import QUARANTINE
 from rollcall.sinks.store import Store
-from rollcall.sources.drop_folder import number_lines, stream_lines
-from rollcall.streaming.deliveries import follow
+from rollcall.sources.any_files import walk, with_sha256
+from rollcall.sources.drop_folder import is_placed, list_files, misplaced, new_files, read_lines
 
 RAW_ZONE = "nested_exports"
-LANDED_LINES = "lines"
-LANDED_FILES = "files"
-SOURCE_FILE = ["school_id", "run_date", "file_path"]
-LANDED_FILES_SCHEMA = schema_of(
-    "school_id bigint, run_date date, file_path string, line_count bigint, byte_count bigint, "
-    "has_byte_order_mark boolean, ends_in_line_feed boolean"
-)
+SEEN, LANDED_FILES, LANDED_LINES = "seen", "files", "lines"
+SOURCE_FILE = [*BATCH, "file_path"]
 
-# The files to land lie exactly one folder below "exports", and neither they nor it is hidden.
-LANDED_PATH = r"\Aexports/(?![._])([^/]+)/(?![._])([^/]+\.csv)\z"
+_SOURCE_COLUMNS = "school_id bigint, run_date date, file_path string"
+LANDED_FILES_SCHEMA = schema_of(f"{_SOURCE_COLUMNS}, line_count bigint, byte_count bigint, ends_in_line_feed boolean")
+LANDED_LINES_SCHEMA = schema_of(f"{_SOURCE_COLUMNS}, line_no bigint, line_text string")
 
-_BYTE_ORDER_MARK_SIZE = 3
+# The files to land lie exactly one folder below "exports".
+LANDED_PATH = r"\Aexports/([^/]+)/([^/]*\.csv)\z"
 
 
 def land_nested_exports(spark: SparkSession, drop_dir: str, warehouse_dir: str) -> Store:
-    """Copy each of the service's CSV files to the warehouse's raw zone once, and return the zone's store."""
+    """Copy each of the service's CSV files to the warehouse's raw zone once, and return the zone's store.
 
-    def merge(store: Store, scanned: DataFrame) -> None:
-        _land(store, number_lines(scanned, drop_dir).dropna(subset=SOURCE_FILE).where(_is_wanted()))
-
-    raw_zone = f"{warehouse_dir}/{RAW_ZONE}"
-    follow(stream_lines(spark, drop_dir).where(F.col("uri").contains("/exports/")), raw_zone, merge).awaitTermination()
-    store = Store(spark, raw_zone)
+    Empty files and names that start with ``.`` or ``_`` are landed like any other. A file whose school or
+    run date cannot be read from its folders goes to the quarantine.
+    """
+    store = Store(spark, f"{warehouse_dir}/{RAW_ZONE}")
     store.declare(LANDED_FILES, LANDED_FILES_SCHEMA)
+    store.declare(LANDED_LINES, LANDED_LINES_SCHEMA)
+    is_stray = ~is_placed() & F.col("path").rlike(r"(\A|/)exports/")
+    files = new_files(list_files(spark, drop_dir).where(is_stray | F.col("file_path").rlike(LANDED_PATH)), store, SEEN)
+    if files is None:
+        return store
+
+    placed = files.where(is_placed())
+    lines = store.write(conform(read_lines(placed, drop_dir), LANDED_LINES_SCHEMA))
+    sizes = lines.rows.groupBy(*SOURCE_FILE).agg(
+        F.count("*").alias("line_count"), F.sum(F.octet_length("line_text") + 1).alias("with_line_feeds")
+    )
+    measured = lookup(placed, sizes, SOURCE_FILE).fillna(0, subset=["line_count", "with_line_feeds"])
+    is_ended = F.col("with_line_feeds") == F.col("file_size")
+    counts = {"ends_in_line_feed": is_ended, "byte_count": F.col("with_line_feeds") - (~is_ended).cast("int")}
+
+    store.append(LANDED_LINES, lines)
+    store.append(LANDED_FILES, conform(measured.withColumns(counts), LANDED_FILES_SCHEMA))
+    store.append(QUARANTINE, misplaced(files))
+    store.append(SEEN, files.select("path"))
+    store.commit()
     return store
 
 
-def _land(store: Store, lines: DataFrame) -> None:
-    landed = store.write(lines.select(*SOURCE_FILE, "file_size", "line_no", "line_text"))
-    # Reading lines drops the byte-order mark and hides a missing last line feed; the size tells both.
-    terminated_bytes = F.sum(F.octet_length("line_text") + 1)
-    surplus = F.col("file_size") - terminated_bytes
-    has_mark, ends_in_line_feed = surplus > 0, surplus.isin(0, _BYTE_ORDER_MARK_SIZE)
-    byte_count = terminated_bytes + has_mark.cast("int") * _BYTE_ORDER_MARK_SIZE - (~ends_in_line_feed).cast("int")
-    files = landed.rows.groupBy(*SOURCE_FILE, "file_size").agg(
-        F.count("*").alias("line_count"),
-        byte_count.alias("byte_count"),
-        has_mark.alias("has_byte_order_mark"),
-        ends_in_line_feed.alias("ends_in_line_feed"),
-    )
-    store.append(LANDED_LINES, landed)
-    store.append(LANDED_FILES, conform(files, LANDED_FILES_SCHEMA))
-
+def landed_files(store: Store, drop_files: DataFrame | None = None) -> DataFrame:
+    """One row per file in the raw zone, with its stamped name and the ``file_id`` that ``drop_files`` gives it."""
+    files = _named(store, drop_files)
+    return files.select("school_id", "file_id", "file_path", "folder", "landed_name", "line_count", "byte_count")
 
-def landed_files(store: Store, drop_files: DataFrame) -> DataFrame:
-    """One row per landed file, with the ``file_id`` that lists it and a name stamped with its run date.
 
-    Spark reads no row from an empty file, so those are known from the list alone.
-    """
-    listed = drop_files.where((F.col("report_type") == NESTED_EXPORT) & _is_wanted()).select(*SOURCE_FILE, "file_id")
-    folder, name = (F.regexp_extract("file_path", LANDED_PATH, group) for group in (1, 2))
-    return listed.join(store.read(LANDED_FILES), SOURCE_FILE, "full").select(
-        "school_id",
-        "file_id",
-        "file_path",
-        folder.alias("folder"),
-        F.concat_ws("_", entry_id(), name).alias("landed_name"),
-        F.zeroifnull("line_count").alias("line_count"),
-        F.zeroifnull("byte_count").alias("byte_count"),
-    )
+def export_landed_files(store: Store, folder: str, drop_files: DataFrame | None = None) -> DataFrame:
+    """Write each landed file, byte for byte, to ``<folder>/<school id>/<source folder>/<YYYYMMDD>_<name>``.
 
+    Files that an earlier run has written stay as they are.
 
-def _is_wanted() -> Column:
-    return F.col("file_path").rlike(LANDED_PATH)
+    Returns:
+        A manifest, whose ``byte_count`` and ``sha256`` are taken from the written files.
+    """
+    Files(store.spark, folder).make_folder(folder)
+    files = _named(store, drop_files).withColumn("path", F.concat_ws("/", "school_id", "folder", "landed_name"))
+    missing = materialize(drop_keys(files, walk(store.spark, folder), ["path"]))
+
+    lines = lookup(store.read(LANDED_LINES), missing, SOURCE_FILE, "inner")
+    ending = F.when((F.col("line_no") < F.col("line_count")) | F.col("ends_in_line_feed"), "\n").otherwise("")
+    pieces = lines.select("path", F.col("line_no").alias("position"), F.concat("line_text", ending).alias("content"))
+    write_named_files(stack([pieces, missing.where("line_count = 0").select("path")]), folder)
+
+    written = lookup(files, materialize(with_sha256(files, folder)), ["path"], "inner")
+    byte_count = F.col("file_size").alias("byte_count")
+    return written.select("school_id", "file_id", "folder", "landed_name", byte_count, "sha256")
+
+
+def _named(store: Store, drop_files: DataFrame | None) -> DataFrame:
+    def group(number: int) -> Column:
+        return F.regexp_extract("file_path", LANDED_PATH, number)
+
+    names = {"folder": group(1), "landed_name": F.concat_ws("_", entry_id(), group(2))}
+    files = store.read(LANDED_FILES).withColumns(names)
+    if drop_files is None:
+        return files.withColumn("file_id", F.lit(None).cast("bigint"))
+    listed = drop_files.where(F.col("report_type") == NESTED_EXPORT)
+    return lookup(files, listed.select(*SOURCE_FILE, "file_id"), SOURCE_FILE)

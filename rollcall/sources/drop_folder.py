@@ -1,7 +1,11 @@
 """Reading the CSV files of a drop folder as numbered lines. The files are never changed.
 
-Schools drop into ``<folder>/<school id>/<run date>/<report type>/``. Spark skips files and folders
-whose names start with ``.`` or ``_``, so an upload can use such a name until it is complete.
+Schools drop into ``<folder>/<school id>/<run date>/<report type>/``. Only names that end in ``.csv``
+count, so an upload should have another ending until it is complete.
+
+A file's lineage is its ``path`` below the folder and what that tells: ``school_id``, ``run_date``, the
+``file_path`` below those, ``report_type``, and a ``file_id`` hashed from it. School and run date are
+null for a file outside that layout.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -9,60 +13,93 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.dates import to_iso_date
 from rollcall.functions.numbers import to_integer
-from rollcall.operators.columns import with_cells
-from rollcall.operators.lookups import lookup
+from rollcall.operators.columns import conform, with_cells
+from rollcall.operators.fields import REJECTION
+from rollcall.operators.lookups import drop_keys, lookup
+from rollcall.schemas import QUARANTINE_SCHEMA
 from rollcall.session import materialize
 from rollcall.sinks.files import Files
+from rollcall.sinks.store import Store
+from rollcall.sources.any_files import scan_splits, walk
 
 # By default a file stream silently skips files a week older than the newest that it has seen.
 ANY_AGE = "36500d"
 
-_SCAN_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv", "lineSep": "\n"}
+MISPLACED = "the file is not under <school>/<run date>/<report>"
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The lineage, ``file_size`` and ``arrived_at`` of all ``.csv`` files at any depth, hidden and empty ones too."""
+    return walk(spark, folder).where(F.col("path").endswith(".csv")).withColumns(_lineage(F.col("path")))
+
 
+def new_files(files: DataFrame, store: Store, ledger: str) -> DataFrame | None:
+    """The listed files that a table of a store lacks, fixed as they are now; None if there are none."""
+    found = materialize(drop_keys(files, store.read(ledger), ["path"]) if store.has(ledger) else files)
+    return None if found.isEmpty() else found
 
-def scan_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The unnumbered lines of all ``.csv`` files at any depth. A filter on ``uri`` skips whole files."""
-    return _located(spark.read.options(**_SCAN_OPTIONS).text(folder))
+
+def read_lines(files: DataFrame, folder: str) -> DataFrame:
+    """The lines of some listed files, with their ``line_no`` from 1 and all columns of their file."""
+    return _numbered(materialize(scan_splits(files, folder)), files, "file_id")
 
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Like :func:`scan_lines`, as a stream that delivers each file once and whole, however old it is."""
-    return _located(spark.readStream.options(**_SCAN_OPTIONS, maxFileAge=ANY_AGE).text(folder))
+    """A stream that delivers each ``.csv`` file once and whole, however old, unless it :func:`escapes_streams`."""
+    options = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv", "lineSep": "\n", "maxFileAge": ANY_AGE}
+    text = spark.readStream.options(**options).text(folder)
+    return text.selectExpr("_metadata.file_path AS uri", "_metadata.file_block_start AS split_start", "value line_text")
 
 
-def _located(text: DataFrame) -> DataFrame:
-    return text.selectExpr(
-        "_metadata.file_path AS uri",
-        "_metadata.file_block_start AS split_start",
-        "_metadata.file_size AS file_size",
-        "_metadata.file_modification_time AS arrived_at",
-        "value AS line_text",
-    )
+def delivered_files(delivery: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The files in a delivery of :func:`stream_lines` with their lineage, and their numbered lines."""
+    lines = materialize(delivery.withColumn("serial", F.monotonically_increasing_id()))
+    paths = lines.select("uri").distinct().withColumn("path", _path_below(lines.sparkSession, folder))
+    files = materialize(paths.withColumns(_lineage(F.col("path"))))
+    return files, _numbered(lines, files, "uri")
+
+
+def escapes_streams() -> Column:
+    """Whether a listed file is one that Spark's file sources never deliver."""
+    return (F.col("file_size") == 0) | F.col("path").rlike(r"(\A|/)[._]")
+
+
+def is_placed() -> Column:
+    """Whether a file lies in the folder of a school, a run date and a report."""
+    return F.col("school_id").isNotNull() & F.col("run_date").isNotNull() & F.col("file_path").contains("/")
+
+
+def misplaced(files: DataFrame) -> DataFrame:
+    """A quarantine row for each file that is not placed."""
+    explained = {"line_no": F.lit(None), REJECTION: F.lit(MISPLACED), "source_text": F.col("path")}
+    return conform(files.where(~is_placed()).withColumns(explained), QUARANTINE_SCHEMA)
+
+
+def as_text(lines: DataFrame) -> DataFrame:
+    """The lines without the carriage return that Windows ends them with, and without a file's byte-order mark."""
+    text = F.col("line_text")
+    is_marked = (F.col("line_no") == 1) & text.startswith("\N{BYTE ORDER MARK}")
+    lines = lines.withColumn("line_text", F.when(is_marked, F.substr(text, F.lit(2))).otherwise(text))
+    return lines.withColumn("line_text", F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text))
 
 
-def number_lines(scanned: DataFrame, folder: str) -> DataFrame:
-    """Give scanned lines their ``line_no``, from 1, and their file's lineage.
+def read_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per physical line of every CSV file in a folder, with lineage, ``cells`` and ``cell_count``."""
+    lines = as_text(read_lines(materialize(list_files(spark, folder)), folder))
+    return with_cells(lines).withColumn("cell_count", F.size("cells"))
 
-    A long file is read in splits by many tasks. Lines are numbered within their split, and one row
-    per split adds the lines of the splits before it. The scan is written out first, so that both
-    uses see the same splits and the same numbers whichever tasks are run again.
 
-    Lineage is the ``path`` below the folder and what it tells: ``school_id``, ``run_date``, the
-    ``file_path`` below those, ``report_type``, and a ``file_id`` hashed from it. School and run date
-    are null for a file outside that layout.
-    """
-    lines = materialize(scanned.withColumn("_serial", F.monotonically_increasing_id()))
-    split = ["uri", "split_start"]
-    through_split = F.sum("lines").over(Window.partitionBy("uri").orderBy("split_start"))
-    splits = materialize(
+def _numbered(lines: DataFrame, files: DataFrame, file: str) -> DataFrame:
+    """One row per split adds the lines of the splits before it. The lines must be stored, as they are used twice."""
+    split = [file, "split_start"]
+    through_split = F.sum("lines").over(Window.partitionBy(file).orderBy("split_start"))
+    splits = (
         lines.groupBy(*split)
-        .agg(F.count("*").alias("lines"), F.max("_serial").alias("last_serial"))
-        .select(*split, (through_split - F.col("last_serial")).alias("_offset"))
-        .withColumn("path", _path_below(lines.sparkSession, folder))
-        .withColumns(_lineage(F.col("path")))
+        .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
+        .select(*split, (through_split - F.col("last_serial")).alias("offset"))
     )
-    numbered = lookup(lines, splits, split, "inner").withColumn("line_no", F.col("_serial") + F.col("_offset"))
-    return numbered.drop(*split, "_serial", "_offset")
+    numbered = lookup(lines, materialize(lookup(splits, files, [file])), split, "inner")
+    return numbered.withColumn("line_no", F.col("serial") + F.col("offset")).drop("split_start", "serial", "offset")
 
 
 def _path_below(spark: SparkSession, folder: str) -> Column:
@@ -81,15 +118,3 @@ def _lineage(path: Column) -> dict[str, Column]:
         "file_path": F.get(parts, 2),
         "report_type": F.substring_index(F.get(parts, 2), "/", 1),
     }
-
-
-def without_carriage_returns(lines: DataFrame) -> DataFrame:
-    """The lines without the carriage return that Windows puts before each line feed."""
-    text = F.col("line_text")
-    return lines.withColumn("line_text", F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text))
-
-
-def read_cells(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per physical line of every CSV file in a folder, with lineage, ``cells`` and ``cell_count``."""
-    lines = without_carriage_returns(number_lines(scan_lines(spark, folder), folder))
-    return with_cells(lines).withColumn("cell_count", F.size("cells"))

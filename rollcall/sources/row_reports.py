@@ -1,119 +1,129 @@
-"""Turning the lines of reports with one header line into the rows of their raw tables."""
+"""Turning the lines of reports with one header record into the rows of their raw tables."""
 
-from collections.abc import Sequence
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.operators.columns import cell, conform, with_cells
+from rollcall.operators.columns import cell, conform, stack, with_cells
 from rollcall.operators.fields import REJECTION
 from rollcall.operators.lookups import lookup
 from rollcall.operators.records import as_whole_records
 from rollcall.schemas import FILE, QUARANTINE_SCHEMA, report_columns
-from rollcall.sources.drop_folder import without_carriage_returns
-
-# Where the student systems put a raw column: under this heading, or at this position from 0.
-# A heading that equals the raw column's name is always understood.
-EXPORTED_AS: dict[str, dict[str, str | int]] = {
-    "attendance_marks": {
-        "student_name": "Student > Name",
-        "student_id": "Student > Student ID",
-        "mark_date": "Date",
-        "mark_code": "Code",
-        "class_code": "Master > Class",
-        "class_title": "Master > Description",
-        "class_period": "Period",
-        "tardy_flag": "Tardy?",
-        "absent_flag": "Absent?",
-        "yog": "Student > YOG",
-    },
-    "half_day_marks": {
-        "mark_date": "Date",
-        "student_name": "Student > Name",
-        "grade_level": "Student > Grade",
-        "student_id": "Student ID",
-        "mark_code": "Code",
-        "mark_time": "Time",
-        "absent_flag": "Absent?",
-        "tardy_flag": "Tardy?",
-        "excused_flag": "Excused?",
-        "pcnt_abs": "PcntAbs",
-        "other_note": "Other",
-    },
-    "roster_rows": {"student_name": "Name", "student_id": "Student ID", "yog": "YOG", "homeroom": "Homeroom"},
-    "schedule_rows": {
-        "last_name": "LastName",
-        "first_name": "FirstName",
-        "middle_name": "MiddleName",
-        "student_id": "Student ID",
-        "special_ed": "SpecialEdStus",
-        "grade_level": "Grade",
-        "homeroom": "Homeroom",
-        "class_code": "Class",
-        "class_title": "Description",
-        "teacher_name": "Name",
-        "class_schedule": "Schedule",
-        "inclusion_flag": "Inclusion?",
-        "section_type": "SecType",
-        "classroom": "Clssrm",
-        "seats_taken": "Total",
-        "seats_max": "Max",
-    },
-    "transcript_rows": {column: position for position, column in enumerate(report_columns("transcript_rows"))},
-    "behavior_events": {
-        "event_date": "date",
-        "grade_level": "grade",
-        "class_title": "class",
-        "teacher_name": "teacher",
-    },
-    "behavior_referrals": {
-        "referral_date": "date",
-        "grade_level": "grade",
-        "referral_name": "name",
-        "outcome_name": "referral_outcome_type_name",
-    },
-    "medical_notes": {"school_name": "School", "notes": "Notes", "student_name": "name"},
-    "mail_accounts": {"first_name": 0, "last_name": 1, "email_address": 2, "org_unit": 5, "account_status": 7},
+from rollcall.session import materialize
+from rollcall.sources.drop_folder import as_text
+
+
+@dataclass(frozen=True)
+class ExportFormat:
+    """Where a source system puts the columns of a report.
+
+    Attributes:
+        sources: For each raw column in turn, its heading or its position from 0. Of equal headings the first counts.
+        optional: The headings that a file may lack.
+        width: The exact number of headings, for a report whose columns are known by position alone.
+    """
+
+    sources: tuple[str | int, ...]
+    optional: tuple[str, ...] = ()
+    width: int | None = None
+
+    def positions(self) -> Column:
+        """The position of each raw column, given the ``cells`` of a header; null if it has none."""
+        return F.array(
+            *[
+                F.lit(source) if isinstance(source, int) else F.nullifzero(F.array_position("cells", source)) - 1
+                for source in self.sources
+            ]
+        ).cast("array<int>")
+
+    def refusal(self) -> Column:
+        """Why a header with these ``cells`` cannot be used, or null."""
+        if self.width:
+            found = F.size("cells")
+            return F.when(found != self.width, F.format_string(f"the header has %d cells, not {self.width}", found))
+        required = [source for source in self.sources if isinstance(source, str) and source not in self.optional]
+        missing = F.array_except(F.lit(required), "cells")
+        return F.when(F.size(missing) > 0, F.concat(F.lit("the header lacks "), F.array_join(missing, ", ")))
+
+
+_CONDUCT = ("date", "student_id", "student_name", "grade", "race", "ethnicity", "gender")
+
+# The headings and positions that the source systems use.
+EXPORTED_AS = {
+    "attendance_marks": ExportFormat(
+        ("Student > Name", "Student > Student ID", "Date", "Code", "Master > Class", "Master > Description")
+        + ("Period", "Tardy?", "Absent?", "Student > YOG")
+    ),
+    "half_day_marks": ExportFormat(
+        ("Date", "Student > Name", "Student > Grade", "Student ID", "Code", "Time", "Absent?", "Tardy?", "Excused?")
+        + ("PcntAbs", "Other"),
+        optional=("Time", "Absent?", "Tardy?", "Other"),
+    ),
+    "roster_rows": ExportFormat(
+        ("Name", "Student ID", "YOG", "Homeroom", "Grade", "Gender", "DOB"), optional=("Grade", "Gender", "DOB")
+    ),
+    "schedule_rows": ExportFormat(
+        ("LastName", "FirstName", "MiddleName", "Student ID", "SpecialEdStus", "Grade", "Homeroom", "Class")
+        + ("Description", "Name", "Schedule", "Inclusion?", "SecType", "Clssrm", "Total", "Max"),
+        optional=("LastName", "FirstName", "MiddleName", "SpecialEdStus", "Grade", "Homeroom", "Inclusion?")
+        + ("SecType", "Clssrm", "Total", "Max"),
+    ),
+    "transcript_rows": ExportFormat(tuple(range(13)), width=22),
+    "behavior_events": ExportFormat(
+        _CONDUCT + ("event_group", "event_type", "class", "teacher", "is_resolved", 12, 13)
+    ),
+    "behavior_referrals": ExportFormat(
+        _CONDUCT
+        + ("name", "teacher_that_created", "teacher_that_resolved", "referral_comment", "is_resolved")
+        + ("is_resolved_comment", "referral_outcome_type_name")
+    ),
+    "medical_notes": ExportFormat(("School", "Notes", "name"), optional=("name",)),
+    "mail_accounts": ExportFormat((0, 1, 2, 5, 7, 8, 18), width=40),
 }
 
 
 class RowReports:
-    """The records of whole CSV files, from their numbered lines. Line 1 is the header; cells may span lines."""
-
-    def __init__(self, lines: DataFrame):
-        self._first_lines = without_carriage_returns(lines.where(F.col("line_no") == 1))
-        # Records are joined first, because a carriage return inside a quoted cell is content.
-        self._records = without_carriage_returns(as_whole_records(lines, [*FILE, "report_type"]))
-
-    def rows(self, report: str, required: Sequence[str]) -> DataFrame:
-        """The report's raw rows, from the files whose header has all required columns."""
-        headers = self._headers(report, required).where(F.col(REJECTION).isNull()).select("file_id", "positions")
-        records = self._records.where((F.col("report_type") == report) & (F.col("line_no") > 1) & ~F.col("unclosed"))
-        values = [cell(F.col("positions")[column]).alias(column) for column in report_columns(report)]
-        return with_cells(lookup(records, headers, ["file_id"], "inner")).select(*FILE, *values)
-
-    def problems(self, report: str, required: Sequence[str]) -> DataFrame:
-        """Quarantine rows for what :meth:`rows` leaves out: refused headers and unclosed records."""
-        refused = self._headers(report, required).where(F.col(REJECTION).isNotNull())
-        unclosed = self._records.where((F.col("report_type") == report) & F.col("unclosed"))
-        explained = unclosed.withColumn(REJECTION, F.lit("the file ends inside a quotation"))
-        lines = refused.unionByName(explained, allowMissingColumns=True)
-        return conform(lines.withColumnRenamed("line_text", "source_text"), QUARANTINE_SCHEMA)
+    """The records of whole CSV files. The first record is the header, and quoted cells may span lines.
 
-    def _headers(self, report: str, required: Sequence[str]) -> DataFrame:
-        positions = [_position(column, EXPORTED_AS[report].get(column)) for column in report_columns(report)]
-        missing = F.concat_ws(", ", *[F.when(F.col("positions")[column].isNull(), column) for column in required])
-        return (
-            with_cells(self._first_lines.where(F.col("report_type") == report))
-            .withColumn("positions", F.struct(*positions))
-            .withColumn(REJECTION, F.when(missing != "", F.concat(F.lit("the header lacks "), missing)))
-        )
+    Attributes:
+        files: Per file its lineage and, if it is refused for its header or for having none, a ``refusal``.
+    """
+
+    def __init__(self, files: DataFrame, lines: DataFrame, reports: list[str]):
+        def per_report(value: Callable[[ExportFormat], Column]) -> Column:
+            return F.coalesce(*[F.when(F.col("report_type") == name, value(EXPORTED_AS[name])) for name in reports])
 
+        is_wanted = F.col("report_type").isin(reports)
+        self._records = as_whole_records(as_text(lines.where(is_wanted)), [*FILE, "report_type"])
+        closed = self._records.where(~F.col("unclosed")).select("file_id", "line_no", "line_text")
+        firsts = closed.groupBy("file_id").agg(F.min("line_no").alias("line_no"))
+        headers = lookup(closed, firsts, firsts.columns, "semi")
 
-def _position(column: str, exported_as: str | int | None) -> Column:
-    def under(heading: str) -> Column:
-        return (F.nullifzero(F.array_position("cells", heading)) - 1).cast("int")
+        headed = with_cells(lookup(files.where(is_wanted).select(*FILE, "report_type"), headers, ["file_id"]))
+        refusal = F.when(F.isnull("line_no"), "the file has no header").otherwise(per_report(ExportFormat.refusal))
+        checks = {"refusal": refusal, "positions": per_report(ExportFormat.positions), "width": F.size("cells")}
+        self.files = materialize(headed.withColumns(checks).drop("cells"))
+
+    def rows(self, report: str) -> DataFrame:
+        """The report's raw rows. Cells that a record lacks at its end are null."""
+        records = with_cells(self._data().where((F.col("report_type") == report) & ~F.col("unclosed")))
+        values = [cell(F.get("positions", place)).alias(name) for place, name in enumerate(report_columns(report))]
+        return records.where(F.size("cells") <= F.col("width")).select(*FILE, *values)
+
+    def problems(self) -> DataFrame:
+        """Quarantine rows for what :meth:`rows` leaves out: refused files, and unclosed and overlong records."""
+        refused = self.files.withColumnRenamed("refusal", REJECTION)
+        commas = F.octet_length("line_text") - F.octet_length(F.replace("line_text", F.lit(",")))
+        doubtful = with_cells(self._data().where(F.col("unclosed") | (commas >= F.col("width"))))
+        reason = F.when(F.col("unclosed"), "the file ends inside a quotation").when(
+            F.size("cells") > F.col("width"), "the record has more cells than the header"
+        )
+        lines = stack([refused, doubtful.withColumn(REJECTION, reason)]).where(F.col(REJECTION).isNotNull())
+        return conform(lines.withColumnRenamed("line_text", "source_text"), QUARANTINE_SCHEMA)
 
-    if isinstance(exported_as, int):
-        return F.coalesce(under(column), F.when(F.size("cells") > exported_as, exported_as)).alias(column)
-    return F.coalesce(under(column), under(exported_as or column)).alias(column)
+    def _data(self) -> DataFrame:
+        accepted = self.files.where(F.col("refusal").isNull())
+        headers = accepted.select("file_id", "positions", "width", F.col("line_no").alias("header_line"))
+        return lookup(self._records, headers, ["file_id"], "inner", F.col("line_no") > F.col("header_line"))

@@ -5,15 +5,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollcall.loads.base import FED_BY_STREAM, FILES, Load
-from rollcall.schemas import BATCH
 from rollcall.session import concurrently, materialize
 from rollcall.sinks.quarantine import QUARANTINE
 from rollcall.sinks.store import Store
-from rollcall.sources.drop_folder import number_lines, stream_lines
+from rollcall.sources.drop_folder import (
+    delivered_files,
+    escapes_streams,
+    is_placed,
+    list_files,
+    misplaced,
+    new_files,
+    read_lines,
+    stream_lines,
+)
 from rollcall.sources.row_reports import RowReports
 from rollcall.streaming.deliveries import follow
 from rollcall.workspace import Workspace
 
+# The table of the files that the watcher has taken without their being delivered by its stream.
+UNDELIVERED = "undelivered"
+
 
 def follow_rows(load: Load, rows: DataFrame, work: Workspace, every: str | None = None) -> StreamingQuery:
     """Keep the table of a row report current from a stream of its raw rows.
@@ -36,23 +47,41 @@ def follow_rows(load: Load, rows: DataFrame, work: Workspace, every: str | None
 def follow_drop_folder(load: Load, drop_dir: str, work: Workspace, every: str | None = None) -> StreamingQuery:
     """Clean, load and archive each new CSV file of a row report in a drop folder exactly once.
 
-    Columns are found by each file's own header. A file that lacks one goes to the quarantine. One
-    that has reached the table by way of intake is not loaded again.
+    Columns are found by each file's own header. A file that is empty, lacks a column or lies outside the
+    folder of a school and run date goes to the quarantine. One that has reached the table by way of
+    intake is not loaded again. Empty and hidden files, which no stream delivers, are looked for at the
+    start and, while the watch goes on, with each delivery.
     """
     _require_row_report(load)
     (report,) = load.reports
+    is_wanted = F.concat(F.lit("/"), "path").contains(f"/{report}/")
 
-    def merge(store: Store, scanned: DataFrame) -> None:
-        files = RowReports(number_lines(scanned, drop_dir).dropna(subset=list(BATCH)))
+    def stage(store: Store, files: DataFrame, lines: DataFrame) -> None:
+        records = RowReports(files.where(is_placed()), lines.where(is_placed()), [report])
         rows, _ = concurrently(
             store.spark,
-            lambda: materialize(files.rows(report, load.columns)),
-            lambda: store.append(QUARANTINE, files.problems(report, load.columns)),
+            lambda: materialize(records.rows(report)),
+            lambda: store.append(QUARANTINE, records.problems().union(misplaced(files.where(is_wanted)))),
         )
         load.stage_new_files(work, store, rows)
 
+    def stage_undelivered(store: Store) -> bool:
+        files = new_files(list_files(store.spark, drop_dir).where(is_wanted & escapes_streams()), store, UNDELIVERED)
+        if files is not None:
+            stage(store, files, read_lines(files, drop_dir))
+            store.append(UNDELIVERED, files.select("path"))
+        return files is not None
+
+    def merge(store: Store, delivery: DataFrame) -> None:
+        stage(store, *delivered_files(delivery, drop_dir))
+        if every:
+            stage_undelivered(store)
+
+    current = work.store(load.name)
+    if stage_undelivered(current):
+        current.commit()
     lines = stream_lines(work.spark, drop_dir).where(F.col("uri").contains(f"/{report}/"))
-    return follow(lines, work.store(load.name).path, merge, every)
+    return follow(lines, current.path, merge, every)
 
 
 def _require_row_report(load: Load) -> None:

@@ -1,6 +1,7 @@
 """From CSV files to raw tables, the raw zone and loaded tables. Every person and record here is made up."""
 
 import csv
+import hashlib
 from datetime import date
 
 import pytest
@@ -8,14 +9,18 @@ import pytest
 from rollcall import Workspace
 from rollcall.cli import main
 from rollcall.jobs import JOBS
+from rollcall.loads.academics import SCHEDULES, TRANSCRIPTS
+from rollcall.loads.marks import ATTENDANCE_DETAIL, HALF_DAY
 from rollcall.loads.scorecards import DATA_QUALITY
 from rollcall.loads.students import MEDICAL_COMPLIANCE, ROSTER
+from rollcall.loads.swipes import HALL_SWEEPS
+from rollcall.plans.folder_run import run_drop_folder
 from rollcall.plans.intake import Intake
-from rollcall.plans.landing import LANDED_FILES, LANDED_LINES, RAW_ZONE, landed_files
+from rollcall.plans.landing import RAW_ZONE, export_landed_files, landed_files
 from rollcall.sinks.modes import ARCHIVE
 from rollcall.sinks.quarantine import QUARANTINE
 from rollcall.sinks.store import Store
-from rollcall.sources.drop_folder import read_cells
+from rollcall.sources.drop_folder import MISPLACED, read_cells
 from rollcall.sources.exports import Exports
 from tests.compare import assert_same_rows
 from tests.samples import write_file
@@ -31,6 +36,7 @@ def drops(tmp_path):
 
 def test_line_numbers_do_not_depend_on_how_a_file_is_split(spark, drops):
     lines = [f'{number},"Doe, Ann",' if number % 5 else "" for number in range(1, 2001)]
+    lines[700] = "x" * 100_000
     path = "grades/a+b %41 \N{LATIN SMALL LETTER E WITH ACUTE}.csv"
     write_file(drops, f"1/2025-09-06/{path}", "\r\n".join(lines) + "\r\n")
     write_file(drops, "1/2025-09-06/grades/notes.txt", "not a report\n")
@@ -49,7 +55,7 @@ def test_intake_maps_headers_joins_records_and_takes_each_file_once(spark, drops
     write_file(batch, "roster_rows/cut.csv", f'{ROSTER_HEADER}\nH2,9,Bo,2,2027\nH3,9,"Roe, ')
     write_file(batch, "roster_rows/other.csv", "Name,YOG\nCy,2027\n")
     write_file(batch, "medical_notes/a.csv", "School,Notes\nHigh,Student # 1 is not compliant for Shots\n")
-    write_file(batch, "mail_accounts/a.csv", "a,b,c,d,e,f,g,h\nAnn,Doe,ann@school.example,,,/Staff,,Active\n")
+    write_file(batch, "mail_accounts/a.csv", "," * 39 + "\nAnn,Doe,ann@school.example,,,/Staff,,Active\n")
     write_file(drops, "stray.csv", "lost\n")
     Intake(str(drops)).run(spark, exports_dir)
     write_file(drops, "2/2025-09-07/roster_rows/a.csv", f"{ROSTER_HEADER}\nH4,9,Di,4,2028")
@@ -60,7 +66,7 @@ def test_intake_maps_headers_joins_records_and_takes_each_file_once(spark, drops
     work = Workspace(spark, exports_dir)
     assert_same_rows(
         ROSTER.compute(work).drop("entry_id"),
-        [(1, 1, "Doe,\r\n\r\nAnn", 2027, "H1"), (1, 2, "Bo", 2027, "H2"), (2, 4, "Di", 2028, "H4")],
+        [(1, 1, "Doe,\n\nAnn", 2027, "H1"), (1, 2, "Bo", 2027, "H2"), (2, 4, "Di", 2028, "H4")],
     )
     assert_same_rows(MEDICAL_COMPLIANCE.compute(work), [(1, 20250906, 1, None, "Shots")])
     assert_same_rows(store.read("mail_accounts").select("org_unit", "account_status"), [("/Staff", "Active")])
@@ -68,42 +74,114 @@ def test_intake_maps_headers_joins_records_and_takes_each_file_once(spark, drops
     assert_same_rows(
         store.read(QUARANTINE).select("source_text", "rejection"),
         [
-            ("Name,YOG", "the header lacks student_id, homeroom"),
+            ("Name,YOG", "the header lacks Student ID, Homeroom"),
             ('H3,9,"Roe, ', "the file ends inside a quotation"),
             ("stray.csv", "the file is not under <school>/<run date>/<report>"),
         ],
     )
 
 
-def test_landing_keeps_every_byte_and_lands_no_file_twice(spark, drops, exports, standing):
+def test_a_folder_under_the_real_headings_becomes_tables(spark, drops, exports, standing):
+    swipe_header = "Swipe_Time,Student_ID,Division,Student_Name,Status,Period_Cause,Row_Number,Textbox6"
+    files = {
+        "attendance_marks/_a.csv": [
+            "Student > Name,Student > Student ID,Date,Code,Master > Class,Master > Description,Period,Tardy?,Absent?,"
+            'Student > YOG,"Checked',
+            'by"',
+            '"Doe, Ann",7,9/4/25,A,MA1081R-012,Algebra,02',
+            '"Doe, Ann",7,9/5/25,T,MA1081R-012,Algebra,02,Y,N,2027,me,one cell too many',
+        ],
+        "attendance_marks/empty.csv": [],
+        "attendance_marks/other.CSV": ["not counted"],
+        "half_day_marks/.a [1].csv": [
+            "",
+            "PcntAbs,Date,Student > Name,Student > Grade,Student ID,Code,Excused?,Date",
+            '0.5,9/3/2025,"Doe, Ann",11,7,H,Y,1/1/2000',
+        ],
+        "schedule_rows/a.csv": [
+            "LastName,FirstName,MiddleName,Student ID,SpecialEdStus,Grade,Homeroom,Class,Description,Name,Schedule,"
+            "Inclusion?,SecType,Clssrm,Total,Max",
+            'Doe,Ann,,7,N,11,H1,MA1081R-012,Algebra,"Roe, Ty",02,N,,101,20,30',
+        ],
+        "transcript_rows/a.csv": [
+            "Name,ID,Year,Grade,Number,Description,Credit,Term,Final,Section,Name,Credit,Name" + ",More" * 9,
+            '"Doe, Ann",7,2025,10,MA1081R,MA1 Algebra,0.5,S1,B,012,"Roe, Ty",1,High',
+        ],
+        "transcript_rows/narrow.csv": ["Name,ID", "Bo,8"],
+        "hall_sweeps/a.csv": ["Title", "Sweeps", "", swipe_header, "2025-09-02 10:15:00,7,H1,Ann,In Hall,03,1,1"],
+        "hall_sweeps/b.csv": ["Title", "Sweeps", "", "Swipe_Time,Student_ID"],
+    }
+    for path, lines in files.items():
+        write_file(drops, f"1/2025-09-06/{path}", "".join(f"{line}\r\n" for line in lines))
+    write_file(drops, "1/2025-10-06/schedule_rows/later.csv", "Student ID,Class\n8,MA1081R-012\n")
+
+    for _ in range(2):
+        assert_same_rows(
+            run_drop_folder(spark, Intake(str(drops), "W02"), exports.folder, standing).drop("school_id"),
+            [
+                ("attendance_detail_load", 2, 1, 1, 1, date(2025, 9, 4), date(2025, 9, 4)),
+                ("half_day_load", 1, 0, 1, 1, date(2025, 9, 3), date(2025, 9, 3)),
+                ("schedules_load", 2, 1, 1, 1, None, None),
+                ("transcripts_load", 2, 1, 1, 1, None, None),
+                ("hall_sweeps_load", 2, 1, 1, 1, date(2025, 9, 2), date(2025, 9, 2)),
+            ],
+        )
+    work = Workspace(spark, exports.folder, standing)
+    expected = {
+        ATTENDANCE_DETAIL: {"code": "A", "course": "MA1081R-012", "class": "Algebra", "period": "02"},
+        HALF_DAY: {"week": "W02", "id": 7, "yog": 2027, "code": "H", "excused": True, "percent_abs": 0.5},
+        SCHEDULES: {"id": 7, "class": "Algebra", "teacher": "Roe, Ty", "period": "02", "semester": "S1"},
+        TRANSCRIPTS: {"grade_taken": 10, "credits_earned": 0.5, "final_grade": "B", "term": "S1", "school": "High"},
+        HALL_SWEEPS: {"line_no": 5, "status": "In Hall", "period": "03", "time": "10:15:00"},
+    }
+    for load, values in expected.items():
+        store = work.store(load.name)
+        assert (store.version, store.read().select(*values).first().asDict()) == (1, values)
+
+
+def test_landing_keeps_every_byte_and_lands_no_file_twice(spark, drops, exports, standing, tmp_path):
     contents = {
         "exports/a/s.csv": "x\r\n\n\N{SLIGHTLY SMILING FACE}\n",
         "exports/b/s.csv": f"{MARK}x\ny",
         "exports/b/marked.csv": f"{MARK}\n",
+        "exports/a/empty.csv": "",
+        "exports/_old/a.csv": "\n\n",
+        "exports/a/_b.csv": "b\n",
+        "exports/a/.c.csv": "c",
     }
     left = ["exports/top.csv", "exports/a/deep/s.csv", "exports/a/S.CSV", "grades/a/s.csv"]
-    for path, content in {**contents, "exports/a/empty.csv": "", **dict.fromkeys(left, "x\n")}.items():
+    for path, content in {**contents, **dict.fromkeys(left, "x\n")}.items():
         write_file(drops, f"1/2025-09-06/{path}", content)
         exports.drop("nested_export", "2025-09-06", [], file_path=path)
+    exports.drop("nested_export", "2025-09-06", ["listed", "but absent"], file_path="exports/a/absent.csv")
+    write_file(drops, "1/last week/exports/a/s.csv", "x\n")
+    out = tmp_path / "out"
     for _ in range(2):
-        main(["land", "--drops", str(drops), "--warehouse", standing.warehouse_dir])
+        main(["land", "--drops", str(drops), "--warehouse", standing.warehouse_dir, "--export-to", str(out)])
 
     store = Store(spark, f"{standing.warehouse_dir}/{RAW_ZONE}")
     assert store.version == 1
+    assert_same_rows(store.read(QUARANTINE).select("source_text"), [("1/last week/exports/a/s.csv",)])
     listing = landed_files(store, Exports(spark, exports.folder).table("drop_files"))
     assert_same_rows(
-        listing.select("folder", "landed_name", "line_count", "byte_count"),
+        listing.select("file_id", "folder", "landed_name", "line_count", "byte_count"),
         [
-            ("a", "20250906_s.csv", 3, 9),
-            ("b", "20250906_s.csv", 2, 6),
-            ("b", "20250906_marked.csv", 1, 4),
-            ("a", "20250906_empty.csv", 0, 0),
+            (1, "a", "20250906_s.csv", 3, 9),
+            (2, "b", "20250906_s.csv", 2, 6),
+            (3, "b", "20250906_marked.csv", 1, 4),
+            (4, "a", "20250906_empty.csv", 0, 0),
+            (5, "_old", "20250906_a.csv", 2, 2),
+            (6, "a", "20250906__b.csv", 1, 2),
+            (7, "a", "20250906_.c.csv", 1, 1),
         ],
     )
-    lines = store.read(LANDED_LINES).orderBy("line_no").collect()
-    for file in store.read(LANDED_FILES).collect():
-        text = "\n".join(line.line_text for line in lines if line.file_path == file.file_path)
-        assert MARK * file.has_byte_order_mark + text + "\n" * file.ends_in_line_feed == contents[file.file_path]
+
+    manifest = export_landed_files(store, str(out)).collect()
+    assert len(manifest) == len(contents) == sum(path.is_file() for path in out.rglob("*"))
+    for file in manifest:
+        source = contents[f"exports/{file.folder}/{file.landed_name[9:]}"].encode()
+        assert (out / "1" / file.folder / file.landed_name).read_bytes() == source
+        assert (file.byte_count, file.sha256) == (len(source), hashlib.sha256(source).hexdigest())
 
 
 def test_the_watcher_loads_each_new_file_of_its_report_once(spark, drops, exports, standing):
@@ -122,6 +200,15 @@ def test_the_watcher_loads_each_new_file_of_its_report_once(spark, drops, export
     assert_same_rows(store.read().select("entry_id", "id"), [(202509061, 1), (202509051, 1)])
     assert (store.version, store.read(ARCHIVE).count(), store.read(QUARANTINE).count()) == (2, 2, 1)
 
+    write_file(drops, "1/2025-09-07/roster_rows/_hidden.csv", f"{ROSTER_HEADER}\nH1,9,Di,4,2027\n")
+    write_file(drops, "1/2025-09-07/roster_rows/empty.csv", "")
+    write_file(drops, "1/last week/roster_rows/a.csv", f"{ROSTER_HEADER}\nH1,9,Ed,5,2027\n")
+    watch()
+    store = watch()
+    assert_same_rows(store.read().select("id"), [(1,), (1,), (4,)])
+    refusals = store.read(QUARANTINE).where("run_date IS DISTINCT FROM '2025-09-06'").select("rejection")
+    assert_same_rows(refusals, [("the file has no header",), (MISPLACED,)])
+
 
 def test_the_command_line_goes_from_files_to_tables(spark, drops, tmp_path, standing, capsys):
     exports_dir, output = str(tmp_path / "raw"), str(tmp_path / "result")
