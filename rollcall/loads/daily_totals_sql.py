@@ -1,14 +1,16 @@
 """The pivoted daily totals, in DuckDB SQL."""
 
-from rollcall.functions.forms_sql import integer, text
+from rollcall.functions.forms_sql import integer, lines_of, text
 from rollcall.loads.daily_totals import TOTALS_HEADER
 from rollcall.operators.headers_sql import accepted_files, below, lines_below
 
+_LINES = lines_of("daily_totals")
+
 DAILY_TOTALS_PIVOT_SQL = f"""
 WITH totals AS (
     SELECT school_id, file_id, {text(below("YOG 2024"))} AS cohort, {below("Code")} AS code,
            {integer(below("Excused"))} AS excused, {integer(below("Unexcused"))} AS unexcused
-    FROM {lines_below(accepted_files(TOTALS_HEADER, "daily_totals"), "daily_totals")}),
+    FROM {lines_below(accepted_files(TOTALS_HEADER, _LINES), _LINES)}),
 single AS (SELECT * FROM totals WHERE code <> '' QUALIFY count(*) OVER (PARTITION BY file_id, cohort, code) = 1)
 SELECT school_id, file_id, cohort,
        max(excused) FILTER (code = 'A') AS a_excused, max(excused) FILTER (code = 'H') AS h_excused,

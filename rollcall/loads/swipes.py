@@ -60,7 +60,7 @@ SWIPE_LOG = Load(
     header=SWIPE_HEADER,
 )
 
-HALL_SWEEPS = replace(SWIPE_LOG, name="hall_sweeps", reports=("hall_sweeps",))
+HALL_SWEEPS = replace(SWIPE_LOG, name="hall_sweeps", reports=("hall_sweeps",), also_in="export_lines")
 
 TARDY_SWIPES = Load(
     name="tardy_swipes",
@@ -95,6 +95,7 @@ def tardy_swipes_load(spark: SparkSession, exports_dir: str, settings: Settings
 def hall_sweeps_load(spark: SparkSession, exports_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Replace each school's list of students found in the halls during class.
 
-    The report type ``hall_sweeps`` comes from the card readers and is read like the swipe log.
+    The report type ``hall_sweeps`` comes from the card readers and is read like the swipe log, whatever
+    a line's status. Its files may be in ``report_lines`` or, from a second drop folder, in ``export_lines``.
     """
     return HALL_SWEEPS.run(Workspace(spark, exports_dir, settings))

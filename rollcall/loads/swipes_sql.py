@@ -1,20 +1,23 @@
 """The tables of card swipes, in DuckDB SQL."""
 
-from rollcall.functions.forms_sql import ENTRY_ID, clock_time, integer, latest, sound, text, trimmed, us_date
+from rollcall.functions.forms_sql import ENTRY_ID, clock_time, integer, latest, lines_of, sound, text, trimmed, us_date
 from rollcall.loads.swipes import SWIPE_HEADER
 from rollcall.operators.headers_sql import accepted_files, below, lines_below
 
 
-def _latest_lines(report_type: str) -> str:
-    return lines_below(latest(accepted_files(SWIPE_HEADER, report_type)), report_type)
+def _latest_lines(report_type: str, table: str = "report_lines") -> str:
+    lines = lines_of(report_type, table=table)
+    return lines_below(latest(accepted_files(SWIPE_HEADER, lines)), lines)
 
 
 _STUDENT = f"""
     {integer(below("Student_ID"))} AS id, {text(below("Student_Name"))} AS name, {text(below("Status"))} AS status,
     {text(below("Period_Cause"))} AS period, {trimmed(below("Swipe_Time"))} AS stamp"""
 
-SWIPE_LOG_SQL = f"""
-WITH swipes AS (SELECT *, {_STUDENT} FROM {_latest_lines("swipes")}),
+
+def _swipe_log(lines: str) -> str:
+    return f"""
+WITH swipes AS (SELECT *, {_STUDENT} FROM {lines}),
 timed AS (
     SELECT *, CASE WHEN contains(stamp, '0000') THEN NULL
                    WHEN regexp_full_match(stamp, '[0-9]{{4}}-[0-9][0-9]-[0-9][0-9] [0-9][0-9]:[0-9][0-9]:[0-9][0-9]')
@@ -27,6 +30,10 @@ SELECT school_id, file_id, line_no, {ENTRY_ID} AS entry_id, id, name, status, pe
 FROM timed WHERE id IS NOT NULL
 """
 
+
+SWIPE_LOG_SQL = _swipe_log(_latest_lines("swipes"))
+HALL_SWEEPS_SQL = _swipe_log(_latest_lines("hall_sweeps", "(FROM report_lines UNION ALL BY NAME FROM export_lines)"))
+
 TARDY_SWIPES_SQL = f"""
 WITH swipes AS (SELECT *, {_STUDENT} FROM {_latest_lines("tardy_swipes")}),
 split AS (SELECT *, split_part(stamp, ' ', 1) AS date_text, split_part(stamp, ' ', 2) AS time_text FROM swipes),

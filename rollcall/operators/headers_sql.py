@@ -1,21 +1,20 @@
 """Reading columns by the names on a header line, in DuckDB SQL."""
 
-from rollcall.functions.forms_sql import lines_of
 from rollcall.operators.headers import Header
 
 
-def accepted_files(header: Header, report_type: str) -> str:
+def accepted_files(header: Header, lines: str) -> str:
     """A subquery for the files whose header has all names, with its ``headings``."""
     return f"""(
-SELECT file_id, school_id, run_date, line_no, cells AS headings FROM {lines_of(report_type)}
+SELECT file_id, school_id, run_date, line_no, cells AS headings FROM {lines}
 WHERE line_no = {header.line_no} AND list_has_all(cells, {list(header.names)}))"""
 
 
-def lines_below(files: str, report_type: str) -> str:
+def lines_below(files: str, lines: str) -> str:
     """A subquery for the data lines of some accepted files, with their ``headings``."""
     return f"""(
 SELECT l.*, headings
-FROM {lines_of(report_type)} l JOIN {files} f ON f.file_id = l.file_id AND l.line_no > f.line_no)"""
+FROM {lines} l JOIN {files} f ON f.file_id = l.file_id AND l.line_no > f.line_no)"""
 
 
 def below(name: str) -> str:

@@ -24,10 +24,10 @@ from rollcall.loads.daily_totals import daily_totals_pivot_export
 from rollcall.loads.day_counts import TOTAL_ATTENDANCE, legacy_attendance_export
 from rollcall.loads.marks import ATTENDANCE_DETAIL, HALF_DAY
 from rollcall.loads.scorecards import DATA_QUALITY
-from rollcall.loads.students import MEDICAL_COMPLIANCE, STUDENT_EMAILS, roster_load
+from rollcall.loads.students import MEDICAL_COMPLIANCE, STUDENT_EMAILS, roster_load, student_email_match
 from rollcall.loads.swipes import SWIPE_HEADER, SWIPE_LOG, TARDY_SWIPES, hall_sweeps_load
 from rollcall.operators.columns import MissingColumns
-from rollcall.plans.archives import read_snapshot, take_snapshots
+from rollcall.plans.archives import archive_snapshots, read_snapshot, take_snapshots
 from rollcall.sinks.modes import ARCHIVE
 from rollcall.sinks.quarantine import QUARANTINE
 from rollcall.sinks.store import ROWS
@@ -119,6 +119,61 @@ def test_the_pivot_exports_every_code_and_quarantines_repeats(spark, exports, st
     assert_same_rows(work.store("daily_totals").read(QUARANTINE).select("line_no"), [(9,), (10,)])
 
 
+def test_the_pivot_takes_any_number_of_codes(spark, exports, standing):
+    # Junk codes, made up for the test.
+    codes = [f"junk {number}" for number in range(12_000)]
+    lines = ["Title", "", "", "YOG 2024,Code,Excused,Unexcused", '"20,""27",A,1,2']
+    exports.drop("daily_totals", "2025-09-06", [*lines, *[f"2026,{code},{code[5:]},7" for code in codes]])
+
+    fixed = daily_totals_pivot_export(spark, exports.folder, standing)
+    assert_same_rows(fixed.select("cohort", "a_excused"), [('20,"27', 1), ("2026", None)])
+    exported = {row["cohort"]: row for row in read_csv_rows(f"{standing.warehouse_dir}/csv")}
+    assert [exported["2026"][f"{code}-Excused"] for code in codes] == [code[5:] for code in codes]
+    assert list(exported['20,"27'].values())[3:] == ["1", *[""] * len(codes), "2", *[""] * len(codes)]
+
+
+def test_a_late_file_replaces_the_snapshot_of_its_batch(spark, work, exports, standing):
+    def drop(school: int, day: int) -> None:
+        arrival = datetime(2025, 9, day, tzinfo=UTC)
+        row = {"student_id": "1", "mark_date": f"9/{day - 5}/25"}
+        exports.drop("half_day_marks", "2025-09-06", [row], school_id=school, arrived_at=arrival)
+
+    drop(1, 6)
+    drop(2, 6)
+    archive_snapshots(spark, exports.folder, standing)
+    drop(1, 20)
+    expected = [
+        (1, date(2025, 9, 6), "half-day-report-2025-09-20_00-00-00", 2, date(2025, 9, 1), date(2025, 9, 15)),
+        (2, date(2025, 9, 6), "half-day-report-2025-09-06_00-00-00", 1, date(2025, 9, 1), date(2025, 9, 1)),
+    ]
+    for settings in (standing, standing, Settings()):
+        assert_same_rows(archive_snapshots(spark, exports.folder, settings), expected)
+    assert work.store("half-day-report").version == 2
+
+
+def test_a_late_roster_still_gives_mail_accounts_their_ids(spark, work, exports, standing):
+    account = {"first_name": "Ann", "last_name": "Doe", "org_unit": "/Students/Class of", "account_status": "Active"}
+    exports.drop("mail_accounts", "2025-09-06", [account])
+    assert_same_rows(student_email_match(spark, exports.folder, standing).select("id"), [(None,)])
+    exports.drop("roster_rows", "2025-09-01", [{"student_name": "Doe, Ann", "student_id": "7"}])
+    assert_same_rows(student_email_match(spark, exports.folder, standing).select("id"), [(7,)])
+    assert work.store(STUDENT_EMAILS.name).read(ARCHIVE).count() == 1
+
+
+def test_half_days_without_an_id_are_quarantined_unless_they_are_wholly_empty(work, exports):
+    exports.drop("half_day_marks", "2025-09-06", [{}, {"mark_code": ""}, {"other_note": "left early"}])
+    assert HALF_DAY.run(work).isEmpty()
+    assert work.store(HALF_DAY.name).read(QUARANTINE).count() == 1
+
+
+def test_hall_sweeps_come_from_both_folders_whatever_their_status(spark, exports):
+    exports.drop("hall_sweeps", "2025-09-06", [*SWIPE_TOP, ",7,,,In Hall"])
+    file = {"file_id": 99, "school_id": 2, "run_date": date(2025, 9, 6), "report_type": "hall_sweeps"}
+    lines = enumerate([*SWIPE_TOP, ",8,,,Pass"], start=1)
+    exports.add("export_lines", [file | {"line_no": number, "line_text": text} for number, text in lines])
+    assert_same_rows(hall_sweeps_load(spark, exports.folder).select("id", "status"), [(7, "In Hall"), (8, "Pass")])
+
+
 def test_a_refused_swipe_file_is_reported_and_replaces_nothing(work, exports):
     reordered = ",".join(["Extra", *reversed(SWIPE_HEADER.names)])
     lines = ["", "", "", reordered, "x,1,1,01,Tardy,Ann,H1,7,9/5/2025 1:02:03 PM", "x,,,,,,,8,noon", "Total"]
