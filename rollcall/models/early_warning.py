@@ -3,7 +3,8 @@
 The raw tables are taken to hold one school year.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
@@ -17,7 +18,7 @@ from rollcall.loads.academics import GRADES
 from rollcall.loads.current_roster import DETAILS, current_roster
 from rollcall.loads.day_counts import TOTAL_ATTENDANCE
 from rollcall.loads.marks import ATTENDANCE_DETAIL
-from rollcall.models.training import ModelRun, feature_vector, is_held_out, stored_model_folder
+from rollcall.models.training import ModelRun, NoModel, feature_vector, is_held_out, stored_model_folder
 from rollcall.operators.lookups import lookup
 from rollcall.operators.ranking import last_row
 from rollcall.reports.absences import marked_days
@@ -48,9 +49,10 @@ class SchoolYear:
         graded = GRADES.table(work).where(F.col("course").isNotNull() & F.col("grade_percent").between(0, 100))
 
         # Later batches rewrite autumn dates, so the current table of marks would leak the future.
-        autumn = work.as_of(work.settings.autumn_end)
+        last_day = min(work.settings.autumn_end, work.settings.as_of or date.max)
+        autumn = Workspace(work.spark, work.exports.folder, replace(work.settings, as_of=last_day, warehouse_dir=None))
         kinds = [F.count_if(kind).alias(f"{kind}_days") for kind in ("unexcused", "excused", "tardy")]
-        marks = marked_days(ATTENDANCE_DETAIL.compute(autumn, having=["id", "date"])).groupBy(*STUDENT).agg(*kinds)
+        marks = marked_days(ATTENDANCE_DETAIL.student_days(autumn, "code")).groupBy(*STUDENT).agg(*kinds)
 
         tables = concurrently(
             work.spark,
@@ -91,9 +93,7 @@ def _with_absence_features(students: DataFrame, year: SchoolYear) -> DataFrame:
     return students.join(year.student_evidence(), list(STUDENT), "left").select(*students.columns, features)
 
 
-def _with_risk(students: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:
-    if model is None:
-        return students.withColumn("risk", F.lit(0.5))
+def _with_risk(students: DataFrame, model: LogisticRegressionModel) -> DataFrame:
     return model.transform(students).withColumn("risk", vector_to_array("probability")[1])
 
 
@@ -105,7 +105,8 @@ def _train_absence_model(work: Workspace, year: SchoolYear) -> DataFrame:
 
     run = ModelRun(work, ABSENCE_MODEL)
     model = run.train(LogisticRegression(regParam=0.005, maxIter=30, tol=1e-4), examples)
-    scores = _with_risk(examples, model).select(*labelled.columns, "risk")
+    scored = _with_risk(examples, model) if model else examples.withColumn("risk", run.fall_back_to(0.5))
+    scores = scored.select(*labelled.columns, "risk")
     return run.publish(scores, BinaryClassificationEvaluator(rawPredictionCol="risk"), label=label)
 
 
@@ -113,36 +114,38 @@ def chronic_absence_model(spark: SparkSession, exports_dir: str, settings: Setti
     """Score from the autumn alone each student's ``risk`` of having missed a tenth of the year.
 
     A logistic regression is trained on four fifths of the students; the area under its ROC curve
-    on the others is stored with the scores.
+    on the others is stored with the scores. Without a student to train on, every risk is one half, and
+    the stored quality says so.
     """
     work = Workspace(spark, exports_dir, settings)
     return _train_absence_model(work, SchoolYear.read(work))
 
 
-def absence_watchlist(
-    spark: SparkSession, exports_dir: str, settings: Settings = DEFAULTS, model_dir: str | None = None
-) -> DataFrame:
+def absence_watchlist(spark: SparkSession, exports_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The ``risk`` of chronic absence of every enrolled student, for use before the year has an outcome.
 
-    Args:
-        model_dir: The folder of a stored model, such as last year's. By default it is the
-            warehouse's own, which is trained first if there is none.
+    The model is that of ``settings.model_dir``, or else the warehouse's own, which is trained first if
+    there is none. Students without a model to score them are an error.
     """
     work = Workspace(spark, exports_dir, settings)
     year = SchoolYear.read(work)
-    if not (model_dir or stored_model_folder(work, ABSENCE_MODEL)):
+    if not (settings.model_dir or stored_model_folder(work, ABSENCE_MODEL)):
         _train_absence_model(work, year)
-    folder = model_dir or stored_model_folder(work, ABSENCE_MODEL)
-    model = LogisticRegressionModel.load(folder) if folder else None
     enrolled = current_roster(work).where("active").select(*STUDENT, *DETAILS)
-    return _with_risk(_with_absence_features(enrolled, year), model).select(*enrolled.columns, "risk")
+    if folder := settings.model_dir or stored_model_folder(work, ABSENCE_MODEL):
+        scored = _with_risk(_with_absence_features(enrolled, year), LogisticRegressionModel.load(folder))
+        return scored.select(*enrolled.columns, "risk")
+    if not enrolled.isEmpty():
+        raise NoModel("This year has no outcomes to learn from yet. Name an earlier year's model with model_dir.")
+    return enrolled.withColumn("risk", F.lit(None).cast("double"))
 
 
 def final_grade_model(spark: SparkSession, exports_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Predict from the autumn alone each student's year-end percentage in each course.
 
     A ridge regression is trained on four fifths of the students; its root mean squared error on
-    the others is stored with the predictions.
+    the others is stored with the predictions. Without a grade to train on, every prediction is 50, and
+    the stored quality says so.
     """
     work = Workspace(spark, exports_dir, settings)
     year = SchoolYear.read(work)
@@ -165,7 +168,7 @@ def final_grade_model(spark: SparkSession, exports_dir: str, settings: Settings
 
     run = ModelRun(work, "final_grade_model")
     model = run.train(LinearRegression(labelCol="final_percent", regParam=0.01, solver="normal"), examples)
-    scored = model.transform(examples) if model else examples.withColumn("prediction", F.lit(50.0))
+    scored = model.transform(examples) if model else examples.withColumn("prediction", run.fall_back_to(50.0))
     predicted = _clamped(F.col("prediction"), 0.0, 100.0).alias("predicted_percent")
     evaluator = RegressionEvaluator(labelCol="final_percent", predictionCol="predicted_percent")
     return run.publish(scored.select(*COURSE, "held_out", "final_percent", predicted), evaluator)

@@ -31,7 +31,7 @@ def attendance_segments(spark: SparkSession, exports_dir: str, settings: Setting
     means and sizes are stored beside the students.
     """
     work = Workspace(spark, exports_dir, settings)
-    days = marked_days(ATTENDANCE_DETAIL.table(work, having=["id", "date"]))
+    days = marked_days(ATTENDANCE_DETAIL.student_days(work, "code").where("id IS NOT NULL"))
     students = materialize(days.groupBy(*STUDENT).agg(*[F.count_if(kind).alias(name) for name, kind in COUNTS.items()]))
 
     # Students with equal counts are one weighted point, so training does not grow with their number.

@@ -18,6 +18,10 @@ HELD_OUT_EVERY = 5
 log = logging.getLogger(__name__)
 
 
+class NoModel(RuntimeError):
+    """Scores were asked for, but there is neither a stored model nor anything to train one on."""
+
+
 def is_held_out(key: str) -> Column:
     """Whether the row's outcome is kept from training, to measure the model by."""
     return F.col(key) % HELD_OUT_EVERY == 0
@@ -40,7 +44,7 @@ class ModelRun:
     def __init__(self, work: Workspace, name: str):
         self.name = name
         self.store = work.store(name)
-        self.store.notes = {}
+        self.store.notes = {"quality": {}}
         self._folder = work.output_folder("models", name)
 
     def keep(self, model: Model) -> Model:
@@ -54,6 +58,12 @@ class ModelRun:
         training = examples.where(~F.col("held_out"))
         return None if training.isEmpty() else self.keep(estimator.fit(training))
 
+    def fall_back_to(self, score: float) -> Column:
+        """One score for all rows, when there was nothing to learn from. The stored quality says so."""
+        log.warning("%s: nothing to train on, so every score is %s", self.name, score)
+        self.store.notes["quality"]["untrained_constant"] = score
+        return F.lit(score)
+
     def publish(self, scores: DataFrame, evaluator: Evaluator, **evaluated: Column) -> DataFrame:
         """Commit the scores with the evaluator's measure of the held-out ones, and return them.
 
@@ -62,10 +72,10 @@ class ModelRun:
         """
         self.store.overwrite(ROWS, scores)
         held_out = self.store.read().where("held_out").withColumns(evaluated)
-        quality = {"held_out_rows": held_out.count()}
+        quality = self.store.notes["quality"]
+        quality["held_out_rows"] = held_out.count()
         if quality["held_out_rows"]:
             quality[evaluator.getOrDefault("metricName")] = evaluator.evaluate(held_out)
-        self.store.notes["quality"] = quality
         self.store.commit()
         log.info("%s: %s", self.name, quality)
         return self.store.read()

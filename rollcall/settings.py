@@ -11,6 +11,7 @@ class Settings:
     Attributes:
         warehouse_dir: Where the standing tables live. Without one, loads write to a new folder
             below ``spark.checkpoint.dir`` and reports are computed straight from the exports.
+        model_dir: The folder of a stored absence model, such as last year's, for the watchlist to use.
         as_of: Ignore the raw batches with a later run date. What is loaded already stays.
         school_year: The label stamped on grades and schedules.
         senior_year: The year in which the twelfth grade of the half-day reports graduates.
@@ -28,6 +29,7 @@ class Settings:
     autumn_end: date = date(2025, 12, 31)
     midyear: date = date(2026, 1, 31)
     year_end_from: date = date(2026, 5, 1)
+    model_dir: str | None = None
 
 
 DEFAULTS = Settings()

@@ -7,12 +7,14 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from rollcall import Workspace
+from rollcall.cli import main
 from rollcall.loads.academics_sql import GRADES_SQL
 from rollcall.loads.day_counts_sql import TOTAL_ATTENDANCE_SQL
 from rollcall.loads.swipes import SWIPE_HEADER
 from rollcall.models.early_warning import absence_watchlist, chronic_absence_model, final_grade_model
 from rollcall.models.report_types import file_traits, predict_layouts, report_type_model
 from rollcall.models.segments import SEGMENT_TABLE, attendance_segments
+from rollcall.models.training import NoModel
 from rollcall.reports.absences_sql import DATED_MARKS_SQL
 from tests.compare import assert_same_rows, rows_of
 from tests.samples import lines_frame, placed
@@ -87,7 +89,14 @@ def test_the_watchlist_scores_students_without_an_outcome_from_the_stored_model(
 
     often_absent, present, unknown = absence_watchlist(spark, exports.folder, standing).orderBy("id").collect()
     assert present.risk < 0.2 and often_absent.risk > 0.8 and 0 <= unknown.risk <= 1
-    assert Workspace(spark, exports.folder, standing).store("chronic_absence_model").version == 1
+    store = Workspace(spark, exports.folder, standing).store("chronic_absence_model")
+    assert store.version == 1
+
+    in_winter = ["run", "absence_watchlist", "--exports", exports.folder, "--as-of", "2026-01-15"]
+    with pytest.raises(NoModel, match="model_dir"):
+        main(in_winter)
+    main([*in_winter, "--model-dir", store.notes["model"], "--output", f"{standing.warehouse_dir}/list"])
+    assert_same_rows(spark.read.parquet(f"{standing.warehouse_dir}/list"), [often_absent, present, unknown])
 
 
 def test_layouts_are_recognized_at_held_out_schools_and_in_new_files(spark, sample_dir, standing):
@@ -129,10 +138,12 @@ def test_there_are_as_many_segments_as_patterns_up_to_four(spark, exports, patte
 
 
 @pytest.mark.parametrize(("school", "layout"), [(5, None), (6, "grades")], ids=["held out", "trained on"])
-def test_models_score_a_single_student_of_a_single_school(spark, exports, school, layout):
+def test_models_score_a_single_student_of_a_single_school(spark, exports, work, school, layout):
     student = str(10_000_000 + school)
     exports.drop("grades", "2026-05-01", [placed({4: student, 5: "Art", 9: "80"})], school_id=school)
     assert [row.predicted_layout for row in report_type_model(spark, exports.folder).collect()] == [layout]
     exports.drop("total_attendance", "2026-05-01", [placed({0: student, 10: "100", 13: "50"})] * 6, school_id=school)
-    assert 0 <= chronic_absence_model(spark, exports.folder).first().risk <= 1
-    assert 0 <= final_grade_model(spark, exports.folder).first().predicted_percent <= 100
+    assert 0 <= chronic_absence_model(spark, exports.folder, work.settings).first().risk <= 1
+    assert 0 <= final_grade_model(spark, exports.folder, work.settings).first().predicted_percent <= 100
+    for name in ("chronic_absence_model", "final_grade_model"):
+        assert ("untrained_constant" in work.store(name).notes["quality"]) == (layout is None)
