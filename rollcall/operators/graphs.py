@@ -10,9 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.operators.columns import stack
-from rollcall.operators.lookups import lookup
-from rollcall.session import materialize
+from rollcall.operators.columns import drop_nulls
+from rollcall.operators.lookups import keep_keys, lookup
+from rollcall.schemas import extended, schema_of
+from rollcall.session import materialize, scratch_folder
 
 
 def with_component(rows: DataFrame, node: str, links: DataFrame, name: str) -> DataFrame:
@@ -57,24 +58,39 @@ def _are_stars(edges: DataFrame) -> bool:
 def hops_from_sources(seats: DataFrame, member: Sequence[str], group: Sequence[str], source: str) -> DataFrame:
     """For each member, the least number of shared groups that lead to a source.
 
+    A pass writes only the members that it reaches. Their neighbors lie at most one hop nearer, so the
+    last two passes are all that it must remember. Keys that member and group share, such as the school,
+    bound a search; whenever half of those searches have ended, the seats of the others are set apart.
+
     Args:
         seats: Which member belongs to which group. A group with a null in its key links no one.
         source: A column that holds a source's own label on all of its seats, and else null.
 
     Returns:
         One row per member with ``hops`` and the least label among the nearest sources, both null
-        where no source can be reached. Each pass reads only the seats not reached before it.
+        where no source can be reached.
     """
-    label = F.col(source)
-    levels = []
-    while True:
-        seats = materialize(seats)
-        frontier, waiting = seats.where(label.isNotNull()), seats.where(label.isNull()).drop(source)
-        if frontier.isEmpty():
-            break
-        levels.append(frontier.withColumn("hops", F.lit(len(levels))))
-        groups = frontier.dropna(subset=list(group)).groupBy(*group).agg(F.min(label).alias(source))
-        reached = lookup(waiting, groups, group, "inner").groupBy(*member).agg(F.min(label).alias(source))
-        seats = lookup(waiting, reached, member)
-    unreached = seats.withColumn("hops", F.lit(None).cast("int"))
-    return stack([*levels, unreached]).select(*member, "hops", source).distinct()
+    spark, label = seats.sparkSession, F.min(source).alias(source)
+    scope = [name for name in member if name in group]
+    searches = F.approx_count_distinct(F.xxhash64(F.lit(0), *scope)).alias("searches")
+    levels = scratch_folder(spark, "hops")
+
+    def stored(rows: DataFrame, folder: str) -> tuple[DataFrame, int]:
+        rows.write.parquet(folder)
+        rows = spark.read.schema(rows.schema).parquet(folder)
+        return rows, rows.agg(searches).first().searches
+
+    seats, seated = stored(seats, scratch_folder(spark, "seats"))
+    links = drop_nulls(seats, *group).drop(source)
+    frontier, running = stored(drop_nulls(seats, source).groupBy(*member).agg(label), f"{levels}/hops=0")
+    previous, hops = frontier, 0
+    while running:
+        if 2 * running <= seated:
+            links, seated = materialize(keep_keys(links, frontier, scope)), running
+        groups = materialize(lookup(links, frontier, member, "inner").groupBy(*group).agg(label))
+        neighbors = lookup(lookup(links, groups, group, "inner"), frontier.union(previous).drop(source), member, "anti")
+        previous, hops = frontier, hops + 1
+        frontier, running = stored(neighbors.groupBy(*member).agg(label), f"{levels}/hops={hops}")
+
+    reached = spark.read.schema(extended(frontier.schema, schema_of("hops int"))).parquet(levels)
+    return lookup(seats.select(*member).distinct(), reached, member).select(*member, "hops", source)

@@ -58,8 +58,8 @@ def near_matches(wanted: DataFrame, known: DataFrame, scope: Sequence[str], name
         more_pairs = _sharing_a_key(_with_deletion_keys(in_reach, text), _with_deletion_keys(crowded, match), key)
         pairs = pairs.unionByName(more_pairs)
 
-    measured = pairs.distinct().withColumn("distance", F.levenshtein(text, match, MAX_EDITS))
-    return measured.where(F.col("distance") >= 0)
+    measured = pairs.withColumn("distance", F.levenshtein(text, match, MAX_EDITS))
+    return measured.where(F.col("distance") >= 0).distinct()
 
 
 def _sharing_a_key(wanted: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:

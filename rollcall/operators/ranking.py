@@ -10,7 +10,7 @@ from rollcall.operators.running import BLOCK, along_blocks, running_sum
 
 
 def keep_greatest(rows: DataFrame, group: Sequence[str], column: str) -> DataFrame:
-    """All rows that have their group's greatest value in the column."""
+    """All rows that have their group's greatest value in the column. The rows are read twice."""
     greatest = rows.groupBy(*group).agg(F.max(column).alias(column))
     return lookup(rows, greatest, [*group, column], "semi")
 

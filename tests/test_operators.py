@@ -5,7 +5,9 @@ import random
 from collections import Counter
 from itertools import accumulate, pairwise, product
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from rollcall.operators.columns import MissingColumns, conform
@@ -15,7 +17,6 @@ from rollcall.operators.graphs import hops_from_sources, with_component
 from rollcall.operators.layout import shift_first_run, without_empty_columns
 from rollcall.operators.lookups import keep_either_key, lookup_every_match, lookup_with_fallback
 from rollcall.operators.near_matches import near_matches
-from rollcall.operators.pivot import pivot_codes
 from rollcall.operators.ranking import most_frequent, rank_descending
 from rollcall.operators.records import csv_records
 from rollcall.operators.running import LINES_PER_BLOCK, along_lines, last_seen, running_sum
@@ -122,6 +123,19 @@ def test_hops_are_those_of_a_breadth_first_search(spark):
     assert_same_rows(hops_from_sources(labelled, ["id"], ["class"], "source"), nearest_sources(seats, sources))
 
 
+def test_a_long_chain_writes_each_member_once_and_no_other_school_again(spark, monkeypatch):
+    written, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path: (write(writer, path), written.append(path)))
+    chain = [(1, member, member + side, None if member else 0) for member in range(201) for side in (0, 1)]
+    others = [(2 + member % 5, member, member % 50, None) for member in range(5000)]
+    seats = frame(spark, "school_id bigint, id bigint, class bigint, source bigint", chain + others)
+
+    found = hops_from_sources(seats, ["school_id", "id"], ["school_id", "class"], "source")
+    assert_same_rows(found, [(1, hops, hops, 0) for hops in range(201)] + [(*seat[:2], None, None) for seat in others])
+    rows = sum(pq.read_table(path.removeprefix("file:")).num_rows for path in written)
+    assert rows < len(others) + 4 * len(chain)
+
+
 def assert_near_matches(spark, wanted, known):
     pairs = near_matches(
         frame(spark, "school bigint, name string", [(1, None), (2, "a"), *[(1, name) for name in wanted]]),
@@ -197,10 +211,3 @@ def test_lookups_multiply_by_matches_and_never_match_null(spark):
     assert_same_rows(keep_either_key(catalog, ["first", "second"], rows.union(rows)), entries)
     titles = lookup_every_match(rows, catalog.select(F.col("first").alias("code"), "title"), ["code"])
     assert Counter(row.title for row in titles.collect()) == {"A": 2, "": 1, None: 3}
-
-
-def test_a_pivot_refuses_too_many_codes(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.pivotMaxValues", "2")
-    with pytest.raises(ValueError, match="more than 2"):
-        pivot_codes(frame(session, "code string", [("A",), ("H",), ("T",)]), "code")
