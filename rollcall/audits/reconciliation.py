@@ -10,7 +10,7 @@ from rollcall.operators.batches import date_spans, join_later_spans
 from rollcall.operators.columns import stack
 from rollcall.operators.fields import REJECTION
 from rollcall.operators.ranking import first_row, keep_greatest
-from rollcall.schemas import BATCH, STUDENT
+from rollcall.schemas import BATCH, FILE, STUDENT
 from rollcall.session import materialize
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.workspace import Workspace
@@ -53,21 +53,29 @@ def range_replace_audit(spark: SparkSession, exports_dir: str, settings: Setting
 
 
 def data_quality_recount(spark: SparkSession, exports_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Add up the errors on each scorecard, and compare the sum with the total that the clerk typed."""
+    """Add up the errors on each scorecard, and compare the sum with the total that the clerk typed.
+
+    A sum or difference too large for its column is null, and ``agrees`` is still decided exactly.
+    """
     exports = Workspace(spark, exports_dir, settings).exports
     lines = exports.lines("data_quality")
     measures = scorecard_measures(lines).where(F.col(REJECTION).isNull())
     counted = measures.groupBy("file_id").agg(
-        F.count("*").alias("measures"), F.try_sum("error_count").alias("counted_errors")
+        F.count("*").alias("measures"), F.sum(F.col("error_count").cast("decimal(28)")).alias("exact_sum")
     )
-    typed = F.col("typed_totals.error_count").alias("typed_errors")
+    typed, exact_sum = F.col("typed_totals.error_count"), F.zeroifnull("exact_sum")
     return (
         scorecard_files(lines, exports.table("drop_files"))
         .join(counted, "file_id", "left")
-        .fillna(0, subset=["measures", "counted_errors"])
-        .select("file_id", "school_id", "measures", "counted_errors", typed)
-        .withColumn("difference", F.try_subtract("typed_errors", "counted_errors"))
-        .withColumn("agrees", F.col("difference") == 0)
+        .select(
+            "file_id",
+            "school_id",
+            F.zeroifnull("measures").alias("measures"),
+            exact_sum.try_cast("bigint").alias("counted_errors"),
+            typed.alias("typed_errors"),
+            (typed - exact_sum).try_cast("bigint").alias("difference"),
+            (typed == exact_sum).alias("agrees"),
+        )
     )
 
 
@@ -75,7 +83,8 @@ def balance_reconciliation(spark: SparkSession, exports_dir: str, settings: Sett
     """Compare, in cents, each student's amount on the latest statements and on the latest balance list."""
     work = Workspace(spark, exports_dir, settings)
     statements = _first_in_cents(STATEMENT_BALANCES.table(work), "statement_cents")
-    listed = _first_in_cents(keep_greatest(SIGNED_BALANCES.table(work), ["school_id"], "run_date"), "list_cents")
+    lists = materialize(SIGNED_BALANCES.table(work).select(*FILE, "line_no", "id", "balance"))
+    listed = _first_in_cents(keep_greatest(lists, ["school_id"], "run_date"), "list_cents")
     status = (
         F.when(F.col("list_cents").isNull(), "statement_only")
         .when(F.col("statement_cents").isNull(), "list_only")

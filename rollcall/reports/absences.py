@@ -10,7 +10,7 @@ from rollcall.functions.sketches import distinct_sketch
 from rollcall.functions.text import is_word, trimmed
 from rollcall.loads.academics import SCHEDULES
 from rollcall.loads.marks import ATTENDANCE_DETAIL, HALF_DAY
-from rollcall.operators.columns import evaluated_once
+from rollcall.operators.columns import drop_nulls, evaluated_once
 from rollcall.operators.lookups import drop_keys, lookup
 from rollcall.schemas import STUDENT
 from rollcall.session import materialize
@@ -40,11 +40,11 @@ def absence_streaks(spark: SparkSession, exports_dir: str, settings: Settings =
     A school day is a date on which the school has any mark, so weekends and holidays break no run.
     """
     work = Workspace(spark, exports_dir, settings)
-    days = materialize(marked_days(ATTENDANCE_DETAIL.table(work, having=["date"])))
+    marks = ATTENDANCE_DETAIL.student_days(work, "code")
     # Both windows hold at most one row per calendar day.
     day_no = F.row_number().over(Window.partitionBy("school_id").orderBy("date"))
-    calendar = days.select("school_id", "date").distinct().withColumn("day_no", day_no)
-    absent = days.where(F.col("id").isNotNull() & (F.col("unexcused") | F.col("excused")))
+    calendar = marks.select("school_id", "date").distinct().withColumn("day_no", day_no)
+    absent = marked_days(marks.where(F.col("id").isNotNull() & is_absence(F.col("code"))))
     days_attended = F.col("day_no") - F.row_number().over(Window.partitionBy(*STUDENT).orderBy("date"))
     return (
         lookup(absent, calendar, ["school_id", "date"])
@@ -68,7 +68,7 @@ def class_weekly_marks(spark: SparkSession, exports_dir: str, settings: Settings
     """
     work = Workspace(spark, exports_dir, settings)
     code = F.col("code")
-    marks = ATTENDANCE_DETAIL.table(work, having=["id", "date", "course"])
+    marks = drop_nulls(ATTENDANCE_DETAIL.student_days(work, "course", "code"), "id", "course")
     distinct_marks = marks.select(*STUDENT, "date", "course", F.upper(trimmed(code)).alias("code")).distinct()
     weeks = distinct_marks.groupBy("school_id", "course", F.trunc("date", "week").alias("week_start")).agg(
         *[F.count_if(code == value).alias(name) for name, value in COUNTED_CODES.items()],
@@ -88,8 +88,8 @@ def class_cuts(spark: SparkSession, exports_dir: str, settings: Settings = DEFAU
     work = Workspace(spark, exports_dir, settings)
     timetable = [*STUDENT, "semester"]
     schedules = SCHEDULES.table(work, having=["id", "semester"])
-    seats = schedules.select(*timetable, F.col("class_code").alias("course")).distinct()
-    absences = ATTENDANCE_DETAIL.table(work, having=["id", "date"]).where(is_absence(F.col("code")))
+    seats = materialize(schedules.select(*timetable, F.col("class_code").alias("course")).distinct())
+    absences = ATTENDANCE_DETAIL.student_days(work, "semester", "course", "code").where(is_absence(F.col("code")))
     days = (
         lookup(absences, seats, [*timetable, "course"], "semi")
         .groupBy(*timetable, "date", "course")
@@ -100,7 +100,7 @@ def class_cuts(spark: SparkSession, exports_dir: str, settings: Settings = DEFAU
     )
     scheduled = seats.groupBy(*timetable).agg(F.count("*").alias("scheduled"))
     partial_days = lookup(days, scheduled, timetable, "inner").where(F.col("missed") < F.col("scheduled"))
-    unexplained = drop_keys(partial_days, HALF_DAY.table(work, having=["date"]), [*STUDENT, "date"])
+    unexplained = drop_keys(partial_days, HALF_DAY.student_days(work), [*STUDENT, "date"])
     return unexplained.select(*STUDENT, "date", "scheduled", "missed", "unexcused")
 
 

@@ -7,6 +7,7 @@ from rollcall.functions.numbers import share
 from rollcall.loads.academics import ASSIGNMENT_COUNTS, GRADES, GRADE_COUNTS
 from rollcall.operators.ranking import keep_greatest, last_row
 from rollcall.schemas import STUDENT
+from rollcall.session import materialize
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.workspace import Workspace
 
@@ -42,7 +43,7 @@ def teacher_grade_distribution(spark: SparkSession, exports_dir: str, settings:
     Equal lines count once, so a file that was dropped twice changes nothing.
     """
     counts = ASSIGNMENT_COUNTS.table(Workspace(spark, exports_dir, settings))
-    assignments = keep_greatest(counts, ["school_id"], "entry_id").drop("file_id", "line_no").distinct()
+    assignments = keep_greatest(materialize(counts.drop("file_id", "line_no")), ["school_id"], "entry_id").distinct()
     sums = [F.try_sum(name).alias(name) for name in GRADE_COUNTS if name != "special_codes"]
     graded = F.col("num_grades")
     return (

@@ -1,6 +1,6 @@
 """How rosters change from snapshot to snapshot, and lookups in them."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.numbers import to_integer
@@ -11,6 +11,7 @@ from rollcall.operators.lookups import keep_keys, lookup
 from rollcall.operators.ranking import keep_greatest, last_row
 from rollcall.operators.running import BLOCK, along_blocks, running_max
 from rollcall.schemas import BATCH, STUDENT
+from rollcall.session import materialize
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.workspace import Workspace
 
@@ -20,19 +21,25 @@ def snapshot_listings(work: Workspace) -> DataFrame:
 
     Where a snapshot lists an id several times, the greatest name, year and homeroom count.
     """
-    identified = with_adjacent_entries(ROSTER.table(work, having=["id"])).withColumn("details", F.struct(*DETAILS))
-    return last_row(identified, [*STUDENT, "entry_id", "previous_entry_id", "next_entry_id"], ["details"])
+    identified = ROSTER.table(work, having=["id"]).withColumn("details", F.struct(*DETAILS))
+    return with_adjacent_entries(materialize(last_row(identified, [*STUDENT, "entry_id"], ["details"])))
 
 
 def roster_changes(spark: SparkSession, exports_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Who was added, dropped or changed between each school's consecutive snapshots."""
     listings = snapshot_listings(Workspace(spark, exports_dir, settings))
     details, old, new = F.col("details"), F.col("old"), F.col("new")
-    before = listings.where(F.col("next_entry_id").isNotNull()).select(
-        *STUDENT, F.col("next_entry_id").alias("entry_id"), details.alias("old")
-    )
-    after = listings.where(F.col("previous_entry_id").isNotNull()).select(*STUDENT, "entry_id", details.alias("new"))
-    differing = before.join(after, [*STUDENT, "entry_id"], "full").where(~old.eqNullSafe(new))
+    history = Window.partitionBy(*STUDENT).orderBy("entry_id")
+    was_listed = F.lag("entry_id").over(history) == F.col("previous_entry_id")
+    leaves = ~F.lead("entry_id").over(history).eqNullSafe(F.col("next_entry_id"))
+    compared = listings.withColumns({"before": F.when(was_listed, F.lag(details).over(history)), "leaves": leaves})
+
+    def step(entry: str, before: Column, after: Column) -> Column:
+        return F.struct(F.col(entry).alias("entry_id"), before.alias("old"), after.alias("new"))
+
+    into = F.when(F.col("previous_entry_id").isNotNull(), step("entry_id", F.col("before"), details))
+    out_of = F.when(F.col("leaves"), step("next_entry_id", details, F.lit(None)))
+    differing = compared.select(*STUDENT, F.inline(F.array(into, out_of))).where(~old.eqNullSafe(new))
     change = F.when(old.isNull(), "added").when(new.isNull(), "dropped").otherwise("changed")
     sides = [F.col(side)[name].alias(f"{side}_{name}") for side in ("old", "new") for name in DETAILS]
     return differing.select("school_id", "entry_id", "id", change.alias("change"), *sides)

@@ -17,6 +17,7 @@ from rollcall.operators.ranking import keep_greatest
 from rollcall.reports.absences import marked_days
 from rollcall.reports.grades import FAILING_LETTER
 from rollcall.schemas import STUDENT
+from rollcall.session import concurrently, materialize
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.workspace import Workspace
 
@@ -47,24 +48,33 @@ def behavior_monthly_summary(spark: SparkSession, exports_dir: str, settings: Se
 def student_profile(spark: SparkSession, exports_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store one row per enrolled student with attendance, failing courses, referrals, health and balance.
 
-    Every source is first reduced to one row per student, so that no join multiplies rows.
+    Every source is parsed once and reduced to one row per student, so that no join multiplies rows.
     """
     work = Workspace(spark, exports_dir, settings)
-    days = marked_days(ATTENDANCE_DETAIL.table(work, having=["id", "date"]))
-    latest_grades = keep_greatest(GRADES.table(work), ["school_id"], "entry_id")
-    failures = latest_grades.where(F.col("letter_grade") == FAILING_LETTER)
-    facets = [
-        days.groupBy(*STUDENT).agg(
-            F.count_if(F.col("unexcused") | F.col("excused")).alias("absent_days"),
-            F.count_if("tardy").alias("tardy_days"),
-        ),
-        failures.groupBy(*STUDENT).agg(F.count_distinct("course").alias("failing_courses")),
-        BEHAVIOR_REFERRALS.table(work).distinct().groupBy(*STUDENT).agg(F.count("*").alias("referrals")),
-        MEDICAL_COMPLIANCE.table(work).groupBy(*STUDENT).agg(F.count_distinct("reason").alias("health_reasons")),
-        STATEMENT_BALANCES.table(work).groupBy(*STUDENT).agg(F.max("balance").alias("balance")),
-    ]
+
+    def attendance() -> DataFrame:
+        days = marked_days(ATTENDANCE_DETAIL.student_days(work, "code")).groupBy(*STUDENT)
+        absent = F.col("unexcused") | F.col("excused")
+        return days.agg(F.count_if(absent).alias("absent_days"), F.count_if("tardy").alias("tardy_days"))
+
+    def failures() -> DataFrame:
+        # Of a passing grade only its batch matters, which may be the school's latest.
+        failed = [F.when(F.col("letter_grade") == FAILING_LETTER, F.col(name)).alias(name) for name in ("id", "course")]
+        grades = materialize(GRADES.table(work).select("school_id", "entry_id", *failed).distinct())
+        latest = keep_greatest(grades, ["school_id"], "entry_id")
+        return latest.groupBy(*STUDENT).agg(F.count("course").alias("failing_courses"))
+
+    def records() -> DataFrame:
+        facets = [
+            BEHAVIOR_REFERRALS.table(work).distinct().groupBy(*STUDENT).agg(F.count("*").alias("referrals")),
+            MEDICAL_COMPLIANCE.table(work).groupBy(*STUDENT).agg(F.count_distinct("reason").alias("health_reasons")),
+            STATEMENT_BALANCES.table(work).groupBy(*STUDENT).agg(F.max("balance").alias("balance")),
+        ]
+        return materialize(stack(facets))
+
+    roster, *facets = concurrently(spark, lambda: current_roster(work), attendance, failures, records)
     figures = stack(facets).groupBy(*STUDENT).agg(*[F.max(name).alias(name) for name in (*PROFILE_COUNTS, "balance")])
-    students = current_roster(work).where("active").select(*STUDENT, *DETAILS)
+    students = roster.where("active").select(*STUDENT, *DETAILS)
     profiles = students.join(figures, list(STUDENT), "left").fillna(0, subset=list(PROFILE_COUNTS))
     return work.store("student_profile").publish(profiles)
 

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from rollcall import Workspace
@@ -42,6 +43,25 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def plans_of_job(large, sample_dir, plan_of, monkeypatch):
+    """The plans of everything that a job writes on its way, and of its result."""
+
+    def run(job: str) -> str:
+        plans, write = [], DataFrameWriter.parquet
+
+        def recording(writer, *arguments, **options):
+            plans.append(writer._df)
+            write(writer, *arguments, **options)
+
+        monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+        large.conf.set("spark.sql.maxMetadataStringLength", "1000")
+        result = JOBS[job](large, sample_dir)
+        return "".join(map(plan_of, [*plans, result]))
+
+    return run
+
+
 @pytest.fixture
 def skewed(large):
     """Rows of which one school, with a single file, holds a third."""
@@ -91,8 +111,27 @@ def test_a_load_needs_no_broadcast_single_task_or_python(large, sample_dir, plan
 @pytest.mark.parametrize(
     "job", ["class_cuts", "drop_empty_columns", "mail_near_matches", "multiline_csv_records", "repeated_files"]
 )
-def test_a_comparison_of_rows_needs_no_product(large, sample_dir, plan_of, job):
-    assert not re.search(UNSCALABLE, plan_of(JOBS[job](large, sample_dir)))
+def test_a_comparison_of_rows_needs_no_product(plans_of_job, job):
+    plans = plans_of_job(job)
+    assert ".parquet" in plans and not re.search(UNSCALABLE, plans)
+
+
+@pytest.mark.parametrize(
+    ("job", "sources"),
+    [
+        ("absence_streaks", "attendance_marks"),
+        ("class_cuts", "attendance_marks half_day_marks schedule_rows"),
+        ("class_weekly_marks", "attendance_marks schedule_rows"),
+        ("roster_changes", "roster_rows"),
+        ("teacher_grade_distribution", "report_lines"),
+        ("student_profile", "attendance_marks behavior_referrals medical_notes report_lines report_lines roster_rows"),
+    ],
+)
+def test_a_report_parses_each_source_once(plans_of_job, large, job, sources):
+    large.conf.unset(LINES_PER_BLOCK)
+    scans = re.findall(r"/(\w+)\.parquet\].*ReadSchema: struct<(.*)>", plans_of_job(job))
+    keys = {"school_id", "run_date", "report_type"}
+    assert sorted(table for table, read in scans if set(re.findall(r"(\w+):", read)) - keys) == sources.split()
 
 
 def test_lines_are_filtered_at_the_scan_and_split_once(spark, sample_dir, plan_of):
