@@ -6,13 +6,15 @@ from collections.abc import Sequence
 from dataclasses import fields
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.jobs import JOBS, JOBS_BY_KIND
 from rollcall.loads.catalog import LOADS
+from rollcall.plans.folder_run import run_drop_folder
 from rollcall.plans.groups import GROUPS, run_group
 from rollcall.plans.intake import CLERK_TOTALS, Intake
-from rollcall.plans.landing import land_nested_exports
+from rollcall.plans.landing import export_landed_files, land_nested_exports
+from rollcall.plans.publishing import publish
 from rollcall.session import build_session
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.sinks.store import Store
@@ -20,6 +22,7 @@ from rollcall.sources.warehouse import create_views
 from rollcall.streaming.loads import follow_drop_folder
 from rollcall.workspace import Workspace
 
+TABLE_LOADS = {load.name: load for load in LOADS if load.mode.has_table}
 ROW_LOADS = {load.name: load for load in LOADS if load.columns}
 
 
@@ -51,13 +54,30 @@ def _run_group(arguments: argparse.Namespace) -> int:
 
 def _take_in(arguments: argparse.Namespace) -> None:
     spark = build_session()
+    _intake(spark, arguments).run(spark, arguments.exports)
+
+
+def _run_folder(arguments: argparse.Namespace) -> None:
+    spark = build_session()
+    outcome = run_drop_folder(spark, _intake(spark, arguments), arguments.exports, _settings(arguments))
+    _deliver(outcome, arguments.output)
+
+
+def _intake(spark: SparkSession, arguments: argparse.Namespace) -> Intake:
     typed = spark.read.schema(CLERK_TOTALS).options(header=True, enforceSchema=False, mode="FAILFAST")
     totals = typed.csv(arguments.clerk_totals) if arguments.clerk_totals else None
-    Intake(arguments.drops, arguments.week, totals).run(spark, arguments.exports)
+    return Intake(arguments.drops, arguments.week, totals)
 
 
 def _land(arguments: argparse.Namespace) -> None:
-    land_nested_exports(build_session(), arguments.drops, arguments.warehouse)
+    raw_zone = land_nested_exports(build_session(), arguments.drops, arguments.warehouse)
+    if arguments.export_to:
+        _deliver(export_landed_files(raw_zone, arguments.export_to).drop("file_id"), arguments.output)
+
+
+def _publish(arguments: argparse.Namespace) -> None:
+    work = Workspace(build_session(), arguments.exports, _settings(arguments))
+    publish(TABLE_LOADS[arguments.table], work, arguments.name)
 
 
 def _watch(arguments: argparse.Namespace) -> None:
@@ -99,15 +119,19 @@ def _parser() -> argparse.ArgumentParser:
 
     intake = commands.add_parser("intake", help="take new CSV files into the raw tables")
     intake.set_defaults(command=_take_in)
-    intake.add_argument("--drops", required=True, help="the drop folder")
     intake.add_argument("--exports", required=True, help="the folder of raw tables")
-    intake.add_argument("--week", help="the week label for these files, such as W07")
-    intake.add_argument("--clerk-totals", help=f"a CSV file with the columns {', '.join(CLERK_TOTALS.names)}")
+    _add_intake_options(intake)
+
+    folder = commands.add_parser("folder", help="take in new CSV files, load them, and report per school")
+    folder.set_defaults(command=_run_folder)
+    _add_intake_options(folder)
+    _add_output_option(folder)
+    _add_workspace_options(folder, needs_warehouse=True)
 
     job = commands.add_parser("run", help="run one job")
     job.set_defaults(command=_run_job)
     job.add_argument("job", choices=JOBS, metavar="JOB")
-    job.add_argument("--output", help="write the result to this new Parquet folder instead of showing its top")
+    _add_output_option(job)
     _add_workspace_options(job, needs_warehouse=False)
 
     group = commands.add_parser("group", help="run a group of loads, or resume its stopped run")
@@ -127,12 +151,20 @@ def _parser() -> argparse.ArgumentParser:
     land.set_defaults(command=_land)
     land.add_argument("--drops", required=True, help="the drop folder")
     land.add_argument("--warehouse", required=True, help="the folder of the standing tables")
+    land.add_argument("--export-to", help="also write the landed files to this folder, under their stamped names")
+    _add_output_option(land)
+
+    naming = commands.add_parser("publish", help="give a table a lasting name in Spark's catalog")
+    naming.set_defaults(command=_publish)
+    naming.add_argument("table", choices=TABLE_LOADS, metavar="TABLE")
+    naming.add_argument("name", help="dataset and table, such as student_info.roster")
+    _add_workspace_options(naming, needs_warehouse=True)
 
     sql = commands.add_parser("sql", help="query the standing tables by their names")
     sql.set_defaults(command=_query)
     sql.add_argument("query")
     sql.add_argument("--warehouse", required=True, help="the folder of the standing tables")
-    sql.add_argument("--output", help="write the result to this new Parquet folder instead of showing its top")
+    _add_output_option(sql)
 
     compact = commands.add_parser("compact", help="merge a table's folders and print those no longer needed")
     compact.set_defaults(command=_compact)
@@ -140,6 +172,16 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_intake_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--drops", required=True, help="the drop folder")
+    parser.add_argument("--week", help="the week label for these files, such as W07")
+    parser.add_argument("--clerk-totals", help=f"a CSV file with the columns {', '.join(CLERK_TOTALS.names)}")
+
+
+def _add_output_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--output", help="write the result to this new Parquet folder instead of showing its top")
+
+
 def _add_workspace_options(parser: argparse.ArgumentParser, needs_warehouse: bool) -> None:
     parser.add_argument("--exports", required=True, help="the folder of raw tables")
     parser.add_argument("--warehouse", dest="warehouse_dir", required=needs_warehouse, help="the standing tables")
@@ -150,3 +192,4 @@ def _add_workspace_options(parser: argparse.ArgumentParser, needs_warehouse: boo
     parser.add_argument("--autumn-end", type=date.fromisoformat, default=DEFAULTS.autumn_end)
     parser.add_argument("--midyear", type=date.fromisoformat, default=DEFAULTS.midyear)
     parser.add_argument("--year-end-from", type=date.fromisoformat, default=DEFAULTS.year_end_from)
+    parser.add_argument("--model-dir", help="a stored absence model for the watchlist, such as last year's")

@@ -18,8 +18,8 @@ from rollcall.loads import (
     swipes,
 )
 from rollcall.models import early_warning, report_types, segments
-from rollcall.plans import archives, drills, groups
-from rollcall.reports import absences, courses, grades, identities, rates, rosters, tardies, welfare
+from rollcall.plans import archives, drills, groups, publishing
+from rollcall.reports import absences, courses, grades, identities, newsletter, rates, rosters, tardies, welfare
 from rollcall.settings import Settings
 
 type Job = Callable[[SparkSession, str, Settings], DataFrame]
@@ -58,6 +58,7 @@ JOBS_BY_KIND: dict[str, tuple[Job, ...]] = {
         groups.weekly_report_run,
         groups.newsletter_run,
         groups.daily_attendance_run,
+        publishing.warehouse_publish,
         archives.archive_snapshots,
         archives.archive_restore_as_of,
         drills.append_restart_once,
@@ -89,6 +90,7 @@ JOBS_BY_KIND: dict[str, tuple[Job, ...]] = {
         absences.class_weekly_marks,
         absences.class_cuts,
         absences.approx_students_marked,
+        newsletter.newsletter_weekly_figures,
         tardies.tardy_leaders,
         tardies.swipe_mark_reconciliation,
         rosters.roster_changes,
