@@ -17,7 +17,7 @@ from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, plain_ids, prose
 
 BYTE_BPE, WORD_BPE = "byte_bpe_50k.json", "word_bpe_49k.json"
-PIECES = [" ", " ", "\n", "\r", "\t", "\x1c", "\x85", "\xa0", "\u1680", "\u2003", "\u2028", "\u3000", "\ufeff", "\u0301"]
+PIECES = list("  \n\r\t\x1c\x85\xa0\u1680\u2003\u2028\u3000\ufeff\u0301")
 PIECES += ["a", "The", "'s", "'", "ll", "7", "42", ".", "é", "Σ", "日", "\0", "<|endoftext|>"]
 
 

@@ -31,7 +31,8 @@ def conversation(chance: random.Random, exchanges: int) -> tuple[str, list[str |
     markers = chance.choice([("User: ", "Assistant: "), ("**Human:** ", "**AI:** "), ("Kim: ", "Robin: ")])
     lines, opens, turns = [], [], []
     for _ in range(exchanges):
-        answer = [prose(chance, 30), *([f"{prose(chance, 8)}:", "User: hi", prose(chance, 25)] * (chance.random() < 0.3))]
+        answer = [prose(chance, 30)]
+        answer += [f"{prose(chance, 8)}:", "User: hi", prose(chance, 25)] * (chance.random() < 0.3)
         asked = markers[0] * (chance.random() < 0.8)
         for role, marker, said in [("user", asked, [f"{prose(chance, 6)}?"]), ("assistant", markers[1], answer)]:
             lines += [marker + said[0], *said[1:], ""]
