@@ -23,7 +23,7 @@ from xxhash import xxh3_128_digest
 
 from rollcall.llm.batches import cut_lists, map_texts, offsets_of, run_starts
 from rollcall.llm.frames import join_narrow, keep_ids, parts_for, texts_of
-from rollcall.llm.words import shingle_sets
+from rollcall.llm.words import hash_sequences, shingle_sets
 from rollcall.operators.graphs import with_component
 from rollcall.operators.lookups import lookup
 from rollcall.session import materialize
@@ -176,35 +176,49 @@ def _members(docs: DataFrame, words: int) -> DataFrame:
 def _own_shingles(docs: DataFrame, words: int, share: float, members: DataFrame) -> DataFrame:
     """Per ``doc_id``, a lower bound ``own`` on the shingles that no other document has.
 
-    The first ``share`` of all hash values is cut into ranges, and each task counts in one of them. A
-    batch sends a shingle at most twice, however many copies hold it, and as 32 bits: a collision can
-    only lower the bound.
+    The first ``share`` of all hash values is cut into ranges, and a task finds the unique shingles of
+    each. A batch sends a shingle at most twice, however many copies hold it, and as 32 bits: a collision
+    can only lower the bound. As many tasks then add up the counts, each for its part of the documents.
     """
     (total,) = members.agg(F.sum("n_shingles") * share).first()
-    ranges = parts_for(docs.sparkSession, total, SHINGLES_PER_SCREEN_TASK)
-    width = np.uint64(max(1, int(share * 2**63) // ranges))
+    tasks = parts_for(docs.sparkSession, total, SHINGLES_PER_SCREEN_TASK)
+    width = np.uint64(max(1, int(share * 2**63) // tasks))
 
     def deal(batch: pa.RecordBatch) -> Columns:
         sets = shingle_sets(batch["text"], words)
         shingles = np.concatenate(sets) >> np.uint64(1)
         owners = np.repeat(batch["doc_id"].to_numpy(), [len(of_text) for of_text in sets])
-        chosen = np.flatnonzero(shingles < width * np.uint64(ranges))
+        chosen = np.flatnonzero(shingles < width * np.uint64(tasks))
         chosen = chosen[np.argsort(shingles[chosen])]
         chosen = np.sort(np.delete(chosen, 2 + np.flatnonzero(shingles[chosen[2:]] == shingles[chosen[:-2]])))
-        chosen = chosen[np.argsort(shingles[chosen] // width, kind="stable")]
-        numbers = (shingles[chosen] // width).astype(np.int64)
-        bounds = [*run_starts(numbers), len(numbers)]
-        tags = shingles[chosen].astype(np.int32)
-        return numbers[bounds[:-1]], cut_lists(tags, bounds), cut_lists(owners[chosen], bounds)
+        return _addressed(shingles[chosen] // width, shingles[chosen].astype(np.int32), owners[chosen])
 
     def count(group: pa.Table) -> Columns:
-        tags, owners = (group[name].combine_chunks().flatten().to_numpy() for name in ("tags", "owners"))
+        tags, owners = _received(group)
         order = np.argsort(tags)
         starts = run_starts(tags[order])
-        return np.unique(owners[order[starts[np.diff(starts, append=len(tags)) == 1]]], return_counts=True)
+        owners, counts = np.unique(owners[order[starts[np.diff(starts, append=len(tags)) == 1]]], return_counts=True)
+        return _addressed(hash_sequences([owners]) % np.uint64(tasks), owners, counts)
 
-    dealt = map_texts(docs, deal, "range long, tags array<int>, owners array<long>")
-    return map_groups(dealt, "range", count, "doc_id long, own long").groupBy("doc_id").agg(F.sum("own").alias("own"))
+    def add_up(group: pa.Table) -> Columns:
+        owners, counts = _received(group)
+        owners, numbers = np.unique(owners, return_inverse=True)
+        return owners, np.bincount(numbers, counts).astype(np.int64)
+
+    dealt = map_texts(docs, deal, "task int, tags array<int>, owners array<long>").repartitionById(tasks, "task")
+    counted = map_groups(dealt, "task", count, "task int, owners array<long>, counts array<int>")
+    return map_groups(counted.repartitionById(tasks, "task"), "task", add_up, "doc_id long, own long")
+
+
+def _addressed(tasks: np.ndarray, *columns: np.ndarray) -> Columns:
+    """One row per task with lists of the values that go to it, which a shuffle moves far faster than single values."""
+    order = np.argsort(tasks, kind="stable")
+    bounds = [*run_starts(tasks[order]), len(order)]
+    return tasks[order][bounds[:-1]], *(cut_lists(column[order], bounds) for column in columns)
+
+
+def _received(group: pa.Table) -> list[np.ndarray]:
+    return [column.combine_chunks().flatten().to_numpy() for column in group.columns[1:]]
 
 
 def _shingles(docs: DataFrame, words: int) -> DataFrame:
