@@ -14,11 +14,9 @@ from rollcall.tasks import Columns, map_partitions
 BATCH_BYTES = 2 << 20
 
 
-def map_texts(
-    rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], schema: str, batch_bytes: int = BATCH_BYTES
-) -> DataFrame:
-    """Apply a function to batches that hold about ``batch_bytes`` in their column ``text``."""
-    return map_partitions(rows, lambda batches: map(function, bounded(batches, "text", batch_bytes)), schema)
+def map_texts(rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
+    """Apply a function to batches that hold about ``BATCH_BYTES`` in their column ``text``."""
+    return map_partitions(rows, lambda batches: map(function, bounded(batches, "text")), schema)
 
 
 def bounded(batches: Iterable[pa.RecordBatch], column: str, limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
@@ -27,6 +25,8 @@ def bounded(batches: Iterable[pa.RecordBatch], column: str, limit: int = BATCH_B
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         for start, end in pairwise([*run_starts(offsets_of(sizes)[:-1] // limit), len(batch)]):
             yield batch.slice(start, end - start)
+            # Arrow would keep what the work on this slice has freed, where neither numpy nor the JVM can use it.
+            pa.default_memory_pool().release_unused()
 
 
 def offsets_of(sizes: Sequence[int] | np.ndarray) -> np.ndarray:

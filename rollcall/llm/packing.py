@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rollcall.llm.batches import cut_bytes, map_texts, offsets_of
 from rollcall.llm.bin_completion import complete_bins
 from rollcall.llm.frames import texts_of
-from rollcall.llm.tokens import ID_TYPE, TEXT_BYTES_PER_BATCH, Vocabulary
+from rollcall.llm.tokens import ID_TYPE, Vocabulary
 from rollcall.operators.lookups import lookup
 from rollcall.session import materialize
 from rollcall.tasks import Columns, map_groups
@@ -43,8 +43,7 @@ def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> D
         starts = cuts[:-1] - bounds[doc]
         return batch["doc_id"].take(doc), piece, starts, np.diff(cuts), cut_bytes(ids, cuts * ID_TYPE.itemsize)
 
-    schema = "doc_id long, piece int, start long, length long, ids binary"
-    return map_texts(texts_of(docs), cut, schema, TEXT_BYTES_PER_BATCH)
+    return map_texts(texts_of(docs), cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def pack_pieces(

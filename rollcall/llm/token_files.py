@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from rollcall.llm.batches import bounded, cut_bytes, cut_lists
 from rollcall.llm.frames import parts_for, texts_of
 from rollcall.llm.task_files import attempt_name, commit_index, read_index
-from rollcall.llm.tokens import ID_TYPE, TEXT_BYTES_PER_BATCH, Vocabulary
+from rollcall.llm.tokens import ID_TYPE, Vocabulary
 from rollcall.tasks import Columns, create_file, full_uri, map_partitions, open_file, rows_of
 
 IDS_PER_BATCH = 1 << 19
@@ -47,7 +47,7 @@ def write_token_files(
     id_type = np.uint16 if vocabulary.largest_id < 1 << 16 else np.uint32
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        batches = bounded(batches, "text", TEXT_BYTES_PER_BATCH)
+        batches = bounded(batches, "text")
         if (first := next(batches, None)) is None:
             return
         name, first_doc_id, documents, tokens = attempt_name(".arrow"), first["doc_id"][0].as_py(), 0, 0

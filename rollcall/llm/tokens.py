@@ -17,10 +17,7 @@ from rollcall.llm.batches import cut_bytes, text_bytes
 # Token ids leave an operator as binary values of this type: little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-# Larger batches repeat more of their words.
-TEXT_BYTES_PER_BATCH = 4 << 20
-
-_MEMORY_BYTES = 64 << 20
+_MEMORY_BYTES = 32 << 20
 _WORDS_PER_CALL = 2048
 
 # The pattern of CLIP's tokenizer, none of whose matches holds white space.
@@ -69,8 +66,8 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.by_word = _treats_words_apart(json.loads(definition))
-        self._words = pa.array([], pa.binary())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
+        self._words = pa.chunked_array([[]], pa.binary())
+        self._ids = pa.chunked_array([[]], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of the texts in them."""
@@ -93,10 +90,10 @@ class Encoder:
         new_words = words.take(new)
         new_ids = list(self._tokenize(new_words))
 
-        ids = pa.concat_arrays([self._ids.filter(found.is_valid()), *new_ids])
-        if self.by_word and self._words.nbytes + self._ids.nbytes < _MEMORY_BYTES:
-            self._words = pa.concat_arrays([self._words, new_words])
-            self._ids = pa.concat_arrays([self._ids, *new_ids])
+        ids = pa.chunked_array([*self._ids.filter(found.is_valid()).chunks, *new_ids], self._ids.type).combine_chunks()
+        if self.by_word and new_ids and self._words.nbytes + self._ids.nbytes < _MEMORY_BYTES:
+            self._words = pa.chunked_array([*self._words.chunks, new_words])
+            self._ids = pa.chunked_array([*self._ids.chunks, pa.concat_arrays(new_ids)])
         return ids.take(np.argsort(np.concatenate([known, new])))
 
     def _tokenize(self, words: pa.BinaryArray) -> Iterator[pa.ListArray]:
