@@ -95,8 +95,11 @@ class TextCnn:
         return self._probability(np.maximum(peaks + self.biases, 0))
 
     @classmethod
-    def fit(cls, texts: Sequence[np.ndarray], labels: np.ndarray, epochs: int, seed: int) -> "TextCnn":
-        """Train on texts given as arrays of buckets, with a row per word, and their labels 0 and 1."""
+    def fit(cls, texts: list[np.ndarray], labels: np.ndarray, epochs: int, seed: int) -> "TextCnn":
+        """Train on texts given as arrays of buckets, with a row per word, and their labels 0 and 1.
+
+        The list is used up, so that the texts are held only once.
+        """
         random = np.random.default_rng(seed)
         buckets, holding, positive = _count_texts(texts, labels)
         usual = labels.mean()
@@ -115,11 +118,11 @@ class TextCnn:
 
         # In training, a text sees only the evidence of the other texts, as a new text will.
         without_own = np.stack([evidence(0, 1), evidence(1, 1)])
-        rows = [_rows_of(buckets, text) for text in texts]
+        rows = [_rows_of(buckets, texts.pop()) for _ in labels][::-1]
         optimizer = _Adam([*model.filters, model.biases, model.output])
-        steps = max(LEAST_STEPS, epochs * len(texts) // TEXTS_PER_STEP)
+        steps = max(LEAST_STEPS, epochs * len(rows) // TEXTS_PER_STEP)
         for step in range(steps):
-            chosen = random.integers(len(texts), size=TEXTS_PER_STEP)
+            chosen = random.integers(len(rows), size=TEXTS_PER_STEP)
             model._learn([rows[text] for text in chosen], labels[chosen], without_own, optimizer, 1 - step / steps)
         return model
 
@@ -177,12 +180,17 @@ class _Adam:
 
 
 def _count_texts(texts: Sequence[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The buckets that enough texts hold, with the number of those texts and of the positive ones."""
-    held = [np.unique(text) for text in texts]
-    buckets, holding = np.unique(np.concatenate(held), return_counts=True)
-    buckets, holding = buckets[holding >= LEAST_TEXTS_PER_BUCKET], holding[holding >= LEAST_TEXTS_PER_BUCKET]
-    in_positive = np.concatenate([text for text, label in zip(held, labels, strict=True) if label])
-    return buckets, holding, np.bincount(_rows_of(buckets, in_positive), minlength=len(buckets) + 1)[1:]
+    """The sorted buckets that enough texts hold, with the number of those texts and of the positive ones."""
+    per_form = []
+    for form in range(FORMS):
+        held = [np.unique(text[:, form]) for text in texts]
+        buckets, holding = np.unique(np.concatenate(held), return_counts=True)
+        in_positive = np.concatenate([text for text, label in zip(held, labels, strict=True) if label])
+        positive = np.bincount(np.searchsorted(buckets, in_positive), minlength=len(buckets))
+        per_form.append([column[holding >= LEAST_TEXTS_PER_BUCKET] for column in (buckets, holding, positive)])
+    buckets, holding, positive = map(np.concatenate, zip(*per_form))
+    order = np.argsort(buckets)
+    return buckets[order], holding[order], positive[order]
 
 
 def _rows_of(known: np.ndarray, buckets: np.ndarray) -> np.ndarray:

@@ -24,7 +24,7 @@ class Training:
 
     Attributes:
         max_documents: The most documents, chosen by a hash of their ids. Up to a third may be toxic.
-        max_words: The most words in all of them together; each takes about 40 bytes of memory.
+        max_words: The most words in all of them together; each takes about 25 bytes of memory.
     """
 
     max_documents: int = 9_000
@@ -63,26 +63,8 @@ def judge_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> TextCnn | None:
     """Fit the classifier on a bounded sample, in which copies count once; None if it lacks a class."""
-    present = lookup(labels, docs.select("doc_id"), ["doc_id"], "semi")
-    drawn = present.withColumn("draw", F.xxhash64("doc_id", F.lit(training.seed)))
-    shares = {1: training.max_documents // 3, 0: training.max_documents - training.max_documents // 3}
-    toxic, clean = (drawn.where(F.col("toxic") == label).orderBy("draw").limit(n) for label, n in shares.items())
-    chosen = join_narrow(docs, toxic.union(clean), ["doc_id"], "inner")
-
-    # The sample is bounded in rows by now, so one task may add up its words.
-    hashed = map_texts(chosen.select("draw", "toxic", "text"), _hashed_words, "draw long, toxic int, buckets binary")
-    hashed = materialize(hashed)
-    words = hashed.select("draw", (F.length("buckets") / (4 * FORMS)).alias("words"))
-    so_far = F.sum("words").over(Window.orderBy(F.xxhash64("draw")))
-    within = words.withColumn("words", so_far).where(F.col("words") <= training.max_words).select("draw")
-    rows = join_narrow(hashed, within, ["draw"], "semi").toLocalIterator()
-    sample = sorted({(bytes(row.buckets), row.toxic) for row in rows})
-
-    classes = np.array([label for _, label in sample], int)
-    if len(set(classes)) < 2:
-        return None
-    texts = [np.frombuffer(buckets, np.uint32).reshape(-1, FORMS) for buckets, _ in sample]
-    return TextCnn.fit(texts, classes, training.epochs, training.seed)
+    texts, classes = _sample(docs, labels, training)
+    return TextCnn.fit(texts, classes, training.epochs, training.seed) if len(set(classes)) == 2 else None
 
 
 def score_toxicity(docs: DataFrame, model: TextCnn | None) -> DataFrame:
@@ -120,6 +102,25 @@ def language_thresholds(labelled: DataFrame, least_per_class: int = 5) -> DataFr
     return cuts.groupBy("lang").agg((best / THRESHOLD_STEPS).alias("threshold"))
 
 
+def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> tuple[list[np.ndarray], np.ndarray]:
+    present = lookup(labels, docs.select("doc_id"), ["doc_id"], "semi")
+    drawn = present.withColumn("draw", F.xxhash64("doc_id", F.lit(training.seed)))
+    shares = {1: training.max_documents // 3, 0: training.max_documents - training.max_documents // 3}
+    toxic, clean = (drawn.where(F.col("toxic") == label).orderBy("draw").limit(n) for label, n in shares.items())
+    chosen = join_narrow(docs, toxic.union(clean), ["doc_id"], "inner")
+
+    # The sample is bounded in rows by now, so one task may add up its words.
+    hashed = map_texts(chosen.select("draw", "toxic", "text"), _hashed_words, "draw long, toxic int, buckets binary")
+    hashed = materialize(hashed)
+    words = hashed.select("draw", (F.length("buckets") / (4 * FORMS)).alias("words"))
+    so_far = F.sum("words").over(Window.orderBy(F.xxhash64("draw")))
+    within = words.withColumn("words", so_far).where(F.col("words") <= training.max_words).select("draw")
+    rows = join_narrow(hashed, within, ["draw"], "semi").toLocalIterator()
+    sample = sorted({(bytes(row.buckets), row.toxic) for row in rows})
+    texts = [np.frombuffer(buckets, np.uint32).reshape(-1, FORMS) for buckets, _ in sample]
+    return texts, np.array([label for _, label in sample], int)
+
+
 def _hashed_words(batch: pa.RecordBatch) -> Columns:
     hashed = HashedTexts.of(batch["text"])
     return batch["draw"], batch["toxic"], cut_bytes(hashed.buckets[hashed.words].ravel(), hashed.bounds * 4 * FORMS)
