@@ -120,7 +120,7 @@ def catalog_courses_in_use(exports):
 @example
 def roster_for_transcripts(exports):
     for school in (1, 2):
-        exports.drop("roster_rows", "2025-09-01", rows("student_id yog", *[(digit, "2027") for digit in "778 "]), school)
+        exports.drop("roster_rows", "2025-09-01", rows("student_id yog", *zip("778 ", ["2027"] * 4)), school)
     exports.drop("transcript_rows", "2025-09-01", rows("student_id", "8"))
     exports.drop("transcript_rows", "2025-10-01", rows("student_id", " 007", "7", None, "x"))
     return [(1, 202509011, 7, None, 2027)] * 2
