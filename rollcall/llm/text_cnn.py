@@ -3,8 +3,9 @@ Classification" (2014).
 
 A word is hashed whole and by its beginnings, so that an inflected form resembles its stem. Each hash
 bucket has a learned vector and one fixed number, the share of positive texts among those that hold
-it. Filters of several widths slide over the words, and the strongest response of each one anywhere
-in the text feeds a logistic output. One insult so counts as much in a book as in a line.
+it. Filters of several widths slide over the words, and max pooling passes the two strongest
+responses of each, from anywhere in the text, to a logistic output. One insult so counts as much in
+a book as in a line, and a word that also has a harmless use can count only when another joins it.
 """
 
 from collections.abc import Sequence
@@ -22,6 +23,7 @@ FORMS = 1 + len(STEM_LENGTHS)
 DIMENSIONS = 8
 WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 8
+PEAKS = 2
 
 # A bucket's share of positive texts is taken as if this many texts of the usual mix held it too.
 PRIOR_TEXTS = 10
@@ -29,7 +31,7 @@ LEAST_TEXTS_PER_BUCKET = 2
 
 TEXTS_PER_STEP = 32
 LEAST_STEPS = 600
-LEARNING_RATE = 0.01
+LEARNING_RATE = 0.03
 EMBEDDING_RATE = 0.3
 WEIGHT_DECAY = 1e-4
 
@@ -68,7 +70,7 @@ class TextCnn:
         buckets: The sorted buckets of rows 1, 2 and so on.
         evidence: Per row, by how much its share of positive texts exceeds that of all texts.
         filters: Per width, an array of shape (width, filters, inputs).
-        output: The weight of each filter in the result, and last the intercept.
+        output: The weight of each peak of each filter in the result, and last the intercept.
     """
 
     buckets: np.ndarray
@@ -86,13 +88,13 @@ class TextCnn:
         words, starts = _with_gaps(hashed.words + 1, hashed.bounds)
 
         # A stretch of words at a time, so that a text of any length needs the same memory.
-        peaks = np.full((len(starts), len(self.biases)), -np.inf, np.float32)
+        peaks = np.full((len(starts), PEAKS, len(self.biases)), -np.inf, np.float32)
         for begin in range(0, len(words) - _GAP, _WORDS_PER_PASS):
-            responses = self._convolve(vectors[words[begin : begin + _WORDS_PER_PASS + _GAP]])
-            first, last = np.searchsorted(starts, [begin, begin + responses.shape[1] - 1], "right") - 1
-            found = np.maximum.reduceat(responses, np.maximum(starts[first : last + 1] - begin, 0), axis=1)
-            np.maximum(peaks[first : last + 1], found.T, out=peaks[first : last + 1])
-        return self._probability(np.maximum(peaks + self.biases, 0))
+            responses = self._convolve(vectors.take(words[begin : begin + _WORDS_PER_PASS + _GAP], axis=0))
+            first, end = np.searchsorted(starts, [begin, begin + responses.shape[1] - 1], "right") - [1, 0]
+            found, _ = _max_pool(responses, np.maximum(starts[first:end] - begin, 0))
+            peaks[first:end] = -np.sort(-np.hstack([peaks[first:end], found]), axis=1)[:, :PEAKS]
+        return self._probability(np.maximum(peaks + self.biases, 0).reshape(len(peaks), -1))
 
     @classmethod
     def fit(cls, texts: list[np.ndarray], labels: np.ndarray, epochs: int, seed: int) -> "TextCnn":
@@ -114,7 +116,8 @@ class TextCnn:
         count = len(WIDTHS) * FILTERS_PER_WIDTH
         filters = [noise(width, FILTERS_PER_WIDTH, FORMS + DIMENSIONS) for width in WIDTHS]
         embeddings = np.zeros((len(buckets) + 1, DIMENSIONS), np.float32)
-        model = cls(buckets, evidence(0, 0), embeddings, filters, np.zeros(count, np.float32), noise(count + 1))
+        biases, output = np.zeros(count, np.float32), noise(PEAKS * count + 1)
+        model = cls(buckets, evidence(0, 0), embeddings, filters, biases, output)
 
         # In training, a text sees only the evidence of the other texts, as a new text will.
         without_own = np.stack([evidence(0, 1), evidence(1, 1)])
@@ -146,17 +149,17 @@ class TextCnn:
         rows, starts = _with_gaps(np.concatenate(texts), offsets_of([len(text) for text in texts]))
         word_labels = np.repeat(labels, np.diff([*starts, len(rows)]))
         vectors = self._vectors(rows, evidence[word_labels[:, None], rows])
-        responses = self._convolve(vectors)
-        peaks = np.stack([text.argmax(axis=1) for text in np.split(responses, starts[1:], axis=1)]) + starts[:, None]
-        features = np.maximum(responses[np.arange(len(responses)), peaks] + self.biases, 0)
+        peaks, places = _max_pool(self._convolve(vectors), starts)
+        features = np.maximum(peaks + self.biases, 0).reshape(len(texts), -1)
 
         errors = (self._probability(features) - labels) / len(labels)
-        slopes = np.outer(errors, self.output[:-1]) * (features > 0)
+        slopes = (np.outer(errors, self.output[:-1]) * (features > 0)).reshape(-1, len(self.biases))
+        by_width = [np.hsplit(array, len(WIDTHS)) for array in (places.reshape(slopes.shape), slopes)]
         gradients = []
-        for taps, places, slope in zip(self.filters, np.hsplit(peaks, len(WIDTHS)), np.hsplit(slopes, len(WIDTHS))):
-            windows = places + np.arange(len(taps))[:, None, None]
-            gradients.append(np.einsum("tf,wtfi->wfi", slope, vectors[windows]))
-            change = np.einsum("tf,wfi->wtfi", -pace * EMBEDDING_RATE * slope, taps[:, :, FORMS:])
+        for taps, place, slope in zip(self.filters, *by_width, strict=True):
+            windows = place + np.arange(len(taps))[:, None, None]
+            gradients.append(np.einsum("pf,wpfi->wfi", slope, vectors[windows]))
+            change = np.einsum("pf,wfi->wpfi", -pace * EMBEDDING_RATE * slope, taps[:, :, FORMS:])
             np.add.at(self.embeddings, rows[windows], change[:, :, :, None].astype(np.float32))
         self.embeddings[0] = 0
         optimizer.step([*gradients, slopes.sum(axis=0), np.append(errors @ features, errors.sum())], pace)
@@ -179,6 +182,17 @@ class _Adam:
             array -= rate * mean / (np.sqrt(square) + 1e-8)
 
 
+def _max_pool(responses: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The greatest responses by text, rank and filter, and their places. They are struck out of ``responses``."""
+    filters, peaks, places = np.arange(len(responses)), [], []
+    for _ in range(PEAKS):
+        best = np.stack([text.argmax(axis=1) for text in np.split(responses, starts[1:], axis=1)]) + starts[:, None]
+        peaks.append(responses[filters, best])
+        places.append(best)
+        responses[filters, best] = -np.inf
+    return np.stack(peaks, axis=1), np.stack(places, axis=1)
+
+
 def _count_texts(texts: Sequence[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sorted buckets that enough texts hold, with the number of those texts and of the positive ones."""
     per_form = []
