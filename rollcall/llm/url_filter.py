@@ -6,17 +6,20 @@ level follows the one above is estimated from the labels themselves. A host with
 judged by its relatives, and one with many by its own pages.
 """
 
+import math
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
-from statistics import NormalDist
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.llm.frames import join_narrow
 from rollcall.operators.lookups import lookup
 from rollcall.session import materialize
+from rollcall.tasks import Columns, map_partitions
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -26,6 +29,8 @@ LONG_SUFFIXES = ("ac.uk", "co.in", "co.jp", "co.nz", "co.uk", "co.za", "com.au",
 # A prior counts as at least and at most this many pages.
 WEAKEST_PRIOR, STRONGEST_PRIOR = 2.0, 1000.0
 
+_CELL_EDGES = np.linspace(-1, 1, 801)
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -89,7 +94,7 @@ def host_reputation(
     Returns:
         ``host``, ``domain``, ``suffix``, the counts ``labelled`` and ``bad``, the posterior's ``alpha``
         and ``beta``, its mean ``bad_rate``, and ``bad_rate_bound``, which the share exceeds with
-        probability ``confidence`` by the normal approximation.
+        probability ``confidence``.
     """
     counted = outcomes.groupBy("host").agg(F.count("bad").alias("labelled"), F.count_if("bad").alias("bad"))
     hosts = materialize(counted.select("*", *_domain_and_suffix(F.col("host"), suffixes), F.lit("").alias("root")))
@@ -103,14 +108,36 @@ def host_reputation(
     level = _shrink(totals("suffix", "domain"), level, "suffix")
     level = _shrink(hosts, level, "domain")
 
-    weight = F.col("alpha") + F.col("beta")
-    mean = F.col("alpha") / weight
-    bound = mean - NormalDist().inv_cdf(confidence) * F.sqrt(mean * (1 - mean) / (weight + 1))
-    return level.select("host", "domain", "suffix", "labelled", "bad", "alpha", "beta").withColumns(
-        {"bad_rate": mean, "bad_rate_bound": F.greatest(bound, F.lit(0.0))}
+    def with_bound(batch: pa.RecordBatch) -> Columns:
+        alpha, beta = batch["alpha"].to_numpy(), batch["beta"].to_numpy()
+        return *batch.columns, alpha / (alpha + beta), beta_quantile(alpha, beta, 1 - confidence)
+
+    return map_partitions(
+        level.select("host", "domain", "suffix", "labelled", "bad", "alpha", "beta"),
+        lambda batches: map(with_bound, batches),
+        "host string, domain string, suffix string, labelled long, bad long, alpha double, beta double, "
+        "bad_rate double, bad_rate_bound double",
     )
 
 
+def beta_quantile(alpha: np.ndarray, beta: np.ndarray, probability: float) -> np.ndarray:
+    """The quantile of each beta distribution, to about three places.
+
+    The density of the log odds has one peak and no pole. It is summed over cells that widen away from the peak.
+    """
+    shapes, numbers = np.unique(np.stack([alpha, beta], axis=1), axis=0, return_inverse=True)
+    quantiles = []
+    for a, b in shapes:
+        spread = math.sqrt(1 / a + 1 / b + 1 / a**2 + 1 / b**2)
+        unit = min(spread, 1)
+        edges = math.log(a / b) + unit * np.sinh(_CELL_EDGES * math.asinh(15 * spread / unit))
+        middles = (edges[1:] + edges[:-1]) / 2
+        log_density = -a * np.logaddexp(0, -middles) - b * np.logaddexp(0, middles)
+        mass = np.cumsum(np.exp(log_density - log_density.max()) * np.diff(edges))
+        quantiles.append(np.interp(probability * mass[-1], mass, edges[1:]))
+    return 0.5 + 0.5 * np.tanh(np.array(quantiles)[numbers] / 2)
+
+
 def _shrink(children: DataFrame, parents: DataFrame, parent: str) -> DataFrame:
     """Add each child's posterior. Its prior mean is its parent's without its own pages, so none counts twice."""
     pages, bad, mean = F.col("labelled"), F.col("bad"), F.col("prior_mean")

@@ -1,11 +1,13 @@
 """URL rules and host reputation. All addresses and outcomes are made up."""
 
 import random
+from itertools import product
 
+import numpy as np
 import pytest
 
 from rollcall.llm.jobs import URL_RULES, read_table, url_verdicts
-from rollcall.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls, host_reputation
+from rollcall.llm.url_filter import ALLOW, BLOCK, Rule, beta_quantile, filter_urls, host_reputation
 from tests.compare import assert_same_rows
 from tests.llm.corpus import with_clashing_columns
 from tests.samples import frame
@@ -70,6 +72,17 @@ def test_shrunk_rates_beat_raw_ones_and_their_bounds_hold(spark):
     assert found[0].alpha + found[0].beta - found[0].labelled == pytest.approx(strength, rel=0.4)
 
 
+@pytest.mark.parametrize("probability", [0.01, 0.05, 0.5])
+def test_quantiles_are_those_of_known_formulas_and_of_drawn_shares(probability):
+    shapes, ones = np.array([1e-9, 0.01, 0.2, 1, 3, 40, 1e9]), np.ones(7)
+    assert beta_quantile(shapes, ones, probability) == pytest.approx(probability ** (1 / shapes), abs=1e-3)
+    assert beta_quantile(ones, shapes, probability) == pytest.approx(1 - (1 - probability) ** (1 / shapes), abs=1e-3)
+
+    alpha, beta = np.array(list(product(shapes[2:], shapes[3:]))).T
+    drawn = np.quantile(np.random.default_rng(1).beta(alpha, beta, (200_000, len(alpha))), probability, axis=0)
+    assert beta_quantile(alpha, beta, probability) == pytest.approx(drawn, abs=5e-3)
+
+
 def test_hosts_belong_to_their_registered_domain(spark):
     expected = [
         ("a.b.example.co.uk", "example.co.uk", "co.uk"),
