@@ -5,6 +5,7 @@ Items are known by their sizes alone, so the search never tells equal items apar
 
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain
 
 type Bin = list[int]
 
@@ -94,7 +95,7 @@ class _Search:
         largest = self.available.bit_length() - 1
         room = self.capacity - largest
         smallest = _lowest_bit(self.available)
-        for waste in [*range(room - smallest + 1), room]:
+        for waste in chain(range(room - smallest + 1), [room]):
             if waste > self._allowed_waste() or self.steps <= 0:
                 return
             for others in self._subsets(room - waste, largest, largest):
