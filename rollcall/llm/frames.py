@@ -9,20 +9,25 @@ from pyspark.sql import functions as F
 from rollcall.operators.lookups import lookup
 from rollcall.session import materialize
 
-# The session setting for the most rows of ids and numbers that may be broadcast, and its default.
-BROADCAST_ROWS = "spark.rollcall.broadcastRows"
-DEFAULT_BROADCAST_ROWS = 500_000
+# The session setting for the most bytes that a broadcast table may take in memory, and its default.
+BROADCAST_BYTES = "spark.rollcall.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 32 << 20
+
+# What a row takes in a hash table besides its values.
+_BYTES_PER_ROW = 48
 
 
 def join_narrow(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join wide rows to a table of ids and numbers, which is computed once and counted.
+    """Join wide rows to a table of numbers and names, which is computed once and measured.
 
-    Within the row limit the table is broadcast and the wide rows stay in place. Beyond it both are
+    Within the limit the table is broadcast and the wide rows stay in place. Beyond it both are
     shuffled, in a join whose hot keys Spark can split.
     """
     table = materialize(table)
-    limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS, str(DEFAULT_BROADCAST_ROWS)))
-    return lookup(rows, F.broadcast(table) if table.count() <= limit else table, on, how)
+    names = [F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind == "string"]
+    (size,) = table.agg(F.zeroifnull(F.sum(sum(names, F.lit(_BYTES_PER_ROW + 8 * len(table.columns)))))).first()
+    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES)))
+    return lookup(rows, F.broadcast(table) if size <= limit else table, on, how)
 
 
 def keep_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:

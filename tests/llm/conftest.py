@@ -1,13 +1,13 @@
 import pytest
 
-from rollcall.llm.frames import BROADCAST_ROWS
+from rollcall.llm.frames import BROADCAST_BYTES
 
 
 @pytest.fixture
 def crowded(spark):
     """A session on which no list of ids is small enough to broadcast, and batches hold only a few rows."""
     session = spark.newSession()
-    session.conf.set(BROADCAST_ROWS, "-1")
+    session.conf.set(BROADCAST_BYTES, "-1")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     return session
