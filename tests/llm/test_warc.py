@@ -7,11 +7,13 @@ import struct
 from datetime import UTC, datetime
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 import zstandard
+from pyspark import TaskContext
 
-from rollcall.llm.jobs import archived_pages
+from rollcall.llm.__main__ import main
 from rollcall.llm.warc import read_record, read_warc, resolve_revisits, write_warc
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashing_columns
@@ -84,15 +86,33 @@ def test_damage_is_noticed(spark, tmp_path):
         read_record(str(tmp_path), *entry[1:])
 
 
+def test_the_file_of_a_task_that_dies_is_never_read(spark, tmp_path):
+    def pages_or_death(batches):
+        for batch in batches:
+            ids = batch["id"].to_pylist()
+            if 1500 in ids and TaskContext.get().attemptNumber() == 0:
+                raise RuntimeError("made to fail")
+            yield pa.record_batch({"page_id": ids, "url": ["a:b"] * len(ids), "html": [f"{n} " * 2000 for n in ids]})
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    flaky = session.range(1600, numPartitions=1).mapInArrow(pages_or_death, "page_id long, url string, html string")
+    write_warc(flaky, str(tmp_path), NOON)
+    assert_same_rows(read_warc(spark, str(tmp_path)).select("page_id"), [(number,) for number in range(1600)])
+    assert len(list(tmp_path.glob("*.warc.zst"))) == 2
+
+
 def test_no_pages_give_no_files(spark, tmp_path):
     write_warc(pages(spark, []), str(tmp_path), NOON)
     assert not list(tmp_path.glob("*.zst")) and read_warc(spark, str(tmp_path)).isEmpty()
 
 
-def test_the_job_lists_every_page(spark, sample_dir):
+def test_the_job_lists_every_page(spark, sample_dir, tmp_path):
     table = pq.read_table(f"{sample_dir}/pages.parquet").to_pydict()
     expected = [
         (page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *rest)
         for page_id, payload, *rest in plain_records(dict(zip(table["page_id"], table["html"], strict=True)))
     ]
-    assert_same_rows(archived_pages(spark, sample_dir), expected)
+    main(["archived_pages", "--corpus", sample_dir, "--output", f"{tmp_path}/list", "--files", f"{tmp_path}/warc"])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/list"), expected)
+    assert list(tmp_path.glob("warc/*.warc.zst"))
