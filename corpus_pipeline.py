@@ -5,6 +5,8 @@ with all their columns, and no documents give no rows. A row without ``doc_id``
 share one a single row stays; see ``rollcall.llm.frames.one_row_per_id``. A null text counts as empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.llm.decontamination import find_contamination
@@ -13,7 +15,7 @@ from rollcall.llm.frames import drop_ids, one_row_per_id
 from rollcall.llm.jaccard_join import JaccardJoin
 from rollcall.llm.jobs import packing_plan, read_table
 from rollcall.llm.toxicity import judge_toxicity
-from rollcall.session import materialize
+from rollcall.session import build_session, materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +62,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return drop_ids(one_row_per_id(docs), dropped.select("doc_id"))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="the folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="a new folder for the packing plan")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.corpus).write.parquet(arguments.output)
