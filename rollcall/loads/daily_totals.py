@@ -10,8 +10,8 @@ from rollcall.operators.headers import Header
 from rollcall.operators.pivot import pivot_as_csv, pivot_measures, reject_repeated
 from rollcall.schemas import schema_of
 from rollcall.settings import DEFAULTS, Settings
+from rollcall.sinks.csv_files import write_csv_lines
 from rollcall.sinks.modes import Append
-from rollcall.sinks.named_files import write_named_files
 from rollcall.workspace import Workspace
 
 # The column names of the export, below three title lines.
@@ -49,6 +49,6 @@ def daily_totals_pivot_export(spark: SparkSession, exports_dir: str, settings: S
     """
     work = Workspace(spark, exports_dir, settings)
     totals = DAILY_TOTALS.run(work).withColumnsRenamed({measure.lower(): measure for measure in MEASURES})
-    write_named_files(pivot_as_csv(totals, COHORT, "code", MEASURES), work.output_folder("csv", DAILY_TOTALS.name))
+    write_csv_lines(pivot_as_csv(totals, COHORT, "code", MEASURES), work.output_folder("csv", DAILY_TOTALS.name))
     main_codes = pivot_measures(totals, COHORT, "code", MAIN_CODES, MEASURES)
     return main_codes.toDF(*[name.lower().replace("-", "_") for name in main_codes.columns])

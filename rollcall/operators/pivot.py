@@ -44,7 +44,7 @@ def pivot_as_csv(rows: DataFrame, index: Sequence[str], code: str, measures: Seq
     the plan nor the work per cell grows with the number of codes.
 
     Returns:
-        ``path``, ``position`` and ``content``, as ``sinks.named_files`` takes them. Each file has the header.
+        A ``line`` per row, and a partition per file, which starts with the header.
     """
     cell_count, code_count = rows.agg(F.count("*"), F.count_distinct(code)).first()
     width = code_count * len(measures)
@@ -76,8 +76,8 @@ def pivot_as_csv(rows: DataFrame, index: Sequence[str], code: str, measures: Seq
         F.repeat(F.lit(","), width - F.element_at("_cells", -1).column),
     )
     lines = filled.select(F.pmod(F.xxhash64(*index), F.lit(files)), F.lit(1), line).union(headers)
-    path, content = F.format_string("part-%05d.csv", "file"), F.concat("line", F.lit("\n"))
-    return lines.toDF("file", "position", "line").select(path.alias("path"), "position", content.alias("content"))
+    numbered = lines.toDF("file", "position", "line").repartitionById(files, F.col("file").cast("int"))
+    return numbered.sortWithinPartitions("position").select("line")
 
 
 def _csv_cell(value: Column) -> Column:

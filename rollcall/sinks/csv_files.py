@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from rollcall.sinks.files import Files
+
 # Spark's defaults would trim values, escape quotes with backslashes, lose NUL characters in a
 # quotation and end a record inside one.
 CSV_OPTIONS = {
@@ -24,7 +26,15 @@ ROWS_PER_FILE = 1_000_000
 def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = (), compression: str = "none") -> None:
     """Write rows to a new folder of UTF-8 CSV files, each with a header."""
     writer = rows.write.options(**CSV_OPTIONS, maxRecordsPerFile=ROWS_PER_FILE, compression=compression)
-    writer.partitionBy(*partition_by).csv(folder)
+    writer.option("zlib.compress.level", "BEST_SPEED").partitionBy(*partition_by).csv(folder)
+
+
+def write_csv_lines(lines: DataFrame, folder: str) -> None:
+    """Write finished CSV lines to a new folder, a file per partition."""
+    lines.write.text(folder)
+    files = Files(lines.sparkSession, folder)
+    for name in files.matching(folder, "part-*.txt"):
+        files.rename(f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.csv")
 
 
 def read_csv(spark: SparkSession, folders: Sequence[str], schema: StructType, base: str | None = None) -> DataFrame:

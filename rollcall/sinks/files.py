@@ -34,6 +34,11 @@ class Files:
         """Whether there is a file or folder at the path."""
         return self._system.exists(self._path(path))
 
+    def rename(self, path: str, new_path: str) -> None:
+        """Give a file another path."""
+        if not self._system.rename(self._path(path), self._path(new_path)):
+            raise OSError(f"Could not rename {path} to {new_path}.")
+
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._path(path))
