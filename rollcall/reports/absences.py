@@ -41,9 +41,9 @@ def absence_streaks(spark: SparkSession, exports_dir: str, settings: Settings =
     """
     work = Workspace(spark, exports_dir, settings)
     marks = ATTENDANCE_DETAIL.student_days(work, "code")
-    # Both windows hold at most one row per calendar day.
-    day_no = F.row_number().over(Window.partitionBy("school_id").orderBy("date"))
-    calendar = marks.select("school_id", "date").distinct().withColumn("day_no", day_no)
+    # A school's set of dates and a student's window each hold at most one entry per calendar day.
+    dates = marks.groupBy("school_id").agg(F.sort_array(F.collect_set("date")).alias("dates"))
+    calendar = dates.select("school_id", F.posexplode("dates").alias("day_no", "date"))
     absent = marked_days(marks.where(F.col("id").isNotNull() & is_absence(F.col("code"))))
     days_attended = F.col("day_no") - F.row_number().over(Window.partitionBy(*STUDENT).orderBy("date"))
     return (

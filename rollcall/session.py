@@ -26,7 +26,7 @@ DEFAULT_CONF = {
     "spark.sql.files.maxPartitionBytes": "64m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     # A table has a folder per partition, and listing a hundred of them is quicker than starting a job to.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "200",
 }

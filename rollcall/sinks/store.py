@@ -272,7 +272,7 @@ class Store:
     def _write_parts(self, rows: DataFrame, part: Column, layout: Layout) -> Written:
         folder, parted = self._new_folder("data"), rows.withColumn(PART, part)
         if layout:
-            parted = parted.hint("rebalance", PART).sortWithinPartitions(PART, *layout)
+            parted = parted.hint("rebalance", PART).sortWithinPartitions(PART, layout[0])
         parted.write.partitionBy(PART).parquet(f"{self.path}/{folder}")
         return Written(self, self._subfolders(folder), rows.schema, layout)
 
