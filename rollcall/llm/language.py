@@ -4,7 +4,7 @@ Case, ASCII punctuation and digits say little about a language, so texts and dic
 """
 
 import string
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 
 import numpy as np
@@ -36,8 +36,8 @@ def fit_dictionaries(labelled: DataFrame, passages: int = 128, passage_chars: in
 
     A dictionary is a bounded sample: one passage, from a place chosen by hash, out of each of up to
     ``passages`` texts chosen by hash. Rows without a language or without a letter teach nothing.
-    A line that the sample has more than once is boilerplate, and stays only in the language that has
-    it most often. More than ``MAX_LANGUAGES`` languages are an error.
+    A line stands in a dictionary once, however often it is drawn. More than ``MAX_LANGUAGES`` languages
+    are an error.
     """
     usable = labelled.select(F.col("lang").cast("string"), valid_text()).where(F.col("lang").isNotNull())
     languages = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(MAX_LANGUAGES + 1)
@@ -54,14 +54,10 @@ def fit_dictionaries(labelled: DataFrame, passages: int = 128, passage_chars: in
         F.min("draw").alias("draw"), F.min_by("passage", "draw").alias("passage")
     )
     ranked = slots.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
-    lines = defaultdict(Counter)
+    lines = defaultdict(dict)
     for lang, _, text in sorted(ranked.where(F.col("rank") <= passages).select("lang", "rank", "passage").collect()):
-        for line in text.split("\n"):
-            lines[line][lang] += 1
-    samples = defaultdict(list)
-    for line, counts in lines.items():
-        samples[max(counts, key=counts.get)].append(line)
-    return {lang: _plain(pa.array([" ".join(samples[lang])]))[0] for lang, _ in languages if lang in samples}
+        lines[lang] |= dict.fromkeys(text.split("\n"))
+    return {lang: _plain(pa.array([" ".join(lines[lang])]))[0] for lang, _ in languages if lang in lines}
 
 
 def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], least_margin: float = 0.02) -> DataFrame:

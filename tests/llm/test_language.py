@@ -56,6 +56,14 @@ def test_dictionaries_are_bounded_and_copies_do_not_fill_them(spark):
         fit_dictionaries(spark.range(MAX_LANGUAGES + 1).selectExpr("id AS lang", "'word' AS text"))
 
 
+def test_a_footer_that_all_languages_share_does_not_decide(spark):
+    chance = random.Random(5)
+    footer = prose(chance, 60, SYLLABLES["aa"])
+    rows = [(lang, f"{prose(chance, 20, SYLLABLES[lang])}\n{footer}") for lang in ["aa"] * 30 + ["bb"] * 21]
+    fitted = fit_dictionaries(frame(spark, "lang string, text string", rows[:-1]))
+    assert identify_languages(frame(spark, "doc_id bigint, text string", [(1, rows[-1][1])]), fitted).first()[1] == "bb"
+
+
 def test_one_language_or_none(spark, dictionaries):
     docs = frame(spark, "doc_id bigint, text string", [(1, "word")])
     assert fit_dictionaries(documents(spark, {})) == {}
