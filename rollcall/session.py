@@ -2,14 +2,17 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rollcall.sinks.files import Files
+
 STARTUP_CONF = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression slows down building plans.
@@ -68,6 +71,18 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def passing_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for a large table that nothing reads after the block. Its space is then freed."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "step")
+    rows.write.parquet(folder)
+    try:
+        yield spark.read.schema(rows.schema).parquet(folder)
+    finally:
+        Files(spark, folder).remove(folder)
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]

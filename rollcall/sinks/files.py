@@ -39,6 +39,10 @@ class Files:
         if not self._system.rename(self._path(path), self._path(new_path)):
             raise OSError(f"Could not rename {path} to {new_path}.")
 
+    def remove(self, path: str) -> None:
+        """Remove a folder with all that it holds. Only for one that the caller itself has just made."""
+        self._system.delete(self._path(path), True)
+
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._path(path))

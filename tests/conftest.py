@@ -16,6 +16,11 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/Chicago",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
+        # Nearly all of a small job's time is planning and compiling, which these four shorten.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         LINES_PER_BLOCK: "7",
     }

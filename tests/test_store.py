@@ -2,11 +2,12 @@ import random
 from datetime import date
 from itertools import product
 from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
 
-from rollcall.session import materialize, scratch_folder
+from rollcall.session import materialize, passing_table, scratch_folder
 from rollcall.sinks.csv_files import read_csv, write_csv
 from rollcall.sinks.store import ROWS, SchemaMismatch, Store, WriteConflict
 from rollcall.sources.warehouse import create_views
@@ -105,3 +106,11 @@ def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert scratch_folder(spark, "test").startswith(shared)
     assert_same_rows(step, step.collect())
+
+
+def test_a_passing_table_takes_only_its_own_folder_away(spark):
+    with passing_table(spark.range(3)) as passing:
+        lasting = materialize(passing)
+        folder = Path(urlsplit(passing.inputFiles()[0]).path).parent
+    assert not folder.exists()
+    assert_same_rows(lasting, [(0,), (1,), (2,)])
