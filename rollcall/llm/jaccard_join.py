@@ -8,7 +8,7 @@ documents is counted in each fragment apart, and the counts are summed per pair.
 Filters that lose no link choose the pairs to count:
 
 - documents with equal sets are joined through one representative;
-- a document drops out once too many of its shingles prove to be its own;
+- a set drops out once too many of its shingles prove to be its own;
 - two documents must share a shingle early in the order, and have enough shingles after it (the prefix
   and position filters of Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008).
 
@@ -19,15 +19,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from rollcall.llm.batches import cut_lists, map_texts, offsets_of, run_starts
 from rollcall.llm.frames import join_narrow, keep_ids, parts_for, texts_of
-from rollcall.llm.words import hash_sequences, shingle_sets
+from rollcall.llm.words import shingle_sets
 from rollcall.operators.graphs import with_component
 from rollcall.operators.lookups import lookup
 from rollcall.session import materialize
-from rollcall.tasks import Columns, map_groups
+from rollcall.tasks import Columns, columns_of, map_groups
 
 # The order is by the power of two of a shingle's frequency, then by its hash. Each power is cut into 2^this fragments.
 FRAGMENT_BITS = 1
@@ -58,12 +58,16 @@ class JaccardJoin:
             raise ValueError("A shingle needs a word, and the similarity must be above 0 and at most 100 percent.")
         self._percent = percent
         docs = texts_of(docs)
-        self.members = materialize(_members(docs, words))
+        sets = materialize(_summaries(docs, words))
+        self.members = sets.drop("owner")
 
-        own = _own_shingles(docs, words, min(1.0, SCREEN_FACTOR * (100 - percent) / 100), self.members)
-        representatives = lookup(self.members.where("doc_id = representative AND n_shingles > 0"), own, ["doc_id"])
-        may_link = self._reaches(F.col("n_shingles") - F.coalesce("own", F.lit(0)), F.col("n_shingles"))
-        linkable = keep_ids(docs, representatives.where(may_link).select("doc_id"))
+        representatives = sets.where("doc_id = representative AND n_shingles > 0")
+        own = _own_shingles(docs, words, min(1.0, SCREEN_FACTOR * (100 - percent) / 100), representatives)
+        # Should two sets have the same short digest, its count is not theirs.
+        sure = F.when(F.count("*").over(Window.partitionBy("owner")) == 1, F.col("own"))
+        screened = representatives.join(own, "owner", "left").withColumn("own", F.zeroifnull(sure))
+        may_link = self._reaches(F.col("n_shingles") - F.col("own"), F.col("n_shingles"))
+        linkable = keep_ids(docs, screened.where(may_link).select("doc_id"))
 
         segments = _segments(materialize(_shingles(linkable, words)))
         self._segments = materialize(segments.where(self._reaches(F.col("shared"), F.col("size"))))
@@ -162,32 +166,39 @@ class JaccardJoin:
         return mixed.select(*entries.columns, "listed", (F.col("component") != F.col("largest")).alias("is_outsider"))
 
 
-def _members(docs: DataFrame, words: int) -> DataFrame:
+def _summaries(docs: DataFrame, words: int) -> DataFrame:
+    """Per ``doc_id``, ``n_shingles``, ``representative`` and ``owner``, a short digest of its set."""
+
     def summarize(batch: pa.RecordBatch) -> Columns:
         sets = shingle_sets(batch["text"], words)
-        return batch["doc_id"], [len(shingles) for shingles in sets], [xxh3_128_digest(shingles) for shingles in sets]
+        return batch["doc_id"], *columns_of((len(one), xxh3_128_digest(one), _owner(one)) for one in sets)
 
-    sets = materialize(map_texts(docs, summarize, "doc_id long, n_shingles long, digest binary"))
+    sets = materialize(map_texts(docs, summarize, "doc_id long, n_shingles long, digest binary, owner long"))
     firsts = sets.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
     members = lookup(sets, firsts.where("n > 1"), ["digest"])
-    return members.select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("representative"))
+    return members.select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("representative"), "owner")
+
 
+def _owner(shingles: np.ndarray) -> int:
+    return xxh3_64_intdigest(shingles) - 2**63
 
-def _own_shingles(docs: DataFrame, words: int, share: float, members: DataFrame) -> DataFrame:
-    """Per ``doc_id``, a lower bound ``own`` on the shingles that no other document has.
 
-    The first ``share`` of all hash values is cut into ranges, and a task finds the unique shingles of
-    each. A batch sends a shingle at most twice, however many copies hold it, and as 32 bits: a collision
-    can only lower the bound. As many tasks then add up the counts, each for its part of the documents.
+def _own_shingles(docs: DataFrame, words: int, share: float, representatives: DataFrame) -> DataFrame:
+    """Per ``owner``, a lower bound ``own`` on the shingles of its set that no other set has.
+
+    The first ``share`` of all hash values is cut into ranges, and a task finds the shingles with one owner
+    in each. A batch sends a shingle at most twice, however many sets hold it, and as 32 bits: a collision
+    can only lower the bound. As many tasks then add up the counts, each for its part of the owners.
     """
-    (total,) = members.agg(F.sum("n_shingles") * share).first()
-    tasks = parts_for(docs.sparkSession, total, SHINGLES_PER_SCREEN_TASK)
+    spark = docs.sparkSession
+    (total,) = representatives.agg(F.sum("n_shingles") * share).first()
+    tasks = parts_for(spark, total, SHINGLES_PER_SCREEN_TASK)
     width = np.uint64(max(1, int(share * 2**63) // tasks))
 
     def deal(batch: pa.RecordBatch) -> Columns:
-        sets = shingle_sets(batch["text"], words)
-        shingles = np.concatenate(sets) >> np.uint64(1)
-        owners = np.repeat(batch["doc_id"].to_numpy(), [len(of_text) for of_text in sets])
+        sets = {_owner(shingles): shingles for shingles in shingle_sets(batch["text"], words)}
+        shingles = np.concatenate(list(sets.values())) >> np.uint64(1)
+        owners = np.repeat(list(sets), [len(one) for one in sets.values()])
         chosen = np.flatnonzero(shingles < width * np.uint64(tasks))
         chosen = chosen[np.argsort(shingles[chosen])]
         chosen = np.sort(np.delete(chosen, 2 + np.flatnonzero(shingles[chosen[2:]] == shingles[chosen[:-2]])))
@@ -196,18 +207,20 @@ def _own_shingles(docs: DataFrame, words: int, share: float, members: DataFrame)
     def count(group: pa.Table) -> Columns:
         tags, owners = _received(group)
         order = np.argsort(tags)
-        starts = run_starts(tags[order])
-        owners, counts = np.unique(owners[order[starts[np.diff(starts, append=len(tags)) == 1]]], return_counts=True)
-        return _addressed(hash_sequences([owners]) % np.uint64(tasks), owners, counts)
+        owners, starts = owners[order], run_starts(tags[order])
+        has_one_owner = np.minimum.reduceat(owners, starts) == np.maximum.reduceat(owners, starts)
+        owners, counts = np.unique(owners[starts[has_one_owner]], return_counts=True)
+        return _addressed(owners % tasks, owners, counts)
 
     def add_up(group: pa.Table) -> Columns:
         owners, counts = _received(group)
         owners, numbers = np.unique(owners, return_inverse=True)
         return owners, np.bincount(numbers, counts).astype(np.int64)
 
-    dealt = map_texts(docs, deal, "task int, tags array<int>, owners array<long>").repartitionById(tasks, "task")
+    partitions = min(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    dealt = map_texts(docs, deal, "task int, tags array<int>, owners array<long>").repartitionById(partitions, "task")
     counted = map_groups(dealt, "task", count, "task int, owners array<long>, counts array<int>")
-    return map_groups(counted.repartitionById(tasks, "task"), "task", add_up, "doc_id long, own long")
+    return map_groups(counted.repartitionById(partitions, "task"), "task", add_up, "owner long, own long")
 
 
 def _addressed(tasks: np.ndarray, *columns: np.ndarray) -> Columns:
