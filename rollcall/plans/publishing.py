@@ -51,13 +51,18 @@ def publish(load: Load, work: Workspace, name: str) -> None:
 def warehouse_publish(spark: SparkSession, exports_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish marks, rosters, schedules and the register by name, first as of autumn and then with all batches.
 
-    Returns what a separate session that knows only the names finds after each of the two runs: per
-    table and school the rows, the distinct students, and how many of those the school's roster holds.
+    A table that is loaded already is never set back to autumn. Returns what a separate session that
+    knows only the names finds after each of the two runs: per table and school the rows, the distinct
+    students, and how many of those the school's roster holds.
     """
     work = Workspace(spark, exports_dir, settings)
-    findings = []
-    for run_no, visible in enumerate([work.as_of(settings.autumn_end), work], start=1):
-        concurrently(spark, *[partial(publish, load, visible, name) for name, load in PUBLISHED.items()])
+    autumn, findings = work.as_of(settings.autumn_end), []
+
+    def publish_next(load: Load, name: str) -> None:
+        publish(load, work if work.store(load.name).has() else autumn, name)
+
+    for run_no in (1, 2):
+        concurrently(spark, *[partial(publish_next, load, name) for name, load in PUBLISHED.items()])
         folder = scratch_folder(spark, "findings")
         spark.newSession().sql(_COVERAGE).write.parquet(folder)
         findings.append(spark.read.parquet(folder).select(F.lit(run_no).alias("run_no"), "*"))

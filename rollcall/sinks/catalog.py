@@ -14,7 +14,9 @@ def point_view(spark: SparkSession, name: str, root: str, folders: list[str], fi
         nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {_quoted(field.name)}" for field in fields]
         query = f"SELECT {', '.join(nulls)} WHERE false"
 
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {dataset}")
+    # A dataset must have a folder, though views put nothing there.
+    location = f"{root.rpartition('/')[0]}/datasets/{name.split('.')[0]}".replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {dataset} LOCATION '{location}'")
     # CREATE OR REPLACE would drop the view first, and a reader could find it missing.
     verb = "ALTER" if spark.catalog.tableExists(f"{dataset}.{table}") else "CREATE"
     spark.sql(f"{verb} VIEW {dataset}.{table} AS {query}")

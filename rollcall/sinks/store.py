@@ -204,7 +204,7 @@ class Store:
         in_use = set(map(_write_of, listed))
         writes = [write for write in self._files.matching(self.path, "*/write=*") if write not in in_use]
         settled = [write for write in writes if int(write.split("=")[1].split("-")[0]) <= self.version]
-        parts = [part for write in in_use for part in self._subfolders(write) if part not in listed]
+        parts = [part for write in in_use - listed for part in self._subfolders(write) if part not in listed]
         return sorted(f"{self.path}/{folder}" for folder in settled + parts)
 
     def commit(self) -> None:

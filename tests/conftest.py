@@ -9,7 +9,7 @@ from tests.samples import SampleExports, roughen
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark():
     """Blocks are tiny and the time zone is not UTC, so that no test can depend on either. Tasks get a second try."""
     conf = {
         "spark.sql.shuffle.partitions": "8",
@@ -21,7 +21,6 @@ def spark(tmp_path_factory):
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.ui.explainMode": "simple",
-        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         LINES_PER_BLOCK: "7",
     }
     session = build_session("local[*,2]", conf)
