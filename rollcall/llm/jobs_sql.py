@@ -1,6 +1,19 @@
 """What some corpus jobs return, stated plainly in DuckDB SQL."""
 
-_LOWER_CASE = "'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'"
+
+def _words(pattern: str) -> str:
+    lower_case = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+    return f"regexp_extract_all({lower_case}, '{pattern}')"
+
+
+def _runs(rows: str, key: str) -> str:
+    """A subquery for each ``run`` of ``width`` of the ``words`` of some rows, and the ``place`` where it starts."""
+    return f"""(
+SELECT {key}, width, place, string_agg(word, ' ') OVER ahead AS run
+FROM (SELECT {key}, width, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM {rows})
+WINDOW ahead AS (PARTITION BY {key}, width ORDER BY place ROWS BETWEEN CURRENT ROW AND width - 1 FOLLOWING)
+QUALIFY count(*) OVER ahead = width)"""
+
 
 EXACT_DUPLICATES_SQL = r"""
 WITH texts AS (
@@ -16,14 +29,11 @@ SELECT doc_id,
 FROM texts
 """
 
-NEAR_DUPLICATES_SQL = rf"""
+NEAR_DUPLICATES_SQL = f"""
 WITH RECURSIVE texts AS (
-    SELECT doc_id, regexp_extract_all(translate(coalesce(text, ''), {_LOWER_CASE}), '[^\x20\x09-\x0D]+') AS words
-    FROM documents
+    SELECT doc_id, {_words(r"[^\x20\x09-\x0D]+")} AS words, least(len(words), 4) AS width FROM documents
 ), shingles AS (
-    SELECT DISTINCT doc_id,
-        unnest([array_to_string(words[i + 1:i + 4], ' ') FOR i IN range(greatest(len(words) - 3, 1))]) AS shingle
-    FROM texts WHERE len(words) > 0
+    SELECT DISTINCT doc_id, run AS shingle FROM {_runs("texts", "doc_id")}
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
 ), common AS (
@@ -39,21 +49,18 @@ WITH RECURSIVE texts AS (
 SELECT doc_id, n_shingles, min(via) AS component_id FROM reached JOIN sizes USING (doc_id) GROUP BY ALL
 """
 
-_WORDS = rf"regexp_extract_all(translate(coalesce(text, ''), {_LOWER_CASE}), '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+_WORDS = _words(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
 BENCHMARK_OVERLAP_SQL = f"""
 WITH texts AS (
     SELECT doc_id, {_WORDS} AS words FROM documents
 ), items AS (
-    SELECT item_id::VARCHAR AS item_id, {_WORDS} AS words, least(len(words), 10) AS width FROM benchmark WHERE width > 0
+    SELECT DISTINCT item_id::VARCHAR AS item_id, md5(text) AS digest, {_WORDS} AS words, least(len(words), 10) AS width
+    FROM benchmark WHERE width > 0
 ), windows AS (
-    SELECT item_id,
-        unnest([array_to_string(words[i + 1:i + width], ' ') FOR i IN range(len(words) - width + 1)]) AS run
-    FROM items
+    SELECT DISTINCT item_id, run FROM {_runs("items", "item_id, digest")}
 ), runs AS (
-    SELECT doc_id, width, unnest(range(len(words) - width + 1)) AS place,
-        unnest([array_to_string(words[i + 1:i + width], ' ') FOR i IN range(len(words) - width + 1)]) AS run
-    FROM texts, (SELECT DISTINCT width FROM items)
+    FROM {_runs("texts, (SELECT DISTINCT width FROM items)", "doc_id")}
 ), hits AS (
     SELECT doc_id, item_id, unnest(range(place, place + width)) AS word FROM runs JOIN windows USING (run)
 ), per_document AS (
