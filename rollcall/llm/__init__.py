@@ -1,5 +1,10 @@
 """Operators that turn web pages, documents and transcripts into training data for language models.
 
-Nothing else in rollcall imports this package. Every operator selects the columns that it names, so
-further columns of its input, whatever they are called, have no effect.
+Nothing else in rollcall imports this package. These rules hold for every operator:
+
+- A text is processed whole, however long it is.
+- Only the named columns are selected, so further ones have no effect, whatever they are called.
+- An empty table gives an empty result with the usual columns.
+- Where a result has one row per id, a row without an id is left out, and of rows that share an id
+  the one with the greatest text counts (``frames.one_row_per_id``).
 """

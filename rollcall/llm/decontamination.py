@@ -25,8 +25,9 @@ def find_contamination(
 
     Words are runs of ASCII letters, digits and characters beyond ASCII, with A to Z in lower case. An
     item of fewer words is searched whole, and a null or empty text has no words. Repeated items count
-    once; an item without an id hits words but is not listed. Null and repeated document ids: see
-    ``frames.one_row_per_id``.
+    once; an item without an id hits words but is not listed. An empty benchmark hits nothing, no
+    documents give no rows, and further columns are ignored. A document without an id is left out, and
+    of several with one id the greatest text counts.
 
     Documents are never shuffled. The benchmark is broadcast in blocks of at most ``block_bytes`` of
     text plus one item, each of which takes one pass over the documents.

@@ -65,7 +65,7 @@ def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], least
 
     Every row gives one row, also a repeated one or one without an id. Of equally short results the
     first dictionary's wins. A text that is null or has no letter is ``und`` with score and margin 0,
-    as is every text when there is no dictionary.
+    as is every text when there is no dictionary. No rows give no rows, and further columns are ignored.
 
     Returns:
         ``doc_id``; ``best_lang``; ``score``, its share of the weight when each further byte halves a

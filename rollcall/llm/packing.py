@@ -28,7 +28,8 @@ def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> D
     """Tokenize every whole text, add the end id, and cut only what is longer than a sequence.
 
     Such a document ends in pieces of exactly ``capacity`` ids, and its first piece takes the rest. A
-    null or empty text is one piece, the end id. Null and repeated ids: see ``frames.one_row_per_id``.
+    null or empty text is one piece, the end id. No documents give no rows, and further columns are
+    ignored. A document without an id is left out, and of several with one id the greatest text counts.
 
     Returns:
         ``doc_id``, ``piece`` from 0, ``start`` within the document, ``length`` and the binary ``ids``.

@@ -36,7 +36,8 @@ def write_token_files(
     """Tokenize every whole text, add the end id, and write files that each hold a range of document ids.
 
     A null or empty text is the end id alone. A document may span any number of rows but never two
-    files, and no documents give no files. Null and repeated ids: see ``frames.one_row_per_id``.
+    files, and no documents give no files. Further columns are ignored. A document without an id is left
+    out, and of several with one id the greatest text counts.
 
     Returns:
         The folder's index: ``file``, ``first_doc_id``, ``n_documents``, ``n_tokens`` and ``n_sequences``.

@@ -104,8 +104,10 @@ def parse_transcripts(transcripts: DataFrame, model: TranscriptModel) -> DataFra
 
     A long transcript may come in any number of parts, cut between lines. They are decoded side by
     side, and give what the whole text would. A turn loses its marker and the white space at its ends.
-    A null or empty text is a blank line among other parts, and alone gives no turn. Rows without
-    ``conv_id`` or ``part``, or that repeat both: see ``frames.one_row_per_id``.
+    A null or empty text is a blank line among other parts, and alone gives no turn. Of equally likely
+    states the one whose role comes first in ``ROLES`` wins. No transcripts give no rows, and further
+    columns are ignored. A row without ``conv_id`` or ``part`` is left out, and of rows that share both
+    the greatest text counts.
 
     Args:
         transcripts: ``conv_id``, ``part``, which orders the rows of a transcript, and ``text``.

@@ -63,6 +63,7 @@ def filter_urls(
     is blocked if its host's share of bad pages exceeds ``max_bad_rate`` with the given posterior
     probability. Every row gives one row and counts as one page, also a repeated one or one without
     an id. URLs that are null or lack ``://`` share the empty host. Without labels, only rules block.
+    No pages give no rows, and further columns are ignored.
 
     Args:
         pages: ``page_id``, ``url`` and the boolean outcome ``bad``, which is null unless labelled.

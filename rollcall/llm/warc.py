@@ -65,7 +65,8 @@ def write_warc(
     Of pages with equal payloads of at least ``least_revisit_bytes``, the one with the least ``page_id``
     is a response and the others revisit it, across all files. Null HTML is an empty payload. A null
     or empty ``url`` becomes ``about:blank``, and what a header cannot hold is percent-encoded. No pages
-    give no files. Null and repeated ids: see ``frames.one_row_per_id``.
+    give no files, and further columns are ignored. A page without an id is left out, and of several with
+    one id the greatest HTML counts.
 
     Returns:
         The folder's index: ``page_id``, ``file``, and the ``offset`` and ``length`` of the record's frame.
