@@ -21,7 +21,7 @@ from rollcall.llm.batches import cut_bytes, map_texts, offsets_of
 from rollcall.llm.frames import join_narrow, keep_ids, texts_of
 from rollcall.llm.words import WHITE_SPACE
 from rollcall.operators.lookups import lookup
-from rollcall.session import materialize
+from rollcall.session import materialize, passing_table
 from rollcall.tasks import Columns
 
 WINDOW_BYTES = 16
@@ -77,7 +77,8 @@ def find_exact_copies(docs: DataFrame, ignored: bytes = WHITE_SPACE, chunking: C
         Per document ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``, the digest
         of the compared text.
     """
-    documents = materialize(recipes(materialize(cut_into_chunks(docs, ignored, chunking))))
+    with passing_table(cut_into_chunks(docs, ignored, chunking)) as chunks:
+        documents = materialize(recipes(chunks))
     keep_id = F.min_by("doc_id", F.struct(-F.col("n_chars"), "doc_id"))
     groups = documents.groupBy("recipe").agg(keep_id.alias("keep_id"), F.count("*").alias("group_size"))
     kept = (F.col("doc_id") == F.col("keep_id")).alias("kept")

@@ -26,7 +26,7 @@ from rollcall.llm.frames import join_narrow, keep_ids, parts_for, texts_of
 from rollcall.llm.words import shingle_sets
 from rollcall.operators.graphs import with_component
 from rollcall.operators.lookups import lookup
-from rollcall.session import materialize
+from rollcall.session import materialize, passing_table
 from rollcall.tasks import Columns, columns_of, map_groups
 
 # The order is by the power of two of a shingle's frequency, then by its hash. Each power is cut into 2^this fragments.
@@ -69,8 +69,8 @@ class JaccardJoin:
         may_link = self._reaches(F.col("n_shingles") - F.col("own"), F.col("n_shingles"))
         linkable = keep_ids(docs, screened.where(may_link).select("doc_id"))
 
-        segments = _segments(materialize(_shingles(linkable, words)))
-        self._segments = materialize(segments.where(self._reaches(F.col("shared"), F.col("size"))))
+        with passing_table(_shingles(linkable, words)) as shingles:
+            self._segments = materialize(_segments(shingles).where(self._reaches(F.col("shared"), F.col("size"))))
 
     def links(self) -> DataFrame:
         """Every link between representatives, as ``left_id`` below ``right_id``, with its ``similarity``.

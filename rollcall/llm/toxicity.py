@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.llm.batches import cut_bytes, map_texts
-from rollcall.llm.frames import join_narrow, texts_of
+from rollcall.llm.frames import join_narrow, keep_ids, texts_of
 from rollcall.llm.text_cnn import FORMS, HashedTexts, TextCnn
 from rollcall.operators.lookups import lookup
-from rollcall.session import materialize
+from rollcall.session import materialize, passing_table
 from rollcall.tasks import Columns
 
 # Thresholds are multiples of one over this.
@@ -109,14 +109,13 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> tuple[lis
     toxic, clean = (drawn.where(F.col("toxic") == label).orderBy("draw").limit(n) for label, n in shares.items())
     chosen = join_narrow(docs, toxic.union(clean), ["doc_id"], "inner")
 
-    # The sample is bounded in rows by now, so one task may add up its words.
-    hashed = map_texts(chosen.select("draw", "toxic", "text"), _hashed_words, "draw long, toxic int, buckets binary")
-    hashed = materialize(hashed)
-    words = hashed.select("draw", (F.length("buckets") / (4 * FORMS)).alias("words"))
-    so_far = F.sum("words").over(Window.orderBy(F.xxhash64("draw")))
-    within = words.withColumn("words", so_far).where(F.col("words") <= training.max_words).select("draw")
-    rows = join_narrow(hashed, within, ["draw"], "semi").toLocalIterator()
-    sample = sorted({(bytes(row.buckets), row.toxic) for row in rows})
+    schema = "draw long, toxic int, buckets binary"
+    with passing_table(map_texts(chosen.select("draw", "toxic", "text"), _hashed_words, schema)) as hashed:
+        # The sample is bounded in rows by now, so one task may add up its words.
+        words = hashed.select("draw", (F.length("buckets") / (4 * FORMS)).alias("words"))
+        so_far = F.sum("words").over(Window.orderBy(F.xxhash64("draw")))
+        within = words.withColumn("words", so_far).where(F.col("words") <= training.max_words).select("draw")
+        sample = sorted({(bytes(row.buckets), row.toxic) for row in keep_ids(hashed, within).toLocalIterator()})
     texts = [np.frombuffer(buckets, np.uint32).reshape(-1, FORMS) for buckets, _ in sample]
     return texts, np.array([label for _, label in sample], int)
 
