@@ -10,7 +10,9 @@ Filters that lose no link choose the pairs to count:
 - documents with equal sets are joined through one representative;
 - a set drops out once too many of its shingles prove to be its own;
 - two documents must share a shingle early in the order, and have enough shingles after it (the prefix
-  and position filters of Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008).
+  and position filters of Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008);
+- their signatures, with a bit per hash class that tells whether a set has an odd number of its shingles,
+  must not differ in more bits than the sets may in shingles (Sandes et al., "Bitmap Filter", 2020).
 
 Shingles are compared as 64-bit hashes, and whole sets as 128-bit ones.
 """
@@ -38,6 +40,9 @@ SHINGLES_PER_SCREEN_TASK = 2_000_000
 
 # All remaining pairs are tried once there are no more of them than this per prefix entry.
 PAIRS_PER_ENTRY = 100
+ENTRIES_PER_BLOCK = 2000
+
+SIGNATURE_LONGS = 16
 
 
 class JaccardJoin:
@@ -70,6 +75,7 @@ class JaccardJoin:
         linkable = keep_ids(docs, screened.where(may_link).select("doc_id"))
 
         with passing_table(_shingles(linkable, words)) as shingles:
+            self._signatures = materialize(shingles.select("doc_id", "signature"))
             self._segments = materialize(_segments(shingles).where(self._reaches(F.col("shared"), F.col("size"))))
 
     def links(self) -> DataFrame:
@@ -77,8 +83,7 @@ class JaccardJoin:
 
         A large group of near copies has very many links. ``components`` does without most of them.
         """
-        entries = self._prefix_entries()
-        return self._verified(self._pairs(entries, entries))
+        return self._verified(self._open_pairs(materialize(self._unsettled(self._prefix_entries()))))
 
     def components(self) -> DataFrame:
         """Per document ``doc_id``, ``n_shingles`` and ``component_id``, the least id that links lead to.
@@ -93,7 +98,7 @@ class JaccardJoin:
         pairs_before = float("inf")
         while True:
             anchors = _anchors(entries)
-            labels = _connect(labels, self._verified(self._pairs(entries, anchors)))
+            labels = _connect(labels, self._verified(self._pairs(entries, anchors, ["shingle"])))
             entries = materialize(self._unsettled(join_narrow(entries.drop("component"), labels, ["doc_id"])))
             count, pairs = entries.agg(F.count("*"), F.sum(F.when(F.col("is_outsider"), F.col("listed")))).first()
             if not count or pairs <= PAIRS_PER_ENTRY * count or 2 * pairs > pairs_before:
@@ -101,7 +106,7 @@ class JaccardJoin:
             pairs_before = pairs
             entries = lookup(entries, anchors.select("shingle", "doc_id"), ["shingle", "doc_id"], "anti")
         if count:
-            labels = _connect(labels, self._verified(self._pairs(entries, entries.where("is_outsider"))))
+            labels = _connect(labels, self._verified(self._open_pairs(entries)))
 
         labelled = lookup(self.members, labels.toDF("representative", "component"), ["representative"])
         return labelled.select("doc_id", "n_shingles", F.coalesce("component", "representative").alias("component_id"))
@@ -117,19 +122,32 @@ class JaccardJoin:
         least_overlap = F.ceil(F.col("size") * self._percent / 100)
         leading = self._segments.where(F.col("rest") >= least_overlap)
         prefix = F.slice("shingles", 1, (F.col("rest") - least_overlap + 1).cast("int"))
-        entries = leading.select("doc_id", "size", "shared", "rest", F.posexplode(prefix).alias("place", "shingle"))
+        entries = leading.select("doc_id", "size", "rest", F.posexplode(prefix).alias("place", "shingle"))
         rest = (F.col("rest") - F.col("place")).alias("rest")
-        return entries.select("shingle", "doc_id", "size", "shared", rest, F.col("doc_id").alias("component"))
+        return entries.select("shingle", "doc_id", "size", rest, F.col("doc_id").alias("component"))
 
-    def _pairs(self, entries: DataFrame, others: DataFrame) -> DataFrame:
+    def _pairs(self, entries: DataFrame, others: DataFrame, on: list[str], *overlap_bounds: Column) -> DataFrame:
         """The pairs in different components that could be linked with a common prefix shingle as their first."""
-        others = others.select("shingle", F.struct("doc_id", "size", "rest", "component").alias("other"))
-        overlap = F.least("rest", "other.rest")
-        possible = self._reaches(overlap, F.col("size") + F.col("other.size") - overlap)
-        met = lookup(entries, others, ["shingle"], "inner", possible & (F.col("component") != F.col("other.component")))
+        possible = F.col("component") != F.col("other.component")
+        for overlap in (F.least("rest", "other.rest"), *overlap_bounds):
+            possible &= self._reaches(overlap, F.col("size") + F.col("other.size") - overlap)
+        other = F.struct(*[name for name in others.columns if name not in on]).alias("other")
+        met = lookup(entries, others.select(*on, other), on, "inner", possible)
         ids = ["doc_id", "other.doc_id"]
         return met.select(F.least(*ids).alias("left_id"), F.greatest(*ids).alias("right_id")).distinct()
 
+    def _open_pairs(self, unsettled: DataFrame) -> DataFrame:
+        """All pairs left to try. A shingle's long list is dealt to blocks, each of which meets all its outsiders."""
+        entries = lookup(unsettled, self._signatures, ["doc_id"], "inner")
+        blocks = F.ceil(F.col("listed") / ENTRIES_PER_BLOCK)
+        dealt = entries.withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks))
+        outsiders = entries.where("is_outsider").withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+
+        mine, theirs = F.col("signature"), F.col("other.signature")
+        differing = sum(F.bit_count(mine[part].bitwiseXOR(theirs[part])) for part in range(SIGNATURE_LONGS))
+        most_in_common = (F.col("size") + F.col("other.size") - differing) / 2
+        return self._pairs(dealt, outsiders, ["shingle", "block"], most_in_common)
+
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """Count the overlap of each pair in every fragment, sum the counts, and keep the links."""
         pairs = materialize(pairs)
@@ -238,9 +256,15 @@ def _shingles(docs: DataFrame, words: int) -> DataFrame:
     def hash_all(batch: pa.RecordBatch) -> Columns:
         sets = shingle_sets(batch["text"], words)
         sizes = [len(shingles) for shingles in sets]
-        return batch["doc_id"], sizes, cut_lists(np.concatenate(sets).view(np.int64), offsets_of(sizes))
+        shingles = cut_lists(np.concatenate(sets).view(np.int64), offsets_of(sizes))
+        return batch["doc_id"], sizes, shingles, list(map(_signature, sets))
+
+    return map_texts(docs, hash_all, "doc_id long, size long, shingles array<long>, signature array<long>")
+
 
-    return map_texts(docs, hash_all, "doc_id long, size long, shingles array<long>")
+def _signature(shingles: np.ndarray) -> np.ndarray:
+    bits = 64 * SIGNATURE_LONGS
+    return np.packbits(np.bincount(shingles.view(np.int64) % bits, minlength=bits) & 1).view(np.int64)
 
 
 def _segments(sets: DataFrame) -> DataFrame:
@@ -263,8 +287,8 @@ def _segments(sets: DataFrame) -> DataFrame:
 
 
 def _anchors(entries: DataFrame) -> DataFrame:
-    """Under each shingle, the outsider with the least text of its own, which is likeliest the original."""
-    merit = F.struct(F.col("shared") / F.col("size"), "doc_id")
+    """Under each shingle, the outsider with the fewest rarer shingles, which is likeliest the original."""
+    merit = F.struct(F.col("rest") / F.col("size"), "doc_id")
     best = F.max_by(F.struct("doc_id", "size", "rest", "component"), merit).alias("anchor")
     return entries.where("is_outsider").groupBy("shingle").agg(best).select("shingle", "anchor.*")
 

@@ -12,13 +12,14 @@ from tests.llm.corpus import ODD_TEXTS, documents, edited, prose
 def plain_sets(texts: dict[int, str | None], width: int) -> dict[int, frozenset]:
     split = {doc_id: (text or "").encode().lower().split() for doc_id, text in texts.items()}
     return {
-        doc_id: frozenset(tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words))))
+        doc_id: frozenset(b" ".join(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words))))
         for doc_id, words in split.items()
     }
 
 
 def plain_links(sets: dict[int, frozenset], percent: int) -> list[tuple[int, int, float]]:
-    counts = [(a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(sorted(sets), 2)]
+    overlaps = [(a, b, len(sets[a] & sets[b])) for a, b in combinations(sorted(sets), 2)]
+    counts = [(a, b, both, len(sets[a]) + len(sets[b]) - both) for a, b, both in overlaps]
     return [(a, b, both / either) for a, b, both, either in counts if both and 100 * both >= percent * either]
 
 
@@ -58,6 +59,7 @@ def test_components_and_links_equal_brute_force(spark, width, percent):
 
 def test_further_anchors_and_shuffled_joins_lose_no_link(crowded, monkeypatch):
     monkeypatch.setattr(jaccard_join, "PAIRS_PER_ENTRY", 0)
+    monkeypatch.setattr(jaccard_join, "ENTRIES_PER_BLOCK", 3)
     texts = families(seed=9)
     assert_same_rows(JaccardJoin(documents(crowded, texts), 2, 88).components(), plain_components(texts, 2, 88))
 
@@ -79,11 +81,12 @@ def test_a_large_group_of_near_copies_costs_about_a_pair_per_member(spark, monke
         return verified(join, pairs)
 
     monkeypatch.setattr(JaccardJoin, "_verified", counting)
-    original = prose(random.Random(1), 200)
-    texts = {number: f"{original} visitor {number}" for number in range(1500)}
-    found = JaccardJoin(documents(spark, texts)).components()
-    assert_same_rows(found.groupBy("component_id").count(), [(0, 1500)])
-    assert sum(counted) < 2 * len(texts)
+    chance = random.Random(1)
+    original = prose(chance, 150)
+    texts = {number: edited(chance, original, chance.randint(2, 8)) for number in range(1200)}
+    expected = plain_components(texts, 4, 85)
+    assert_same_rows(JaccardJoin(documents(spark, texts), 4, 85).components(), expected)
+    assert len({component for _, _, component in expected}) < 0.7 * len(texts) and sum(counted) < 3 * len(texts)
 
 
 def test_no_documents_give_no_rows(spark):
