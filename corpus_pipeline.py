@@ -6,6 +6,7 @@ share one a single row stays; see ``rollcall.llm.frames.one_row_per_id``. A null
 """
 
 import argparse
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +16,7 @@ from rollcall.llm.frames import drop_ids, one_row_per_id
 from rollcall.llm.jaccard_join import JaccardJoin
 from rollcall.llm.jobs import packing_plan, read_table
 from rollcall.llm.toxicity import judge_toxicity
-from rollcall.session import build_session, materialize
+from rollcall.session import build_session, materialize, passing_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,11 +54,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents`` in a folder. Each result is written as Parquet and read again."""
+    """Apply the stages to the table ``documents`` in a folder.
+
+    Each result is written as Parquet and read again, and is kept until the next one is written.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *filters, last = (stage for _, stage in STAGES)
+    with ExitStack() as current:
+        for stage in filters:
+            with current.pop_all():
+                docs = current.enter_context(passing_table(stage(spark, docs, sf_dir)))
+        return materialize(last(spark, docs, sf_dir))
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
