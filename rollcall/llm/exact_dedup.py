@@ -70,8 +70,9 @@ def find_exact_copies(docs: DataFrame, ignored: bytes = WHITE_SPACE, chunking: C
     """Group the documents whose whole texts are equal once the ``ignored`` ASCII characters are deleted.
 
     Of a group, the document with the most code points in its original text stays, and of several the
-    one with the least id. Null, empty and wholly ignored texts form one group. Null and repeated
-    ids: see ``frames.one_row_per_id``.
+    one with the least id. Null, empty and wholly ignored texts form one group. No documents give no
+    rows, and further columns are ignored. A document without an id is left out, and of several with one
+    id the greatest text counts.
 
     Returns:
         Per document ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``, the digest

@@ -51,7 +51,8 @@ class JaccardJoin:
     Words are separated by ASCII white space, and A to Z count as lower case. A document's set holds
     the distinct runs of ``words`` words of its whole text, or all its words as one if it has fewer.
     A text that is null or has no word has the empty set, and links with nothing. No documents give
-    no rows. Null and repeated ids: see ``frames.one_row_per_id``.
+    no rows, and further columns are ignored. A document without an id is left out, and of several with
+    one id the greatest text counts.
 
     Attributes:
         members: Per document ``doc_id``, ``n_shingles`` and ``representative``, the least id with the

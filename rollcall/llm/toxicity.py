@@ -39,7 +39,9 @@ def judge_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
     The score depends on the text alone. A null or empty text is scored like any other, and a null
     language is one of its own. Labels other than 0 and 1 are ignored, and of several for a document
     toxic wins. Unless documents of both kinds are labelled nothing can be learned: ``trained`` is
-    then false, and every score is 0. Null and repeated ids: see ``frames.one_row_per_id``.
+    then false, and every score is 0. A score that equals the threshold is rejected. No documents give no
+    rows, and further columns are ignored. A document without an id is left out, and of several with one
+    id the greatest text counts.
 
     Args:
         docs: ``doc_id``, ``text`` and ``lang``.
