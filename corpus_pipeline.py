@@ -2,7 +2,7 @@
 
 Every stage takes the documents that the one before it kept. The four filters return rows unchanged,
 with all their columns, and no documents give no rows. A row without ``doc_id`` goes, and of rows that
-share one a single row stays; see ``rollcall.llm.frames.one_row_per_id``. A null text counts as empty.
+share one that with the greatest text stays. A null text counts as empty, and a long one is judged whole.
 """
 
 import argparse
