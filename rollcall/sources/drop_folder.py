@@ -76,11 +76,22 @@ def misplaced(files: DataFrame) -> DataFrame:
 
 
 def as_text(lines: DataFrame) -> DataFrame:
-    """The lines without the carriage return that Windows ends them with, and without a file's byte-order mark."""
+    """The lines as any editor shows them."""
+    return without_carriage_returns(without_byte_order_marks(lines))
+
+
+def without_byte_order_marks(lines: DataFrame) -> DataFrame:
+    """The lines without the mark that a file may begin with."""
     text = F.col("line_text")
     is_marked = (F.col("line_no") == 1) & text.startswith("\N{BYTE ORDER MARK}")
-    lines = lines.withColumn("line_text", F.when(is_marked, F.substr(text, F.lit(2))).otherwise(text))
-    return lines.withColumn("line_text", F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text))
+    return lines.withColumn("line_text", F.when(is_marked, F.substr(text, F.lit(2))).otherwise(text))
+
+
+def without_carriage_returns(records: DataFrame) -> DataFrame:
+    """Undo Windows line ends, also inside a record. In a record that does not end in one, they are content."""
+    text = F.col("line_text")
+    undone = F.replace(F.left(text, F.length(text) - 1), F.lit("\r\n"), F.lit("\n"))
+    return records.withColumn("line_text", F.when(text.endswith("\r"), undone).otherwise(text))
 
 
 def read_cells(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from rollcall.operators.lookups import lookup
 from rollcall.operators.records import as_whole_records
 from rollcall.schemas import FILE, QUARANTINE_SCHEMA, report_columns
 from rollcall.session import materialize
-from rollcall.sources.drop_folder import as_text
+from rollcall.sources.drop_folder import without_byte_order_marks, without_carriage_returns
 
 
 @dataclass(frozen=True)
@@ -96,7 +96,8 @@ class RowReports:
             return F.coalesce(*[F.when(F.col("report_type") == name, value(EXPORTED_AS[name])) for name in reports])
 
         is_wanted = F.col("report_type").isin(reports)
-        self._records = as_whole_records(as_text(lines.where(is_wanted)), [*FILE, "report_type"])
+        records = as_whole_records(without_byte_order_marks(lines.where(is_wanted)), [*FILE, "report_type"])
+        self._records = without_carriage_returns(records).where("line_text != ''")
         closed = self._records.where(~F.col("unclosed")).select("file_id", "line_no", "line_text")
         firsts = closed.groupBy("file_id").agg(F.min("line_no").alias("line_no"))
         headers = lookup(closed, firsts, firsts.columns, "semi")

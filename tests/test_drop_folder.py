@@ -58,7 +58,7 @@ def test_intake_maps_headers_joins_records_and_takes_each_file_once(spark, drops
     write_file(batch, "mail_accounts/a.csv", "," * 39 + "\nAnn,Doe,ann@school.example,,,/Staff,,Active\n")
     write_file(drops, "stray.csv", "lost\n")
     Intake(str(drops)).run(spark, exports_dir)
-    write_file(drops, "2/2025-09-07/roster_rows/a.csv", f"{ROSTER_HEADER}\nH4,9,Di,4,2028")
+    write_file(drops, "2/2025-09-07/roster_rows/a.csv", f'{ROSTER_HEADER}\nH4,9,"Di\r\n",4,2028')
     Intake(str(drops)).run(spark, exports_dir)
     store = Intake(str(drops)).run(spark, exports_dir)
 
@@ -66,7 +66,7 @@ def test_intake_maps_headers_joins_records_and_takes_each_file_once(spark, drops
     work = Workspace(spark, exports_dir)
     assert_same_rows(
         ROSTER.compute(work).drop("entry_id"),
-        [(1, 1, "Doe,\n\nAnn", 2027, "H1"), (1, 2, "Bo", 2027, "H2"), (2, 4, "Di", 2028, "H4")],
+        [(1, 1, "Doe,\n\nAnn", 2027, "H1"), (1, 2, "Bo", 2027, "H2"), (2, 4, "Di\r\n", 2028, "H4")],
     )
     assert_same_rows(MEDICAL_COMPLIANCE.compute(work), [(1, 20250906, 1, None, "Shots")])
     assert_same_rows(store.read("mail_accounts").select("org_unit", "account_status"), [("/Staff", "Active")])
