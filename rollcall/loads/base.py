@@ -181,6 +181,7 @@ class Load:
         if self.columns:
             cleaned = cleaned.withColumns({"line_no": F.lit(None), "line_text": F.to_json("_source")})
         accepted = quarantine_rejected(store, cleaned, self.stored_schema, self.mode.staging_layout(store))
+        self.mode.record(store, accepted)
         concurrently(
             store.spark,
             lambda: self.mode.merge(store, accepted, _usable(files.rows)),

@@ -37,6 +37,9 @@ class Mode:
         """The table that loading these cleaned rows into an empty one gives."""
         return accepted
 
+    def record(self, store: Store, accepted: Written) -> None:
+        """Store what this merge and later ones must know about newly cleaned rows."""
+
     def merge(self, store: Store, accepted: Written, files: DataFrame) -> None:
         """Bring newly cleaned rows into the stored table, given the usable files among the new ones."""
         store.append(ROWS, accepted)
@@ -93,13 +96,14 @@ class ReplaceDates(Mode):
     def resolve(self, accepted: DataFrame) -> DataFrame:
         return join_later_spans(accepted, date_spans(accepted), "anti")
 
+    def record(self, store: Store, accepted: Written) -> None:
+        store.append(SPANS, date_spans(accepted.rows))
+
     def merge(self, store: Store, accepted: Written, files: DataFrame) -> None:
-        new_spans = store.write(date_spans(accepted.rows))
-        store.append(SPANS, new_spans)
         spans = whole_spans(store.read(SPANS))
 
         def clear_changed_spans() -> None:
-            changed = lookup(spans, new_spans.rows.select(*BATCH), BATCH, "semi")
+            changed = lookup(spans, files.select(*BATCH), BATCH, "semi")
             ends = changed.select("school_id", F.explode(F.array("first_date", "last_date")).alias("date"))
             store.remove(ROWS, lambda stored, how: join_later_spans(stored, changed, how), near=ends.dropna())
 
