@@ -22,8 +22,10 @@ from rollcall.sinks.quarantine import QUARANTINE
 from rollcall.sinks.store import Store
 from rollcall.sources.drop_folder import MISPLACED, read_cells
 from rollcall.sources.exports import Exports
+from rollcall.streaming.loads import follow_drop_folder
 from tests.compare import assert_same_rows
 from tests.samples import write_file
+from tests.task_figures import stages_run
 
 MARK = "\N{BYTE ORDER MARK}"
 ROSTER_HEADER = "Homeroom,Locker,Name,Student ID,YOG"
@@ -210,6 +212,22 @@ def test_the_watcher_loads_each_new_file_of_its_report_once(spark, drops, export
     assert_same_rows(refusals, [("the file has no header",), (MISPLACED,)])
 
 
+def test_the_watcher_starts_no_task_per_folder_or_file(spark, drops, exports, standing):
+    session, schools = spark.newSession(), 40 + 4 * spark.sparkContext.defaultParallelism
+    before = session.conf.getAll
+    for school in range(schools):
+        write_file(drops, f"{school}/2025-09-06/roster_rows/a.csv", f"{ROSTER_HEADER}\nH1,9,Ann,1,2027\n")
+    work = Workspace(session, exports.folder, standing)
+    with stages_run(spark) as stages:
+        watcher = follow_drop_folder(ROSTER, str(drops), work)
+        assert [query.id for query in session.streams.active] == [watcher.id]
+        watcher.awaitTermination()
+
+    assert max(stage.tasks for stage in stages) < schools / 2
+    assert_same_rows(work.store(ROSTER.name).read().select("school_id"), [(school,) for school in range(schools)])
+    assert session.conf.getAll == before
+
+
 def test_the_command_line_goes_from_files_to_tables(spark, drops, tmp_path, standing, capsys):
     exports_dir, output = str(tmp_path / "raw"), str(tmp_path / "result")
     write_file(drops, "1/2025-09-06/data_quality/a.csv", "Area,Measure\r\nMail,No phone,20%,3,1.5%,A\r\n")
