@@ -12,6 +12,7 @@ from rollcall.loads.academics import SCHEDULES
 from rollcall.loads.marks import ATTENDANCE_DETAIL, HALF_DAY
 from rollcall.operators.columns import drop_nulls, evaluated_once
 from rollcall.operators.lookups import drop_keys, lookup
+from rollcall.operators.shares import in_shares
 from rollcall.schemas import STUDENT
 from rollcall.session import materialize
 from rollcall.settings import DEFAULTS, Settings
@@ -69,8 +70,10 @@ def class_weekly_marks(spark: SparkSession, exports_dir: str, settings: Settings
     work = Workspace(spark, exports_dir, settings)
     code = F.col("code")
     marks = drop_nulls(ATTENDANCE_DETAIL.student_days(work, "course", "code"), "id", "course")
-    distinct_marks = marks.select(*STUDENT, "date", "course", F.upper(trimmed(code)).alias("code")).distinct()
-    weeks = distinct_marks.groupBy("school_id", "course", F.trunc("date", "week").alias("week_start")).agg(
+    coded = marks.withColumns({"code": F.upper(trimmed(code)), "week_start": F.trunc("date", "week")})
+    class_week = ["school_id", "course", "week_start"]
+    distinct_marks = in_shares(coded, ATTENDANCE_DETAIL.source_size(work), *class_week).distinct()
+    weeks = distinct_marks.groupBy(*class_week).agg(
         *[F.count_if(code == value).alias(name) for name, value in COUNTED_CODES.items()],
         F.count_if(code.isNull() | ~code.isin(*COUNTED_CODES.values())).alias("other_marks"),
         F.count_distinct("id").alias("students"),

@@ -1,5 +1,6 @@
 """What the physical plans must look like when nothing is small enough to broadcast."""
 
+import math
 import re
 
 import pytest
@@ -16,6 +17,7 @@ from rollcall.operators.batches import date_spans, join_later_spans
 from rollcall.operators.lookups import lookup_every_match
 from rollcall.operators.ranking import keep_greatest, top_places
 from rollcall.operators.running import LINES_PER_BLOCK, along_lines, last_seen
+from rollcall.operators.shares import ROWS_PER_TASK
 
 UNSCALABLE = r"CartesianProduct|NestedLoopJoin|BroadcastExchange|SinglePartition|Python|Pandas|Arrow"
 
@@ -134,6 +136,15 @@ def test_a_report_parses_each_source_once(plans_of_job, large, job, sources):
     assert sorted(table for table, read in scans if set(re.findall(r"(\w+):", read)) - keys) == sources.split()
 
 
+def test_marks_are_made_distinct_and_counted_in_tasks_sized_by_rows(plans_of_job, large, sample_dir):
+    marks = Workspace(large, sample_dir).exports.table("attendance_marks").count()
+    share = marks // (2 * large.sparkContext.defaultParallelism + 9)
+    large.conf.set(ROWS_PER_TASK, str(share))
+    shuffles = re.findall(r"Exchange hashpartitioning\((school_id#.*), (\d+)\)", plans_of_job("class_weekly_marks"))
+    tasks = [int(count) for key, count in shuffles if re.search(r"\b(code|week_start)#", key)]
+    assert tasks == [math.ceil(marks / share)] * 2
+
+
 def test_lines_are_filtered_at_the_scan_and_split_once(spark, sample_dir, plan_of):
     plan = plan_of(GRADES.compute(Workspace(spark, sample_dir)), "formatted")
     assert re.search(r"PushedFilters: .*EqualTo\(report_type,grades\)", plan)
