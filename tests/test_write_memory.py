@@ -58,3 +58,7 @@ def test_a_task_writes_more_folders_than_it_keeps_open(spark, tmp_path):
 
 def test_a_stopped_and_a_restarted_replace_sort_only_their_table(sorted_writes):
     assert sorted_writes("replace_interrupted", "schedule_rows") == 2
+
+
+def test_schedules_are_archived_without_a_sort(sorted_writes):
+    assert sorted_writes("schedules_load", "schedule_rows") == 1
