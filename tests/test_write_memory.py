@@ -62,3 +62,7 @@ def test_a_stopped_and_a_restarted_replace_sort_only_their_table(sorted_writes):
 
 def test_schedules_are_archived_without_a_sort(sorted_writes):
     assert sorted_writes("schedules_load", "schedule_rows") == 1
+
+
+def test_marks_are_cleaned_and_archived_for_a_restore_without_a_sort(sorted_writes):
+    assert sorted_writes("archive_restore_as_of", "attendance_marks", mark_date="1/8/26") == 1
