@@ -66,3 +66,7 @@ def test_schedules_are_archived_without_a_sort(sorted_writes):
 
 def test_marks_are_cleaned_and_archived_for_a_restore_without_a_sort(sorted_writes):
     assert sorted_writes("archive_restore_as_of", "attendance_marks", mark_date="1/8/26") == 1
+
+
+def test_the_newsletter_run_sorts_marks_only_for_their_table(sorted_writes):
+    assert sorted_writes("newsletter_run", "attendance_marks", mark_date="1/8/26") == 1
