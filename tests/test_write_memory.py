@@ -70,3 +70,7 @@ def test_marks_are_cleaned_and_archived_for_a_restore_without_a_sort(sorted_writ
 
 def test_the_newsletter_run_sorts_marks_only_for_their_table(sorted_writes):
     assert sorted_writes("newsletter_run", "attendance_marks", mark_date="1/8/26") == 1
+
+
+def test_the_weekly_run_appends_and_archives_without_a_sort(sorted_writes):
+    assert sorted_writes("weekly_report_run", "roster_rows") == 0
