@@ -74,3 +74,19 @@ def test_the_newsletter_run_sorts_marks_only_for_their_table(sorted_writes):
 
 def test_the_weekly_run_appends_and_archives_without_a_sort(sorted_writes):
     assert sorted_writes("weekly_report_run", "roster_rows") == 0
+
+
+def test_a_large_school_is_sorted_in_shares_even_if_one_task_could_read_it_all(spark, exports):
+    seats = spark.range(400_000, numPartitions=8).selectExpr(
+        "1L AS file_id",
+        "1L AS school_id",
+        "DATE '2025-09-01' AS run_date",
+        "string(id) AS student_id",
+        "sha2(string(id), 256) AS class_title",
+    )
+    seats.write.mode("append").parquet(f"{exports.folder}/schedule_rows.parquet")
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    table = JOBS["schedules_load"](session, exports.folder)
+    shares = [count for _, count in table.groupBy("_metadata.file_path").count().collect()]
+    assert sum(shares) == 400_000 and max(shares) <= 150_000
