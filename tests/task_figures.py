@@ -29,6 +29,20 @@ def stages_run(spark: SparkSession) -> Iterator[list[Stage]]:
         stages.append(Stage(len(tasks), rows, max((task.peakExecutionMemory() for task in tasks), default=0)))
 
 
+@contextmanager
+def joins_run(spark: SparkSession) -> Iterator[set[str]]:
+    """A set that, after the block, has the kinds of join that its queries ended up with."""
+    status, joins = spark._jsparkSession.sharedState().statusStore(), set()
+    _new_stage(spark)
+    first = status.executionsList().last().executionId()
+    yield joins
+    _new_stage(spark)
+    for number in range(first + 1, status.executionsList().last().executionId()):
+        nodes = status.planGraph(number).allNodes()
+        names = [nodes.apply(place).name() for place in range(nodes.size())]
+        joins.update(name for name in names if "Join" in name)
+
+
 def _new_stage(spark: SparkSession) -> int:
     """Run a stage, wait until all reports have arrived, and return its number."""
     spark.range(1, numPartitions=1).collect()

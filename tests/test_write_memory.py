@@ -6,7 +6,7 @@ from rollcall.jobs import JOBS
 from rollcall.session import DIVIDED_WRITE_CONF, OPEN_FILES, TASK_BYTES, divided_write
 from rollcall.sinks.partitions import BY_SCHOOL
 from rollcall.sinks.store import Store
-from tests.task_figures import stages_run
+from tests.task_figures import joins_run, stages_run
 
 ROWS = 137
 
@@ -26,6 +26,13 @@ def sorted_writes(spark, exports):
     return run
 
 
+@pytest.fixture
+def no_broadcasts(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 def test_a_large_partition_is_sorted_in_several_tasks(spark, tmp_path):
     session = spark.newSession()
     session.conf.set(TASK_BYTES, "64m")
@@ -90,3 +97,12 @@ def test_a_large_school_is_sorted_in_shares_even_if_one_task_could_read_it_all(s
     table = JOBS["schedules_load"](session, exports.folder)
     shares = [count for _, count in table.groupBy("_metadata.file_path").count().collect()]
     assert sum(shares) == 400_000 and max(shares) <= 150_000
+
+
+def test_grades_get_their_week_without_a_sort_when_the_files_are_too_many_to_broadcast(no_broadcasts, exports):
+    exports.drop("grades", "2026-02-09", ["2027,Ann,,,1,Math,,Roe,,91.5 A"], week_label="W07")
+    exports.drop("grades", "2026-02-16", ["2027,Bo,,,2,Math,,Roe,,81.5 B"])
+    with joins_run(no_broadcasts) as joins:
+        grades = JOBS["grades_load"](no_broadcasts, exports.folder)
+    assert sorted(grades.select("id", "week").collect()) == [(1, "W07"), (2, None)]
+    assert joins == {"ShuffledHashJoin"}
