@@ -11,7 +11,7 @@ from rollcall.loads.marks import ATTENDANCE_DETAIL, HALF_DAY
 from rollcall.operators.batches import range_of, rows_with_keys
 from rollcall.operators.lookups import keep_keys, lookup
 from rollcall.schemas import BATCH, FILE
-from rollcall.session import materialize
+from rollcall.session import divided_write, materialize
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.sinks.csv_files import read_csv, write_csv
 from rollcall.sinks.modes import ARCHIVE
@@ -96,7 +96,8 @@ def archive_restore_as_of(
     day = day or settings.midyear
     ATTENDANCE_DETAIL.run(work)
     restored = restore(ATTENDANCE_DETAIL, work.store(ATTENDANCE_DETAIL.name), day)
-    return work.store(f"{ATTENDANCE_DETAIL.name}_as_of_{day:%Y%m%d}").publish(restored)
+    with divided_write(spark):
+        return work.store(f"{ATTENDANCE_DETAIL.name}_as_of_{day:%Y%m%d}").publish(restored)
 
 
 def referrals_csv_round_trip(spark: SparkSession, exports_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

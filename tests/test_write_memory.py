@@ -106,3 +106,12 @@ def test_grades_get_their_week_without_a_sort_when_the_files_are_too_many_to_bro
         grades = JOBS["grades_load"](no_broadcasts, exports.folder)
     assert sorted(grades.select("id", "week").collect()) == [(1, "W07"), (2, None)]
     assert joins == {"ShuffledHashJoin"}
+
+
+def test_a_restore_replays_batches_without_a_sort_when_they_are_too_many_to_broadcast(no_broadcasts, exports):
+    for student, run_date in enumerate(["2026-01-09", "2026-01-16", "2026-02-09"]):
+        exports.drop("attendance_marks", run_date, [{"student_id": str(student), "mark_date": "1/8/26"}] * 2)
+    with joins_run(no_broadcasts) as joins:
+        restored = JOBS["archive_restore_as_of"](no_broadcasts, exports.folder)
+    assert restored.select("entry_id", "id").collect() == [(20260116, 1)] * 2
+    assert joins == {"ShuffledHashJoin"}
