@@ -11,12 +11,13 @@ from rollcall import Workspace
 from rollcall.jobs import JOBS
 from rollcall.loads.academics import GRADES
 from rollcall.loads.catalog import LOADS
-from rollcall.loads.day_counts import TOTAL_ATTENDANCE
+from rollcall.loads.day_counts import LAYOUT, TOTAL_ATTENDANCE
 from rollcall.loads.marks import ATTENDANCE_DETAIL
 from rollcall.operators.batches import date_spans, join_later_spans
 from rollcall.operators.lookups import lookup_every_match
 from rollcall.operators.ranking import keep_greatest, top_places
 from rollcall.operators.running import LINES_PER_BLOCK, along_lines, last_seen
+from rollcall.operators.sections import repair_sections
 from rollcall.operators.shares import ROWS_PER_TASK
 
 UNSCALABLE = r"CartesianProduct|NestedLoopJoin|BroadcastExchange|SinglePartition|Python|Pandas|Arrow"
@@ -158,6 +159,16 @@ def test_section_repair_shuffles_lines_as_text_and_not_as_cells(large, sample_di
     assert not any("cells" in columns for columns in shuffled)
 
 
+@pytest.mark.parametrize("count", [20_000, 40_000])
+def test_section_repair_gives_a_task_no_more_lines_when_there_are_more(large, skewed, count):
+    large.conf.set(ROWS_PER_TASK, "4000")
+    lines = skewed.where(F.col("line_no") <= count).selectExpr("file_id", "line_no", "text AS line_text")
+    repaired = repair_sections(lines, LAYOUT).withColumn("task", F.spark_partition_id())
+    tasks = repaired.groupBy("task").agg(F.count("*"), *map(F.count, LAYOUT.placements))
+    sizes = [row[1] for row in tasks.collect()]
+    assert sum(sizes) == count and max(sizes) < 2000
+
+
 def test_a_report_reads_only_the_raw_columns_that_it_needs(spark, sample_dir, plan_of):
     marks = ATTENDANCE_DETAIL.table(Workspace(spark, sample_dir), having=["date"])
     scans = " ".join(re.findall(r"ReadSchema: .*", plan_of(marks.select("id", "date"), "formatted")))
